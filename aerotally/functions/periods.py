@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FIRST_YEAR = 1900
 PERIOD_PATTERN = r"^(?:(?:0[1-9]|1[0-2])/)?(?:19|20)[0-9]{2}\z"
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
@@ -47,6 +49,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def send_with_tasks(module: str) -> None:
+    """Let a module's functions travel inside the tasks that call them, so that executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which it is worth spreading one piece of work."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

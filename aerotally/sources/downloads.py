@@ -20,7 +20,7 @@ from aerotally.functions.amounts import or_zero
 from aerotally.operators.joins import lookup
 from aerotally.operators.lineage import checkpoint
 from aerotally.operators.numbering import number_rows
-from aerotally.session import output_folder
+from aerotally.session import output_folder, send_with_tasks
 from aerotally.sources.bodies import HTTP_OK, answered_as, body_is_utf8, status_ok
 from aerotally.sources.files import write_table
 from aerotally.sources.tables import read_table
@@ -36,6 +36,8 @@ Service = Callable[[DataFrame, int], DataFrame]
 LIVE_RUNS = 3
 LONGEST_PAUSE_SECONDS = 60
 
+send_with_tasks(__name__)
+
 
 class Reply(NamedTuple):
     """What one request brought. Everything is None after a timeout or a broken connection."""
