@@ -22,7 +22,7 @@ from aerotally.plans.observations import (
     monthly_rows,
     route_totals,
 )
-from aerotally.session import output_folder
+from aerotally.session import output_folder, run_together
 from aerotally.sources.files import write_json, write_table
 from aerotally.sources.tables import read_table
 
@@ -76,9 +76,11 @@ def build_route_map(spark: SparkSession, data_dir: str, out_dir: str | None = No
     placed = {f"{role}_placed": F.col(f"{role}_latitude").isNotNull() for role in ROLES}
     drawable = placed["base_placed"] & placed["stopover_placed"]
     undrawn = routes.where(~drawable).withColumns(placed).groupBy(*ROUTE, *placed)
-    write_table(undrawn.agg(F.sum("passengers").alias("passengers")), f"{out}/undrawn_routes")
+    report = undrawn.agg(F.sum("passengers").alias("passengers"))
     segments = map_segments(routes.where(drawable))
-    write_json(segments, f"{out}/segments")
+    run_together(
+        spark, lambda: write_json(segments, f"{out}/segments"), lambda: write_table(report, f"{out}/undrawn_routes")
+    )
     return segments
 
 

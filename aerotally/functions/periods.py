@@ -7,13 +7,21 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIRST_YEAR = 1900
-PERIOD_PATTERN = r"^(?:(?:0[1-9]|1[0-2])/)?(?:19|20)[0-9]{2}\z"
+FIRST_YEAR, LAST_YEAR = 1900, 2099
+MONTH_PREFIXES = tuple(f"{month:02}/" for month in range(1, 13))
+
+
+def _bytes_of(column: str, start: int, length: int) -> Column:
+    """A piece of a label, cut by bytes because that spares decoding every row of a cube."""
+    return F.substring(F.col(column).cast("binary"), start, length).cast("string")
 
 
 def is_period(column: str = "time_period") -> Column:
-    """True for a well-formed month or year from 1900 to 2099."""
-    return F.col(column).rlike(PERIOD_PATTERN)
+    """True for a well-formed month or year from 1900 to 2099. Only four digits cast to a number in that range."""
+    shaped = (F.octet_length(column) == len("yyyy")) | (
+        names_month(column) & _bytes_of(column, 1, 3).isin(*MONTH_PREFIXES)
+    )
+    return shaped & F.coalesce(period_year(column), F.lit(0)).between(FIRST_YEAR, LAST_YEAR)
 
 
 def names_month(column: str = "time_period") -> Column:
@@ -28,7 +36,7 @@ def period_grain(column: str = "time_period") -> Column:
 
 def year_label(column: str = "time_period") -> Column:
     """The label of the year that a well-formed period lies in."""
-    return F.substring(column, -4, 4)
+    return _bytes_of(column, -4, 4)
 
 
 def period_year(column: str = "time_period") -> Column:
@@ -38,7 +46,7 @@ def period_year(column: str = "time_period") -> Column:
 
 def period_month(column: str = "time_period") -> Column:
     """The calendar month, 1 to 12, of a well-formed monthly label."""
-    return F.substring(column, 1, 2).try_cast("int")
+    return _bytes_of(column, 1, 2).try_cast("int")
 
 
 def month_number(column: str = "time_period") -> Column:

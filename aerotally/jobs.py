@@ -10,9 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from aerotally.analytics import estimates, network, routes, series, territories
+from aerotally.analytics import estimates, network, revisions, routes, series, star_queries, territories
 from aerotally.models import closures, forecasts, name_matcher, seasons
-from aerotally.quality import audits, gazetteer, matching, profiles, repair, totals
+from aerotally.quality import audits, code_lists, gazetteer, matching, profiles, repair, totals
 from aerotally.sources import cube_csv, cube_json, downloads, exports
 from aerotally.streaming import downloads as download_streams
 from aerotally.streaming import releases as release_streams
@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
         downloads.fetch_latest_datasets,
         downloads.detect_changed_downloads,
         cube_csv.ingest_cube_csv,
+        cube_csv.assemble_cubes,
         cube_json.ingest_cube_json,
         exports.export_cube_slices,
         exports.select_label_language,
@@ -56,6 +57,7 @@ JOBS: dict[str, Job] = {
         totals.reconcile_mirror_routes,
         totals.explain_unplaced_traffic,
         repair.repair_cube_totals,
+        code_lists.propose_airport_parents,
         dimensions.build_country_lookup,
         dimensions.build_airport_dimension,
         dimensions.complete_airport_dimension,
@@ -86,6 +88,9 @@ JOBS: dict[str, Job] = {
         series.detect_traffic_anomalies,
         territories.territory_market_shares,
         territories.seasonal_traffic_profile,
+        star_queries.report_base_markets,
+        revisions.route_traffic_as_of,
+        revisions.measure_revision_sizes,
         network.rank_network_hubs,
         network.route_network_components,
         network.fewest_legs_from_hub,

@@ -18,7 +18,7 @@ from aerotally.operators.lineage import checkpoint, measure
 from aerotally.operators.reshape import literal_row
 from aerotally.plans.observations import ROUTE, route_totals
 from aerotally.session import output_folder
-from aerotally.sources.files import write_table
+from aerotally.sources.files import claim, write_table
 from aerotally.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -80,6 +80,7 @@ def predict_route_closure(spark: SparkSession, data_dir: str, out_dir: str | Non
         forest = RandomForestClassifier(probabilityCol="chances", numTrees=64, minInstancesPerNode=5, seed=0)
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         trained = Pipeline(stages=[assembler, forest]).fit(examples.frame.where(this_year < year))
+        claim(spark, f"{out}/model")
         trained.write().overwrite().save(f"{out}/model")
         # The stored model does the scoring: the fresh one holds its training session, which tasks cannot carry.
         chances = PipelineModel.load(f"{out}/model").transform(scored)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -15,8 +16,8 @@ from aerotally.operators.joins import best_per_key, lookup, pair_join
 from aerotally.operators.lineage import checkpoint, measure
 from aerotally.operators.reshape import literal_row, union_all
 from aerotally.plans.airports import named_airports, with_entry
-from aerotally.session import output_folder
-from aerotally.sources.files import write_table
+from aerotally.session import output_folder, run_together
+from aerotally.sources.files import write_table, write_tables
 from aerotally.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -69,8 +70,8 @@ def cross_predict(pairs: DataFrame) -> DataFrame:
     """
     label = F.col("label")
     stored = measure(pairs, classes=F.collect_set(F.when(label.isNotNull(), F.struct("fold", "label"))))
-    scored = []
-    for fold in range(FOLDS):
+
+    def score(fold: int) -> DataFrame:
         rows, confidence = stored.frame.where(F.col("fold") == fold), F.col("features")[0]
         if len({seen.label for seen in stored.metrics["classes"] if seen.fold != fold}) == 2:
             training = stored.frame.where((F.col("fold") != fold) & label.isNotNull())
@@ -78,8 +79,9 @@ def cross_predict(pairs: DataFrame) -> DataFrame:
             model = learner.fit(training.withColumn("features", array_to_vector("features")))
             terms = [F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients)]
             confidence = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-        scored.append(rows.select(*pairs.columns, confidence.alias("confidence")))
-    return union_all(scored)
+        return rows.withColumn("confidence", confidence)
+
+    return union_all(run_together(pairs.sparkSession, *[partial(score, fold) for fold in range(FOLDS)]))
 
 
 def learn_airport_name_matcher(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,8 +123,8 @@ def learn_airport_name_matcher(spark: SparkSession, data_dir: str, out_dir: str
     )
     counts = matches.metrics
     accuracy = {**counts, "accuracy": counts["found_again"] / counts["known"] if counts["known"] else float("nan")}
-    write_table(literal_row(spark, accuracy), f"{out}/accuracy")
-    write_table(matches.frame.where("known_id IS NULL AND predicted_id IS NOT NULL").drop("known_id"), f"{out}/proposals")
+    proposals = matches.frame.where("known_id IS NULL AND predicted_id IS NOT NULL").drop("known_id")
+    write_tables({"accuracy": literal_row(spark, accuracy), "proposals": proposals}, out)
     log.info("Name matching, held out: %s", accuracy)
     return matches.frame
 

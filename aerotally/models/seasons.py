@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from aerotally.functions.amounts import or_zero, sum_where
 from aerotally.functions.periods import month_start
 from aerotally.operators.lineage import measure
 from aerotally.plans.observations import ROUTE, route_totals
-from aerotally.session import output_folder
+from aerotally.session import output_folder, run_together
 from aerotally.sources.files import write_table
 from aerotally.sources.tables import read_table
 
@@ -74,7 +76,8 @@ def cluster_route_seasonality(
     profiles = measure(routes.where("covered").drop("covered"))
     if profiles.rows:
         kmeans = KMeans(featuresCol="profile", predictionCol="cluster_no", k=clusters, maxIter=100)
-        models = [kmeans.setSeed(seed).fit(profiles.frame) for seed in range(KMEANS_STARTS)]
+        starts = [partial(kmeans.copy({kmeans.seed: seed}).fit, profiles.frame) for seed in range(KMEANS_STARTS)]
+        models = run_together(spark, *starts)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles.frame)
     else:
         assigned = profiles.frame.withColumn("cluster_no", F.lit(0))

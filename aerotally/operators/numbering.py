@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.operators.joins import lookup
-from aerotally.operators.lineage import checkpoint
+from aerotally.operators.lineage import measure
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
@@ -17,16 +17,17 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 0)
     The rows are range-partitioned and counted within each range. Only one size per partition is collected,
     to shift the ranges end to end.
     """
-    placed = checkpoint(
-        df.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
-    )
-    extents = sorted(placed.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect())
-    shifts = [0] * (extents[-1][0] + 1 if extents else 1)
+    positions = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
+    placed = measure(df.orderBy(*order).withColumns(positions), last_range=F.max("_range"))
+    extents = [(0, 0, placed.rows)]
+    if placed.metrics["last_range"]:
+        extents = sorted(placed.frame.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect())
+    shifts = [0] * (extents[-1][0] + 1)
     for partition, first_slot, rows in extents:
         shifts[partition] = start - first_slot
         start += rows
     shift = F.get(F.lit(shifts).cast("array<bigint>"), F.col("_range"))
-    return placed.select(*df.columns, (F.col("_slot") + shift).alias(name))
+    return placed.frame.select(*df.columns, (F.col("_slot") + shift).alias(name))
 
 
 def running_total(df: DataFrame, keys: Sequence[str], block: Column, order: Column, value: str, name: str) -> DataFrame:

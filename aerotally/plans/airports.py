@@ -12,7 +12,7 @@ from aerotally.functions.places import airport_country, airport_ident, is_airpor
 from aerotally.functions.text import word_set
 from aerotally.operators.joins import best_per_key, lookup
 from aerotally.operators.lineage import checkpoint, measure
-from aerotally.operators.reshape import slice_cube
+from aerotally.operators.reshape import slice_cube, union_all
 from aerotally.operators.similarity import similar_between
 
 ROLES = ("base", "stopover")
@@ -20,10 +20,9 @@ MIN_NAME_SIMILARITY = 0.5
 
 
 def role_members(cube: DataFrame, roles: Sequence[str], parts: Sequence[str]) -> DataFrame:
-    """The distinct members of several roles from one scan, such as ``code`` and ``en`` of base and stopover."""
-    members = [F.struct(*[F.col(f"{role}_{part}").alias(part) for part in parts]) for role in roles]
-    combinations = cube.select(*[f"{role}_{part}" for role in roles for part in parts])
-    return combinations.select(F.inline(F.array(*members))).distinct()
+    """The distinct members of several roles, such as ``code`` and ``en`` of base and stopover."""
+    members = [cube.select(*[f"{role}_{part}" for part in parts]).toDF(*parts) for role in roles]
+    return union_all(members).distinct()
 
 
 def airport_codes(cube: DataFrame) -> DataFrame:

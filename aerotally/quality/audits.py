@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotally.operators.integrity import duplicate_keys
 from aerotally.operators.joins import lookup
 from aerotally.operators.lineage import checkpoint
 from aerotally.operators.profile import value_counts
@@ -14,7 +15,7 @@ from aerotally.plans.code_lists import listed_codes
 from aerotally.plans.observations import ANY_CELL, ROUTE, both_cubes, invalid_rows, valid_rows
 from aerotally.session import output_folder
 from aerotally.sources.exports import LANGUAGES
-from aerotally.sources.files import write_table
+from aerotally.sources.files import write_tables
 from aerotally.sources.tables import CUBES, read_table
 
 # The columns whose values should all stand in a code list.
@@ -33,14 +34,19 @@ def quarantine_invalid_observations(spark: SparkSession, data_dir: str, out_dir:
     Writes ``quarantine``, which is returned, and ``clean/<cube>.parquet``, laid out like the input tables.
     """
     out = output_folder(spark, out_dir)
-    for name in CUBES:
-        write_table(valid_rows(read_table(spark, data_dir, name)), f"{out}/clean/{name}.parquet")
-    return write_table(invalid_rows(both_cubes(spark, data_dir)), f"{out}/quarantine")
+    tables = {"quarantine": invalid_rows(both_cubes(spark, data_dir))}
+    tables |= {f"clean/{name}.parquet": valid_rows(read_table(spark, data_dir, name)) for name in CUBES}
+    return write_tables(tables, out)["quarantine"]
 
 
 def find_duplicate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find cells published in several rows. One distinct value points to copies, more to a split figure."""
-    values = both_cubes(spark, data_dir).groupBy(*ANY_CELL, "obs_value").count()
+    """Find cells published in several rows. One distinct value points to copies, more to a split figure.
+
+    Only a hash of each cell is shuffled to find the suspects, which are then compared in full.
+    """
+    rows = both_cubes(spark, data_dir).withColumn("cell_hash", F.xxhash64(*ANY_CELL))
+    suspects = lookup(rows, duplicate_keys(rows, ["cell_hash"]).select("cell_hash"), "cell_hash", "left_semi")
+    values = suspects.groupBy(*ANY_CELL, "obs_value").count()
     cells = values.groupBy(*ANY_CELL).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("distinct_values"),

@@ -8,62 +8,34 @@ area itself. That redundancy is used in two stages.
 2. *Rebuilding.* Whatever is still broken is settled by adding all totals up again from the finest figures.
    Traffic that is published only as a total is first handed down to them, so that it is not lost.
 
-Directions and annual figures are expected only where a base publishes some for that measure and year. The area
-totals are sure to hold if the code lists give each place one parent and have no cycles.
+The first three sums stay within a small block of figures. The sums over areas, which can have any number of
+parts, are ordinary aggregations. Directions and annual figures are expected only where a base publishes some for
+that measure and year. Area totals are sure to hold if the code lists give each place one parent and no cycles.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.functions.amounts import or_zero, sum_where
-from aerotally.functions.members import MOVEMENTS, SERVICES, TOTAL_MOVEMENT, TOTAL_SERVICE, member_id
-from aerotally.functions.periods import names_month, period_month, period_year
+from aerotally.functions.amounts import or_zero
+from aerotally.functions.members import MOVEMENTS, SERVICES, TOTAL_MOVEMENT, member_id
+from aerotally.functions.periods import MONTH_PREFIXES, names_month, period_month, year_label
 from aerotally.functions.places import place_level
 from aerotally.operators.joins import lookup
 from aerotally.operators.lineage import Measured, checkpoint, measure, stage
-from aerotally.operators.reshape import union_all
 from aerotally.plans.code_lists import code_ancestors, code_links
 from aerotally.plans.observations import valid_rows
-from aerotally.session import output_folder
+from aerotally.quality import blocks
+from aerotally.session import output_folder, run_together
 from aerotally.sources.files import write_table
 from aerotally.sources.tables import read_table
 
-VOTING_PASSES = 3
-
-
-@dataclass(frozen=True)
-class Axis:
-    """A dimension with numbered members, one of which totals the others.
-
-    ``heirs`` share a total that has no parts, and ``applies`` is the SQL condition under which the sum is expected.
-    """
-
-    column: str
-    members: int
-    total: int
-    heirs: tuple[int, ...]
-    applies: str
-
-    @property
-    def is_total(self) -> Column:
-        return F.col(self.column) == self.total
-
-
-PERIOD = Axis("month", 13, 0, tuple(range(1, 13)), "has_years")
-MOVEMENT = Axis("movement", len(MOVEMENTS), MOVEMENTS.index(TOTAL_MOVEMENT), (0, 1), "has_directions")
-SERVICE = Axis("service", len(SERVICES), SERVICES.index(TOTAL_SERVICE), (SERVICES.index("REGULAR"),), "true")
-AXES = (PERIOD, MOVEMENT, SERVICE)
-GEOGRAPHY = len(AXES)
-
 # No sum reaches from one sheet into another.
-SHEET = ("base_code", "measure_code", "year", "has_directions", "has_years")
-CELL = (*SHEET, "place", "month", "movement", "service")
-# A sum is named by its axis and the cell that holds its total.
-SUM = (*CELL, "axis")
+SHEET = ["base_code", "measure_code", "year"]
+BLOCK_KEY = [*SHEET, "place"]
 
 
 def repair_cube(cube: DataFrame, links: DataFrame) -> DataFrame:
@@ -71,13 +43,14 @@ def repair_cube(cube: DataFrame, links: DataFrame) -> DataFrame:
 
     That is ``kept``, ``filled`` (missing before), ``corrected`` (by vote) or ``rebalanced`` (by rebuilding).
     """
-    cells = stage(_cells(cube))
-    parents = links.groupBy(F.col("place_code").alias("place")).agg(F.min("parent_code").alias("parent"))
-    areas = parents.select(F.col("parent").alias("place"), F.lit(True).alias("is_area")).distinct()
-    places = measure(parents.join(areas, "place", "full"))
-    corrections = _vote(cells, places)
-    rebuilt = _rebuild(cells.unionByName(corrections), places)
-    return _report(cells, corrections, rebuilt)
+    published, places = run_together(cube.sparkSession, lambda: stage(_published(cube)), lambda: _places(links))
+    sheets = measure(
+        published.groupBy(SHEET).agg(F.array(F.max("has_year"), F.max("has_direction"), F.lit(True)).alias("expected"))
+    )
+    voted = stage(_vote(lookup(published, sheets, SHEET), places))
+    rebuilt = lookup(_pack(_rebuild(voted, places), "rebuilt"), sheets, SHEET)
+    totalled = rebuilt.select(*BLOCK_KEY, _on_blocks(blocks.with_totals, "rebuilt").alias("rebuilt"))
+    return _report(lookup(voted.join(totalled, BLOCK_KEY, "full"), places, "place", "left"))
 
 
 def repair_cube_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,157 +62,120 @@ def repair_cube_totals(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(repaired, f"{output_folder(spark, out_dir)}/repaired")
 
 
-def _cells(cube: DataFrame) -> DataFrame:
-    """The published ``amount`` of each cell, with members as numbers and the year as month 0."""
-    rows = valid_rows(cube).select(
-        "base_code",
-        "measure_code",
-        period_year().alias("year"),
-        F.col("stopover_code").alias("place"),
-        F.when(names_month(), period_month()).otherwise(PERIOD.total).alias("month"),
-        member_id(F.col("movement_code"), MOVEMENTS).cast("int").alias("movement"),
-        member_id(F.col("service_code"), SERVICES).cast("int").alias("service"),
-        F.col("obs_value").alias("amount"),
-    )
-    sheet = ["base_code", "measure_code", "year"]
-    sheets = rows.groupBy(sheet).agg(
-        F.bool_or(~MOVEMENT.is_total).alias("has_directions"), F.bool_or(PERIOD.is_total).alias("has_years")
-    )
-    return _summed(lookup(rows, sheets, sheet))
+def _on_blocks(function: Callable[..., object], *columns: Column | str) -> Column:
+    return F.arrow_udf(function, blocks.BLOCK)(*columns, "expected")
 
 
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*CELL).agg(F.sum("amount").alias("amount"))
+def _summed(figures: DataFrame) -> DataFrame:
+    return figures.groupBy(*BLOCK_KEY, "slot").agg(F.sum("amount").alias("amount"))
 
 
-def _terms(cells: DataFrame, places: Measured, *carry: Column | str) -> DataFrame:
-    """One row for each sum that a cell takes part in, with ``sign`` 1 as its total and -1 as a part."""
-    position = CELL[len(SHEET) :]
+def _pack(figures: DataFrame, name: str, *aggregates: Column) -> DataFrame:
+    """Gather figures that are already summed per slot into blocks."""
+    return figures.groupBy(BLOCK_KEY).agg(F.collect_list(F.struct("slot", "amount")).alias(name), *aggregates)
 
-    def term(axis: int, applies: Column, sign: Column, **moved: Column) -> Column:
-        total = [moved.get(name, F.col(name)).alias(name) for name in position]
-        return F.struct(*total, F.lit(axis).alias("axis"), F.when(applies, sign).alias("sign"))
 
-    terms = [
-        term(number, F.expr(axis.applies), F.when(axis.is_total, 1).otherwise(-1), **{axis.column: F.lit(axis.total)})
-        for number, axis in enumerate(AXES)
-    ]
-    terms.append(term(GEOGRAPHY, F.col("is_area"), F.lit(1)))
-    terms.append(term(GEOGRAPHY, F.col("parent").isNotNull(), F.lit(-1), place=F.col("parent")))
-    placed = lookup(cells, places, "place", "left")
-    return placed.select(*SHEET, *carry, F.inline(F.array(*terms))).where(F.col("sign").isNotNull())
+def _credit(rows: DataFrame, block: str, place: str, sign: int = 1) -> DataFrame:
+    """A block's figures, as amounts that count toward the place in the column ``place``."""
+    figures = rows.where(F.col(place).isNotNull()).select(*SHEET, F.col(place).alias("place"), F.inline(block))
+    return figures.withColumn("amount", sign * F.col("amount"))
 
 
-def _vote(cells: DataFrame, places: Measured) -> DataFrame:
-    """The ``amount`` to add to each cell that its sums outvote. After the first pass only broken sums are read."""
+def _members(slot: Column) -> tuple[Column, Column, Column]:
+    """The month, movement and service of a slot."""
+    _, movements, services = blocks.SHAPE
+    return (slot / (movements * services)).cast("int"), (slot / services).cast("int") % movements, slot % services
 
-    def residuals(amounts: DataFrame) -> DataFrame:
-        return _terms(amounts, places, "amount").select(*SUM, (F.col("sign") * F.col("amount")).alias("residual"))
 
-    corrections, terms = cells.limit(0), residuals(cells)
-    for _ in range(VOTING_PASSES):
-        broken = measure(terms.groupBy(*SUM).agg(F.sum("residual").alias("residual")).where("residual != 0"), stage)
-        proposed = measure(_proposals(broken, places))
-        current = _summed(lookup(cells.unionByName(corrections), proposed.select(*CELL), CELL, "left_semi"))
-        outcomes = proposed.frame.join(current.withColumnRenamed("amount", "current"), list(CELL), "left")
-        accepted = measure(outcomes.where(or_zero("current") + F.col("amount") >= 0).drop("current"))
-        if not accepted.rows:
-            break
-        corrections = corrections.unionByName(accepted.frame)
-        terms = broken.frame.unionByName(residuals(accepted.frame))
-    return corrections
+def _published(cube: DataFrame) -> DataFrame:
+    _, movements, services = blocks.SHAPE
+    month = F.when(names_month(), period_month()).otherwise(0)
+    movement, service = member_id(F.col("movement_code"), MOVEMENTS), member_id(F.col("service_code"), SERVICES)
+    figures = valid_rows(cube).withColumns(
+        {
+            "year": year_label(),
+            "place": F.col("stopover_code"),
+            "slot": (month * movements + movement) * services + service,
+            "amount": F.col("obs_value"),
+        }
+    )
+    month, movement, _ = _members(F.col("slot"))
+    has_direction = F.bool_or(movement != MOVEMENTS.index(TOTAL_MOVEMENT)).alias("has_direction")
+    return _pack(_summed(figures), "published", F.bool_or(month == 0).alias("has_year"), has_direction)
 
 
-def _proposals(broken: Measured, places: Measured) -> DataFrame:
-    """Changes that mend at least two sums and more than they break. A sum backs only the strongest of them."""
-    suspects = union_all(
-        broken.frame.where(F.col("axis") == number).withColumn(axis.column, F.explode(F.lit(list(range(axis.members)))))
-        for number, axis in enumerate(AXES)
-    )
-    terms = _terms(suspects.select(*CELL).distinct(), places, F.struct(*CELL).alias("cell"))
-    ballots = lookup(terms, broken, SUM, "left").withColumn("amount", -F.col("sign") * or_zero("residual"))
-    # A cell has five ballots at most.
-    same_cell = Window.partitionBy("cell")
-    tallied = ballots.withColumn("against", F.count_if(F.col("amount") == 0).over(same_cell)).withColumn(
-        "votes", F.count("*").over(same_cell.orderBy("amount").rangeBetween(0, 0))
-    )
-    margin = F.col("votes") - F.col("against")
-    claims = tallied.where((F.col("votes") >= 2) & (margin > 0)).groupBy(*SUM)
-    backed = claims.agg(F.max(F.struct(margin.alias("margin"), "cell", "amount", "votes")).alias("claim"))
-    unopposed = backed.groupBy("claim").count().where(F.col("count") == F.col("claim.votes"))
-    return unopposed.groupBy("claim.cell").agg(F.max("claim").alias("claim")).select("cell.*", "claim.amount")
-
-
-def _hand_down(cells: DataFrame) -> DataFrame:
-    """Keep only the finest figures, after sharing out each total that has no parts among its heirs."""
-    # One shuffle serves all three windows: a place has at most 156 cells on a sheet.
-    cells = cells.where(F.col("amount") > 0).repartition(*SHEET, "place")
-    for axis in AXES:
-        siblings = Window.partitionBy(*[name for name in CELL if name != axis.column])
-        split = axis.is_total & F.expr(axis.applies)
-        bare = cells.withColumn("has_parts", F.bool_or(~axis.is_total).over(siblings)).where(~(split & F.col("has_parts")))
-        heirs = F.when(split, F.lit(list(axis.heirs))).otherwise(F.array(axis.column))
-        dealt = bare.select("*", F.size(heirs).alias("heirs"), F.posexplode(heirs).alias("turn", "heir"))
-        share = F.expr("(amount + turn) div heirs")
-        cells = dealt.withColumns({axis.column: F.col("heir"), "amount": share}).select(*CELL, "amount")
-    return cells
-
-
-def _rebuild(cells: DataFrame, places: Measured) -> DataFrame:
-    """Terms that add up to a consistent cube. ``is_root`` marks those of the topmost areas."""
-    ancestors = code_ancestors(places.frame.select("place", "parent").dropna()).drop("distance").toDF("place", "area")
-    above = measure(ancestors)
-
-    def in_areas(rows: DataFrame) -> DataFrame:
-        return lookup(rows, above, "place").drop("place").withColumnRenamed("area", "place")
-
-    # What an area publishes beyond the places listed beneath it belongs in its "rest of" bucket. Of nested areas
-    # with buckets only the lowest is used, or the same traffic would be added twice.
-    remainders = places.frame.where((place_level("place") == "remainder") & F.isnull("is_area"))
-    owners = remainders.groupBy(F.col("parent").alias("owner")).agg(F.min("place").alias("bucket"))
-    owners = owners.withColumnRenamed("owner", "place")
-    buckets = measure(owners.join(in_areas(owners).select("place").distinct(), "place", "left_anti"))
-
-    tagged = lookup(lookup(cells, places, "place", "left"), buckets, "place", "left")
-    finest = stage(_hand_down(_summed(tagged.where(F.isnull("is_area") | F.col("bucket").isNotNull()))))
-    details = lookup(finest, buckets, "place", "left_anti")
-    balance = finest.unionByName(in_areas(details).withColumn("amount", -F.col("amount")))
-    surplus = _summed(lookup(balance, buckets, "place").withColumn("place", F.col("bucket"))).where("amount > 0")
-    leaves = details.unionByName(checkpoint(surplus))
-
-    totals = lookup(_summed(leaves.unionByName(in_areas(leaves))), places, "place", "left")
-    totals = totals.select(*CELL, "amount", (F.col("is_area") & F.isnull("parent")).alias("is_root"))
-    for axis in AXES:
-        members = F.when(F.expr(axis.applies), F.array(axis.column, F.lit(axis.total))).otherwise(F.array(axis.column))
-        totals = totals.withColumn(axis.column, F.explode(members))
-    return totals
-
-
-def _report(cells: DataFrame, corrections: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Set the rebuilt cube beside the published one. No cell is added for a zero or for a grand total."""
-    stages = {"published": cells, "voted": corrections, "rebuilt": rebuilt}
-    stacked = union_all(rows.withColumn("stage", F.lit(name)) for name, rows in stages.items())
-    compared = stacked.groupBy(*CELL).agg(
-        *[sum_where(F.col("stage") == name, "amount").alias(name) for name in stages],
-        F.bool_or(F.col("stage") == "published").alias("has_row"),
-        F.bool_or("is_root").eqNullSafe(True).alias("is_root"),
-    )
-    value, published, year = or_zero("rebuilt"), F.col("published"), F.col("year").cast("string")
-    month = F.concat(F.lpad(F.col("month").cast("string"), 2, "0"), F.lit("/"), year)
+def _places(links: DataFrame) -> Measured:
+    """Per place: its ``parent``, all ``areas`` above it, whether it ``is_area``, and its "rest of" ``bucket``.
+
+    Of nested areas with a bucket only the lowest keeps it, or the same traffic would be put into both.
+    """
+    parents = checkpoint(links.groupBy(F.col("place_code").alias("place")).agg(F.min("parent_code").alias("parent")))
+    chains = code_ancestors(parents).groupBy(F.col("place_code").alias("place"))
+    above = chains.agg(F.collect_list("ancestor_code").alias("areas"))
+    bucket = F.min(F.when(place_level("place") == "remainder", F.col("place"))).alias("bucket")
+    areas = parents.groupBy("parent").agg(bucket, F.lit(True).alias("is_area")).withColumnRenamed("parent", "place")
+    places = checkpoint(parents.join(above, "place", "left").join(areas, "place", "full"))
+    outer = places.where(F.col("bucket").isNotNull()).select(F.explode("areas").alias("place")).distinct()
+    marked = places.join(outer.withColumn("is_outer", F.lit(True)), "place", "left")
+    return measure(marked.withColumn("bucket", F.when(F.isnull("is_outer"), F.col("bucket"))).drop("is_outer"))
+
+
+def _vote(published: DataFrame, places: Measured) -> DataFrame:
+    """Each block as ``published``, as ``corrected`` by its sums, and reduced to its ``finest`` figures."""
+    placed = lookup(published, places, "place", "left")
+    terms = _credit(placed.where("is_area"), "published", "place").union(_credit(placed, "published", "parent", -1))
+    gaps = measure(_pack(_summed(terms).where(F.col("amount") != 0), "gap"))
+    sums = {"own_gap": ("place", F.col("is_area")), "area_gap": ("parent", F.col("parent").isNotNull())}
+    for name, (area, exists) in sums.items():
+        found = lookup(placed, gaps.select(*SHEET, F.col("place").alias(area), "gap"), [*SHEET, area], "left")
+        placed = found.withColumn(name, F.when(exists, F.coalesce("gap", F.array().cast(blocks.BLOCK)))).drop("gap")
+    voted = placed.withColumn("corrected", _on_blocks(blocks.corrected, "published", *sums))
+    return voted.select(*BLOCK_KEY, "published", "corrected", _on_blocks(blocks.finest, "corrected").alias("finest"))
+
+
+def _rebuild(voted: DataFrame, places: Measured) -> DataFrame:
+    """The finest figures of every place, with each area as the sum of the places beneath it.
+
+    What an area publishes beyond those, typically for an airport that the lists lack, goes into its bucket.
+    """
+
+    def in_areas(figures: DataFrame) -> DataFrame:
+        placed = lookup(figures, places.select("place", "areas"), "place")
+        return placed.withColumn("place", F.explode("areas")).drop("areas")
+
+    placed = lookup(voted.select(*BLOCK_KEY, "finest"), places, "place", "left")
+    details = _credit(placed.where(F.isnull("is_area")), "finest", "place")
+    buckets = places.select("place", "bucket").where(F.col("bucket").isNotNull())
+    listed = lookup(in_areas(details), buckets, "place").select(*SHEET, "bucket", "slot", -F.col("amount"))
+    surplus = checkpoint(_summed(_credit(placed, "finest", "bucket").union(listed)).where(F.col("amount") > 0))
+    leaves = details.unionByName(surplus)
+    return _summed(leaves.unionByName(in_areas(leaves)))
+
+
+def _report(compared: DataFrame) -> DataFrame:
+    """One row for each published or rebuilt cell. The total above all areas is added only where published."""
+    slot, nothing = F.col("slot"), F.array().cast("array<int>")
+    unpublished_root = F.col("is_area") & F.isnull("parent") & F.isnull("published")
+    added = F.when(unpublished_root, nothing).otherwise(F.coalesce("rebuilt.slot", nothing))
+    stages = {name: F.map_from_entries(name) for name in ("published", "corrected", "rebuilt")}
+    indexed = compared.withColumns({"slots": F.array_union(F.coalesce("published.slot", nothing), added), **stages})
+    published, corrected, rebuilt = (F.try_element_at(name, slot) for name in stages)
+    value = or_zero(rebuilt)
     repair = (
         F.when(published.isNull(), "filled")
         .when(value == published, "kept")
-        .when(value == published + F.col("voted"), "corrected")
+        .when(value == or_zero(corrected), "corrected")
         .otherwise("rebalanced")
     )
-    return compared.where(F.col("has_row") | ((value > 0) & ~F.col("is_root"))).select(
+    month, movement, service = _members(slot)
+    return indexed.withColumn("slot", F.explode("slots")).select(
         "base_code",
         F.col("place").alias("stopover_code"),
-        F.get(F.lit(list(MOVEMENTS)), F.col("movement")).alias("movement_code"),
-        F.get(F.lit(list(SERVICES)), F.col("service")).alias("service_code"),
+        F.get(F.lit(list(MOVEMENTS)), movement).alias("movement_code"),
+        F.get(F.lit(list(SERVICES)), service).alias("service_code"),
         "measure_code",
-        F.when(PERIOD.is_total, year).otherwise(month).alias("time_period"),
-        published,
+        F.concat(F.get(F.lit(["", *MONTH_PREFIXES]), month), "year").alias("time_period"),
+        published.alias("published"),
         value.alias("obs_value"),
         repair.alias("repair"),
     )

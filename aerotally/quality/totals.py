@@ -30,7 +30,7 @@ from aerotally.plans.observations import (
     without,
 )
 from aerotally.session import output_folder
-from aerotally.sources.files import write_table
+from aerotally.sources.files import write_table, write_tables
 from aerotally.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -50,9 +50,8 @@ def _publish_service_report(cube: DataFrame, cell: tuple[str, ...], out: str, to
     counts = Observation()
     counted = ordered.observe(counts, F.count("*").alias("checks"), F.count_if(~F.col("is_valid")).alias("violations"))
     report = write_table(counted, f"{out}/report")
-    write_table(violations(report), f"{out}/violations")
     verdict = {**counts.get, "all_valid": not counts.get["violations"]}
-    write_table(literal_row(cube.sparkSession, verdict), f"{out}/verdict")
+    write_tables({"violations": violations(report), "verdict": literal_row(cube.sparkSession, verdict)}, out)
     log.info("Service totals: %s", verdict)
     return report
 

@@ -11,27 +11,43 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerotally.functions.members import MAX_VALUE
+from aerotally.operators.joins import best_per_key, lookup
 from aerotally.operators.lineage import stage
+from aerotally.operators.reshape import union_all
 from aerotally.session import output_folder
 from aerotally.sources.bodies import answered_as, body_fault, body_text
-from aerotally.sources.files import write_table
-from aerotally.sources.tables import read_table
+from aerotally.sources.files import write_tables
+from aerotally.sources.tables import CUBES, SCHEMAS, read_table
+
+# The publisher's name for each dimension, and its suffix for the code and for each label.
+DIMENSION_HEADERS = {
+    "base": "AEROPUERTO_BASE",
+    "territory": "TERRITORIO",
+    "stopover": "AEROPUERTO_ESCALA",
+    "movement": "MOVIMIENTO_AERONAVE",
+    "service": "SERVICIO_AEREO",
+    "measure": "MEDIDAS",
+}
+PART_SUFFIXES = {"code": "_CODE", "es": "#es", "en": "#en"}
 
-# The publisher's header names for each column. Of several, the first that a file has is taken.
+# The header names for each column. Of several, the first that a file has is taken.
 HEADERS = {
+    f"{role}_{part}": (header + suffix,)
+    for role, header in DIMENSION_HEADERS.items()
+    for part, suffix in PART_SUFFIXES.items()
+} | {
     "origin_code": ("AEROPUERTO_BASE_CODE", "TERRITORIO_CODE"),
-    "stopover_code": ("AEROPUERTO_ESCALA_CODE",),
-    "stopover_es": ("AEROPUERTO_ESCALA#es",),
-    "stopover_en": ("AEROPUERTO_ESCALA#en",),
-    "movement_code": ("MOVIMIENTO_AERONAVE_CODE",),
-    "service_code": ("SERVICIO_AEREO_CODE",),
-    "measure_code": ("MEDIDAS_CODE",),
     "time_period": ("TIME_PERIOD#es",),
     "obs_value": ("OBS_VALUE",),
+    "status_es": ("ESTADO_OBSERVACION#es",),
+    "confidentiality_es": ("CONFIDENCIALIDAD_OBSERVACION#es",),
 }
-OPTIONAL_COLUMNS = ("stopover_es", "stopover_en")
+_AFTER_PLACES = ("movement_code", "service_code", "measure_code", "time_period", "obs_value")
+REQUIRED_COLUMNS = ("origin_code", "stopover_code", *_AFTER_PLACES)
+OBSERVATION_COLUMNS = ("origin_code", "stopover_code", "stopover_es", "stopover_en", *_AFTER_PLACES)
 
 # Every quantifier is possessive, so matching takes linear time and no stack however long a field is.
 IN_QUOTES = r'(?:[^"]++|"")*+'
@@ -40,8 +56,10 @@ RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
 WHOLE_NUMBER = r"^([0-9]++)(?:\.0++)?\z"
 
 
-def parse_csv_bodies(downloads: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Turn each binary ``body`` into rows with the ``keep`` columns, ``record_no``, ``reason`` and an observation.
+def parse_csv_bodies(
+    downloads: DataFrame, keep: Sequence[str], columns: Sequence[str] = OBSERVATION_COLUMNS
+) -> DataFrame:
+    """Turn each binary ``body`` into rows with the ``keep`` columns, ``record_no``, ``reason`` and ``columns``.
 
     Record 0 stands for the body itself: it has a reason if the body is unusable, and no records follow then.
     Any other record has a reason, and its text in ``record``, if it is unsound.
@@ -49,15 +67,20 @@ def parse_csv_bodies(downloads: DataFrame, keep: Sequence[str]) -> DataFrame:
     bodies = downloads.select(
         *keep, body_fault().alias("reason"), F.regexp_extract_all(body_text(), F.lit(RECORD), 0).alias("records")
     ).withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
-    places = [_place(names).alias(name) for name, names in HEADERS.items()]
+    places = [_place(HEADERS[name]).alias(name) for name in dict.fromkeys([*REQUIRED_COLUMNS, *columns])]
     bound = bodies.select(*keep, "reason", "records", F.size("header").alias("width"), F.struct(*places).alias("at"))
 
-    needed = F.array(*[F.col("at")[name] for name in HEADERS if name not in OPTIONAL_COLUMNS])
+    needed = F.array(*[F.col("at")[name] for name in REQUIRED_COLUMNS])
     incomplete = F.array_size(F.array_compact(needed)) < F.array_size(needed)
     judged = bound.withColumn("reason", F.coalesce("reason", F.when(incomplete, "missing_column")))
     readable = F.when(F.col("reason").isNull(), F.col("records")).otherwise(F.array(F.lit(None).cast("string")))
     records = judged.select(*keep, "reason", "width", "at", F.posexplode(readable).alias("record_no", "record"))
-    return _observations(records.withColumn("fields", _fields(F.col("record"))), keep)
+    return _observations(records.withColumn("fields", _fields(F.col("record"))), keep, columns)
+
+
+def usable_bodies(parsed: DataFrame) -> DataFrame:
+    """One row for each usable body among the output of :func:`parse_csv_bodies`, even a bare header."""
+    return parsed.where((F.col("record_no") == 0) & F.col("reason").isNull())
 
 
 def sound_records(parsed: DataFrame) -> DataFrame:
@@ -78,12 +101,38 @@ def ingest_cube_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = output_folder(spark, out_dir)
     downloads = read_table(spark, data_dir, "api_responses").where(answered_as("text/csv"))
     parsed = stage(parse_csv_bodies(downloads, ["response_id"]))
-    write_table(quarantined(parsed), f"{out}/quarantine")
-    return write_table(sound_records(parsed), f"{out}/observations")
+    tables = {"observations": sound_records(parsed), "quarantine": quarantined(parsed)}
+    return write_tables(tables, out)["observations"]
+
 
+def assemble_cubes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the two cube tables, with all their labels, from the newest usable CSV download of each address.
 
-def _observations(records: DataFrame, keep: Sequence[str]) -> DataFrame:
-    texts = records.withColumns({name: _unquoted(F.get("fields", F.col("at")[name])) for name in HEADERS})
+    Writes ``airport_obs.parquet`` and ``territory_obs.parquet`` as the other jobs read them, and a
+    ``quarantine``. A download belongs to the airport cube if its dataset is named ``airport/...``, and likewise
+    for territories. Returns control totals per cube and dataset.
+    """
+    out = output_folder(spark, out_dir)
+    turn = ["fetched_at", "response_id"]
+    downloads = read_table(spark, data_dir, "api_responses").where(answered_as("text/csv"))
+    parsed = stage(parse_csv_bodies(downloads, ["url", "dataset", *turn], list(HEADERS)))
+    newest = best_per_key(usable_bodies(parsed).select("url", *turn), ["url"], turn, last=True)
+    records = lookup(sound_records(parsed), newest.select("response_id"), "response_id", "left_semi")
+    tables = {"quarantine": quarantined(parsed)}
+    for name in CUBES:
+        prefix = name.removesuffix("_obs") + "/"
+        rows = records.where(F.col("dataset").startswith(prefix))
+        renamed = rows.withColumn("dataset", F.substr("dataset", F.lit(len(prefix) + 1)))
+        tables[f"{name}.parquet"] = renamed.select(StructType.fromDDL(SCHEMAS[name]).names)
+    write_tables(tables, out)
+    stored = union_all(read_table(spark, out, name).withColumn("table_name", F.lit(name)) for name in CUBES)
+    totals = F.count("*").alias("row_count"), F.sum("obs_value").alias("value_sum")
+    return stored.groupBy("table_name", "dataset").agg(*totals)
+
+
+def _observations(records: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    found = {name: _unquoted(F.get("fields", F.col("at")[name])) for name in (*columns, "obs_value")}
+    texts = records.withColumns(found)
     number = F.regexp_extract("obs_value", WHOLE_NUMBER, 1).try_cast("bigint")
     typed = texts.withColumn("number", F.when(number <= MAX_VALUE, number))
     reason = (
@@ -93,7 +142,7 @@ def _observations(records: DataFrame, keep: Sequence[str]) -> DataFrame:
         .when(F.col("obs_value").isNotNull() & F.col("number").isNull(), "bad_value")
     )
     return typed.withColumns({"reason": reason, "obs_value": F.col("number")}).select(
-        *keep, "record_no", "reason", F.when(F.col("reason").isNotNull(), F.col("record")).alias("record"), *HEADERS
+        *keep, "record_no", "reason", F.when(F.col("reason").isNotNull(), F.col("record")).alias("record"), *columns
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aerotally.operators.lineage import stage
 from aerotally.session import output_folder
 from aerotally.sources.bodies import answered_as, body_fault, body_text
-from aerotally.sources.files import write_table
+from aerotally.sources.files import write_tables
 from aerotally.sources.tables import read_table
 
 # The publisher's id of each dimension.
@@ -80,8 +80,9 @@ def ingest_cube_json(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = output_folder(spark, out_dir)
     downloads = read_table(spark, data_dir, "api_responses").where(answered_as("application/json"))
     documents = stage(parse_json_bodies(downloads, ["response_id"]))
-    write_table(documents.where(F.col("reason").isNotNull()).select("response_id", "reason"), f"{out}/quarantine")
-    return write_table(flatten_documents(documents, ["response_id"]), f"{out}/observations")
+    refused = documents.where(F.col("reason").isNotNull()).select("response_id", "reason")
+    tables = {"observations": flatten_documents(documents, ["response_id"]), "quarantine": refused}
+    return write_tables(tables, out)["observations"]
 
 
 def _combinations(dimensions: Column) -> Column:

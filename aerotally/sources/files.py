@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerotally.operators.reshape import column
+from aerotally.session import run_together
 from aerotally.sources.tables import SchemaError
 
 # RFC 4180 with text left as it stands. Spark would otherwise escape with backslashes and trim on writing.
@@ -49,25 +51,46 @@ class Folder:
         self._files.createNewFile(self._resolve(self._root, name))
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Note beside ``path`` that it holds a job's output, which a rerun may replace.
+
+    Raises ``FileExistsError`` if something else is there, so that a mistyped path never costs anyone their data.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    home, note = Folder(spark, parent or "."), f".{name}.aerotally"
+    if not home.has(note):
+        if Folder(spark, path).names():
+            raise FileExistsError(f"{path} holds files that no job wrote; choose another output folder")
+        home.add_marker(note)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table in place of an earlier one, and return the stored rows."""
-    _writer(df, partition_by).parquet(path)
+    _writer(df, path, partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(column, df.columns))
 
 
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write several tables into a folder at the same time, and return the stored ones by name."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write_table, df, f"{folder}/{name}") for name, df in tables.items()]
+    return dict(zip(tables, run_together(spark, *writes)))
+
+
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as CSV files with a header in place of earlier ones, and return the stored rows.
 
     Empty text comes back as null. Every other value survives unchanged.
     """
-    _writer(df, partition_by).options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=CSV_RECORDS_PER_FILE).csv(path)
+    writer = _writer(df, path, partition_by).option("maxRecordsPerFile", CSV_RECORDS_PER_FILE)
+    writer.options(**CSV_DIALECT, emptyValue="").csv(path)
     stored = df.sparkSession.read.schema(df.schema).options(**CSV_DIALECT, multiLine=True).csv(path)
     return stored.select(*map(column, df.columns))
 
 
 def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as JSON lines in place of earlier ones."""
-    _writer(df, partition_by).json(path)
+    _writer(df, path, partition_by).json(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -89,8 +112,9 @@ def folder_name(text: Column) -> Column:
     return F.when(text.rlike(r"^[A-Za-z0-9][A-Za-z0-9_-]{0,59}\z"), text).otherwise(F.sha2(text, 256))
 
 
-def _writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def _writer(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
     """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+    claim(df.sparkSession, path)
     if not partition_by:
         return df.write.mode("overwrite")
     writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)

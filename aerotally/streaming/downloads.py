@@ -10,7 +10,7 @@ from aerotally.operators.joins import best_per_key, lookup
 from aerotally.operators.lineage import measure, stage
 from aerotally.session import output_folder
 from aerotally.sources.bodies import answered_as, status_ok
-from aerotally.sources.cube_csv import parse_csv_bodies, quarantined, sound_records
+from aerotally.sources.cube_csv import parse_csv_bodies, quarantined, sound_records, usable_bodies
 from aerotally.sources.tables import read_table
 from aerotally.sources.versioned import VersionedTable
 from aerotally.streaming.runner import StreamJob
@@ -42,14 +42,14 @@ class NewestObservations(StreamJob):
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE, "batch_no")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return parse_csv_bodies(stream.where(answered_as("text/csv")), ["url", "fetched_at", "response_id"])
+        return stream.where(answered_as("text/csv"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        parsed = stage(batch).withColumn("batch_no", F.lit(batch_no))
+        turn = ["fetched_at", "response_id"]
+        parsed = stage(parse_csv_bodies(batch, ["url", *turn])).withColumn("batch_no", F.lit(batch_no))
         self.quarantine.put_partition(batch_no, quarantined(parsed).drop("fetched_at"))
 
-        turn = ["fetched_at", "response_id"]
-        usable = parsed.where((F.col("record_no") == 0) & F.isnull("reason")).select("url", *turn, "batch_no")
+        usable = usable_bodies(parsed).select("url", *turn, "batch_no")
         held = self.newest.read().select("url", F.struct(*turn).alias("held"), F.col("batch_no").alias("held_in"))
         offers = best_per_key(usable, ["url"], turn, last=True).join(held, "url", "left")
         newer = offers.where(F.isnull("held") | (F.struct(*turn) > F.col("held"))).drop("held")

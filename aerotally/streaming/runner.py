@@ -5,13 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerotally.sources.files import Folder
+from aerotally.sources.files import Folder, write_table
 from aerotally.sources.tables import SCHEMAS
 
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,11 +72,11 @@ class StreamJob(ABC):
         inbox = f"{self.folder}/inbox"
         shares = [part / deliveries for part in range(1, deliveries + 1)]
         cuts = records.agg(F.percentile_approx("fetched_at", shares).cast("array<string>")).first()[0] or []
-        later = [(F.col("fetched_at") > F.lit(cut).cast("timestamp_ntz")).cast("int") for cut in cuts[:-1]]
-        for number in range(deliveries):
+        later = [F.col("fetched_at") > F.lit(cut).cast("timestamp_ntz") for cut in cuts[:-1]]
+        for number, (begun, ended) in enumerate(pairwise([F.lit(True), *later, F.lit(False)])):
             path = f"{inbox}/delivery-{number}"
             if not Folder(self.spark, path).has(DELIVERED):
-                records.where(sum(later, F.lit(0)) == number).write.mode("overwrite").parquet(path)
+                write_table(records.where(begun & ~ended), path)
                 Folder(self.spark, path).add_marker(DELIVERED)
             self.start(inbox).awaitTermination()
         return self.result()

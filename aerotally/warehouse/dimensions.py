@@ -41,27 +41,20 @@ def territory_dimension(cube: DataFrame) -> DataFrame:
     return numbered.select(F.col("territory_id").cast("int"), "territory_code", "territory")
 
 
-def member_labels(cube: DataFrame) -> DataFrame:
-    """The ``row_count`` of each combination of movement and service, by code and English label."""
-    combinations = cube.groupBy("movement_code", "movement_en", "service_code", "service_en")
-    return combinations.agg(F.count("*").alias("row_count"))
-
-
-def members_found(labels: DataFrame, dimension: str) -> DataFrame:
-    """The codes of one small dimension among :func:`member_labels`. An unlisted code has no ``member_id``."""
+def member_labels(cube: DataFrame, dimension: str) -> DataFrame:
+    """The codes that a cube uses for ``AircraftMovement`` or ``AirService``. An unlisted one has no ``member_id``."""
     role, listed, total = MEMBER_DIMENSIONS[dimension]
     code = F.col("member_code")
-    found = labels.groupBy(F.col(f"{role}_code").alias("member_code")).agg(
-        F.min(f"{role}_en").alias("member_name"), F.sum("row_count").alias("row_count")
-    )
+    labels = cube.groupBy(F.col(f"{role}_code").alias("member_code"), f"{role}_en").count()
+    found = labels.groupBy(code).agg(F.min(f"{role}_en").alias("member_name"), F.sum("count").alias("row_count"))
     return found.select(
         member_id(code, listed).alias("member_id"), code, "member_name", (code == total).alias("is_total"), "row_count"
     )
 
 
-def member_dimension(labels: DataFrame, dimension: str) -> DataFrame:
-    """The listed members of ``AircraftMovement`` or ``AirService`` among :func:`member_labels`."""
-    return members_found(labels, dimension).where(F.col("member_id").isNotNull()).drop("row_count")
+def listed_members(labels: DataFrame) -> DataFrame:
+    """The dimension table among :func:`member_labels`."""
+    return labels.where(F.col("member_id").isNotNull()).drop("row_count")
 
 
 def build_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,12 +126,12 @@ def build_movement_service_dimensions(spark: SparkSession, data_dir: str, out_di
     Codes that are not listed members are reported in ``unlisted_codes``.
     """
     out = output_folder(spark, out_dir)
-    labels = checkpoint(member_labels(read_table(spark, data_dir, "territory_obs")))
-    stored, unlisted = [], []
+    cube = read_table(spark, data_dir, "territory_obs")
+    found = [member_labels(cube, name).select(F.lit(name).alias("dimension_name"), "*") for name in MEMBER_DIMENSIONS]
+    labels = checkpoint(union_all(found))
+    members = listed_members(labels)
     for name in MEMBER_DIMENSIONS:
-        tag = F.lit(name).alias("dimension_name")
-        stored.append(write_table(member_dimension(labels, name), f"{out}/{name}").select(tag, "*"))
-        strays = members_found(labels, name).where(F.isnull("member_id"))
-        unlisted.append(strays.select(tag, "member_code", "row_count"))
-    write_table(union_all(unlisted), f"{out}/unlisted_codes")
-    return union_all(stored)
+        write_table(members.where(F.col("dimension_name") == name).drop("dimension_name"), f"{out}/{name}")
+    unlisted = labels.where(F.isnull("member_id")).select("dimension_name", "member_code", "row_count")
+    write_table(unlisted, f"{out}/unlisted_codes")
+    return members

@@ -30,7 +30,7 @@ from aerotally.plans.observations import (
     measure_sums,
     monthly_rows,
 )
-from aerotally.session import output_folder
+from aerotally.session import output_folder, run_together
 from aerotally.sources.files import write_table
 from aerotally.sources.tables import read_table
 from aerotally.warehouse.dimensions import territory_dimension
@@ -123,9 +123,6 @@ def _store(
 ) -> DataFrame:
     """Write the rejects, the account of rows and the fact, then check the keys and that no traffic went missing."""
     spark = monthly.sparkSession
-    account = _store_rejects(judged, f"{folder}/{fact.name}_rejects")
-    write_table(literal_row(spark, account), f"{folder}/{fact.name}_account")
-
     wide = monthly.groupBy(
         *fact.place_keys,
         member_id(F.col("movement_code"), MOVEMENTS).alias("aircraft_movement_id"),
@@ -134,19 +131,24 @@ def _store(
     ).agg(*measure_sums())
     keyed = _with_place_keys(fact, wide, places, "inner").withColumn("month_start", month_start(F.col("month_no")))
     rows = keyed.select(*fact.key, *MEASURE_COLUMNS, year_of(F.col("month_no")).alias("traffic_year"))
-    stored = write_table(rows, f"{folder}/{fact.name}", ["traffic_year"])
+    path = f"{folder}/{fact.name}"
+    stored, account = run_together(
+        spark, lambda: write_table(rows, path, ["traffic_year"]), lambda: _store_rejects(judged, path)
+    )
 
     listed = {"aircraft_movement_id": spark.range(len(MOVEMENTS)), "air_service_id": spark.range(len(SERVICES))}
     targets = dict.fromkeys(fact.place_keys.values(), places.frame.select("id")) | listed | members
-    check_keys(fact.name, stored, fact.key, targets)
-    amount = sum(total or 0 for total in stored.groupBy().sum(*MEASURE_COLUMNS).first())
+    _, totals = run_together(
+        spark, lambda: check_keys(fact.name, stored, fact.key, targets), stored.groupBy().sum(*MEASURE_COLUMNS).first
+    )
+    amount = sum(total or 0 for total in totals)
     if amount != account["loaded_amount"]:
         raise IntegrityError(f"{fact.name} adds up to {amount}, but its source rows to {account['loaded_amount']}")
     return stored
 
 
 def _store_rejects(judged: DataFrame, path: str) -> dict[str, int]:
-    """Write the rejected rows and, in the same pass, count the rows of each fate."""
+    """Write the rejected rows and an account of each fate's rows, which are counted in the same pass."""
     reason, account = F.col("reason"), Observation()
     counted = judged.observe(
         account,
@@ -154,5 +156,6 @@ def _store_rejects(judged: DataFrame, path: str) -> dict[str, int]:
         F.count_if(~reason.isin(*ACCEPTED)).alias("rejected_rows"),
         or_zero(sum_where(reason == LOADED)).alias("loaded_amount"),
     )
-    write_table(counted.where(~reason.isin(*ACCEPTED)), path)
+    write_table(counted.where(~reason.isin(*ACCEPTED)), f"{path}_rejects")
+    write_table(literal_row(judged.sparkSession, account.get), f"{path}_account")
     return account.get

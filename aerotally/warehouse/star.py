@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +17,10 @@ from aerotally.operators.numbering import number_rows
 from aerotally.operators.reshape import union_all
 from aerotally.plans.airports import ROLES, role_members, with_entry
 from aerotally.plans.observations import MEASURE_COLUMNS
-from aerotally.session import output_folder
+from aerotally.session import output_folder, run_together
 from aerotally.sources.files import Folder, write_table
 from aerotally.sources.tables import CUBES, check_schema, fingerprint, read_table
-from aerotally.warehouse.dimensions import POSITION, member_dimension, member_labels, territory_dimension
+from aerotally.warehouse.dimensions import POSITION, listed_members, member_labels, territory_dimension
 from aerotally.warehouse.facts import store_airport_fact, store_territory_fact
 
 log = logging.getLogger(__name__)
@@ -101,10 +101,6 @@ class _Load:
         folder.add_marker(self.marker)
         log.info("Loaded %s", name)
 
-    @cached_property
-    def _member_labels(self) -> DataFrame:
-        return checkpoint(member_labels(union_all(self.inputs[name] for name in CUBES)))
-
     def _dimension(self, name: str, rows: DataFrame) -> None:
         check_keys(name, write_table(rows, self.warehouse.path(name)), rows.columns[:1])
 
@@ -112,7 +108,8 @@ class _Load:
         self._dimension("Territory", territory_dimension(self.inputs["territory_obs"]))
 
     def _members(self, name: str) -> None:
-        self._dimension(name, member_dimension(self._member_labels, name))
+        labels = member_labels(union_all(self.inputs[cube] for cube in CUBES), name)
+        self._dimension(name, listed_members(labels))
 
     def _airport(self) -> None:
         labels = role_members(self.inputs["airport_obs"], ROLES, ["code", "en"])
@@ -141,8 +138,8 @@ def load_warehouse(spark: SparkSession, data_dir: str, folder: str, facts: Seque
     are kept, and all others are written afresh.
     """
     load = _Load(Warehouse(spark, folder), data_dir)
-    for name in (*DIMENSIONS, *facts):
-        load.finish(name)
+    for names in (DIMENSIONS, facts):
+        run_together(spark, *[partial(load.finish, name) for name in names])
     return load.warehouse
 
 
