@@ -73,8 +73,8 @@ def cluster_route_seasonality(
         F.array(*[or_zero(F.try_divide(amount, total)) for amount in months]).alias("profile"),
         ((F.count("*") >= MIN_PROFILE_MONTHS) & (total > 0)).alias("covered"),
     )
-    profiles = measure(routes.where("covered").drop("covered"))
-    if profiles.rows:
+    profiles = measure(routes.where("covered").drop("covered"), vary=F.min("profile") != F.max("profile"))
+    if profiles.metrics["vary"]:
         kmeans = KMeans(featuresCol="profile", predictionCol="cluster_no", k=clusters, maxIter=100)
         starts = [partial(kmeans.copy({kmeans.seed: seed}).fit, profiles.frame) for seed in range(KMEANS_STARTS)]
         models = run_together(spark, *starts)

@@ -19,13 +19,16 @@ from aerotally.operators.lineage import checkpoint
 def similar_within(sets: DataFrame, threshold: float, block: Sequence[str] = ()) -> DataFrame:
     """Every pair of distinct ``words`` arrays of one block with at least this similarity, once.
 
-    Arrays must be sorted and free of repeats. The result has the block, ``left_words``, ``right_words`` and
-    ``similarity``. Empty and null arrays take no part.
+    Arrays must be sorted and free of repeats. The result has the block, ``left_words``, the greater
+    ``right_words`` and ``similarity``. Empty and null arrays take no part.
     """
     tagged = sets.select(*block, "words", F.lit(True).alias("_is_left"))
     pairs = _similar_sets(tagged, threshold, block, partner=F.col("_is_left"))
     return pairs.where((F.size("_short") < F.size("_long")) | (F.col("_short") < F.col("_long"))).select(
-        *block, F.col("_short").alias("left_words"), F.col("_long").alias("right_words"), "similarity"
+        *block,
+        F.least("_short", "_long").alias("left_words"),
+        F.greatest("_short", "_long").alias("right_words"),
+        "similarity",
     )
 
 

@@ -78,10 +78,14 @@ def with_totals(blocks: pa.Array, expected: pa.Array) -> pa.Array:
 
 
 def _wish(figures: np.ndarray, axis: int) -> np.ndarray:
-    """For each figure, the change to it alone that would make its sum along ``axis`` hold."""
+    """For each figure, the change to it alone that would make its sum along ``axis`` hold.
+
+    A figure that stands alone in its sum is left as it is: silence is no evidence against it.
+    """
     shape = [size if number == axis else 1 for number, size in enumerate(SHAPE)]
     sign = np.where(np.arange(SHAPE[axis]) == TOTALS[axis], 1, -1).reshape(shape)
-    return -sign * (figures * sign).sum(axis=axis + 1, keepdims=True)
+    in_company = figures.sum(axis=axis + 1, keepdims=True) > figures
+    return -sign * (figures * sign).sum(axis=axis + 1, keepdims=True) * in_company
 
 
 def _flags(expected: pa.Array) -> np.ndarray:

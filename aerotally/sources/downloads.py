@@ -63,6 +63,8 @@ def succeeded() -> Column:
 
 def http_get(url: str, timeout_seconds: float = 120) -> Reply:
     """One GET request. A failure is an answer like any other and does not fail the task."""
+    if not url.lower().startswith(("http://", "https://")):
+        return Reply()
     try:
         with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
             return Reply(response.status, response.headers.get_content_type(), response.read())
