@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.amounts import or_zero, sum_where
 from aerotally.functions.periods import month_start
-from aerotally.operators.lineage import measure
+from aerotally.operators.lineage import checkpoint, measure
 from aerotally.plans.observations import ROUTE, route_totals
 from aerotally.session import output_folder, run_together
 from aerotally.sources.files import write_table
@@ -20,6 +20,7 @@ MIN_TREND_MONTHS = 24
 MIN_PROFILE_MONTHS = 12
 NEGLIGIBLE = 1e-6
 KMEANS_STARTS = 3
+KMEANS_ITERATIONS = 100
 
 
 def _passenger_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +74,15 @@ def cluster_route_seasonality(
         F.array(*[or_zero(F.try_divide(amount, total)) for amount in months]).alias("profile"),
         ((F.count("*") >= MIN_PROFILE_MONTHS) & (total > 0)).alias("covered"),
     )
-    profiles = measure(routes.where("covered").drop("covered"), vary=F.min("profile") != F.max("profile"))
-    if profiles.metrics["vary"]:
-        kmeans = KMeans(featuresCol="profile", predictionCol="cluster_no", k=clusters, maxIter=100)
-        starts = [partial(kmeans.copy({kmeans.seed: seed}).fit, profiles.frame) for seed in range(KMEANS_STARTS)]
-        models = run_together(spark, *starts)
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles.frame)
-    else:
-        assigned = profiles.frame.withColumn("cluster_no", F.lit(0))
+    profiles = checkpoint(routes.where("covered").drop("covered"))
+    shapes = measure(profiles.groupBy("profile").count())
+    assigned = profiles.withColumn("cluster_no", F.lit(0))
+    if (k := min(clusters, shapes.rows)) > 1:
+        # KMeans fails if its start finds fewer than k different centres, so it gets a step for each.
+        kmeans = KMeans(featuresCol="profile", predictionCol="cluster_no", weightCol="count", k=k, initSteps=k)
+        starts = [kmeans.copy().setSeed(seed).setMaxIter(KMEANS_ITERATIONS) for seed in range(KMEANS_STARTS)]
+        models = run_together(spark, *[partial(start.fit, shapes.frame) for start in starts])
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
     mean_profile = F.array(*[F.avg(F.col("profile")[month]) for month in range(12)])
     summary = assigned.groupBy("cluster_no").agg(F.count("*").alias("routes"), mean_profile.alias("mean_profile"))
     write_table(summary, f"{output_folder(spark, out_dir)}/clusters")

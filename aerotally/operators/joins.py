@@ -36,11 +36,7 @@ def lookup(facts: DataFrame, table: DataFrame | Measured, on: str | Sequence[str
         table = measure(table)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table.frame), keys, how)
-    per_task = ROWS_PER_TASK.get(facts.sparkSession)
-    grids = _key_counts(facts, keys, "_work").withColumns(
-        {"_across": F.ceil(F.col("_work") / per_task), "_down": F.lit(1)}
-    )
-    return _grid_join(facts, table.frame.hint("merge"), keys, how, grids)
+    return _grid_join(facts, table.frame.hint("merge"), keys, how, _hot_keys(facts, keys))
 
 
 def pair_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -58,7 +54,13 @@ def pair_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
         F.ceil(F.col("_left") / side).alias("_across"),
         F.ceil(F.col("_right") / side).alias("_down"),
     )
-    return _grid_join(left, right, keys, "inner", grids)
+    return _grid_join(left, right, keys, "inner", _heaviest(grids))
+
+
+def spread_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows together in one task, or in several if it is hot. ``df`` is read twice."""
+    dealt = _deal(df, list(keys), _hot_keys(df, list(keys)).frame, one_of="_across", all_of="_down")
+    return dealt.drop("_across", "_down")
 
 
 def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], last: bool = False) -> DataFrame:
@@ -74,30 +76,37 @@ def _key_counts(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     return df.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.count("*").alias(name))
 
 
-def _grid_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, grids: DataFrame) -> DataFrame:
-    """Join each hot key on a grid: a left row goes to one column of it and a right row to one line."""
-    spark = left.sparkSession
-    tasks = task_count(spark)
-    hot = measure(
-        grids.where(F.col("_work") > ROWS_PER_TASK.get(spark))
+def _hot_keys(df: DataFrame, keys: list[str]) -> Measured:
+    shards = F.ceil(F.col("_work") / ROWS_PER_TASK.get(df.sparkSession))
+    return _heaviest(_key_counts(df, keys, "_work").withColumns({"_across": shards, "_down": F.lit(1)}))
+
+
+def _heaviest(grids: DataFrame) -> Measured:
+    """The keys with more work than one task should get, each with the sides of its grid."""
+    tasks = F.lit(task_count(grids.sparkSession))
+    return measure(
+        grids.where(F.col("_work") > ROWS_PER_TASK.get(grids.sparkSession))
         .orderBy(F.desc("_work"), "_key")
         .limit(MAX_SPLIT_KEYS)
-        .select("_key", *[F.least(side, F.lit(tasks)).cast("int").alias(side) for side in ("_across", "_down")])
+        .select("_key", *[F.least(side, tasks).cast("int").alias(side) for side in ("_across", "_down")])
     )
+
+
+def _grid_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, hot: Measured) -> DataFrame:
+    """Join each hot key on a grid: a left row goes to one column of it and a right row to one line."""
     if not hot.rows:
         return left.join(right, keys, how)
-    tile = [*keys, "_across", "_down"]
-    left_tiles = _deal(left, keys, hot.frame, one_of="_across", all_of="_down").repartition(tasks, *tile)
-    right_tiles = _deal(right, keys, hot.frame, one_of="_down", all_of="_across").repartition(tasks, *tile)
-    return left_tiles.join(right_tiles.hint("merge"), tile, how).drop("_across", "_down")
+    left_tiles = _deal(left, keys, hot.frame, one_of="_across", all_of="_down")
+    right_tiles = _deal(right, keys, hot.frame, one_of="_down", all_of="_across")
+    return left_tiles.join(right_tiles.hint("merge"), [*keys, "_across", "_down"], how).drop("_across", "_down")
 
 
 def _deal(df: DataFrame, keys: list[str], hot: DataFrame, one_of: str, all_of: str) -> DataFrame:
-    """Replace a row's grid sizes by its tiles. The salt does not depend on row order, so retries are safe."""
+    """Send each row to its tiles. The salt does not depend on row order, so retries are safe."""
     salt = F.xxhash64(*df.columns, F.spark_partition_id())
     sized = df.withColumns({"_key": F.xxhash64(*keys), "_salt": salt}).join(F.broadcast(hot), "_key", "left")
     return sized.select(
         *df.columns,
         F.pmod("_salt", F.coalesce(one_of, F.lit(1))).cast("int").alias(one_of),
         F.explode(F.sequence(F.lit(0), F.coalesce(all_of, F.lit(1)) - 1)).alias(all_of),
-    )
+    ).repartition(task_count(df.sparkSession), *keys, "_across", "_down")

@@ -1 +1 @@
-"""Lazy building blocks that many jobs share, so that each business term is defined once."""
+"""Building blocks that many jobs share, so that each business term is defined once."""

@@ -20,9 +20,12 @@ MIN_NAME_SIMILARITY = 0.5
 
 
 def role_members(cube: DataFrame, roles: Sequence[str], parts: Sequence[str]) -> DataFrame:
-    """The distinct members of several roles, such as ``code`` and ``en`` of base and stopover."""
+    """The distinct members of several roles, such as ``code`` and ``en`` of base and stopover.
+
+    They are stored, or Catalyst would move the work that callers do per member down onto every row of the cube.
+    """
     members = [cube.select(*[f"{role}_{part}" for part in parts]).toDF(*parts) for role in roles]
-    return union_all(members).distinct()
+    return checkpoint(union_all(members).distinct())
 
 
 def airport_codes(cube: DataFrame) -> DataFrame:

@@ -32,8 +32,10 @@ ANSWER = "url string, request_no bigint, response_id bigint, http_status int, co
 # gives one answer per request, and makes no further request for a url once one has succeeded.
 Service = Callable[[DataFrame, int], DataFrame]
 
-# A live service never runs out of answers, so its failures are retried in this many runs only.
-LIVE_RUNS = 3
+# The tries per url in each run against a live service, which never runs out of answers.
+LIVE_TRIES = (2, 4, 8)
+# A recording costs nothing to ask, so its tries grow by this factor and even a long outage takes few runs.
+PLAYBACK_GROWTH = 64
 LONGEST_PAUSE_SECONDS = 60
 
 send_with_tasks(__name__)
@@ -162,16 +164,15 @@ def fetch_latest_datasets(
     """Download every known address into ``landing``, refusing bad answers and resuming after failures.
 
     Without a ``service`` the recorded responses are played back until each url has landed or has none left.
-    Each run doubles the tries per url, so a long outage costs few runs. Failed requests are listed in
-    ``failures``. Returns the status of each url.
+    Failed requests are listed in ``failures``. Returns the status of each url.
     """
     out = output_folder(spark, out_dir)
     responses = read_table(spark, data_dir, "api_responses")
     landing = LandingZone(spark, f"{out}/landing")
-    runs = range(LIVE_RUNS) if service else itertools.count()
+    schedule = LIVE_TRIES if service else (PLAYBACK_GROWTH**run for run in itertools.count())
     service = service or recorded_service(responses)
-    for run in runs:
-        if not landing.fetch(responses, service, tries=2 ** (run + 1)):
+    for tries in schedule:
+        if not landing.fetch(responses, service, tries):
             break
     write_table(landing.failures(), f"{out}/failures")
     return landing.status()

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerotally.operators.joins import spread_by_key
+from aerotally.operators.lineage import checkpoint
 from aerotally.operators.reshape import column
 from aerotally.session import run_together
 from aerotally.sources.tables import SchemaError
@@ -65,8 +67,11 @@ def claim(spark: SparkSession, path: str) -> None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as a Parquet table in place of an earlier one, and return the stored rows."""
-    _writer(df, path, partition_by).parquet(path)
+    """Write ``df`` as a Parquet table in place of an earlier one, and return the stored rows.
+
+    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    """
+    _writer(df.hint("rebalance", *partition_by) if partition_by else df, path, partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(column, df.columns))
 
 
@@ -82,15 +87,16 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 
     Empty text comes back as null. Every other value survives unchanged.
     """
-    writer = _writer(df, path, partition_by).option("maxRecordsPerFile", CSV_RECORDS_PER_FILE)
+    spread = spread_by_key(checkpoint(df), partition_by) if partition_by else df
+    writer = _writer(spread, path, partition_by).option("maxRecordsPerFile", CSV_RECORDS_PER_FILE)
     writer.options(**CSV_DIALECT, emptyValue="").csv(path)
     stored = df.sparkSession.read.schema(df.schema).options(**CSV_DIALECT, multiLine=True).csv(path)
     return stored.select(*map(column, df.columns))
 
 
-def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_json(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON lines in place of earlier ones."""
-    _writer(df, path, partition_by).json(path)
+    _writer(df, path).json(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -112,10 +118,6 @@ def folder_name(text: Column) -> Column:
     return F.when(text.rlike(r"^[A-Za-z0-9][A-Za-z0-9_-]{0,59}\z"), text).otherwise(F.sha2(text, 256))
 
 
-def _writer(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
-    """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+def _writer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     claim(df.sparkSession, path)
-    if not partition_by:
-        return df.write.mode("overwrite")
-    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    return df.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "static")

@@ -109,11 +109,11 @@ class _Load:
 
     def _members(self, name: str) -> None:
         labels = member_labels(union_all(self.inputs[cube] for cube in CUBES), name)
-        self._dimension(name, listed_members(labels))
+        self._dimension(name, listed_members(checkpoint(labels)))
 
     def _airport(self) -> None:
         labels = role_members(self.inputs["airport_obs"], ROLES, ["code", "en"])
-        names = checkpoint(labels.groupBy("code").agg(F.min("en").alias("name")))
+        names = labels.groupBy("code").agg(F.min("en").alias("name"))
         airports = names.where(is_airport("code")).toDF("airport_code", "airport_name")
         countries = names.where(is_country("code")).toDF("country_code", "country_name")
         placed = with_entry(airports, self.inputs["gazetteer"], *POSITION).withColumnsRenamed(POSITION)

@@ -112,12 +112,16 @@ def test_clusters_are_tight_and_settled(spark, sample_data, out):
     assert ((profiles - means[result.cluster_no]) ** 2).sum() <= 0.55 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-def test_fewer_shapes_than_clusters(spark, data):
-    cube = series(seasonal, range(12)) + series(seasonal, range(24), stopover="GB_TWIN")
-    first, second = rows(cluster_route_seasonality(spark, data(airport_obs=cube)), "cluster_no", "profile")
+@pytest.mark.parametrize("other_shapes", [0, 1, 4])
+def test_no_more_shapes_than_clusters(spark, data, other_shapes):
     amounts = np.array([int(seasonal(month)) for month in range(12)])
-    assert first == second
-    assert first[1] == pytest.approx(amounts / amounts.sum())
+    cube = series(amounts.__getitem__, range(12)) + series(np.tile(amounts, 2).__getitem__, range(24), stopover="DE_TWIN")
+    for shift in range(1, other_shapes + 1):
+        cube += series(np.roll(amounts, shift).__getitem__, range(12), stopover=f"GB_LATE{shift}")
+    first, twin, *others = rows(cluster_route_seasonality(spark, data(airport_obs=cube)))
+    assert first[2] == pytest.approx(amounts / amounts.sum())
+    assert first[2:] == twin[2:]
+    assert len({route[-1] for route in [first, *others]}) == 1 + other_shapes
 
 
 def test_closures_are_predicted_on_a_held_out_year(spark, large_data, out):
