@@ -49,5 +49,6 @@ def fewest_legs_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     airports = checkpoint(arcs.groupBy(YEAR, F.col("src").alias("node")).count())
     hubs = measure(best_per_key(airports, [YEAR], [-F.col("count"), "node"]).drop("count"))
     paths = airports.join(breadth_first(arcs, hubs, by=[YEAR]), [YEAR, "node"], "left")
-    from_hub = lookup(paths, hubs.select(YEAR, F.col("node").alias("hub")), YEAR)
-    return from_hub.select(YEAR, "node", "hub", "steps", "via").toDF(YEAR, "airport_code", "hub_code", "legs", "via_code")
+    from_hub = lookup(paths, hubs.select(YEAR, F.col("node").alias("hub_code")), YEAR)
+    names = {"node": "airport_code", "steps": "legs", "via": "via_code"}
+    return from_hub.select(YEAR, "node", "hub_code", "steps", "via").withColumnsRenamed(names)

@@ -3,31 +3,30 @@
 from __future__ import annotations
 
 import logging
+import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerotally.functions.amounts import or_zero
 from aerotally.functions.periods import year_of
+from aerotally.models.logistic import LogisticModel
 from aerotally.operators.lineage import checkpoint, measure
 from aerotally.operators.reshape import literal_row
 from aerotally.plans.observations import ROUTE, route_totals
 from aerotally.session import output_folder
-from aerotally.sources.files import claim, write_table
+from aerotally.sources.files import write_table, write_tables
 from aerotally.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-FEATURES = ("size", "months", "last_month", "months_gained", "season_extended", "growth_1", "growth_2", "age")
+FEATURES = ("size", "months", "last_month", "months_gained", "season_extended", "growth_1", "growth_2", "is_new")
+# A month counts as at most this much logarithmic growth or decline, so that one misprint cannot decide a year.
+GROWTH_LIMIT = 0.7
 
 
 def route_year_features(flown: DataFrame) -> DataFrame:
-    """The :data:`FEATURES` of each route and year, from its months with passengers in that year and earlier.
+    """The ``features`` of each route and year, from its months with passengers in that year and earlier.
 
     Growth compares equal calendar months and is taken relative to the network's, so that neither a short season
     nor a crisis looks like decline.
@@ -37,6 +36,10 @@ def route_year_features(flown: DataFrame) -> DataFrame:
     def earlier(value: str, order: str, distance: int) -> Column:
         return F.max(value).over(Window.partitionBy(*ROUTE).orderBy(order).rangeBetween(-distance, -distance))
 
+    def relative(growth: str) -> Column:
+        excess = F.col(growth) - F.col(f"usual_{growth}")
+        return F.sign(excess) * F.least(F.abs(excess), F.lit(GROWTH_LIMIT))
+
     growths = {f"growth_{n}": F.log(F.col("passengers") / earlier("passengers", "month_no", 12 * n)) for n in (1, 2)}
     grown = checkpoint(flown.withColumns(growths))
     network = grown.groupBy(month).agg(*[F.percentile_approx(name, 0.5).alias(f"usual_{name}") for name in growths])
@@ -46,53 +49,55 @@ def route_year_features(flown: DataFrame) -> DataFrame:
         F.sum("passengers").alias("passengers"),
         F.count("*").alias("months"),
         F.max(month % 12 + 1).alias("last_month"),
-        *[F.avg(F.col(name) - F.col(f"usual_{name}")).alias(name) for name in growths],
+        *[F.avg(relative(name)).alias(name) for name in growths],
     )
     derived = {
         "size": F.log(F.col("passengers") / F.col("months")),
         "months_gained": F.col("months") - earlier("months", "traffic_year", 1),
         "season_extended": F.col("last_month") - earlier("last_month", "traffic_year", 1),
         "growth_2": F.coalesce("growth_2", "growth_1"),
-        "age": F.row_number().over(Window.partitionBy(*ROUTE).orderBy("traffic_year")),
+        "is_new": F.isnull("growth_1").cast("int"),
     }
-    return yearly.withColumns(derived).fillna(0, list(FEATURES))
+    complete = yearly.withColumns(derived).fillna(0, list(FEATURES))
+    return complete.select(*ROUTE, "traffic_year", "passengers", F.array(*FEATURES).alias("features"))
+
+
+def learn_closures(route_years: DataFrame, before: int) -> LogisticModel:
+    """Learn from the years ``before`` the given one. Without both outcomes, every route gets the same chance."""
+    following = F.lead("traffic_year").over(Window.partitionBy(*ROUTE).orderBy("traffic_year"))
+    labelled = route_years.withColumn("label", (~following.eqNullSafe(F.col("traffic_year") + 1)).cast("double"))
+    examples = measure(labelled.where(F.col("traffic_year") < before), closed=F.count_if(F.col("label") == 1))
+    closed = examples.metrics["closed"]
+    if 0 < closed < examples.rows:
+        return LogisticModel.fit(examples.frame)
+    return LogisticModel(math.log((closed + 1) / (examples.rows - closed + 1)), (0.0,) * len(FEATURES))
 
 
-def predict_route_closure(spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = 2023) -> DataFrame:
+def predict_route_closure(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = 2023
+) -> DataFrame:
     """Predict for each route with passengers in ``year`` the chance that it has none in the next.
 
-    A random forest learns from the earlier years. The next year is read only to tell which routes ``closed``.
-    Without earlier years there is no model, and every chance is one half. Writes the ``model``, the
-    ``predictions`` and their ``quality``, the area under the ROC curve.
+    A logistic regression learns from the earlier years. The next year is read only to tell which routes
+    ``closed``. Writes the ``model``, the ``predictions`` and their ``quality``, the area under the ROC curve.
     """
     out = output_folder(spark, out_dir)
     monthly = route_totals(read_table(spark, data_dir, "airport_obs"), "PASSENGERS", "month_no")
-    flown = checkpoint(monthly.where(F.col("passengers") > 0))
-    flown_year, this_year = year_of(F.col("month_no")), F.col("traffic_year")
-    survivors = flown.select(*ROUTE, (flown_year - 1).alias("traffic_year"), F.lit(0.0).alias("label")).distinct()
-    features = route_year_features(flown.where(flown_year <= year))
-    examples = measure(
-        features.join(survivors, [*ROUTE, "traffic_year"], "left").fillna({"label": 1.0}),
-        training_rows=F.count_if(this_year < year),
-    )
-    scored = examples.frame.where(this_year == year).withColumn("probability", F.lit(0.5))
-    if examples.metrics["training_rows"]:
-        forest = RandomForestClassifier(probabilityCol="chances", numTrees=64, minInstancesPerNode=5, seed=0)
-        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        trained = Pipeline(stages=[assembler, forest]).fit(examples.frame.where(this_year < year))
-        claim(spark, f"{out}/model")
-        trained.write().overwrite().save(f"{out}/model")
-        # The stored model does the scoring: the fresh one holds its training session, which tasks cannot carry.
-        chances = PipelineModel.load(f"{out}/model").transform(scored)
-        scored = chances.withColumn("probability", or_zero(F.get(vector_to_array("chances"), 1)))
-
-    rows = scored.select(*ROUTE, "passengers", (F.col("label") == 1).alias("closed"), "probability")
+    flown, flown_year = checkpoint(monthly.where(F.col("passengers") > 0)), year_of(F.col("month_no"))
+    route_years = checkpoint(route_year_features(flown.where(flown_year <= year)))
+    model = learn_closures(route_years, before=year)
+
+    survivors = flown.where(flown_year == year + 1).groupBy(*ROUTE).count()
+    outcomes = route_years.where(F.col("traffic_year") == year).join(survivors, list(ROUTE), "left")
+    chance = model.probability().alias("probability")
+    rows = outcomes.select(*ROUTE, "passengers", F.isnull("count").alias("closed"), chance)
     predictions = measure(rows, lambda df: write_table(df, f"{out}/predictions"), closed=F.count_if("closed"))
     quality = {"routes": predictions.rows, **predictions.metrics, "area_under_roc": float("nan")}
     if 0 < quality["closed"] < quality["routes"]:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
         labelled = predictions.frame.withColumn("label", F.col("closed").cast("double"))
         quality["area_under_roc"] = evaluator.evaluate(labelled)
-    write_table(literal_row(spark, quality), f"{out}/quality")
+    coefficients = {"intercept": model.intercept, **dict(zip(FEATURES, model.weights))}
+    write_tables({"model": literal_row(spark, coefficients), "quality": literal_row(spark, quality)}, out)
     log.info("Closures after %d, held out: %s", year, quality)
     return predictions.frame

@@ -89,13 +89,14 @@ def _outcomes(monthly: DataFrame, keys: Sequence[str], cutoff: int) -> DataFrame
     """For the months of the forecast, the ``actual`` passengers and those of the ``year_before``."""
     month = F.col("month_no")
     target = F.when(month > cutoff, month).otherwise(month + 12).alias("month_no")
-    two_years = monthly.where(month.between(cutoff - 11, cutoff + 12))
-    return pivot_sums(two_years, [*keys, target], {"actual": month > cutoff, "year_before": month <= cutoff}, "passengers")
+    years = {"actual": month > cutoff, "year_before": month <= cutoff}
+    return pivot_sums(monthly.where(month.between(cutoff - 11, cutoff + 12)), [*keys, target], years, "passengers")
 
 
 def _publish(compared: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
     rows = compared.select(*keys, month_start(F.col("month_no")).alias("month_start"), "actual", "baseline", "forecast")
-    errors = {f"{name}_error": or_zero(F.sum(F.abs(F.col(name) - F.col("actual")))) for name in ("forecast", "baseline")}
+    misses = {name: F.abs(F.col(name) - F.col("actual")) for name in ("forecast", "baseline")}
+    errors = {f"{name}_error": or_zero(F.sum(miss)) for name, miss in misses.items()}
     stored = measure(rows, lambda df: write_table(df, f"{out}/forecast"), months_tested=F.count("actual"), **errors)
     write_table(literal_row(rows.sparkSession, stored.metrics), f"{out}/errors")
     log.info("Total absolute errors on held-out months: %s", stored.metrics)

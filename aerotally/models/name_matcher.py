@@ -5,13 +5,12 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerotally.functions.places import airport_country
 from aerotally.functions.text import fold_accents, words_in_order
+from aerotally.models.logistic import LogisticModel
 from aerotally.operators.joins import best_per_key, lookup, pair_join
 from aerotally.operators.lineage import checkpoint, measure
 from aerotally.operators.reshape import literal_row, union_all
@@ -75,10 +74,7 @@ def cross_predict(pairs: DataFrame) -> DataFrame:
         rows, confidence = stored.frame.where(F.col("fold") == fold), F.col("features")[0]
         if len({seen.label for seen in stored.metrics["classes"] if seen.fold != fold}) == 2:
             training = stored.frame.where((F.col("fold") != fold) & label.isNotNull())
-            learner = LogisticRegression(regParam=0.01, tol=1e-4)
-            model = learner.fit(training.withColumn("features", array_to_vector("features")))
-            terms = [F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients)]
-            confidence = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+            confidence = LogisticModel.fit(training).probability()
         return rows.withColumn("confidence", confidence)
 
     return union_all(run_together(pairs.sparkSession, *[partial(score, fold) for fold in range(FOLDS)]))

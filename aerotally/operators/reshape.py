@@ -48,7 +48,8 @@ def text_columns(df: DataFrame, without: Sequence[str] = ()) -> list[str]:
 
 def ensure_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add those of the given columns that ``df`` lacks, as typed nulls."""
-    return df.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in types.items() if name not in df.columns])
+    absent = [F.lit(None).cast(kind).alias(name) for name, kind in types.items() if name not in df.columns]
+    return df.select("*", *absent)
 
 
 def slice_cube(df: DataFrame, members: Mapping[str, object]) -> DataFrame:

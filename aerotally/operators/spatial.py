@@ -28,7 +28,8 @@ def pairs_within(points: DataFrame, key: str, latitude: str, longitude: str, rad
 
     left = left.withColumns({axis: F.floor(km / edge) for axis, km in zip(AXES, cartesian_km(*left_position))})
     for axis, km in zip(AXES, cartesian_km(*right_position)):
-        right = right.withColumn(axis, F.explode(F.sequence(F.floor((km - reach) / edge), F.floor((km + reach) / edge))))
+        cubes = F.sequence(F.floor((km - reach) / edge), F.floor((km + reach) / edge))
+        right = right.withColumn(axis, F.explode(cubes))
     return (
         pair_join(left, right, AXES)
         .where(F.col(f"left_{key}") < F.col(f"right_{key}"))

@@ -83,7 +83,8 @@ def invalid_rows(cube: DataFrame) -> DataFrame:
 
 def monthly_rows(cube: DataFrame) -> DataFrame:
     """Valid rows for single months, with their ``traffic_year`` and ``month_no``."""
-    return valid_rows(cube.where(names_month())).withColumns({"traffic_year": period_year(), "month_no": month_number()})
+    months = valid_rows(cube.where(names_month()))
+    return months.withColumns({"traffic_year": period_year(), "month_no": month_number()})
 
 
 def headline_rows(cube: DataFrame) -> DataFrame:

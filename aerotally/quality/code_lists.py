@@ -28,7 +28,8 @@ def propose_airport_parents(spark: SparkSession, data_dir: str, min_figures: int
     links = code_links(spark, data_dir)
     checks = reconcile_hierarchy(cells, cell, "stopover_code", links).where(F.col("difference") > 0)
     excesses = checkpoint(checks.select(*cell, "difference").toDF(*moment, "area_code", "amount"))
-    figures = cells.where(is_airport("stopover_code") & (F.col("obs_value") > 0)).toDF(*moment, "airport_code", "amount")
+    flown = cells.where(is_airport("stopover_code") & (F.col("obs_value") > 0))
+    figures = flown.toDF(*moment, "airport_code", "amount")
 
     pair = ["airport_code", "area_code"]
     evidence = pair_join(figures, excesses, [*moment, "amount"]).groupBy(pair).agg(F.count("*").alias("explained"))

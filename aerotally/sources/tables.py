@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 def _cube(origin: str) -> str:
     dimensions = (origin, "stopover", "movement", "service", "measure")
     members = ", ".join(f"{name}_{part} string" for name in dimensions for part in ("code", "es", "en"))
-    return f"dataset string, {members}, time_period string, obs_value bigint, status_es string, confidentiality_es string"
+    flags = "status_es string, confidentiality_es string"
+    return f"dataset string, {members}, time_period string, obs_value bigint, {flags}"
 
 
 SCHEMAS = {

@@ -46,7 +46,8 @@ class VersionedTable:
         folders = [self._folder(current[partition], partition) for partition in sorted(wanted)]
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).select(self.schema.names)
+        stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return stored.select(self.schema.names)
 
     def replace_partitions(self, df: DataFrame, emptied: Iterable[int] = ()) -> None:
         """Make ``df`` the whole content of the partitions that it has rows for, and of those in ``emptied``."""

@@ -17,7 +17,8 @@ AIRPORTS = BASES + [f"{country}_X{country}{number}" for country in ("DE", "GB",
 STRAYS = ["TOTAL", "de", "ES7", "DE\n", "GB ", "", "ES_Ñ/ú=%", "ES７０", "😀_WIDE", None]
 AREAS = ["ES", "DE", "GB", "NA", "FOREIGN", "ES70", "ES_XES70", "ES30", "ES705", "ES706", "DE_O", "_O"]
 WORDS = ["Alba", "Bruma", "Cádiz", "Cadiz", "Duna", "North", "Field", "7", "飛行場", "International"]
-ODD_PERIODS = ["13/2024", "00/2024", "6/2025", "06/2025\n", " 2024", "+202", "20.0", "1899", "01/2100", "２０２４", "", None]
+ODD_PERIODS = ["13/2024", "00/2024", "6/2025", "06/2025\n", " 2024", "+202", "20.0", "1899"]
+ODD_PERIODS += ["01/2100", "２０２４", "", None]
 ODD_VALUES = [None, 0, 0, -1, 2**32 - 1, 2**32, 1_000_005, 1_000_000]
 POSITIONS = [(0, 0), (90, 10), (-89.999, -170), (10, 180), (10, -179.999), (28, -16), (45, 9), (60, -100)]
 ODD_POSITIONS = [(None, 1.0), (1.0, None), (math.nan, 0.0), (91.0, 0.0), (0.0, -math.inf)]
@@ -107,16 +108,19 @@ def _labelled(rng, names, row):
 
 
 def _revisions(rng, cube):
-    restated = [row | {"obs_value": _mostly(rng, [row["obs_value"]], ODD_VALUES, 0.4)} for row in rng.choices(cube, k=900)]
+    chosen = rng.choices(cube, k=900)
+    restated = [row | {"obs_value": _mostly(rng, [row["obs_value"]], ODD_VALUES, 0.4)} for row in chosen]
     new = [_scattered(rng, rng.choice([HUB, "ES_NEW0"]), f"GB_NEW{rng.randint(1, 9)}") for _ in range(25)]
     return [revision(number, rng.randint(1, 4), row, rng.randint(0, 99)) for number, row in enumerate(restated + new)]
 
 
 def _csv_body(rng):
-    header = [*CSV_HEADER.split(","), *rng.sample(["AEROPUERTO_ESCALA#es", "AEROPUERTO_ESCALA#en", "TERRITORIO_CODE"], 2)]
+    optional = ["AEROPUERTO_ESCALA#es", "AEROPUERTO_ESCALA#en", "TERRITORIO_CODE"]
+    header = CSV_HEADER.split(",") + rng.sample(optional, 2)
     header = rng.sample(header, len(header) - (rng.random() < 0.2))
     texts = ["NA", " ES ", "", '""', '"a,""b"""', '"two\r\nlines"', '"\n\n"', "España", 'in"side', "\\", '""""']
-    values = ["7", "12.0", "007.00", '"5"', "", "4294967295"], ["4294967296", "-1", "1.5", "12.", '"1,5"', "..", "٣", " 1"]
+    numbers = ["7", "12.0", "007.00", '"5"', "", "4294967295"]
+    values = numbers, ["4294967296", "-1", "1.5", "12.", '"1,5"', "..", "٣", " 1"]
     lines = [",".join(_mostly(rng, [name], [f'"{name}"']) for name in header)]
     for _ in range(rng.randint(0, 8)):
         record = ",".join(_mostly(rng, *values, 0.2) if name == "OBS_VALUE" else rng.choice(texts) for name in header)

@@ -27,8 +27,8 @@ def data_dir(request):
 
 def texts(data_dir, content_type):
     """The decodable bodies of one type, oldest first."""
-    sql = f"SELECT response_id, url, body FROM api_responses WHERE http_status = 200 AND content_type = '{content_type}'"
-    for response_id, url, body in ask(data_dir, f"{sql} ORDER BY fetched_at, response_id"):
+    sql = "SELECT response_id, url, body FROM api_responses WHERE http_status = 200 AND content_type = "
+    for response_id, url, body in ask(data_dir, f"{sql}'{content_type}' ORDER BY fetched_at, response_id"):
         try:
             yield response_id, url, (body or b"").decode("utf-8-sig")
         except UnicodeDecodeError:
@@ -47,7 +47,8 @@ def read_with_python(text):
     for record in (dict(zip(header, line)) for line in lines[1:] if len(line) == len(header)):
         value = record["OBS_VALUE"]
         if not value or (re.fullmatch(r"[0-9]+(\.0+)?", value) and float(value) < 2**32):
-            sound.append((*[record.get(name) or None for name in [origin, *FIELDS]], int(float(value)) if value else None))
+            codes = [record.get(name) or None for name in [origin, *FIELDS]]
+            sound.append((*codes, int(float(value)) if value else None))
     return sound, len(lines) - 1 - len(sound) + (last != ["END"])
 
 

@@ -8,8 +8,8 @@ from aerotally.jobs import JOBS
 from aerotally.specs import spec_sql
 from tests.support import assert_same_table, run_sql
 
-SITUATIONS = ("sample", "awkward", "empty")
-CASES = [(name, situation) for situation in SITUATIONS for name in JOBS if spec_sql(JOBS[name]) or situation != "sample"]
+CASES = [(name, "sample") for name, job in JOBS.items() if spec_sql(job)]
+CASES += [(name, situation) for situation in ("awkward", "empty") for name in JOBS]
 
 
 @pytest.fixture(scope="module")

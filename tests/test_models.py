@@ -115,7 +115,8 @@ def test_clusters_are_tight_and_settled(spark, sample_data, out):
 @pytest.mark.parametrize("other_shapes", [0, 1, 4])
 def test_no_more_shapes_than_clusters(spark, data, other_shapes):
     amounts = np.array([int(seasonal(month)) for month in range(12)])
-    cube = series(amounts.__getitem__, range(12)) + series(np.tile(amounts, 2).__getitem__, range(24), stopover="DE_TWIN")
+    cube = series(amounts.__getitem__, range(12))
+    cube += series(np.tile(amounts, 2).__getitem__, range(24), stopover="DE_TWIN")
     for shift in range(1, other_shapes + 1):
         cube += series(np.roll(amounts, shift).__getitem__, range(12), stopover=f"GB_LATE{shift}")
     first, twin, *others = rows(cluster_route_seasonality(spark, data(airport_obs=cube)))
@@ -148,7 +149,7 @@ def test_closure_chances_do_not_depend_on_the_future(spark, sample_data, data):
 
 def test_closures_when_no_route_ever_closed(spark, data):
     result = predict_route_closure(spark, data(airport_obs=series(seasonal, range(36))))
-    assert rows(result, "closed", "probability") == [(True, 0.0)]
+    assert rows(result, "closed", "probability") == [(True, pytest.approx(1 / 4))]
 
 
 def test_the_name_matcher_finds_held_out_matches(spark, large_data, out):
