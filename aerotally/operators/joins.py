@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, which is not so
-when the other side was just aggregated on the join key. These joins split hot keys themselves.
+Adaptive execution leaves a skewed partition whole if a later step reuses its partitioning or a side was just
+aggregated on the key, and it cannot see a small key with very many matches. These joins split hot keys themselves.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.operators.lineage import Measured, measure
+from aerotally.operators.lineage import Measured, measure, stage
 from aerotally.session import BROADCAST_BYTES, ROWS_PER_TASK, task_count
 
 # Only the heaviest keys are split, which bounds the broadcast list at a few hundred kilobytes. Any other key
@@ -28,14 +28,15 @@ def fits_broadcast(table: Measured) -> bool:
 def lookup(facts: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a table that has one or a few rows per key.
 
-    The table is measured and broadcast if it is small. Otherwise both sides are shuffled, with the facts of
-    each hot key spread over several tasks. ``how`` is inner, left, left_semi or left_anti.
+    The table is measured and broadcast if it is small. Otherwise the facts are stored and counted, and both
+    sides are shuffled with each hot key spread over several tasks. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if isinstance(table, DataFrame):
         table = measure(table)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table.frame), keys, how)
+    facts = stage(facts)
     return _grid_join(facts, table.frame.hint("merge"), keys, how, _hot_keys(facts, keys))
 
 

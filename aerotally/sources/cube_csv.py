@@ -53,6 +53,7 @@ OBSERVATION_COLUMNS = ("origin_code", "stopover_code", "stopover_es", "stopover_
 IN_QUOTES = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{IN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
+UNCLOSED_RECORD = rf'^(?:{FIELD},)*+"{IN_QUOTES}\z'
 WHOLE_NUMBER = r"^([0-9]++)(?:\.0++)?\z"
 
 
@@ -66,7 +67,7 @@ def parse_csv_bodies(
     """
     bodies = downloads.select(
         *keep, body_fault().alias("reason"), F.regexp_extract_all(body_text(), F.lit(RECORD), 0).alias("records")
-    ).withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
+    ).withColumn("header", _fields(F.get("records", 0)))
     places = [_place(HEADERS[name]).alias(name) for name in dict.fromkeys([*REQUIRED_COLUMNS, *columns])]
     bound = bodies.select(*keep, "reason", "records", F.size("header").alias("width"), F.struct(*places).alias("at"))
 
@@ -131,13 +132,13 @@ def assemble_cubes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def _observations(records: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    found = {name: _unquoted(F.get("fields", F.col("at")[name])) for name in (*columns, "obs_value")}
-    texts = records.withColumns(found)
+    found = {name: F.get("fields", F.col("at")[name]) for name in (*columns, "obs_value")}
+    texts = records.withColumns({name: F.when(text != "", text) for name, text in found.items()})
     number = F.regexp_extract("obs_value", WHOLE_NUMBER, 1).try_cast("bigint")
     typed = texts.withColumn("number", F.when(number <= MAX_VALUE, number))
     reason = (
         F.when(F.col("record_no") == 0, F.col("reason"))
-        .when(F.try_element_at("fields", F.lit(-1)).rlike(rf'^"{IN_QUOTES}\z'), "unclosed_quote")
+        .when(F.col("record").contains('"') & F.col("record").rlike(UNCLOSED_RECORD), "unclosed_quote")
         .when(F.size("fields") != F.col("width"), "field_count")
         .when(F.col("obs_value").isNotNull() & F.col("number").isNull(), "bad_value")
     )
@@ -147,13 +148,13 @@ def _observations(records: DataFrame, keep: Sequence[str], columns: Sequence[str
 
 
 def _fields(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(raw, _unquoted)).otherwise(F.split(record, ","))
 
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, f'^"({IN_QUOTES})"', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _place(names: Sequence[str]) -> Column:

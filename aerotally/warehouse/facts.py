@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.amounts import or_zero, sum_where
 from aerotally.functions.members import MOVEMENTS, SERVICES, member_id
-from aerotally.functions.periods import month_start, names_month, year_of
+from aerotally.functions.periods import month_start, names_month
 from aerotally.functions.places import place_level
 from aerotally.operators.integrity import IntegrityError, check_keys
-from aerotally.operators.joins import lookup
+from aerotally.operators.joins import fits_broadcast, lookup
 from aerotally.operators.lineage import Measured, measure
 from aerotally.operators.numbering import number_rows
-from aerotally.operators.reshape import literal_row
+from aerotally.operators.reshape import literal_row, union_all
 from aerotally.plans.airports import airport_codes, with_entry
 from aerotally.plans.observations import (
     AIRPORT_CELL,
@@ -64,7 +64,8 @@ def store_territory_fact(cube: DataFrame, territories: DataFrame, folder: str, *
     places = measure(territories.select("territory_code", "territory_id").toDF("code", "id"))
     rows = cube.select("dataset", *TERRITORY_CELL, "obs_value")
     fate = F.coalesce(fault(rows), F.when(names_month(), LOADED).otherwise(ANNUAL_TOTAL))
-    return _store(PER_TERRITORY, monthly_rows(rows), rows.withColumn("reason", fate), places, folder, members)
+    keyed = _with_place_keys(PER_TERRITORY, monthly_rows(rows), places)
+    return _store(PER_TERRITORY, keyed, rows.withColumn("reason", fate), places, folder, members)
 
 
 def store_airport_fact(cube: DataFrame, airports: DataFrame, folder: str, **members: DataFrame) -> DataFrame:
@@ -77,16 +78,23 @@ def store_airport_fact(cube: DataFrame, airports: DataFrame, folder: str, **memb
     rows = cube.select("dataset", *AIRPORT_CELL, "obs_value")
     levelled = rows.withColumns({"base": place_level("base_code"), "stopover": place_level("stopover_code")})
     base, stopover, details = F.col("base"), F.col("stopover"), ("airport", "remainder")
+    if fits_broadcast(places):
+        keyed = _with_place_keys(PER_AIRPORT, levelled, places)
+    else:
+        # The lookups shuffle, so they are spared the two thirds of the cube that are totals.
+        wanted = (names_month() & (base == "airport") & (stopover == "airport")).eqNullSafe(True)
+        keyed = union_all([_with_place_keys(PER_AIRPORT, levelled.where(wanted), places), levelled.where(~wanted)])
+    matched = F.col("base_airport_id").isNotNull() & F.col("stopover_airport_id").isNotNull()
     fate = F.coalesce(
         fault(rows),
         F.when(~names_month(), ANNUAL_TOTAL)
-        .when(~(base.isin(*details) & stopover.isin(*details)), AREA_TOTAL)
-        .when((base == "remainder") | (stopover == "remainder"), "remainder")
-        .when(F.isnull("base_airport_id") | F.isnull("stopover_airport_id"), "unmatched_airport")
-        .otherwise(LOADED),
+        .when(matched, LOADED)
+        .when(~(stopover.isin(*details) & base.isin(*details)), AREA_TOTAL)
+        .when((stopover == "remainder") | (base == "remainder"), "remainder")
+        .otherwise("unmatched_airport"),
     )
-    judged = _with_place_keys(PER_AIRPORT, levelled, places, "left").select(*rows.columns, fate.alias("reason"))
-    return _store(PER_AIRPORT, between_airports(monthly_rows(rows)), judged, places, folder, members)
+    judged = keyed.select(*rows.columns, fate.alias("reason"))
+    return _store(PER_AIRPORT, monthly_rows(keyed.where(matched)), judged, places, folder, members)
 
 
 def load_traffic_per_territory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -112,25 +120,25 @@ def load_traffic_per_airport(spark: SparkSession, data_dir: str, out_dir: str |
     return store_airport_fact(cube, airports, out).drop("traffic_year")
 
 
-def _with_place_keys(fact: Fact, rows: DataFrame, places: Measured, how: str) -> DataFrame:
+def _with_place_keys(fact: Fact, rows: DataFrame, places: Measured) -> DataFrame:
     for code, key in fact.place_keys.items():
-        rows = lookup(rows, places.select(F.col("code").alias(code), F.col("id").alias(key)), code, how)
+        rows = lookup(rows, places.select(F.col("code").alias(code), F.col("id").alias(key)), code, "left")
     return rows
 
 
 def _store(
-    fact: Fact, monthly: DataFrame, judged: DataFrame, places: Measured, folder: str, members: dict[str, DataFrame]
+    fact: Fact, keyed: DataFrame, judged: DataFrame, places: Measured, folder: str, members: dict[str, DataFrame]
 ) -> DataFrame:
     """Write the rejects, the account of rows and the fact, then check the keys and that no traffic went missing."""
-    spark = monthly.sparkSession
-    wide = monthly.groupBy(
-        *fact.place_keys,
+    spark = keyed.sparkSession
+    wide = keyed.groupBy(
+        *fact.place_keys.values(),
         member_id(F.col("movement_code"), MOVEMENTS).alias("aircraft_movement_id"),
         member_id(F.col("service_code"), SERVICES).alias("air_service_id"),
         "month_no",
     ).agg(*measure_sums())
-    keyed = _with_place_keys(fact, wide, places, "inner").withColumn("month_start", month_start(F.col("month_no")))
-    rows = keyed.select(*fact.key, *MEASURE_COLUMNS, year_of(F.col("month_no")).alias("traffic_year"))
+    dated = wide.withColumn("month_start", month_start(F.col("month_no")))
+    rows = dated.select(*fact.key, *MEASURE_COLUMNS, F.year("month_start").alias("traffic_year"))
     path = f"{folder}/{fact.name}"
     stored, account = run_together(
         spark, lambda: write_table(rows, path, ["traffic_year"]), lambda: _store_rejects(judged, path)

@@ -31,7 +31,8 @@ def consistent_cube(rng):
 
 
 def repair(session, data, cube):
-    folder = data(airport_obs=[obs(value, **dict(zip(POSITION, cell))) for cell, value in cube.items()], area_codes=LISTS)
+    published = [obs(value, **dict(zip(POSITION, cell))) for cell, value in cube.items()]
+    folder = data(airport_obs=published, area_codes=LISTS)
     return {row[:-2]: row[-2:] for row in rows(repair_cube_totals(session, folder), *POSITION, "obs_value", "repair")}
 
 

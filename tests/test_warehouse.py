@@ -122,8 +122,9 @@ def test_releases_may_come_twice_and_out_of_order(spark, awkward_data, data, out
     shutil.copy(f"{awkward_data}/airport_obs.parquet", snapshot_only)
     job(spark, snapshot_only, out)
     feed = read_table(spark, awkward_data, "airport_revisions")
+    table = VersionedTable(spark, f"{out}/{name}", schema, "traffic_year")
     for release_no in (3, 1, 4, 3, 2):
-        apply(VersionedTable(spark, f"{out}/{name}", schema, "traffic_year"), feed.where(F.col("release_no") == release_no))
+        apply(table, feed.where(F.col("release_no") == release_no))
     assert_same_table(job(spark, snapshot_only, out).toArrow(), run_sql(awkward_data, spec_sql(job)))
 
 
