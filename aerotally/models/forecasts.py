@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.amounts import or_zero
 from aerotally.functions.periods import month_number_of, month_start
-from aerotally.models.structural import fit_series, predict
+from aerotally.models.structural import HORIZON, fit_series, predict
 from aerotally.operators.lineage import checkpoint, measure
 from aerotally.operators.reshape import literal_row, pivot_sums, slice_cube
 from aerotally.plans.observations import ROUTE, headline_rows, route_totals, with_value
@@ -50,18 +50,24 @@ def forecast_coherent_totals(
 ) -> DataFrame:
     """Forecast each territory's passengers by market so that the forecasts add up like the published totals.
 
-    A market is a changing mix of routes, whose seasons last year's figure knows best, so the model is averaged
-    with that figure before the markets are reconciled. Writes the ``model``, the ``forecast`` and its ``errors``.
+    A market is a sum of routes that open and close, which no one model follows well. Each gets the median of the
+    structural model, last year's figure, and that figure moved by the market's latest change; then the markets
+    are reconciled. Writes the ``model``, the ``forecast`` and its ``errors``.
     """
     out, cutoff = output_folder(spark, out_dir), month_number_of(last_month)
     series = ["territory_code", "stopover_code"]
     key = [*series, "month_no"]
     passengers = slice_cube(read_table(spark, data_dir, "territory_obs"), {"measure_code": "PASSENGERS"})
     monthly = checkpoint(with_value(headline_rows(passengers)).groupBy(key).agg(F.sum("obs_value").alias("passengers")))
-    model = write_table(fit_series(monthly, series, "passengers", cutoff, min_recent=1), f"{out}/model")
+    fitted = fit_series(monthly, series, "passengers", cutoff, min_recent=1)
+    model = write_table(fitted.join(_latest_changes(monthly, series, cutoff), series, "left"), f"{out}/model")
+
+    # The later a month of last year, the more of the change it already shows.
+    unseen = or_zero("latest_change") * (cutoff + HORIZON + 1 - F.col("month_no")) / HORIZON
+    repeated = F.coalesce("year_before", "forecast")
+    median = F.sort_array(F.array("forecast", repeated, repeated + unseen))[1]
     outcomes = _outcomes(monthly, series, cutoff)
-    averaged = (F.col("forecast") + F.coalesce("year_before", "forecast")) / 2
-    separate = predict(model, cutoff).join(outcomes, key, "left").withColumn("forecast", averaged)
+    separate = predict(model, cutoff).join(outcomes, key, "left").withColumn("forecast", median)
     compared = reconcile_markets(separate).join(outcomes, key, "left")
     return _publish(compared.withColumn("baseline", or_zero("year_before")), series, out)
 
@@ -85,8 +91,14 @@ def reconcile_markets(forecasts: DataFrame) -> DataFrame:
     return wide.unpivot(key, list(MARKETS), "stopover_code", "forecast")
 
 
+def _latest_changes(monthly: DataFrame, keys: Sequence[str], cutoff: int) -> DataFrame:
+    """Per series, the median change against the year before over the last quarter up to the cut-off."""
+    quarter = _outcomes(monthly, keys, cutoff - 12).where(F.col("month_no") > cutoff - 3)
+    return quarter.groupBy(*keys).agg(F.median(F.col("actual") - F.col("year_before")).alias("latest_change"))
+
+
 def _outcomes(monthly: DataFrame, keys: Sequence[str], cutoff: int) -> DataFrame:
-    """For the months of the forecast, the ``actual`` passengers and those of the ``year_before``."""
+    """For the twelve months after the cut-off, the ``actual`` passengers and those of the ``year_before``."""
     month = F.col("month_no")
     target = F.when(month > cutoff, month).otherwise(month + 12).alias("month_no")
     years = {"actual": month > cutoff, "year_before": month <= cutoff}

@@ -30,21 +30,21 @@ MIN_FUZZY_LENGTH = 5
 AIRPORT_TYPES = ("large_airport", "medium_airport", "small_airport", "heliport", "closed")
 
 
-def find_candidates(airports: DataFrame, airfields: DataFrame) -> DataFrame:
-    """Pair each ``airport_code`` with the ``gazetteer_id`` of every airfield of its country that it may be.
+def find_candidates(names: DataFrame, airfields: DataFrame) -> DataFrame:
+    """Pair each ``name_key`` with the ``gazetteer_id`` of every airfield of its country that it may stand for.
 
-    The two must share one of the airport's distinctive words, give or take a letter, or the whole name without
-    its spaces. Common words such as "north" find nothing, so the pairs grow with the airports and not with
+    The two must share one of the name's distinctive words, give or take a letter, or the whole name without
+    its spaces. Common words such as "north" find nothing, so the pairs grow with the names and not with
     their square.
     """
     word = ["country", "word"]
-    own, listed = (side.withColumn("word", F.explode("words")) for side in (airports, airfields))
+    own, listed = (side.withColumn("word", F.explode("words")) for side in (names, airfields))
     counts = own.select(word).union(listed.select(word)).groupBy(word).count().where(F.col("count") > 1)
-    rarest = F.min("count").over(Window.partitionBy("airport_code"))
+    rarest = F.min("count").over(Window.partitionBy("name_key"))
     counted = lookup(own, counts, word, "left").fillna({"count": 1}).withColumn("rarest", rarest)
     distinctive = counted.where(F.col("count") <= RARITY_FACTOR * F.col("rarest"))
-    pairs = pair_join(_spellings(distinctive, "airport_code"), _spellings(listed, "gazetteer_id"), "spelling")
-    return pairs.select("airport_code", "gazetteer_id").distinct()
+    pairs = pair_join(_spellings(distinctive, "name_key"), _spellings(listed, "gazetteer_id"), "spelling")
+    return pairs.select("name_key", "gazetteer_id").distinct()
 
 
 def pair_features() -> Column:
@@ -80,39 +80,48 @@ def cross_predict(pairs: DataFrame) -> DataFrame:
     return union_all(run_together(pairs.sparkSession, *[partial(score, fold) for fold in range(FOLDS)]))
 
 
+def labelled_pairs(airports: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The candidates for each distinct ``name_key``, with ``features``, ``fold`` and, if it is known, ``label``.
+
+    The model cannot tell equal names apart, so they are compared once and only the first such airfield competes.
+    """
+    words = words_in_order(fold_accents(F.col("name")))
+    distinct = airports.groupBy("name_key").agg(F.count("known_id").alias("known"))
+    names = measure(distinct.select("*", "name_key.*").withColumn("words", words))
+    country, name = F.col("iso_country").alias("country"), F.lower("airport_name").alias("name")
+    first = gazetteer.groupBy(country, name, "airport_type").agg(F.min("gazetteer_id").alias("gazetteer_id"))
+    airfields = measure(first.where(F.col("country").isNotNull()).withColumn("words", words))
+
+    listed = ["gazetteer_id", "airport_type", F.col("name").alias("listed_name"), F.col("words").alias("listed_words")]
+    entries = airports.groupBy("name_key", F.col("known_id").alias("gazetteer_id")).count()
+    pairs = find_candidates(names.frame, airfields.frame).join(entries, ["name_key", "gazetteer_id"], "left")
+    return lookup(lookup(pairs, names, "name_key"), airfields.select(*listed), "gazetteer_id").select(
+        "name_key",
+        F.col("gazetteer_id").alias("predicted_id"),
+        F.pmod(F.xxhash64("name_key"), F.lit(FOLDS)).alias("fold"),
+        F.when(F.col("known") > 0, F.col("count").isNotNull()).cast("double").alias("label"),
+        pair_features().alias("features"),
+    )
+
+
 def learn_airport_name_matcher(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from the exact ident matches how to match airports to the gazetteer by name, and apply it to all.
 
-    No airport is predicted by a model that saw its label, so the share of known matches found again is an honest
+    No airport is predicted by a model that saw its label, so the share of known matches found again is a held-out
     accuracy. Writes ``matches``, that ``accuracy``, and the ``proposals`` for airports without an entry.
     """
     out = output_folder(spark, out_dir)
     gazetteer = read_table(spark, data_dir, "gazetteer")
-    name = F.lower("airport_name").alias("name")
-    words = words_in_order(fold_accents(F.col("name")))
     named = named_airports(read_table(spark, data_dir, "airport_obs")).where(F.col("airport_name").isNotNull())
-    known = with_entry(named, gazetteer, how="left").select(
-        "airport_code", F.col("gazetteer_id").alias("known_id"), airport_country("airport_code").alias("country"), name
-    )
-    airports = checkpoint(known.withColumn("words", words))
-    # The model cannot tell rows with equal names and types apart, so only the first of them competes.
-    alike = gazetteer.groupBy(F.col("iso_country").alias("country"), name, "airport_type")
-    first = alike.agg(F.min("gazetteer_id").alias("gazetteer_id")).where(F.col("country").isNotNull())
-    airfields = measure(first.withColumn("words", words))
+    name_key = F.struct(airport_country("airport_code").alias("country"), F.lower("airport_name").alias("name"))
+    known = with_entry(named, gazetteer, how="left").withColumnRenamed("gazetteer_id", "known_id")
+    airports = checkpoint(known.select("airport_code", "known_id", name_key.alias("name_key")))
 
-    listed = ["gazetteer_id", "airport_type", F.col("name").alias("listed_name"), F.col("words").alias("listed_words")]
-    candidates = lookup(find_candidates(airports, airfields.frame), airfields.select(*listed), "gazetteer_id")
-    pairs = lookup(candidates, airports, "airport_code").select(
-        "airport_code",
-        F.col("gazetteer_id").alias("predicted_id"),
-        F.pmod(F.xxhash64("airport_code"), F.lit(FOLDS)).alias("fold"),
-        (F.col("gazetteer_id") == F.col("known_id")).cast("double").alias("label"),
-        pair_features().alias("features"),
-    )
-    likely = cross_predict(pairs).where(F.col("confidence") >= MIN_CONFIDENCE).drop("fold", "label", "features")
-    picks = best_per_key(likely, ["airport_code"], [-F.col("confidence"), "predicted_id"])
+    scored = cross_predict(labelled_pairs(airports, gazetteer)).select("name_key", "predicted_id", "confidence")
+    likely = scored.where(F.col("confidence") >= MIN_CONFIDENCE)
+    picks = best_per_key(likely, ["name_key"], [-F.col("confidence"), "predicted_id"])
     matches = measure(
-        airports.select("airport_code", "known_id").join(picks, "airport_code", "left"),
+        lookup(airports, picks, "name_key", "left").drop("name_key"),
         lambda df: write_table(df, f"{out}/matches"),
         known=F.count("known_id"),
         found_again=F.count_if(F.col("known_id") == F.col("predicted_id")),

@@ -23,6 +23,7 @@ SESSION_DEFAULTS = {
     # A cube takes about four bytes per row in Parquet, so a split of the usual size is far too much work.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

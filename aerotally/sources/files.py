@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -27,6 +28,9 @@ CSV_DIALECT = {
 # A CSV file with line breaks in its fields cannot be split, so no file may grow without bound.
 CSV_RECORDS_PER_FILE = 1_000_000
 
+# Where the output of an earlier run is kept, beside the output that replaced it. Spark's readers skip this name.
+REPLACED = "_replaced"
+
 
 class Folder:
     """A folder on the session's file system."""
@@ -48,24 +52,15 @@ class Folder:
     def add_folder(self, name: str) -> None:
         self._files.mkdirs(self._resolve(self._root, name))
 
+    def move(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._resolve(self._root, name), self._resolve(self._root, new_name)):
+            raise OSError(f"Could not move {name} to {new_name} in {self._root}")
+
     def add_marker(self, name: str) -> None:
         """Create an empty file. Spark's readers skip it if its name starts with an underscore."""
         self._files.createNewFile(self._resolve(self._root, name))
 
 
-def claim(spark: SparkSession, path: str) -> None:
-    """Note beside ``path`` that it holds a job's output, which a rerun may replace.
-
-    Raises ``FileExistsError`` if something else is there, so that a mistyped path never costs anyone their data.
-    """
-    parent, _, name = path.rstrip("/").rpartition("/")
-    home, note = Folder(spark, parent or "."), f".{name}.aerotally"
-    if not home.has(note):
-        if Folder(spark, path).names():
-            raise FileExistsError(f"{path} holds files that no job wrote; choose another output folder")
-        home.add_marker(note)
-
-
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table in place of an earlier one, and return the stored rows.
 
@@ -119,5 +114,21 @@ def folder_name(text: Column) -> Column:
 
 
 def _writer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    claim(df.sparkSession, path)
-    return df.write.partitionBy(*partition_by).mode("overwrite").option("partitionOverwriteMode", "static")
+    _make_way(df.sparkSession, path)
+    return df.write.partitionBy(*partition_by)
+
+
+def _make_way(spark: SparkSession, path: str) -> None:
+    """Set an earlier output at ``path`` aside, so that a bad rerun can be undone. Nothing is ever deleted.
+
+    A note beside the folder tells a job's output from other files, which are not touched.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    home, note = Folder(spark, parent or "."), f".{name}.aerotally"
+    if not home.has(name):
+        home.add_marker(note)
+    elif home.has(note):
+        home.add_folder(REPLACED)
+        home.move(name, f"{REPLACED}/{name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
+    else:
+        raise FileExistsError(f"{path} was not written by a job; choose another output folder")

@@ -1,10 +1,10 @@
 """Building input tables from Python rows, and comparing results."""
 
-import math
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -96,8 +96,13 @@ def assert_same_table(actual, expected):
     """Equal columns, types and rows, in any order and up to the last digits of doubles."""
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
-    for found, wanted in zip(in_order(tuples(actual)), in_order(tuples(expected))):
-        assert found == wanted or all(map(_close, found, wanted)), (found, wanted)
+    order = [(field.name, "ascending") for field in actual.schema if _sorts_exactly(field.type)]
+    for field, found, wanted in zip(actual.schema, actual.sort_by(order).columns, expected.sort_by(order).columns):
+        if field.type == pa.float64():
+            assert found.is_null().equals(wanted.is_null()), field.name
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=field.name)
+        else:
+            assert found.equals(wanted) or found.to_pylist() == wanted.to_pylist(), field.name
 
 
 def data_files(folder):
@@ -114,7 +119,5 @@ def _sort_key(record):
     return [value is None for value in record], exact, [value for value in record if isinstance(value, float)]
 
 
-def _close(found, wanted):
-    if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))
-    return found == wanted
+def _sorts_exactly(kind):
+    return not (pa.types.is_floating(kind) or pa.types.is_list(kind))

@@ -39,7 +39,8 @@ def test_an_export_has_a_folder_per_base_and_is_replaced_by_a_rerun(spark, data,
     export_cube_slices(spark, folder, out)
     assert sorted(path.name for path in Path(out).glob("slices/base=*")) == ["base=ES_AAAA", "base=ES_BBBB"]
     export_cube_slices(spark, folder, out, period="2024")
-    (file,) = data_files(out)
+    assert len(data_files(f"{out}/_replaced")) == 2
+    (file,) = data_files(f"{out}/slices")
     (record,) = csv.DictReader(file.read_text().splitlines())
     assert (record["base_code"], record["obs_value"]) == ("ES_CCCC", "3")
 
