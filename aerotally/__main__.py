@@ -10,7 +10,8 @@ from datetime import date
 
 from aerotally.jobs import JOBS
 from aerotally.session import build_session
-from aerotally.sources.files import write_table
+from aerotally.sources.files import Folder, write_table
+from aerotally.sources.tables import SCHEMAS, check_schema
 
 # How to read an option from text, by the type of its default.
 OPTION_TYPES = {int: int, float: float, str: str, date: date.fromisoformat}
@@ -33,15 +34,19 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. A job that keeps no tables of its own has its result written under its name."""
+    """Check the inputs and run one job. A job that keeps no tables of its own has its result written under its name."""
     options = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("aerotally").setLevel(logging.INFO)
     job, out_dir = JOBS[options.pop("job")], options.pop("out_dir")
+    spark = build_session()
+    for name in SCHEMAS:
+        if Folder(spark, options["data_dir"]).has(f"{name}.parquet"):
+            check_schema(spark, options["data_dir"], name)
     if "out_dir" in inspect.signature(job).parameters:
-        job(build_session(), out_dir=out_dir, **options)
+        job(spark, out_dir=out_dir, **options)
     else:
-        write_table(job(build_session(), **options), f"{out_dir}/{job.__name__}")
+        write_table(job(spark, **options), f"{out_dir}/{job.__name__}")
 
 
 if __name__ == "__main__":

@@ -107,8 +107,8 @@ def detect_traffic_anomalies(spark: SparkSession, data_dir: str, factor: float =
     nearby = F.sort_array(F.concat(*[F.collect_list("passengers").over(frame) for frame in frames]))
     count = F.size("nearby")
     median = (F.get("nearby", F.shiftright(count - 1, 1)) + F.get("nearby", F.shiftright(count, 1))) / 2
-    judged = monthly.withColumn("nearby", nearby).where(count >= MIN_NEIGHBOURS).withColumn("typical", median)
+    checked = monthly.withColumn("nearby", nearby).where(count >= MIN_NEIGHBOURS).withColumn("typical", median)
     passengers, typical = F.col("passengers"), F.col("typical")
     anomaly = F.when(passengers > typical * factor, "spike").when(passengers * factor < typical, "drop")
-    flagged = judged.select(*ROUTE, _first_day(), passengers, typical, anomaly.alias("anomaly"))
+    flagged = checked.select(*ROUTE, _first_day(), passengers, typical, anomaly.alias("anomaly"))
     return flagged.where(F.col("anomaly").isNotNull())

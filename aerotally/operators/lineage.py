@@ -45,10 +45,6 @@ class Measured:
         """Rename or drop columns. The measured size remains an upper bound."""
         return replace(self, frame=self.frame.select(*columns))
 
-    def where(self, condition: Column) -> Measured:
-        """Drop rows. The measured size remains an upper bound."""
-        return replace(self, frame=self.frame.where(condition))
-
 
 def measure(df: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, **metrics: Column) -> Measured:
     """Store ``df`` and, in the same pass, take its row count, its size and any further aggregates."""

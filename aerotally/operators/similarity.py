@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.operators.joins import lookup, pair_join
-from aerotally.operators.lineage import checkpoint
+from aerotally.operators.lineage import checkpoint, measure
 
 
 def similar_within(sets: DataFrame, threshold: float, block: Sequence[str] = ()) -> DataFrame:
@@ -52,40 +52,40 @@ def _similar_sets(tagged: DataFrame, threshold: float, block: Sequence[str], par
     if not 0 < threshold <= 1:
         raise ValueError(f"The similarity threshold must be above 0 and at most 1, not {threshold}")
     share = Fraction(threshold).limit_denominator(10_000)
-    ranked = checkpoint(_rarest_first(tagged.where(F.size("words") > 0).distinct(), block))
-    shorter = ranked.select(*block, "_is_left", F.col("words").alias("_short"), _prefix(2 * share / (1 + share)))
-    longer = ranked.select(*block, partner.alias("_is_left"), F.col("words").alias("_long"), _prefix(share))
-
-    common = F.array_intersect("_short", "_long")
-    shared = F.size(common).cast("bigint")
-    either = F.size("_short") + F.size("_long") - shared
-    return (
-        pair_join(shorter, longer, [*block, "_is_left", "_word"])
-        .where(F.size("_short") <= F.size("_long"))
-        .where(shared * share.denominator >= either * share.numerator)
-        # A pair can meet on several words. Keeping it at the rarest one saves a shuffle.
-        .where(F.get(common, 0) == F.col("_word"))
-        .select(
-            *block,
-            "_is_left",
-            F.sort_array("_short").alias("_short"),
-            F.sort_array("_long").alias("_long"),
-            (shared / either).alias("similarity"),
-        )
-    )
+    distinct = tagged.where(F.size("words") > 0).distinct()
+    sets = measure(distinct.withColumn("_set", F.monotonically_increasing_id()))
+    ranked = checkpoint(_rarest_first(sets.frame, block))
+
+    def prefixes(side: Column, role: str, overlap: Fraction) -> DataFrame:
+        columns = [side, "_set", F.size("words").cast("bigint"), _prefix(overlap)]
+        return ranked.select(*block, *columns).toDF(*block, "_is_left", f"{role}_set", f"{role}_size", "_word")
+
+    shorter, longer = prefixes(F.col("_is_left"), "_short", 2 * share / (1 + share)), prefixes(partner, "_long", share)
+    short_size, long_size = F.col("_short_size"), F.col("_long_size")
+    close_in_size = (short_size <= long_size) & (short_size * share.denominator >= long_size * share.numerator)
+    pairs = pair_join(shorter, longer, [*block, "_is_left", "_word"]).drop("_word")
+    candidates = pairs.where(close_in_size & (F.col("_short_set") != F.col("_long_set"))).distinct()
+    for role in ("_short", "_long"):
+        words = sets.select(F.col("_set").alias(f"{role}_set"), F.col("words").alias(role))
+        candidates = lookup(candidates, words, f"{role}_set")
+
+    shared = F.size(F.array_intersect("_short", "_long")).cast("bigint")
+    either = short_size + long_size - shared
+    similar = candidates.where(shared * share.denominator >= either * share.numerator)
+    return similar.select(*block, "_is_left", "_short", "_long", (shared / either).alias("similarity"))
 
 
 def _rarest_first(sets: DataFrame, block: Sequence[str]) -> DataFrame:
     """Reorder each set's words by the number of sets of its block that hold them."""
-    members = checkpoint(sets).withColumn("_word", F.explode("words"))
+    members = sets.select(*block, "_is_left", "_set", F.explode("words").alias("_word"))
     repeated = members.groupBy(*block, "_word").agg(F.count("*").alias("_sets")).where(F.col("_sets") > 1)
     counted = lookup(members, repeated, [*block, "_word"], "left").fillna({"_sets": 1})
-    ordered = counted.groupBy(*sets.columns).agg(F.sort_array(F.collect_list(F.struct("_sets", "_word"))).alias("_all"))
-    return ordered.select(*block, "_is_left", F.col("_all._word").alias("words"))
+    ordered = F.sort_array(F.collect_list(F.struct("_sets", "_word")))["_word"]
+    return counted.groupBy(*block, "_is_left", "_set").agg(ordered.alias("words"))
 
 
 def _prefix(overlap: Fraction) -> Column:
     """The leading words of which a partner must hold one if it shares this fraction of the set."""
     size = F.size("words").cast("bigint")
     needed = F.floor((size * overlap.numerator + overlap.denominator - 1) / overlap.denominator)
-    return F.explode(F.slice("words", 1, (size - needed + 1).cast("int"))).alias("_word")
+    return F.explode(F.slice("words", 1, (size - needed + 1).cast("int")))

@@ -21,7 +21,7 @@ WITH all_rows AS (
                 WHEN regexp_full_match(code, 'ES70[0-9]') THEN 'island'
                 ELSE 'airport' END AS place_level
     FROM (SELECT origin_code AS code FROM all_rows UNION SELECT stopover_code FROM all_rows)
-), judged_rows AS (
+), checked_rows AS (
     SELECT *,
            CASE WHEN origin_code IS NULL OR stopover_code IS NULL THEN 'null_place'
                 WHEN coalesce(movement_code, '') NOT IN ('ARRIVAL', 'DEPARTURE', 'TOTAL') THEN 'bad_movement'
@@ -36,7 +36,7 @@ WITH all_rows AS (
     SELECT r.* EXCLUDE (reason), origin.place_level AS origin_level, stopover.place_level AS stopover_level,
            try_cast(right(time_period, 4) AS INTEGER) AS traffic_year,
            try_strptime(time_period, '%m/%Y')::DATE AS month_start
-    FROM judged_rows r
+    FROM checked_rows r
     JOIN levels origin ON origin.code = origin_code
     JOIN levels stopover ON stopover.code = stopover_code
     WHERE reason IS NULL

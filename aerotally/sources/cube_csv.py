@@ -73,9 +73,9 @@ def parse_csv_bodies(
 
     needed = F.array(*[F.col("at")[name] for name in REQUIRED_COLUMNS])
     incomplete = F.array_size(F.array_compact(needed)) < F.array_size(needed)
-    judged = bound.withColumn("reason", F.coalesce("reason", F.when(incomplete, "missing_column")))
+    checked = bound.withColumn("reason", F.coalesce("reason", F.when(incomplete, "missing_column")))
     readable = F.when(F.col("reason").isNull(), F.col("records")).otherwise(F.array(F.lit(None).cast("string")))
-    records = judged.select(*keep, "reason", "width", "at", F.posexplode(readable).alias("record_no", "record"))
+    records = checked.select(*keep, "reason", "width", "at", F.posexplode(readable).alias("record_no", "record"))
     return _observations(records.withColumn("fields", _fields(F.col("record"))), keep, columns)
 
 

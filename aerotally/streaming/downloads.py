@@ -24,13 +24,15 @@ QUARANTINE = "url string, response_id bigint, record_no int, reason string, reco
 HOURS = """
     dataset string, window_start timestamp_ntz, requests bigint, failures bigint, timeouts bigint,
     ok_bytes bigint, fetch_year int"""
+BATCHES_PER_CLEARING = 16
 
 
 class NewestObservations(StreamJob):
-    """Keeps the ``observations`` of each url's newest usable CSV download, and a ``quarantine`` of what was bad.
+    """Keeps the observations of each url's newest usable CSV download, and a ``quarantine`` of what was bad.
 
-    Rows are filed under the batch that brought them, and the table ``newest`` tells where each url is. A batch
-    therefore rewrites only those earlier batches from which it takes a url.
+    Records are filed under the batch that brought them, and the small table ``newest`` names the download that
+    stands for each url. Changing that entry replaces all the url's records at once, so a batch costs as much as
+    its own data. Replaced records are cleared out of the files every few batches.
     """
 
     source = "api_responses"
@@ -38,7 +40,7 @@ class NewestObservations(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.newest = VersionedTable(spark, f"{folder}/newest", NEWEST, "batch_no")
-        self.observations = VersionedTable(spark, f"{folder}/observations", OBSERVATIONS, "batch_no")
+        self.records = VersionedTable(spark, f"{folder}/records", OBSERVATIONS, "batch_no")
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE, "batch_no")
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -54,17 +56,31 @@ class NewestObservations(StreamJob):
         offers = best_per_key(usable, ["url"], turn, last=True).join(held, "url", "left")
         newer = offers.where(F.isnull("held") | (F.struct(*turn) > F.col("held"))).drop("held")
         winners = measure(newer, outdated=F.collect_set("held_in"))
-        if not winners.rows:
-            return
-        outdated = winners.metrics["outdated"]
-        records = lookup(sound_records(parsed), winners.select("response_id"), "response_id", "left_semi")
-        # The index goes last: until it is committed, a repeated batch finds the same winners again.
-        for table, fresh in ((self.observations, records), (self.newest, winners.frame)):
-            kept = lookup(table.read(outdated), winners.select("url"), "url", "left_anti")
-            table.replace_partitions(kept.unionByName(fresh.select(kept.columns)), emptied=outdated)
+        if winners.rows:
+            records = lookup(sound_records(parsed), winners.select("response_id"), "response_id", "left_semi")
+            self.records.put_partition(batch_no, records.drop("fetched_at"))
+            # The entries go last: until they are committed, a repeated batch finds the same winners again.
+            outdated = winners.metrics["outdated"]
+            kept = self.newest.read(outdated).join(winners.frame, "url", "left_anti")
+            self.newest.replace_partitions(kept.unionByName(winners.frame.drop("held_in")), emptied=outdated)
+        if (batch_no + 1) % BATCHES_PER_CLEARING == 0:
+            self.clear_replaced()
+
+    def observations(self) -> DataFrame:
+        """The sound records of each url's newest download."""
+        return lookup(self.records.read(), self.newest.read().select("response_id"), "response_id", "left_semi")
+
+    def clear_replaced(self) -> None:
+        """Rewrite without their replaced records those batches that hold any."""
+        standing = measure(self.newest.read().select("response_id"))
+        filed = self.records.read().select("response_id", "batch_no").distinct()
+        stale = lookup(filed, standing, "response_id", "left_anti").select("batch_no").distinct()
+        if batches := [row.batch_no for row in stale.collect()]:
+            kept = lookup(self.records.read(batches), standing, "response_id", "left_semi")
+            self.records.replace_partitions(kept, emptied=batches)
 
     def result(self) -> DataFrame:
-        stored = self.observations.read().groupBy("response_id")
+        stored = self.records.read().groupBy("response_id")
         sound = stored.agg(F.count("*").alias("sound"), F.sum("obs_value").alias("value_sum"))
         unsound = self.quarantine.read().groupBy("response_id").agg(F.count("*").alias("unsound"))
         counted = self.newest.read().join(sound, "response_id", "left").join(unsound, "response_id", "left")
@@ -109,7 +125,9 @@ def stream_ingest_responses(spark: SparkSession, data_dir: str, out_dir: str | N
     Replays the recorded responses and returns, per url, the response that stands and what it holds.
     """
     job = NewestObservations(spark, output_folder(spark, out_dir))
-    return job.replay(read_table(spark, data_dir, job.source))
+    job.replay(read_table(spark, data_dir, job.source))
+    job.clear_replaced()
+    return job.result()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerotally.functions.geo import in_range
 from aerotally.functions.periods import month_start
 from aerotally.functions.places import airport_ident, is_airport
-from aerotally.operators.joins import lookup
+from aerotally.operators.joins import fits_broadcast, lookup
 from aerotally.operators.lineage import measure
 from aerotally.plans.observations import AIRPORT_CELL, BASE_YEAR, once_each, route_rows, valid_rows, without
 from aerotally.quality.totals import SERVICE_COLUMNS, service_report
@@ -27,7 +27,6 @@ VIOLATIONS = """
 QUEUE = """
     airport_code string, first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz, first_release int,
     records bigint, bucket int"""
-MENTIONS = "airport_code string, revision_id bigint, release_no int, fetched_at timestamp_ntz, bucket int"
 QUEUE_BUCKETS = 8
 
 
@@ -98,35 +97,33 @@ class UnknownAirports(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gazetteer: DataFrame, overrides: DataFrame):
         super().__init__(spark, folder)
         self.queue = VersionedTable(spark, f"{folder}/queue", QUEUE, "bucket")
-        self.mentions = VersionedTable(spark, f"{folder}/mentions", MENTIONS, "bucket")
         self.idents = measure(gazetteer.select("ident").distinct())
         self.overridden = measure(overrides.where(in_range()).select("airport_code").distinct())
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        code = F.col("stopover_code").alias("airport_code")
-        return stream.where(is_airport("stopover_code")).select(code, "revision_id", "release_no", "fetched_at")
+        mentions = stream.withColumnRenamed("stopover_code", "airport_code").where(is_airport("airport_code"))
+        # Nearly all records name known airports. Where those can be dropped without a shuffle, few ids are kept.
+        if fits_broadcast(self.idents) and fits_broadcast(self.overridden):
+            mentions = self._unknown(mentions)
+        airports = once_each(mentions, "airport_code", "release_no", "fetched_at").groupBy("airport_code")
+        return airports.agg(
+            F.min("fetched_at").alias("first_fetched_at"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.min("release_no").alias("first_release"),
+            F.count("*").alias("records"),
+        )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        # Nearly all records name known airports. Dropping those first leaves few ids to remember.
-        keyed = batch.withColumn("ident", airport_ident("airport_code"))
-        unlisted = lookup(keyed, self.idents, "ident", "left_anti").drop("ident")
-        unknown = lookup(unlisted, self.overridden, "airport_code", "left_anti").distinct()
         bucket = F.pmod(F.hash("airport_code"), F.lit(QUEUE_BUCKETS))
-        touched = self.mentions.upsert(unknown.withColumn("bucket", bucket), ["revision_id"])
-        if touched:
-            airports = self.mentions.read(touched).groupBy("airport_code", "bucket")
-            self.queue.replace_partitions(
-                airports.agg(
-                    F.min("fetched_at").alias("first_fetched_at"),
-                    F.max("fetched_at").alias("last_fetched_at"),
-                    F.min("release_no").alias("first_release"),
-                    F.count("*").alias("records"),
-                )
-            )
+        self.queue.upsert(self._unknown(batch).withColumn("bucket", bucket), ["airport_code"])
 
     def result(self) -> DataFrame:
         return self.queue.read().drop("bucket")
 
+    def _unknown(self, rows: DataFrame) -> DataFrame:
+        unlisted = lookup(rows.withColumn("ident", airport_ident("airport_code")), self.idents, "ident", "left_anti")
+        return lookup(unlisted.drop("ident"), self.overridden, "airport_code", "left_anti")
+
 
 def stream_current_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each base's monthly totals current while releases arrive late, in pieces and more than once.

@@ -25,7 +25,6 @@ from aerotally.plans.observations import (
     AIRPORT_CELL,
     MEASURE_COLUMNS,
     TERRITORY_CELL,
-    between_airports,
     fault,
     measure_sums,
     monthly_rows,
@@ -93,8 +92,8 @@ def store_airport_fact(cube: DataFrame, airports: DataFrame, folder: str, **memb
         .when((stopover == "remainder") | (base == "remainder"), "remainder")
         .otherwise("unmatched_airport"),
     )
-    judged = keyed.select(*rows.columns, fate.alias("reason"))
-    return _store(PER_AIRPORT, monthly_rows(keyed.where(matched)), judged, places, folder, members)
+    checked = keyed.select(*rows.columns, fate.alias("reason"))
+    return _store(PER_AIRPORT, monthly_rows(keyed.where(matched)), checked, places, folder, members)
 
 
 def load_traffic_per_territory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,7 +126,7 @@ def _with_place_keys(fact: Fact, rows: DataFrame, places: Measured) -> DataFrame
 
 
 def _store(
-    fact: Fact, keyed: DataFrame, judged: DataFrame, places: Measured, folder: str, members: dict[str, DataFrame]
+    fact: Fact, keyed: DataFrame, checked: DataFrame, places: Measured, folder: str, members: dict[str, DataFrame]
 ) -> DataFrame:
     """Write the rejects, the account of rows and the fact, then check the keys and that no traffic went missing."""
     spark = keyed.sparkSession
@@ -141,7 +140,7 @@ def _store(
     rows = dated.select(*fact.key, *MEASURE_COLUMNS, F.year("month_start").alias("traffic_year"))
     path = f"{folder}/{fact.name}"
     stored, account = run_together(
-        spark, lambda: write_table(rows, path, ["traffic_year"]), lambda: _store_rejects(judged, path)
+        spark, lambda: write_table(rows, path, ["traffic_year"]), lambda: _store_rejects(checked, path)
     )
 
     listed = {"aircraft_movement_id": spark.range(len(MOVEMENTS)), "air_service_id": spark.range(len(SERVICES))}
@@ -155,15 +154,15 @@ def _store(
     return stored
 
 
-def _store_rejects(judged: DataFrame, path: str) -> dict[str, int]:
+def _store_rejects(checked: DataFrame, path: str) -> dict[str, int]:
     """Write the rejected rows and an account of each fate's rows, which are counted in the same pass."""
     reason, account = F.col("reason"), Observation()
-    counted = judged.observe(
+    counted = checked.observe(
         account,
         *[F.count_if(reason == fate).alias(f"{fate}_rows") for fate in ACCEPTED],
         F.count_if(~reason.isin(*ACCEPTED)).alias("rejected_rows"),
         or_zero(sum_where(reason == LOADED)).alias("loaded_amount"),
     )
     write_table(counted.where(~reason.isin(*ACCEPTED)), f"{path}_rejects")
-    write_table(literal_row(judged.sparkSession, account.get), f"{path}_account")
+    write_table(literal_row(checked.sparkSession, account.get), f"{path}_account")
     return account.get

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from itertools import product
 
-import pytest
 from pyspark.sql import functions as F
 
 from aerotally.functions.amounts import EXACT
@@ -72,11 +71,3 @@ def test_all_totals_of_the_repaired_sample_hold(spark, sample_data, out):
     least, kept = repaired.agg(F.min("obs_value"), F.count_if(F.col("repair") == "kept") / F.count("published")).first()
     assert least >= 0
     assert kept > 0.95
-
-
-@pytest.mark.parametrize(("other", "verdict"), [(2, (1, 0, True)), (3, (1, 1, False))])
-def test_the_service_check_states_its_verdict(spark, data, out, other, verdict):
-    cube = [obs(5), obs(1, service_code="REGULAR"), obs(2, service_code="REGULAR"), obs(other, service_code="OTHER")]
-    totals.reconcile_airport_services(spark, data(airport_obs=cube), out)
-    assert rows(spark.read.parquet(f"{out}/verdict")) == [verdict]
-    assert spark.read.parquet(f"{out}/violations").count() == verdict[1]

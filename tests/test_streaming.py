@@ -60,12 +60,14 @@ def test_the_highest_release_stands_whenever_it_arrives(spark, data, deliver, ou
 def test_a_newer_download_replaces_all_records_even_across_a_crash(spark, deliver, out, monkeypatch):
     job = downloads.NewestObservations(spark, out)
     deliver(job, response(1, page(1, 2), minute=5), response(2, page(7), "other"))
-    crash_after(monkeypatch, job.observations, "replace_partitions", 1)
+    crash_after(monkeypatch, job.records, "put_partition", 1)
     with pytest.raises(StreamingQueryException):
         deliver(job, response(3, page(4, ".."), minute=6))
     assert rows(deliver(job, response(4, page(9), minute=1))) == [("other", 2, 1, 0, 7), ("page", 3, 1, 1, 4)]
     deliver(job, response(5, page(), minute=7))
-    assert rows(job.observations.read(), "url", "obs_value") == [("other", 7)]
+    assert rows(job.observations(), "url", "obs_value") == [("other", 7)]
+    job.clear_replaced()
+    assert rows(job.records.read(), "url", "obs_value") == [("other", 7)]
 
 
 @pytest.mark.parametrize(
