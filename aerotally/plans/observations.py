@@ -16,6 +16,7 @@ from aerotally.functions.amounts import sum_where
 from aerotally.functions.members import MAX_VALUE, MEASURES, MOVEMENTS, SERVICES, TOTAL_MOVEMENT, TOTAL_SERVICE
 from aerotally.functions.periods import is_period, month_number, names_month, period_year
 from aerotally.functions.places import is_airport
+from aerotally.operators.distinct import distinct_rows
 from aerotally.operators.reshape import slice_cube, union_all
 from aerotally.sources.tables import CUBES, read_table
 
@@ -121,4 +122,4 @@ def measure_sums() -> list[Column]:
 
 def once_each(revisions: DataFrame, *columns: str) -> DataFrame:
     """These columns of each revision record, once however often it was delivered. Copies are exact."""
-    return revisions.select("revision_id", *columns).distinct().drop("revision_id")
+    return distinct_rows(revisions.select("revision_id", *columns)).drop("revision_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerotally.functions.geo import in_range
 from aerotally.functions.periods import month_start
 from aerotally.functions.places import airport_ident, is_airport
+from aerotally.operators.distinct import distinct_rows
 from aerotally.operators.joins import fits_broadcast, lookup
 from aerotally.operators.lineage import measure
 from aerotally.plans.observations import AIRPORT_CELL, BASE_YEAR, once_each, route_rows, valid_rows, without
@@ -54,7 +55,7 @@ class CurrentTraffic(StreamJob):
         amount = F.struct("revision_id", "obs_value", F.lit(None).cast("string").alias("stopover_code"))
         nothing = F.lit(None).cast("bigint")
         stopover = F.struct(nothing.alias("revision_id"), nothing.alias("obs_value"), "stopover_code")
-        tokens = route_rows(stream).select(*self.key, F.inline(F.array(amount, stopover))).distinct()
+        tokens = distinct_rows(route_rows(stream).select(*self.key, F.inline(F.array(amount, stopover))))
         return tokens.groupBy(*self.key).agg(
             F.sum("obs_value").alias("amount"), F.count("stopover_code").alias("routes")
         )

@@ -48,6 +48,16 @@ def test_an_alert_clears_when_the_missing_figure_arrives(spark, deliver, out):
     assert rows(deliver(job, total, revision(2, 1, obs(5, service_code="OTHER"), fetched_day=-300))) == []
 
 
+def test_copies_are_thinned_out_before_they_reach_the_state(spark, data, out):
+    folder = data(airport_revisions=[revision(1, 1, obs(5))] * 30_000)
+    job = releases.ServiceViolations(spark, out)
+    query = job.start(f"{folder}/airport_revisions*")
+    query.awaitTermination()
+    metrics = [operator.customMetrics for operator in query.lastProgress.stateOperators]
+    assert 0 < sum(metric.get("numDroppedDuplicateRows", 0) for metric in metrics) < 10
+    assert rows(job.result(), "difference") == [(5,)]
+
+
 def test_the_highest_release_stands_whenever_it_arrives(spark, data, deliver, out):
     job = releases.CurrentTraffic(spark, out)
     job.seed(releases.first_snapshot(spark, data(airport_obs=[obs(1, "12/2023"), obs(2), obs(3, "02/2024")])))
