@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -14,6 +16,8 @@ from aerotally.session import fresh_folder, shared_folder
 
 BYTES_PER_FIELD = 16
 
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage."""
@@ -22,12 +26,35 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but through a Parquet table.
+    """Like :func:`checkpoint`, but through a Parquet table, which lasts as long as the enclosing :func:`scratch`.
 
     A checkpoint inherits its plan's size estimate, which is squared by every pass of a loop that joins a
     table with itself until planning stalls. A table starts again from its true size.
     """
+    return _stage(df, _staged.get())
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables that :func:`stage` makes inside the block when the block ends.
+
+    A result that has to outlive the block is either written to its own place or passed to the function
+    yielded here, which stages it for the enclosing block.
+    """
+    outer, made = _staged.get(), []
+    token = _staged.set(made)
+    try:
+        yield lambda df: _stage(df, outer)
+    finally:
+        _staged.reset(token)
+        for path in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _stage(df: DataFrame, owner: list[str] | None) -> DataFrame:
     path = fresh_folder(df.sparkSession, "stage")
+    if owner is not None:
+        owner.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
