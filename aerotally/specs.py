@@ -11,10 +11,14 @@ from importlib.resources import files
 
 def spec_sql(job: Callable[..., object]) -> str | None:
     """The statement for a job, over views named after the input tables, or None if its output is not fixed."""
+    statement = own_sql(job)
+    return statement and with_terms(statement)
+
+
+def own_sql(job: Callable[..., object]) -> str | None:
+    """The statement for a job without the shared terms."""
     statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
-    return with_terms(statement.read_text(encoding="utf-8"))
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None
 
 
 def with_terms(statement: str) -> str:
