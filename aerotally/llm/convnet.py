@@ -66,7 +66,8 @@ class ConvNet:
     def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> Weights:
         """Minimise the log loss, with Adam for the filters and plain sparse steps for the table.
 
-        Batches draw on both classes equally. Without both, every text gets the smoothed share of class 1.
+        Batches draw on both classes equally. Without both, every text gets the smoothed share of class 1. Words
+        are dropped at random, but never a text's most telling one, whose loss could make its label false.
         """
         random = np.random.default_rng(self.seed)
         weights = self._initial_weights(random)
@@ -76,11 +77,14 @@ class ConvNet:
             weights["offset"][:] = np.log((len(classes[1]) + 1) / (len(classes[0]) + 1))
             return weights
         weights["table"][:, 0] = self._evidence(examples, labels)
+        telling = np.array([weights["table"][example, 0].sum(axis=1).argmax() for example in examples])
         moments = {name: np.zeros((2, *values.shape)) for name, values in weights.items() if name != "table"}
         for step in range(1, self.steps + 1):
             chosen = np.concatenate([random.choice(members, self.batch_size // 2) for members in classes])
             batch = _joined([examples[number] for number in chosen])
-            batch.values[random.random(len(batch.values)) < self.word_dropout] = PADDING
+            dropped = random.random(len(batch.values)) < self.word_dropout
+            dropped[batch.bounds[:-1] + telling[chosen]] = False
+            batch.values[dropped] = PADDING
             gradients, rows = self.gradients(weights, batch, labels[chosen])
             pace = 1 - (step - 1) / self.steps
             np.subtract.at(weights["table"], rows, pace * self.embedding_rate * gradients["table"])
