@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from dataclasses import dataclass
 from typing import Any
@@ -55,16 +55,29 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 @contextmanager
-def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply within the block those of the settings that the session leaves open."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session within the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like :func:`configured`, for those of the settings that the session leaves open."""
+    return configured(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the driver's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def send_with_tasks(module: str) -> None:
@@ -95,7 +108,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="aerotally-")
     if context.getCheckpointDir() is None:

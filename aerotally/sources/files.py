@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from datetime import datetime, timezone
 from functools import partial
 
@@ -31,6 +32,9 @@ CSV_RECORDS_PER_FILE = 1_000_000
 # Where the output of an earlier run is kept, beside the output that replaced it. Spark's readers skip this name.
 REPLACED = "_replaced"
 
+# A folder name that is legal on every file system.
+PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_-]{0,59}"
+
 
 class Folder:
     """A folder on the session's file system."""
@@ -60,6 +64,16 @@ class Folder:
         """Create an empty file. Spark's readers skip it if its name starts with an underscore."""
         self._files.createNewFile(self._resolve(self._root, name))
 
+    def add_note(self, name: str, text: str) -> None:
+        """Create a small file that appears with all its text or not at all."""
+        with closing(self._files.create(self._resolve(self._root, f"{name}.draft"))) as draft:
+            draft.write(bytearray(text.encode()))
+        self.move(f"{name}.draft", name)
+
+    def note(self, name: str) -> str:
+        with closing(self._files.open(self._resolve(self._root, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table in place of an earlier one, and return the stored rows.
@@ -110,7 +124,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
 
 def folder_name(text: Column) -> Column:
     """A name for a value's folder that is legal everywhere: the value if it is plain, else its digest."""
-    return F.when(text.rlike(r"^[A-Za-z0-9][A-Za-z0-9_-]{0,59}\z"), text).otherwise(F.sha2(text, 256))
+    return F.when(text.rlike(rf"^{PLAIN_NAME}\z"), text).otherwise(F.sha2(text, 256))
 
 
 def _writer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:

@@ -1,27 +1,31 @@
-"""A partitioned Parquet table whose partitions can be replaced safely."""
+"""Parquet tables whose partitions or rows can be replaced safely."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerotally.operators.joins import best_per_key
 from aerotally.operators.lineage import measure
 from aerotally.operators.reshape import union_all
 from aerotally.sources.files import Folder, write_table
 
-COMMITTED = "_COMMITTED"
+MANIFEST = "_MANIFEST"
+BATCHES_PER_COMPACTION = 16
+COMPACTED = -1
 
 
 class VersionedTable:
     """Parquet folders ``version=<n>/<partition column>=<integer>``, of which each partition's newest counts.
 
     Overwriting a partition in place loses it if the job stops between the delete and the rename. Here a change
-    writes the partitions it touches to a new version and then marks that version as committed, so readers see
-    all of the change or none of it and other partitions are not rewritten. One writer at a time is supported.
+    writes the partitions it touches to a new version and then commits a manifest of all current partitions, so
+    readers see all of the change or none of it, and need only that one file. One writer at a time is supported.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
@@ -29,11 +33,12 @@ class VersionedTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
-        self._committed: dict[int, list[int]] = {}
+        self._root = Folder(spark, path)
+        self._last_version: int | None = None
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._history())
+        return self._manifest() is not None
 
     def partitions(self) -> list[int]:
         """The partitions written so far."""
@@ -51,28 +56,24 @@ class VersionedTable:
 
     def replace_partitions(self, df: DataFrame, emptied: Iterable[int] = ()) -> None:
         """Make ``df`` the whole content of the partitions that it has rows for, and of those in ``emptied``."""
-        with self._new_version() as path:
+        with self._new_version(emptied) as path:
             write_table(df.select(self.schema.names), path, [self.partition_by])
-            for partition in emptied:
-                Folder(self.spark, path).add_folder(f"{self.partition_by}={partition}")
 
     def put_partition(self, partition: int, df: DataFrame) -> None:
         """Make ``df`` the whole content of one partition, without a shuffle."""
         with self._new_version() as path:
             df.drop(self.partition_by).write.parquet(f"{path}/{self.partition_by}={partition}")
 
-    def upsert(self, changes: DataFrame, key: Sequence[str], keep: Column | None = None) -> list[int]:
+    def upsert(self, changes: DataFrame, key: Sequence[str]) -> list[int]:
         """Put ``changes`` in place of the stored rows with the same key, and return the partitions touched.
 
-        A key must stay in its partition. Rows of those partitions that do not meet ``keep`` are left out.
+        A key must stay in its partition.
         """
         incoming = measure(changes, partitions=F.collect_set(self.partition_by))
         touched = sorted(incoming.metrics["partitions"])
         if touched:
-            merged = union_all([self.read(touched).join(incoming.frame, list(key), "left_anti"), incoming.frame])
-            if keep is not None:
-                merged = merged.withColumn("_keep", keep).where("_keep")
-            self.replace_partitions(merged, emptied=touched)
+            kept = self.read(touched).join(incoming.frame, list(key), "left_anti")
+            self.replace_partitions(union_all([kept, incoming.frame]))
         return touched
 
     def superseded(self) -> list[str]:
@@ -80,34 +81,76 @@ class VersionedTable:
         current = self._current()
         return [
             self._folder(version, partition)
-            for version, partitions in self._history().items()
-            for partition in partitions
-            if current[partition] != version
+            for version in sorted(_numbers(self._root.names(), "version"))
+            if self._root.has(f"version={version}/{MANIFEST}")
+            for partition in self._written(version)
+            if current.get(partition) != version
         ]
 
     @contextmanager
-    def _new_version(self) -> Iterator[str]:
-        path = f"{self.path}/version={max(self._versions(), default=-1) + 1}"
+    def _new_version(self, emptied: Iterable[int] = ()) -> Iterator[str]:
+        current, version = self._current(), self._newest_version() + 1
+        path = f"{self.path}/version={version}"
         yield path
-        Folder(self.spark, path).add_marker(COMMITTED)
+        kept = {partition: current[partition] for partition in current.keys() - set(emptied)}
+        manifest = kept | dict.fromkeys(self._written(version), version)
+        Folder(self.spark, path).add_note(MANIFEST, json.dumps(sorted(manifest.items())))
 
     def _folder(self, version: int, partition: int) -> str:
         return f"{self.path}/version={version}/{self.partition_by}={partition}"
 
-    def _versions(self) -> list[int]:
-        return _numbers(Folder(self.spark, self.path).names(), "version")
+    def _written(self, version: int) -> list[int]:
+        return _numbers(Folder(self.spark, f"{self.path}/version={version}").names(), self.partition_by)
+
+    def _newest_version(self) -> int:
+        """The last version begun, or -1. The versions are listed once, and later ones found by counting on."""
+        if self._last_version is None:
+            self._last_version = max(_numbers(self._root.names(), "version"), default=-1)
+        while self._root.has(f"version={self._last_version + 1}"):
+            self._last_version += 1
+        return self._last_version
 
-    def _history(self) -> dict[int, list[int]]:
-        """The partitions of each committed version. Such a version never changes and is listed only once."""
-        for version in self._versions():
-            if version not in self._committed:
-                names = Folder(self.spark, f"{self.path}/version={version}").names()
-                if COMMITTED in names:
-                    self._committed[version] = _numbers(names, self.partition_by)
-        return dict(sorted(self._committed.items()))
+    def _manifest(self) -> str | None:
+        names = (f"version={version}/{MANIFEST}" for version in range(self._newest_version(), -1, -1))
+        return next(filter(self._root.has, names), None)
 
     def _current(self) -> dict[int, int]:
-        return {partition: version for version, partitions in self._history().items() for partition in partitions}
+        """The version that holds each partition."""
+        manifest = self._manifest()
+        return dict(json.loads(self._root.note(manifest))) if manifest else {}
+
+
+class ChangeLog:
+    """A table with a key, changed in numbered batches that each cost only their own rows.
+
+    A batch is appended, and a reader takes the latest row of each key. Every few batches the log is compacted.
+    ``standing`` picks from the latest rows those that still count; the others vanish at the next compaction.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        standing: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.batches = VersionedTable(spark, path, f"{schema}, batch_no int", "batch_no")
+        self.columns = self.batches.schema.names[:-1]
+        self.key = key
+        self.standing = standing
+
+    def append(self, batch_no: int, changes: DataFrame) -> None:
+        """Store the new rows of some keys. Storing the last batch again changes nothing."""
+        self.batches.put_partition(batch_no, changes.select(self.columns))
+        if len(self.batches.partitions()) > BATCHES_PER_COMPACTION:
+            self.compact()
+
+    def compact(self) -> None:
+        self.batches.replace_partitions(self.read().withColumn("batch_no", F.lit(COMPACTED)), self.batches.partitions())
+
+    def read(self) -> DataFrame:
+        return self.standing(best_per_key(self.batches.read(), self.key, ["batch_no"], last=True)).select(self.columns)
 
 
 def _numbers(names: Iterable[str], column: str) -> list[int]:

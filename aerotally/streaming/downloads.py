@@ -12,18 +12,16 @@ from aerotally.session import output_folder
 from aerotally.sources.bodies import answered_as, status_ok
 from aerotally.sources.cube_csv import parse_csv_bodies, quarantined, sound_records, usable_bodies
 from aerotally.sources.tables import read_table
-from aerotally.sources.versioned import VersionedTable
+from aerotally.sources.versioned import ChangeLog, VersionedTable
 from aerotally.streaming.runner import StreamJob
 
-NEWEST = "url string, fetched_at timestamp_ntz, response_id bigint, batch_no int"
+NEWEST = "url string, fetched_at timestamp_ntz, response_id bigint"
 OBSERVATIONS = """
     url string, response_id bigint, origin_code string, stopover_code string, stopover_es string,
     stopover_en string, movement_code string, service_code string, measure_code string, time_period string,
     obs_value bigint, batch_no int"""
 QUARANTINE = "url string, response_id bigint, record_no int, reason string, record string, batch_no int"
-HOURS = """
-    dataset string, window_start timestamp_ntz, requests bigint, failures bigint, timeouts bigint,
-    ok_bytes bigint, fetch_year int"""
+HOURS = "dataset string, window_start timestamp_ntz, requests bigint, failures bigint, timeouts bigint, ok_bytes bigint"
 BATCHES_PER_CLEARING = 16
 
 
@@ -39,7 +37,7 @@ class NewestObservations(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.newest = VersionedTable(spark, f"{folder}/newest", NEWEST, "batch_no")
+        self.newest = ChangeLog(spark, f"{folder}/newest", NEWEST, ["url"])
         self.records = VersionedTable(spark, f"{folder}/records", OBSERVATIONS, "batch_no")
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", QUARANTINE, "batch_no")
 
@@ -51,18 +49,14 @@ class NewestObservations(StreamJob):
         parsed = stage(parse_csv_bodies(batch, ["url", *turn])).withColumn("batch_no", F.lit(batch_no))
         self.quarantine.put_partition(batch_no, quarantined(parsed).drop("fetched_at"))
 
-        usable = usable_bodies(parsed).select("url", *turn, "batch_no")
-        held = self.newest.read().select("url", F.struct(*turn).alias("held"), F.col("batch_no").alias("held_in"))
-        offers = best_per_key(usable, ["url"], turn, last=True).join(held, "url", "left")
-        newer = offers.where(F.isnull("held") | (F.struct(*turn) > F.col("held"))).drop("held")
-        winners = measure(newer, outdated=F.collect_set("held_in"))
+        offers = best_per_key(usable_bodies(parsed).select("url", *turn), ["url"], turn, last=True)
+        held = offers.join(self.newest.read().select("url", F.struct(*turn).alias("held")), "url", "left")
+        winners = measure(held.where(F.isnull("held") | (F.struct(*turn) > F.col("held"))).drop("held"))
         if winners.rows:
             records = lookup(sound_records(parsed), winners.select("response_id"), "response_id", "left_semi")
             self.records.put_partition(batch_no, records.drop("fetched_at"))
             # The entries go last: until they are committed, a repeated batch finds the same winners again.
-            outdated = winners.metrics["outdated"]
-            kept = self.newest.read(outdated).join(winners.frame, "url", "left_anti")
-            self.newest.replace_partitions(kept.unionByName(winners.frame.drop("held_in")), emptied=outdated)
+            self.newest.append(batch_no, winners.frame)
         if (batch_no + 1) % BATCHES_PER_CLEARING == 0:
             self.clear_replaced()
 
@@ -100,7 +94,7 @@ class FetchHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hours = VersionedTable(spark, f"{folder}/hours", HOURS, "fetch_year")
+        self.hours = ChangeLog(spark, f"{folder}/hours", HOURS, ["dataset", "window_start"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         hours = stream.groupBy("dataset", F.window("fetched_at", "1 hour")).agg(
@@ -109,14 +103,13 @@ class FetchHealth(StreamJob):
             F.count_if(F.isnull("http_status")).alias("timeouts"),
             or_zero(F.sum(F.when(status_ok(), F.length("body")))).alias("ok_bytes"),
         )
-        start = F.col("window.start")
-        return hours.withColumns({"window_start": start, "fetch_year": F.year(start)}).drop("window")
+        return hours.withColumn("window_start", F.col("window.start")).drop("window")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.hours.upsert(batch, ["dataset", "window_start"])
+        self.hours.append(batch_no, batch)
 
     def result(self) -> DataFrame:
-        return self.hours.read().drop("fetch_year")
+        return self.hours.read()
 
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,26 +9,23 @@ from aerotally.functions.geo import in_range
 from aerotally.functions.periods import month_start
 from aerotally.functions.places import airport_ident, is_airport
 from aerotally.operators.distinct import distinct_rows
-from aerotally.operators.joins import fits_broadcast, lookup
-from aerotally.operators.lineage import measure
 from aerotally.plans.observations import AIRPORT_CELL, BASE_YEAR, once_each, route_rows, valid_rows, without
 from aerotally.quality.totals import SERVICE_COLUMNS, service_report
 from aerotally.session import output_folder
 from aerotally.sources.tables import read_table
-from aerotally.sources.versioned import VersionedTable
+from aerotally.sources.versioned import COMPACTED, ChangeLog
 from aerotally.streaming.runner import StreamJob
 from aerotally.warehouse.releases import first_snapshot
 
 TOTALS = """
     base_code string, measure_code string, month_no int, release_no int, amount bigint, routes bigint,
     traffic_year int"""
-VIOLATIONS = """
+CHECKS = """
     release_no int, base_code string, stopover_code string, movement_code string, measure_code string,
-    time_period string, commercial_actual bigint, parts_sum bigint, difference bigint"""
-QUEUE = """
+    time_period string, commercial_actual bigint, parts_sum bigint, difference bigint, is_valid boolean"""
+MENTIONS = """
     airport_code string, first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz, first_release int,
-    records bigint, bucket int"""
-QUEUE_BUCKETS = 8
+    records bigint"""
 
 
 class CurrentTraffic(StreamJob):
@@ -39,15 +36,13 @@ class CurrentTraffic(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.totals = VersionedTable(spark, f"{folder}/totals", TOTALS, "traffic_year")
+        self.totals = ChangeLog(spark, f"{folder}/totals", TOTALS, self.key, _of_highest_release)
 
     def seed(self, snapshot: DataFrame) -> None:
         """Store the totals of the first snapshot, unless the table exists."""
-        if not self.totals.exists():
-            months = route_rows(snapshot).groupBy(*self.key)
-            self.totals.replace_partitions(
-                months.agg(F.sum("obs_value").alias("amount"), F.count_distinct("stopover_code").alias("routes"))
-            )
+        if not self.totals.batches.exists():
+            sums = F.sum("obs_value").alias("amount"), F.count_distinct("stopover_code").alias("routes")
+            self.totals.append(COMPACTED, route_rows(snapshot).groupBy(*self.key).agg(*sums))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         # A stream cannot count distinct values. Each record is split into a token for its amount and one for its
@@ -61,9 +56,7 @@ class CurrentTraffic(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        # A base has at most 48 rows per year and release, so this window is small.
-        highest = F.max("release_no").over(Window.partitionBy(*BASE_YEAR))
-        self.totals.upsert(batch, self.key, keep=F.col("release_no") == highest)
+        self.totals.append(batch_no, batch)
 
     def result(self) -> DataFrame:
         first_day = month_start(F.col("month_no")).alias("month_start")
@@ -78,34 +71,36 @@ class ServiceViolations(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.violations = VersionedTable(spark, f"{folder}/open_violations", VIOLATIONS, "release_no")
+        key = without(self.cell, "service_code")
+        self.violations = ChangeLog(spark, f"{folder}/open_violations", CHECKS, key, _failing)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return service_report(once_each(valid_rows(stream), *self.cell, "obs_value"), self.cell).drop(*SERVICE_COLUMNS)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.violations.upsert(batch, without(self.cell, "service_code"), keep=~F.col("is_valid").eqNullSafe(True))
+        self.violations.append(batch_no, batch)
 
     def result(self) -> DataFrame:
-        return self.violations.read()
+        return self.violations.read().drop("is_valid")
 
 
 class UnknownAirports(StreamJob):
-    """Keeps the table ``queue`` of stopovers that have neither a gazetteer entry nor a usable override."""
+    """Keeps a queue of the stopovers that have neither a gazetteer entry nor a usable override.
+
+    The table ``mentions`` has an entry for every airport, and the queue is those that the lists lack now. An
+    airport thus leaves the queue once it is entered, and joins it with its whole history if its entry is removed.
+    """
 
     source = "airport_revisions"
 
     def __init__(self, spark: SparkSession, folder: str, gazetteer: DataFrame, overrides: DataFrame):
         super().__init__(spark, folder)
-        self.queue = VersionedTable(spark, f"{folder}/queue", QUEUE, "bucket")
-        self.idents = measure(gazetteer.select("ident").distinct())
-        self.overridden = measure(overrides.where(in_range()).select("airport_code").distinct())
+        self.mentions = ChangeLog(spark, f"{folder}/mentions", MENTIONS, ["airport_code"])
+        self.idents = gazetteer.select("ident").distinct()
+        self.overridden = overrides.where(in_range()).select("airport_code").distinct()
 
     def changes(self, stream: DataFrame) -> DataFrame:
         mentions = stream.withColumnRenamed("stopover_code", "airport_code").where(is_airport("airport_code"))
-        # Nearly all records name known airports. Where those can be dropped without a shuffle, few ids are kept.
-        if fits_broadcast(self.idents) and fits_broadcast(self.overridden):
-            mentions = self._unknown(mentions)
         airports = once_each(mentions, "airport_code", "release_no", "fetched_at").groupBy("airport_code")
         return airports.agg(
             F.min("fetched_at").alias("first_fetched_at"),
@@ -115,15 +110,22 @@ class UnknownAirports(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        bucket = F.pmod(F.hash("airport_code"), F.lit(QUEUE_BUCKETS))
-        self.queue.upsert(self._unknown(batch).withColumn("bucket", bucket), ["airport_code"])
+        self.mentions.append(batch_no, batch)
 
     def result(self) -> DataFrame:
-        return self.queue.read().drop("bucket")
+        airports = self.mentions.read().withColumn("ident", airport_ident("airport_code"))
+        unlisted = airports.join(self.idents, "ident", "left_anti").drop("ident")
+        return unlisted.join(self.overridden, "airport_code", "left_anti")
+
+
+def _failing(checks: DataFrame) -> DataFrame:
+    return checks.where(~F.col("is_valid"))
+
 
-    def _unknown(self, rows: DataFrame) -> DataFrame:
-        unlisted = lookup(rows.withColumn("ident", airport_ident("airport_code")), self.idents, "ident", "left_anti")
-        return lookup(unlisted.drop("ident"), self.overridden, "airport_code", "left_anti")
+def _of_highest_release(totals: DataFrame) -> DataFrame:
+    """A base has at most 48 rows per year and release, so this window is small."""
+    highest = F.max("release_no").over(Window.partitionBy(*BASE_YEAR))
+    return totals.withColumn("highest", highest).where("release_no = highest")
 
 
 def stream_current_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from itertools import pairwise
 from typing import ClassVar
 
@@ -12,11 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerotally.sources.files import Folder, write_table
+from aerotally.operators.joins import lookup
+from aerotally.operators.lineage import scratch, stage
+from aerotally.session import configured, is_local, task_count, unless_configured
+from aerotally.sources.files import Folder
 from aerotally.sources.tables import SCHEMAS
 
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DELIVERED = "_DELIVERED"
+# State is never dropped, so it belongs on disk.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKS_DB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+STATE_PARTITIONS = "spark.aerotally.statePartitions"
+LEAST_STATE_PARTITIONS_ON_A_CLUSTER = 1024
+# The column that identifies a record of each source. Records that share it are copies.
+RECORD_IDS = {"api_responses": "response_id", "airport_revisions": "revision_id"}
 
 
 class StreamJob(ABC):
@@ -56,50 +66,47 @@ class StreamJob(ABC):
         writer = (
             self.changes(reader.parquet(inbox))
             .writeStream.outputMode("update")
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_release)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with _unless_configured(self.spark, _state_settings(self.spark)):
+        # A query copies the session's settings when it starts.
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions(self.spark))}
+        with unless_configured(self.spark, STATE_STORE), configured(self.spark, partitions):
             return writer.start()
 
     def replay(self, records: DataFrame, deliveries: int = 3) -> DataFrame:
         """Backfill from one recorded table, delivered in order of ``fetched_at``, and return the result.
 
-        The query is started for each delivery and stops after it, as a scheduled job would. An interrupted
-        replay can be run again; deliveries that were completed are not repeated.
+        The query is started for each delivery and stops after it, as a scheduled job would. What has been
+        delivered is read from the ids in the inbox itself. So a replay can be stopped at any point or repeated
+        on a table that has grown: it delivers exactly the records that the inbox lacks.
         """
-        inbox = f"{self.folder}/inbox"
-        shares = [part / deliveries for part in range(1, deliveries + 1)]
-        cuts = records.agg(F.percentile_approx("fetched_at", shares).cast("array<string>")).first()[0] or []
-        later = [F.col("fetched_at") > F.lit(cut).cast("timestamp_ntz") for cut in cuts[:-1]]
-        for number, (begun, ended) in enumerate(pairwise([F.lit(True), *later, F.lit(False)])):
-            path = f"{inbox}/delivery-{number}"
-            if not Folder(self.spark, path).has(DELIVERED):
-                write_table(records.where(begun & ~ended), path)
-                Folder(self.spark, path).add_marker(DELIVERED)
-            self.start(inbox).awaitTermination()
+        inbox, record_id = f"{self.folder}/inbox", RECORD_IDS[self.source]
+        with scratch(self.spark):
+            if Folder(self.spark, inbox).names():
+                delivered = self.spark.read.schema(records.schema).parquet(inbox).select(record_id).distinct()
+                records = stage(lookup(records, delivered, record_id, "left_anti"))
+            shares = [part / deliveries for part in range(1, deliveries + 1)]
+            cuts = records.agg(F.percentile_approx("fetched_at", shares).cast("array<string>")).first()[0] or []
+            later = [F.col("fetched_at") > F.lit(cut).cast("timestamp_ntz") for cut in cuts[:-1]]
+            for begun, ended in pairwise([F.lit(True), *later, F.lit(False)]):
+                records.where(begun & ~ended).write.mode("append").parquet(inbox)
+                self.start(inbox).awaitTermination()
         return self.result()
 
+    def _store_and_release(self, batch: DataFrame, batch_no: int) -> None:
+        with scratch(self.spark):
+            self.store(batch, batch_no)
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State is never dropped, so it belongs on disk. Its partitions are fixed at the first start: one per core."""
-    return {
-        "spark.sql.streaming.stateStore.providerClass": ROCKS_DB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a moment the settings that the session leaves open. A query copies them when it starts."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
+
+def state_partitions(spark: SparkSession) -> int:
+    """The partitions of a stream's state, which are fixed for good at its first start.
+
+    On a cluster the default does not rest on the executors present, since few may have started yet.
+    """
+    if is_local(spark):
+        default = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    else:
+        default = max(task_count(spark), LEAST_STATE_PARTITIONS_ON_A_CLUSTER)
+    return int(spark.conf.get(STATE_PARTITIONS, str(default)))

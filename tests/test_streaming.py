@@ -2,14 +2,17 @@
 
 import shutil
 from itertools import count
+from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from aerotally.session import shared_folder
 from aerotally.sources.tables import read_table
 from aerotally.specs import spec_sql
-from aerotally.streaming import downloads, releases
-from tests.support import CSV_HEADER, assert_same_table, obs, response, revision, rows, run_sql
+from aerotally.streaming import downloads, releases, runner
+from tests.support import CSV_HEADER, assert_same_table, data_files, obs, response, revision, rows, run_sql
 
 
 @pytest.fixture
@@ -108,3 +111,66 @@ def test_a_running_query_takes_small_batches_and_leaves_the_session_alone(spark,
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
     assert spark.conf.getAll == settings
     assert_same_table(job.result().toArrow(), run_sql(awkward_data, spec_sql(downloads.stream_fetch_health)))
+
+
+def test_a_replay_survives_another_file_split_and_takes_new_rows(spark, tmp_path, out, monkeypatch):
+    def record(start, end):
+        spark.range(start, end, numPartitions=8).selectExpr(
+            "id AS response_id",
+            "'airport/cargo' AS dataset",
+            "TIMESTAMP_NTZ'2025-01-01 00:00:00' + make_dt_interval(0, 0, 0, pmod(hash(id), 500000)) AS fetched_at",
+        ).write.mode("append").parquet(f"{tmp_path}/api_responses.parquet")
+
+    def requests(splits):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.minPartitionNum", splits)
+        return downloads.stream_fetch_health(session, str(tmp_path), out).groupBy().sum("requests").first()[0]
+
+    record(0, 320_000)
+    crash_after(monkeypatch, downloads.FetchHealth, "store", 1)
+    with pytest.raises(StreamingQueryException):
+        requests(1)
+    assert requests(8) == 320_000
+    record(320_000, 320_003)
+    assert requests(3) == 320_003
+
+
+def test_the_queue_follows_the_lists_with_each_airports_whole_history(either_way, data, out):
+    feed = [revision(1, 1, obs(1)), revision(2, 1, obs(1, stopover="GB_CCCC")), revision(3, 2, obs(1), fetched_day=5)]
+
+    def queue(arrived, listed):
+        folder = data(airport_revisions=arrived, gazetteer=[{"gazetteer_id": 1, "ident": listed}])
+        source, *lists = (
+            read_table(either_way, folder, name) for name in ("airport_revisions", "gazetteer", "airport_overrides")
+        )
+        result = releases.UnknownAirports(either_way, out, *lists).replay(source, deliveries=1)
+        return rows(result, "airport_code", "first_release", "records")
+
+    assert queue(feed[:2], "BBBB") == [("GB_CCCC", 1, 1)]
+    assert queue(feed, "CCCC") == [("DE_BBBB", 1, 2)]
+
+
+def test_a_batch_of_one_record_writes_one_row(spark, deliver, out):
+    job = releases.CurrentTraffic(spark, out)
+    deliver(job, *[revision(number, 1, obs(1, base=f"ES_BASE{number}")) for number in range(50)])
+    before = data_files(f"{out}/totals")
+    assert deliver(job, revision(99, 2, obs(7, base="ES_BASE0"))).groupBy().sum("amount").first()[0] == 56
+    after = data_files(f"{out}/totals")
+    assert before.items() <= after.items()
+    assert spark.read.parquet(*map(str, after.keys() - before.keys())).count() == 1
+
+
+def test_batches_leave_no_stage_tables_behind(strained, deliver, out):
+    session = strained()
+    staged = Path(shared_folder(session).removeprefix("file:"), "aerotally")
+    before = set(staged.glob("stage-*"))
+    deliver(downloads.NewestObservations(session, out), response(1, page(1, 2)))
+    assert staged.is_dir() and set(staged.glob("stage-*")) == before
+
+
+def test_state_partitions_do_not_follow_the_executors_that_happen_to_be_up():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    cluster = SimpleNamespace(conf={"spark.sql.shuffle.partitions": "200"}, sparkContext=context)
+    assert runner.state_partitions(cluster) == runner.LEAST_STATE_PARTITIONS_ON_A_CLUSTER
+    cluster.conf[runner.STATE_PARTITIONS] = "64"
+    assert runner.state_partitions(cluster) == 64
