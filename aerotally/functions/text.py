@@ -27,6 +27,12 @@ def word_set(name: Column) -> Column:
     return F.sort_array(words_in_order(name))
 
 
+def trigram_set(words: Column) -> Column:
+    """The sorted runs of three characters in some words written without spaces, with the start and end marked."""
+    letters = F.when(F.size(words) > 0, F.concat(F.lit("  "), F.array_join(words, ""), F.lit(" ")))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(letters, F.lit("(?=(...))."), 1)))
+
+
 def fold_accents(text: Column) -> Column:
     """Lower-case text with the accents taken off Latin letters, whether composed or combining."""
     plain = dict(STROKED_LETTERS)

@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.places import airport_country
-from aerotally.functions.text import fold_accents, words_in_order
+from aerotally.functions.text import fold_accents, trigram_set, words_in_order
 from aerotally.models.logistic import LogisticModel
-from aerotally.operators.joins import best_per_key, lookup, pair_join
+from aerotally.operators.joins import best_per_key, lookup
 from aerotally.operators.lineage import checkpoint, measure
 from aerotally.operators.reshape import literal_row, union_all
+from aerotally.operators.similarity import similar_between
 from aerotally.plans.airports import named_airports, with_entry
 from aerotally.session import output_folder, run_together
 from aerotally.sources.files import write_table, write_tables
@@ -23,28 +24,33 @@ log = logging.getLogger(__name__)
 
 FOLDS = 3
 MIN_CONFIDENCE = 0.25
-# A word finds candidates if it is at most this many times as common as the rarest word of its name.
-RARITY_FACTOR = 4
-# Words of this length or more also find their misspellings.
-MIN_FUZZY_LENGTH = 5
+# The Jaccard similarities, of words and of character trigrams, from which two names are compared.
+MIN_WORD_SIMILARITY = 0.5
+MIN_TRIGRAM_SIMILARITY = 0.4
+# Edit distances are worked out up to here, which keeps their cost linear in the length of a name.
+MAX_EDITS = 200
 AIRPORT_TYPES = ("large_airport", "medium_airport", "small_airport", "heliport", "closed")
 
 
 def find_candidates(names: DataFrame, airfields: DataFrame) -> DataFrame:
     """Pair each ``name_key`` with the ``gazetteer_id`` of every airfield of its country that it may stand for.
 
-    The two must share one of the name's distinctive words, give or take a letter, or the whole name without
-    its spaces. Common words such as "north" find nothing, so the pairs grow with the names and not with
-    their square.
+    These are all whose ``words`` are similar enough as words, which forgives their order and extra ones, or as
+    trigrams, which forgives misspellings and lost spaces. Both joins are exact, and neither threshold depends on
+    what other names there are.
     """
-    word = ["country", "word"]
-    own, listed = (side.withColumn("word", F.explode("words")) for side in (names, airfields))
-    counts = own.select(word).union(listed.select(word)).groupBy(word).count().where(F.col("count") > 1)
-    rarest = F.min("count").over(Window.partitionBy("name_key"))
-    counted = lookup(own, counts, word, "left").fillna({"count": 1}).withColumn("rarest", rarest)
-    distinctive = counted.where(F.col("count") <= RARITY_FACTOR * F.col("rarest"))
-    pairs = pair_join(_spellings(distinctive, "name_key"), _spellings(listed, "gazetteer_id"), "spelling")
-    return pairs.select("name_key", "gazetteer_id").distinct()
+
+    def similar(as_set: Column, threshold: float) -> DataFrame:
+        own = checkpoint(names.select("name_key", "country", as_set.alias("words")))
+        listed = checkpoint(airfields.select("gazetteer_id", "country", as_set.alias("words")))
+        pairs = similar_between(own, listed, threshold, ["country"])
+        for side, members in (("left_words", own), ("right_words", listed)):
+            pairs = lookup(pairs, members.withColumnRenamed("words", side), ["country", side]).drop(side)
+        return pairs.select("name_key", "gazetteer_id")
+
+    by_words = partial(similar, F.sort_array("words"), MIN_WORD_SIMILARITY)
+    by_trigrams = partial(similar, trigram_set(F.col("words")), MIN_TRIGRAM_SIMILARITY)
+    return union_all(run_together(names.sparkSession, by_words, by_trigrams)).distinct()
 
 
 def pair_features() -> Column:
@@ -134,18 +140,8 @@ def learn_airport_name_matcher(spark: SparkSession, data_dir: str, out_dir: str
     return matches.frame
 
 
-def _spellings(members: DataFrame, key: str) -> DataFrame:
-    """Hashes of the whole name, of the word, and of the word less any one letter, each within its country."""
-    word = F.col("word")
-    places = F.sequence(F.lit(1), F.length(word))
-    shortened = F.transform(places, lambda place: F.overlay(word, F.lit(""), place, F.lit(1)))
-    exact = F.array(word, F.array_join("words", ""))
-    forms = F.when(F.length(word) >= MIN_FUZZY_LENGTH, F.concat(exact, shortened)).otherwise(exact)
-    spelled = members.select(key, "country", F.explode(forms).alias("form"))
-    return checkpoint(spelled.select(key, F.xxhash64("country", "form").alias("spelling")))
-
-
 def _likeness(first: Column, second: Column) -> Column:
-    """One minus the relative edit distance between two lists of words, written without spaces."""
+    """One minus the relative edit distance between two lists of words, written without spaces; 0 if it is large."""
     texts = F.array_join(first, ""), F.array_join(second, "")
-    return 1 - F.levenshtein(*texts) / F.greatest(*map(F.length, texts))
+    edits = F.levenshtein(*texts, MAX_EDITS)
+    return F.when(edits >= 0, 1 - edits / F.greatest(*map(F.length, texts))).otherwise(0.0)

@@ -1,4 +1,5 @@
 import math
+import random
 from datetime import date
 
 import numpy as np
@@ -164,6 +165,18 @@ def test_the_name_matcher_finds_held_out_matches(spark, large_data, out):
     assert spark.read.parquet(f"{out}/proposals").count() == matches[matches.known_id.isna()].predicted_id.count() > 0
 
 
+def test_extra_words_short_typos_and_long_names_still_match(spark, data):
+    long = "".join(random.Random(1).choices("abcdefghij", k=40_000))
+    listed = ["Santa Marta Norte", "Duna", long, *[f"Santa Marta Norte {town} Field Two" for town in "ABCDEFG"]]
+    labels = ["Santa Marta Norte II Airport", "Dune Airport", long.replace("abc", "abd", 1)]
+    folder = data(
+        airport_obs=[obs(1, stopover=f"DE_XXX{number}", stopover_en=name) for number, name in enumerate(labels)],
+        gazetteer=[{"gazetteer_id": key, "airport_name": name, "iso_country": "DE"} for key, name in enumerate(listed)],
+    )
+    matches = rows(learn_airport_name_matcher(spark, folder), "airport_code", "predicted_id")
+    assert matches == [(f"DE_XXX{number}", number) for number in range(3)]
+
+
 def test_no_pair_is_scored_by_a_model_that_saw_its_label(spark):
     def confidences(flipped):
         pairs = [(n, n % 3, float((n > 15) != (flipped and n % 3 == 0)), [n / 30]) for n in range(30)]
