@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.functions.places import is_airport
+from aerotally.functions.places import REMAINDER_SUFFIX, is_airport, place_level
 from aerotally.operators.joins import best_per_key, pair_join
 from aerotally.operators.lineage import checkpoint
 from aerotally.operators.reconcile import reconcile_hierarchy
@@ -13,6 +13,8 @@ from aerotally.plans.code_lists import code_ancestors, code_links
 from aerotally.plans.observations import headline_rows, with_value
 from aerotally.sources.tables import read_table
 
+RESIDUAL_SUFFIX = f"_UNLISTED{REMAINDER_SUFFIX}"
+
 
 def propose_airport_parents(spark: SparkSession, data_dir: str, min_figures: int = 3) -> DataFrame:
     """Find airports that the code lists omit or misplace, and the area whose published total includes them.
@@ -21,11 +23,15 @@ def propose_airport_parents(spark: SparkSession, data_dir: str, min_figures: int
     if that holds for at least ``min_figures`` and more than half of the airport's positive monthly figures, and
     the lists do not already put the airport somewhere beneath it.
     """
+    return propose_parents(read_table(spark, data_dir, "airport_obs"), code_links(spark, data_dir), min_figures)
+
+
+def propose_parents(cube: DataFrame, links: DataFrame, min_figures: int = 3) -> DataFrame:
+    """Each such ``airport_code`` with its ``area_code``, and how many of its ``figures`` that has ``explained``."""
     moment = ["base_code", "measure_code", "month_no"]
     cell = [*moment, "stopover_code"]
-    rows = with_value(headline_rows(read_table(spark, data_dir, "airport_obs")))
+    rows = with_value(headline_rows(cube))
     cells = checkpoint(rows.groupBy(cell).agg(F.sum("obs_value").alias("obs_value")))
-    links = code_links(spark, data_dir)
     checks = reconcile_hierarchy(cells, cell, "stopover_code", links).where(F.col("difference") > 0)
     excesses = checkpoint(checks.select(*cell, "difference").toDF(*moment, "area_code", "amount"))
     flown = cells.where(is_airport("stopover_code") & (F.col("obs_value") > 0))
@@ -37,3 +43,17 @@ def propose_airport_parents(spark: SparkSession, data_dir: str, min_figures: int
     best = best_per_key(unlisted, ["airport_code"], [-F.col("explained"), "area_code"])
     weighed = best.join(figures.groupBy("airport_code").agg(F.count("*").alias("figures")), "airport_code")
     return weighed.where((F.col("explained") >= min_figures) & (2 * F.col("explained") > F.col("figures")))
+
+
+def completed_links(cube: DataFrame, links: DataFrame) -> DataFrame:
+    """One ``parent_code`` for each ``place_code``, under which the places can account for every published total.
+
+    ``origin`` is ``listed``, ``proposed`` for an airport that :func:`propose_parents` moves, or ``residual`` for
+    a "rest of" bucket added to an area that has none.
+    """
+    proposed = propose_parents(cube, links).select("airport_code", "area_code", F.lit("proposed"))
+    offered = links.withColumn("origin", F.lit("listed")).union(proposed)
+    parents = checkpoint(best_per_key(offered, ["place_code"], [F.col("origin") == "listed", "parent_code"]))
+    bare = parents.groupBy("parent_code").agg(F.bool_or(place_level("place_code") == "remainder").alias("has_bucket"))
+    bucket = F.concat("parent_code", F.lit(RESIDUAL_SUFFIX))
+    return parents.union(bare.where("NOT has_bucket").select(bucket, "parent_code", F.lit("residual")))

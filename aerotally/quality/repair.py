@@ -6,11 +6,15 @@ area itself. That redundancy is used in two stages.
 1. *Voting.* A wrong or missing figure breaks all its sums by the same amount, while each of its neighbours sees
    only one broken sum. A figure is changed when its sums agree on the change, as in decoding a parity code.
 2. *Rebuilding.* Whatever is still broken is settled by adding all totals up again from the finest figures.
-   Traffic that is published only as a total is first handed down to them, so that it is not lost.
+   Traffic that is published only as a total is first handed down to them, so that it is not lost: a total without
+   parts is shared out, and what an area publishes beyond its places goes into its "rest of" bucket.
+
+The code lists are completed beforehand. Airports that they omit or misplace are put where the figures show them to
+belong, and every area gets a bucket.
 
 The first three sums stay within a small block of figures. The sums over areas, which can have any number of
 parts, are ordinary aggregations. Directions and annual figures are expected only where a base publishes some for
-that measure and year. Area totals are sure to hold if the code lists give each place one parent and no cycles.
+that measure and year. Area totals are sure to hold under the completed lists unless those have cycles.
 """
 
 from __future__ import annotations
@@ -25,10 +29,11 @@ from aerotally.functions.members import MOVEMENTS, SERVICES, TOTAL_MOVEMENT, mem
 from aerotally.functions.periods import MONTH_PREFIXES, names_month, period_month, year_label
 from aerotally.functions.places import place_level
 from aerotally.operators.joins import lookup
-from aerotally.operators.lineage import Measured, checkpoint, measure, stage
+from aerotally.operators.lineage import Measured, checkpoint, measure, scratch, stage
 from aerotally.plans.code_lists import code_ancestors, code_links
 from aerotally.plans.observations import valid_rows
 from aerotally.quality import blocks
+from aerotally.quality.code_lists import completed_links
 from aerotally.session import output_folder, run_together
 from aerotally.sources.files import write_table
 from aerotally.sources.tables import read_table
@@ -42,6 +47,7 @@ def repair_cube(cube: DataFrame, links: DataFrame) -> DataFrame:
     """One row per cell of the repaired cube, with its ``published`` value, its ``obs_value`` and the ``repair``.
 
     That is ``kept``, ``filled`` (missing before), ``corrected`` (by vote) or ``rebalanced`` (by rebuilding).
+    ``links`` should come from :func:`completed_links`; an area without a bucket is cut down to its places' sum.
     """
     published, places = run_together(cube.sparkSession, lambda: stage(_published(cube)), lambda: _places(links))
     sheets = measure(
@@ -56,10 +62,14 @@ def repair_cube(cube: DataFrame, links: DataFrame) -> DataFrame:
 def repair_cube_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill missing figures and correct misprints until the service, movement, area and annual totals all hold.
 
-    Invalid rows are left out and their cells inferred like any other missing figure. Writes ``repaired``.
+    Invalid rows are left out and their cells inferred like any other missing figure. Writes ``repaired`` and the
+    completed ``links`` under which its area totals hold.
     """
-    repaired = repair_cube(read_table(spark, data_dir, "airport_obs"), code_links(spark, data_dir))
-    return write_table(repaired, f"{output_folder(spark, out_dir)}/repaired")
+    out = output_folder(spark, out_dir)
+    cube = read_table(spark, data_dir, "airport_obs")
+    with scratch(spark):
+        links = write_table(completed_links(cube, code_links(spark, data_dir)), f"{out}/links")
+        return write_table(repair_cube(cube, links), f"{out}/repaired")
 
 
 def _on_blocks(function: Callable[..., object], *columns: Column | str) -> Column:
@@ -105,19 +115,13 @@ def _published(cube: DataFrame) -> DataFrame:
 
 
 def _places(links: DataFrame) -> Measured:
-    """Per place: its ``parent``, all ``areas`` above it, whether it ``is_area``, and its "rest of" ``bucket``.
-
-    Of nested areas with a bucket only the lowest keeps it, or the same traffic would be put into both.
-    """
+    """Per place: its ``parent``, all ``areas`` above it, whether it ``is_area``, and its "rest of" ``bucket``."""
     parents = checkpoint(links.groupBy(F.col("place_code").alias("place")).agg(F.min("parent_code").alias("parent")))
     chains = code_ancestors(parents).groupBy(F.col("place_code").alias("place"))
     above = chains.agg(F.collect_list("ancestor_code").alias("areas"))
     bucket = F.min(F.when(place_level("place") == "remainder", F.col("place"))).alias("bucket")
     areas = parents.groupBy("parent").agg(bucket, F.lit(True).alias("is_area")).withColumnRenamed("parent", "place")
-    places = checkpoint(parents.join(above, "place", "left").join(areas, "place", "full"))
-    outer = places.where(F.col("bucket").isNotNull()).select(F.explode("areas").alias("place")).distinct()
-    marked = places.join(outer.withColumn("is_outer", F.lit(True)), "place", "left")
-    return measure(marked.withColumn("bucket", F.when(F.isnull("is_outer"), F.col("bucket"))).drop("is_outer"))
+    return measure(parents.join(above, "place", "left").join(areas, "place", "full"))
 
 
 def _vote(published: DataFrame, places: Measured) -> DataFrame:
@@ -136,20 +140,28 @@ def _vote(published: DataFrame, places: Measured) -> DataFrame:
 def _rebuild(voted: DataFrame, places: Measured) -> DataFrame:
     """The finest figures of every place, with each area as the sum of the places beneath it.
 
-    What an area publishes beyond those, typically for an airport that the lists lack, goes into its bucket.
+    What an area publishes beyond those goes into its bucket. The deepest areas go first, and what they take is
+    deducted from those above, or the same traffic would be put into several buckets.
     """
 
-    def in_areas(figures: DataFrame) -> DataFrame:
+    def in_areas(figures: DataFrame, sign: int = 1) -> DataFrame:
         placed = lookup(figures, places.select("place", "areas"), "place")
-        return placed.withColumn("place", F.explode("areas")).drop("areas")
+        area, amount = F.explode("areas").alias("place"), (sign * F.col("amount")).alias("amount")
+        return placed.select(*SHEET, area, "slot", amount)
 
     placed = lookup(voted.select(*BLOCK_KEY, "finest"), places, "place", "left")
-    details = _credit(placed.where(F.isnull("is_area")), "finest", "place")
-    buckets = places.select("place", "bucket").where(F.col("bucket").isNotNull())
-    listed = lookup(in_areas(details), buckets, "place").select(*SHEET, "bucket", "slot", -F.col("amount"))
-    surplus = checkpoint(_summed(_credit(placed, "finest", "bucket").union(listed)).where(F.col("amount") > 0))
-    leaves = details.unionByName(surplus)
-    return _summed(leaves.unionByName(in_areas(leaves)))
+    leaves = _credit(placed.where(F.isnull("is_area")), "finest", "place")
+    depth = or_zero(F.array_size("areas")).alias("depth")
+    buckets = places.select("place", "bucket", depth).where(F.col("bucket").isNotNull())
+    terms = _credit(placed.where("is_area"), "finest", "place").union(in_areas(leaves, -1))
+    while True:
+        excess = measure(lookup(_summed(terms).where("amount > 0"), buckets, "place"), stage, deepest=F.max("depth"))
+        if not excess.rows:
+            return _summed(leaves.union(in_areas(leaves)))
+        is_due = F.col("depth") == excess.metrics["deepest"]
+        surplus = excess.frame.where(is_due).withColumn("place", F.col("bucket")).select(leaves.columns)
+        leaves = leaves.union(surplus)
+        terms = excess.frame.where(~is_due).select(leaves.columns).union(in_areas(surplus, -1))
 
 
 def _report(compared: DataFrame) -> DataFrame:

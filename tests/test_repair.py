@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.amounts import EXACT
 from aerotally.operators.reconcile import reconcile_hierarchy, violations
-from aerotally.plans.code_lists import code_links
 from aerotally.plans.observations import AIRPORT_CELL
 from aerotally.quality import totals
 from aerotally.quality.repair import repair_cube_totals
@@ -46,11 +45,24 @@ def test_misprints_and_holes_are_restored_exactly(either_way, data):
     assert repair(either_way, data, published) == {cell: (truth[cell], repairs.get(cell, "kept")) for cell in truth}
 
 
-def test_traffic_of_an_unlisted_airport_stays_in_its_country(spark, data):
+def test_an_unlisted_airport_is_put_beneath_its_country(spark, data):
     truth = consistent_cube(random.Random(6))
-    published = {(place.replace("BBBB", "LOST"), *rest): value for (place, *rest), value in truth.items()}
-    bucket = {("DE_O", *rest): (value, "filled") for (place, *rest), value in truth.items() if place == "DE_BBBB"}
-    assert repair(spark, data, published) == {cell: (value, "kept") for cell, value in published.items()} | bucket
+    published = {(place.replace("CCCC", "LOST"), *rest): value for (place, *rest), value in truth.items()}
+    assert repair(spark, data, published) == {cell: (value, "kept") for cell, value in published.items()}
+
+
+def test_traffic_of_unpublished_airports_stays_in_the_lowest_area(spark, data):
+    truth, buckets = consistent_cube(random.Random(6)), {"DE_BBBB": "DE_O", "GB_CCCC": "GB_UNLISTED_O"}
+    published = {cell: value for cell, value in truth.items() if cell[0] not in buckets}
+    filled = {(buckets[place], *rest): (value, "filled") for (place, *rest), value in truth.items() if place in buckets}
+    assert repair(spark, data, published) == {cell: (value, "kept") for cell, value in published.items()} | filled
+
+
+def test_areas_keep_their_totals_on_too_little_evidence_to_move_an_airport(spark, data):
+    month = ("TOTAL", "COMMERCIAL", "01/2024")
+    repaired = repair(spark, data, {(place, *month): 100 for place in ("GB_LOST", "GB", "FOREIGN")})
+    assert [repaired[(place, *month)] for place in ("GB_LOST", "GB", "FOREIGN")] == [(100, "kept")] * 3
+    assert repaired[("GB_UNLISTED_O", *month)] == (100, "filled")
 
 
 def test_a_bare_total_is_handed_down_and_not_lost(spark, data):
@@ -60,14 +72,16 @@ def test_a_bare_total_is_handed_down_and_not_lost(spark, data):
 
 
 def test_all_totals_of_the_repaired_sample_hold(spark, sample_data, out):
-    repaired = repair_cube_totals(spark, sample_data)
+    repaired = repair_cube_totals(spark, sample_data, out)
     repaired.write.parquet(f"{out}/airport_obs.parquet")
     repaired.limit(0).write.parquet(f"{out}/territory_obs.parquet")
-    links = code_links(spark, sample_data)
+    links = spark.read.parquet(f"{out}/links").drop("origin")
     assert violations(reconcile_hierarchy(repaired, AIRPORT_CELL, "stopover_code", links, EXACT)).isEmpty()
     assert violations(totals.service_report(repaired, AIRPORT_CELL, EXACT)).isEmpty()
     assert totals.reconcile_movement_totals(spark, out).isEmpty()
     assert totals.reconcile_annual_totals(spark, out).isEmpty()
     least, kept = repaired.agg(F.min("obs_value"), F.count_if(F.col("repair") == "kept") / F.count("published")).first()
     assert least >= 0
-    assert kept > 0.95
+    assert kept > 0.99
+    erased = repaired.where("repair = 'rebalanced' AND published > 0 AND obs_value = 0")
+    assert erased.count() < 0.0001 * repaired.count()
