@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.members import MOVEMENTS, SERVICES, TOTAL_MOVEMENT, TOTAL_SERVICE
 from aerotally.operators.joins import lookup
+from aerotally.operators.lineage import checkpoint
+from aerotally.operators.reshape import ensure_columns
 from aerotally.plans.airports import ROLES
+from aerotally.plans.code_lists import code_links
 from aerotally.plans.observations import MEASURE_COLUMNS
 from aerotally.session import output_folder
 from aerotally.sources.files import write_table
-from aerotally.warehouse.star import Warehouse, load_warehouse
+from aerotally.warehouse.star import Load, Warehouse, load_warehouse
 
 # Each attribute that mixes a total with its parts: its dimension, its key in the facts and the total's id.
 MIXED_LEVELS = {
     "movement_code": ("AircraftMovement", "aircraft_movement_id", MOVEMENTS.index(TOTAL_MOVEMENT)),
     "service_code": ("AirService", "air_service_id", SERVICES.index(TOTAL_SERVICE)),
 }
+# The stopovers of the territory cube that cover the world without overlap: home islands, rest of the country, abroad.
+DISJOINT_MARKETS = ("ES70", "ES_XES70", "FOREIGN")
+TERRITORY_ATTRIBUTES = ("territory_code", "stopover_code", "movement_code", "service_code")
+ALL_GROUPINGS = tuple(chosen for size in range(5) for chosen in combinations(TERRITORY_ATTRIBUTES, size))
 
 
 def airport_traffic(warehouse: Warehouse, by: Sequence[str]) -> DataFrame:
@@ -27,21 +35,63 @@ def airport_traffic(warehouse: Warehouse, by: Sequence[str]) -> DataFrame:
 
     Attributes are ``traffic_year``, ``month_start``, ``movement_code``, ``service_code``, and each column of
     Airport behind ``base_`` or ``stopover_``. A dimension that is asked for is held to its parts, and any other
-    to its total.
+    to its total. The fact is summed by its ids before any attribute is looked up.
     """
-    rows = warehouse.table("TrafficPerAirport")
+    rows, lookups = warehouse.table("TrafficPerAirport"), {}
     for attribute, (dimension, key, total) in MIXED_LEVELS.items():
+        rows = rows.where(F.col(key) != total if attribute in by else F.col(key) == total)
         if attribute in by:
-            members = warehouse.table(dimension).select("member_id", "member_code").toDF(key, attribute)
-            rows = lookup(rows.where(F.col(key) != total), members, key)
-        else:
-            rows = rows.where(F.col(key) == total)
+            lookups[key] = warehouse.table(dimension).select("member_id", "member_code").toDF(key, attribute)
     airports = warehouse.table("Airport")
     for role in ROLES:
         key, end = f"{role}_airport_id", airports.toDF(*[f"{role}_{name}" for name in airports.columns])
         if wanted := [name for name in end.columns if name in by and name != key]:
-            rows = lookup(rows, end.select(key, *wanted), key)
-    return rows.groupBy(*by).agg(*[F.sum(name).alias(name) for name in MEASURE_COLUMNS])
+            lookups[key] = end.select(key, *wanted)
+    rows = rows.groupBy([name for name in rows.columns if name in by or name in lookups]).agg(*_sums())
+    for key, table in lookups.items():
+        rows = lookup(rows, table, key)
+    return rows.groupBy(*by).agg(*_sums())
+
+
+def territory_traffic(warehouse: Warehouse, links: DataFrame, groupings: Sequence[Sequence[str]]) -> DataFrame:
+    """Sum TrafficPerTerritory per year and each choice of :data:`TERRITORY_ATTRIBUTES`; the others are null.
+
+    Only the finest figures are added: of islands and not their groups, of markets that do not overlap, of single
+    directions and of single services. All groupings therefore come to the same yearly totals. ``months`` counts
+    the months with such a figure, which shows an incomplete year.
+    """
+    chosen = {tuple(sorted(set(grouping))) for grouping in groupings}
+    used = sorted({name for grouping in chosen for name in grouping})
+    if not chosen or not set(used) <= set(TERRITORY_ATTRIBUTES):
+        raise ValueError(f"Give one or more groupings of {TERRITORY_ATTRIBUTES}, not {groupings}")
+    fact = warehouse.table("TrafficPerTerritory")
+    reporting = checkpoint(warehouse.with_codes(fact.select("island_id").distinct()).select("territory_code"))
+    members = links.where("place_code != parent_code").join(reporting.toDF("place_code"), "place_code")
+    groups = members.select(F.col("parent_code").alias("territory_code")).distinct()
+
+    keys = ["traffic_year", "island_id", "stopover_territory_id"]
+    for _, key, total in MIXED_LEVELS.values():
+        fact, keys = fact.where(F.col(key) != total), [*keys, key]
+    month = F.call_function("shiftleft", F.lit(1), F.month("month_start"))
+    yearly = warehouse.with_codes(fact.groupBy(keys).agg(F.bit_or(month).alias("months"), *_sums()))
+    markets = yearly.where(F.col("stopover_code").isin(*DISJOINT_MARKETS))
+    details = lookup(markets, groups, "territory_code", "left_anti")
+    grouped = details.groupingSets([["traffic_year", *grouping] for grouping in sorted(chosen)], "traffic_year", *used)
+    summed = grouped.agg(F.bit_count(F.bit_or("months")).cast("bigint").alias("months"), *_sums())
+    complete = ensure_columns(summed, dict.fromkeys(TERRITORY_ATTRIBUTES, "string"))
+    return complete.select("traffic_year", *TERRITORY_ATTRIBUTES, "months", *MEASURE_COLUMNS)
+
+
+def sum_territory_traffic(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, groupings: Sequence[Sequence[str]] = ALL_GROUPINGS
+) -> DataFrame:
+    """Sum the stored territory fact by any choice of island, market, movement and service without double counting.
+
+    That fact and its dimensions are loaded into ``out_dir`` first unless they are up to date.
+    """
+    load = Load(Warehouse(spark, output_folder(spark, out_dir)), {"territory_obs": data_dir})
+    warehouse = load.run(["Territory", "AircraftMovement", "AirService", "TrafficPerTerritory"])
+    return territory_traffic(warehouse, code_links(spark, data_dir), groupings)
 
 
 def report_base_markets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,3 +102,7 @@ def report_base_markets(spark: SparkSession, data_dir: str, out_dir: str | None
     warehouse = load_warehouse(spark, data_dir, output_folder(spark, out_dir), facts=["TrafficPerAirport"])
     by = ["base_airport_code", "stopover_country_code", "stopover_country_name", "service_code", "traffic_year"]
     return write_table(airport_traffic(warehouse, by), warehouse.path("base_markets"))
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in MEASURE_COLUMNS]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +14,10 @@ def _cube(origin: str) -> str:
     return f"dataset string, {members}, time_period string, obs_value bigint, {flags}"
 
 
+_RESPONSES = """
+    response_id bigint, url string, dataset string, lang string, fetched_at timestamp_ntz,
+    http_status int, content_type string, body binary"""
+
 SCHEMAS = {
     "airport_obs": _cube("base"),
     "territory_obs": _cube("territory"),
@@ -23,9 +25,8 @@ SCHEMAS = {
         revision_id bigint, release_no int, published_at timestamp_ntz, fetched_at timestamp_ntz,
         base_code string, stopover_code string, movement_code string, service_code string, measure_code string,
         time_period string, obs_value bigint""",
-    "api_responses": """
-        response_id bigint, url string, dataset string, lang string, fetched_at timestamp_ntz,
-        http_status int, content_type string, body binary""",
+    "api_responses": _RESPONSES,
+    "cube_downloads": _RESPONSES,
     "gazetteer": """
         gazetteer_id bigint, ident string, airport_type string, airport_name string, latitude_deg double,
         longitude_deg double, iso_country string, municipality string, keywords string""",
@@ -67,8 +68,7 @@ def check_schema(spark: SparkSession, data_dir: str, name: str) -> None:
         raise SchemaError(f"{name}: " + "; ".join(faults))
 
 
-def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short text that changes whenever a file of these tables does. Only the file listing is read."""
-    paths = [table_path(data_dir, name) for name in names]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.members import MOVEMENTS, SERVICES, TOTAL_MOVEMENT, TOTAL_SERVICE, member_id
 from aerotally.functions.places import is_country
-from aerotally.operators.lineage import checkpoint
+from aerotally.operators.lineage import checkpoint, measure
 from aerotally.operators.numbering import number_rows
 from aerotally.operators.reshape import union_all
 from aerotally.plans.airports import (
@@ -57,6 +57,27 @@ def listed_members(labels: DataFrame) -> DataFrame:
     return labels.where(F.col("member_id").isNotNull()).drop("row_count")
 
 
+def with_positions(airports: DataFrame, gazetteer: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Add to each named airport a position and its ``position_source``: override, ident, name or none."""
+
+    def position(source: str, prefix: str = "") -> Column:
+        columns = [F.col(prefix + name).alias(alias) for name, alias in POSITION.items()]
+        return F.struct(*columns, F.lit(source).alias("position_source"))
+
+    entered = usable_overrides(overrides).select("airport_code", position("override").alias("override"))
+    by_ident = F.when(F.col("gazetteer_id").isNotNull(), position("ident"))
+    found = with_entry(airports, gazetteer, *POSITION, how="left").join(entered, "airport_code", "left")
+    needs_match = F.isnull("position") & F.col("airport_name").isNotNull()
+    direct = found.select(*airports.columns, F.coalesce("override", by_ident).alias("position"))
+    direct = measure(direct, unmatched=F.count_if(needs_match))
+    placed = direct.frame.where(~needs_match)
+    if direct.metrics["unmatched"]:
+        by_name = F.when(F.col("entry").isNotNull(), position("name", "entry.")).alias("position")
+        matches = match_by_name(direct.frame.where(needs_match).drop("position"), gazetteer)
+        placed = placed.unionByName(matches.select(*airports.columns, by_name))
+    return placed.select(*airports.columns, "position.*").fillna({"position_source": "none"})
+
+
 def build_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the countries of the passenger cube with their English labels, one row per label."""
     stopovers = passenger_stopovers(read_table(spark, data_dir, "airport_obs")).where(is_country("stopover_code"))
@@ -89,25 +110,8 @@ def complete_airport_dimension(spark: SparkSession, data_dir: str, out_dir: str
     for hand entry, ``unplaced_airports``.
     """
     out = output_folder(spark, out_dir)
-    gazetteer = read_table(spark, data_dir, "gazetteer")
-    overrides = usable_overrides(read_table(spark, data_dir, "airport_overrides"))
-
-    def position(source: str, prefix: str = "") -> Column:
-        columns = [F.col(prefix + name).alias(alias) for name, alias in POSITION.items()]
-        return F.struct(*columns, F.lit(source).alias("position_source"))
-
     airports = named_airports(read_table(spark, data_dir, "airport_obs"))
-    by_ident = F.when(F.col("gazetteer_id").isNotNull(), position("ident"))
-    direct = checkpoint(
-        with_entry(airports, gazetteer, *POSITION, how="left")
-        .join(overrides.select("airport_code", position("override").alias("override")), "airport_code", "left")
-        .select(*airports.columns, F.coalesce("override", by_ident).alias("position"))
-    )
-    by_name = match_by_name(direct.where(F.col("position").isNull()).drop("position"), gazetteer).select(
-        *airports.columns, F.when(F.col("entry").isNotNull(), position("name", "entry.")).alias("position")
-    )
-    everything = direct.where(F.col("position").isNotNull()).unionByName(by_name)
-    flat = everything.select(*airports.columns, "position.*").fillna({"position_source": "none"})
+    flat = with_positions(airports, *[read_table(spark, data_dir, name) for name in ("gazetteer", "airport_overrides")])
     numbered = number_rows(flat, ["airport_code"], "airport_id").select("airport_id", *flat.columns)
     stored = write_table(numbered, f"{out}/Airport")
     write_table(stored.where(F.col("position_source") == "none").select(airports.columns), f"{out}/unplaced_airports")

@@ -2,6 +2,9 @@
 
 Annual rows are left out, because a date cannot tell a year from its January. Total movements and services
 stay, so a query has to hold each dimension to one level.
+
+Rows are summed on their natural codes first, so surrogate keys are looked up for the fact's rows or, if the dimension
+is too large to broadcast, only for its distinct routes.
 """
 
 from __future__ import annotations
@@ -17,14 +20,16 @@ from aerotally.functions.periods import month_start, names_month
 from aerotally.functions.places import place_level
 from aerotally.operators.integrity import IntegrityError, check_keys
 from aerotally.operators.joins import fits_broadcast, lookup
-from aerotally.operators.lineage import Measured, measure
+from aerotally.operators.lineage import Measured, measure, scratch, stage
 from aerotally.operators.numbering import number_rows
 from aerotally.operators.reshape import literal_row, union_all
 from aerotally.plans.airports import airport_codes, with_entry
 from aerotally.plans.observations import (
     AIRPORT_CELL,
     MEASURE_COLUMNS,
+    ROUTE,
     TERRITORY_CELL,
+    between_airports,
     fault,
     measure_sums,
     monthly_rows,
@@ -63,8 +68,9 @@ def store_territory_fact(cube: DataFrame, territories: DataFrame, folder: str, *
     places = measure(territories.select("territory_code", "territory_id").toDF("code", "id"))
     rows = cube.select("dataset", *TERRITORY_CELL, "obs_value")
     fate = F.coalesce(fault(rows), F.when(names_month(), LOADED).otherwise(ANNUAL_TOTAL))
-    keyed = _with_place_keys(PER_TERRITORY, monthly_rows(rows), places)
-    return _store(PER_TERRITORY, keyed, rows.withColumn("reason", fate), places, folder, members)
+    with scratch(cube.sparkSession):
+        keyed = with_keys(PER_TERRITORY, _wide(PER_TERRITORY, monthly_rows(rows)), places)
+        return _store(PER_TERRITORY, keyed, rows.withColumn("reason", fate), places, folder, members)
 
 
 def store_airport_fact(cube: DataFrame, airports: DataFrame, folder: str, **members: DataFrame) -> DataFrame:
@@ -77,23 +83,38 @@ def store_airport_fact(cube: DataFrame, airports: DataFrame, folder: str, **memb
     rows = cube.select("dataset", *AIRPORT_CELL, "obs_value")
     levelled = rows.withColumns({"base": place_level("base_code"), "stopover": place_level("stopover_code")})
     base, stopover, details = F.col("base"), F.col("stopover"), ("airport", "remainder")
-    if fits_broadcast(places):
-        keyed = _with_place_keys(PER_AIRPORT, levelled, places)
-    else:
-        # The lookups shuffle, so they are spared the two thirds of the cube that are totals.
-        wanted = (names_month() & (base == "airport") & (stopover == "airport")).eqNullSafe(True)
-        keyed = union_all([_with_place_keys(PER_AIRPORT, levelled.where(wanted), places), levelled.where(~wanted)])
+    is_route = (base == "airport") & (stopover == "airport")
     matched = F.col("base_airport_id").isNotNull() & F.col("stopover_airport_id").isNotNull()
     fate = F.coalesce(
         fault(rows),
         F.when(~names_month(), ANNUAL_TOTAL)
-        .when(matched, LOADED)
-        .when(~(stopover.isin(*details) & base.isin(*details)), AREA_TOTAL)
-        .when((stopover == "remainder") | (base == "remainder"), "remainder")
-        .otherwise("unmatched_airport"),
+        .when(is_route, F.when(F.col("unmatched"), "unmatched_airport").otherwise(LOADED))
+        .when(stopover.isin(*details) & base.isin(*details), "remainder")
+        .otherwise(AREA_TOTAL),
     )
-    checked = keyed.select(*rows.columns, fate.alias("reason"))
-    return _store(PER_AIRPORT, monthly_rows(keyed.where(matched)), checked, places, folder, members)
+    with scratch(cube.sparkSession):
+        keyed = with_keys(PER_AIRPORT, _wide(PER_AIRPORT, between_airports(monthly_rows(rows))), places)
+        if fits_broadcast(places):
+            marked = _with_place_keys(PER_AIRPORT, levelled, places).withColumn("unmatched", ~matched)
+        else:
+            lost = stage(keyed.where(~matched).select(*ROUTE, F.lit(True).alias("unmatched")).distinct())
+            wanted = (names_month() & is_route).eqNullSafe(True)
+            marked = union_all([levelled.where(wanted).join(lost, list(ROUTE), "left"), levelled.where(~wanted)])
+        checked = marked.select(*rows.columns, fate.alias("reason"))
+        return _store(PER_AIRPORT, keyed.where(matched), checked, places, folder, members)
+
+
+def with_keys(fact: Fact, traffic: DataFrame, places: Measured) -> DataFrame:
+    """Add a fact's surrogate keys to summed rows. ``places`` has each ``code`` and ``id``; other places get null."""
+    members = {
+        "aircraft_movement_id": member_id(F.col("movement_code"), MOVEMENTS),
+        "air_service_id": member_id(F.col("service_code"), SERVICES),
+    }
+    if fits_broadcast(places):
+        return _with_place_keys(fact, traffic, places).withColumns(members)
+    # A route has at most one row per movement, service, month and release, so this join has no hot key.
+    traffic, route = stage(traffic), list(fact.place_keys)
+    return traffic.join(_with_place_keys(fact, traffic.select(route).distinct(), places), route).withColumns(members)
 
 
 def load_traffic_per_territory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,6 +140,10 @@ def load_traffic_per_airport(spark: SparkSession, data_dir: str, out_dir: str |
     return store_airport_fact(cube, airports, out).drop("traffic_year")
 
 
+def _wide(fact: Fact, monthly: DataFrame) -> DataFrame:
+    return monthly.groupBy(*fact.place_keys, "movement_code", "service_code", "month_no").agg(*measure_sums())
+
+
 def _with_place_keys(fact: Fact, rows: DataFrame, places: Measured) -> DataFrame:
     for code, key in fact.place_keys.items():
         rows = lookup(rows, places.select(F.col("code").alias(code), F.col("id").alias(key)), code, "left")
@@ -130,13 +155,7 @@ def _store(
 ) -> DataFrame:
     """Write the rejects, the account of rows and the fact, then check the keys and that no traffic went missing."""
     spark = keyed.sparkSession
-    wide = keyed.groupBy(
-        *fact.place_keys.values(),
-        member_id(F.col("movement_code"), MOVEMENTS).alias("aircraft_movement_id"),
-        member_id(F.col("service_code"), SERVICES).alias("air_service_id"),
-        "month_no",
-    ).agg(*measure_sums())
-    dated = wide.withColumn("month_start", month_start(F.col("month_no")))
+    dated = keyed.withColumn("month_start", month_start(F.col("month_no")))
     rows = dated.select(*fact.key, *MEASURE_COLUMNS, F.year("month_start").alias("traffic_year"))
     path = f"{folder}/{fact.name}"
     stored, account = run_together(

@@ -6,6 +6,8 @@ decide what wins. Running a job again therefore changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from aerotally.functions.amounts import sum_where
 from aerotally.functions.periods import month_start, period_year
 from aerotally.functions.places import is_airport
 from aerotally.operators.joins import lookup
-from aerotally.operators.lineage import measure, stage
+from aerotally.operators.lineage import measure, scratch, stage
 from aerotally.operators.numbering import number_rows
 from aerotally.operators.reshape import union_all
 from aerotally.plans.observations import (
@@ -46,9 +48,9 @@ def first_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "airport_obs").withColumn("release_no", F.lit(0))
 
 
-def newest_releases(rows: DataFrame) -> DataFrame:
+def newest_releases(rows: DataFrame, unit: Sequence[str] = BASE_YEAR) -> DataFrame:
     """The highest ``release_no`` of each base and year, the unit that a release restates."""
-    return rows.groupBy(*BASE_YEAR).agg(F.max("release_no").alias("release_no"))
+    return rows.groupBy(*unit).agg(F.max("release_no").alias("release_no"))
 
 
 def _traffic(monthly: DataFrame) -> DataFrame:
@@ -57,22 +59,38 @@ def _traffic(monthly: DataFrame) -> DataFrame:
     return wide.withColumn("month_start", month_start(F.col("month_no"))).drop("month_no")
 
 
-def restate_years(table: VersionedTable, revisions: DataFrame) -> None:
-    """Replace each stored base and year by its highest release in ``revisions``, unless a newer one is stored.
+def released_traffic(revisions: DataFrame) -> DataFrame:
+    """The monthly traffic between airports in the highest release of each base and year."""
+    incoming = between_airports(monthly_rows(revisions))
+    winning = lookup(incoming, newest_releases(incoming), [*BASE_YEAR, "release_no"], "left_semi")
+    return _traffic(once_each(winning, *AIRPORT_CELL, "month_no", "traffic_year", "release_no", "obs_value"))
+
 
-    Only the years concerned are read and rewritten. A release must come with all that has arrived of it.
+def replace_years(table: VersionedTable, traffic: DataFrame, unit: Sequence[str] = BASE_YEAR) -> list[int]:
+    """Put ``traffic`` in place of the stored rows of the same base and year, unless those are of a newer release.
+
+    Only the years concerned are read and rewritten; they are returned.
     """
-    incoming = between_airports(monthly_rows(revisions))
-    offered = measure(newest_releases(incoming), years=F.collect_set("traffic_year"))
-    held = newest_releases(table.read(offered.metrics["years"])).withColumnRenamed("release_no", "held")
-    accepted = offered.frame.join(held, list(BASE_YEAR), "left").where("held IS NULL OR release_no >= held")
-    restated = measure(accepted.drop("held"), years=F.collect_set("traffic_year"))
-    if not restated.rows:
-        return
-    winning = lookup(incoming, restated, [*BASE_YEAR, "release_no"], "left_semi")
-    fresh = _traffic(once_each(winning, *AIRPORT_CELL, "month_no", "traffic_year", "release_no", "obs_value"))
-    kept = lookup(table.read(restated.metrics["years"]), restated.select(*BASE_YEAR), BASE_YEAR, "left_anti")
-    table.replace_partitions(kept.unionByName(fresh))
+    offered = measure(traffic, stage, years=F.collect_set("traffic_year"))
+    held = newest_releases(table.read(offered.metrics["years"]), unit).withColumnRenamed("release_no", "held")
+    compared = newest_releases(offered.frame, unit).join(held, list(unit), "left")
+    accepted = compared.where("held IS NULL OR release_no >= held").select(*unit)
+    restated = measure(accepted, years=F.collect_set("traffic_year"))
+    if restated.rows:
+        kept = lookup(table.read(restated.metrics["years"]), restated, unit, "left_anti")
+        table.replace_partitions(union_all([kept, lookup(offered.frame, restated, unit, "left_semi")]))
+    return restated.metrics["years"]
+
+
+def restate_years(table: VersionedTable, revisions: DataFrame) -> None:
+    """Replace each stored base and year by its highest release. A release must come with all that has arrived of it."""
+    with scratch(table.spark):
+        replace_years(table, released_traffic(revisions))
+
+
+def snapshot_traffic(snapshot: DataFrame) -> DataFrame:
+    """The monthly traffic between airports in the first snapshot."""
+    return _traffic(between_airports(monthly_rows(snapshot)))
 
 
 def refresh_warehouse_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,7 +101,7 @@ def refresh_warehouse_releases(spark: SparkSession, data_dir: str, out_dir: str
     """
     table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/airport_traffic", TRAFFIC, "traffic_year")
     if not table.exists():
-        table.replace_partitions(_traffic(between_airports(monthly_rows(first_snapshot(spark, data_dir)))))
+        table.replace_partitions(snapshot_traffic(first_snapshot(spark, data_dir)))
     restate_years(table, read_table(spark, data_dir, "airport_revisions"))
     return table.read().drop("traffic_year")
 
@@ -102,16 +120,20 @@ def _snapshot_cells(snapshot: DataFrame) -> DataFrame:
 
 
 def merge_cells(table: VersionedTable, revisions: DataFrame) -> None:
-    """Merge revised cells into the stored ones: the highest release of a cell wins, and none is deleted."""
+    """Merge revised cells into the stored ones: the highest release of a cell wins, and none is deleted.
+
+    A release must come with all that has arrived of it, since its new sum replaces the one stored for it.
+    """
     years = [row[0] for row in valid_rows(revisions).select(period_year()).distinct().collect()]
     if not years:
         return
     revised = released_cells(revisions).drop("published_at").withColumn("traffic_year", period_year())
+    is_incoming = F.isnull("outcome")
     merged = (
         union_all([table.read(years), revised])
         .groupBy(*AIRPORT_CELL, "traffic_year")
         .agg(
-            F.max_by("obs_value", "release_no").alias("obs_value"),
+            F.max_by("obs_value", F.struct("release_no", is_incoming)).alias("obs_value"),
             F.max("release_no").alias("release_no"),
             F.max("first_value").alias("first_value"),
             F.count_if(F.col("outcome") != "inserted").alias("in_snapshot"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from aerotally.functions.places import is_airport, is_country
 from aerotally.operators.integrity import check_keys
 from aerotally.operators.joins import lookup
-from aerotally.operators.lineage import checkpoint
+from aerotally.operators.lineage import checkpoint, scratch
 from aerotally.operators.numbering import number_rows
 from aerotally.operators.reshape import union_all
 from aerotally.plans.airports import ROLES, role_members, with_entry
 from aerotally.plans.observations import MEASURE_COLUMNS
 from aerotally.session import output_folder, run_together
 from aerotally.sources.files import Folder, write_table
-from aerotally.sources.tables import CUBES, check_schema, fingerprint, read_table
+from aerotally.sources.tables import CUBES, check_schema, fingerprint, read_table, table_path
 from aerotally.warehouse.dimensions import POSITION, listed_members, member_labels, territory_dimension
 from aerotally.warehouse.facts import store_airport_fact, store_territory_fact
 
@@ -46,6 +46,16 @@ FACTS = {
 }
 TABLES = DIMENSIONS | FACTS
 
+# For each surrogate key of the facts, its dimension and the code that it replaces.
+CODES = {
+    "island_id": ("Territory", "territory_code"),
+    "stopover_territory_id": ("Territory", "stopover_code"),
+    "base_airport_id": ("Airport", "base_code"),
+    "stopover_airport_id": ("Airport", "stopover_code"),
+    "aircraft_movement_id": ("AircraftMovement", "movement_code"),
+    "air_service_id": ("AirService", "service_code"),
+}
+
 
 class Warehouse:
     """The six stored tables of the star schema."""
@@ -60,6 +70,14 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add the code, read from its dimension, of each surrogate key that ``rows`` has."""
+        for key, (dimension, code) in CODES.items():
+            if key in rows.columns:
+                members = self.table(dimension)
+                rows = lookup(rows, members.select(members.columns[:2]).toDF(key, code), key)
+        return rows
+
     def register_views(self) -> None:
         """Make each table available to ``spark.sql`` under its name."""
         for name in TABLES:
@@ -74,15 +92,19 @@ class Warehouse:
         return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in totals.items())
 
 
-class _Load:
-    """One attempt at loading a warehouse. A table is finished once it is written, checked and marked."""
+class Load:
+    """One attempt at loading a warehouse. A table is finished once it is written, checked and marked.
+
+    ``folders`` names the data folder of each input table that the wanted tables need.
+    """
 
-    def __init__(self, warehouse: Warehouse, data_dir: str):
-        for name in INPUTS:
-            check_schema(warehouse.spark, data_dir, name)
+    def __init__(self, warehouse: Warehouse, folders: Mapping[str, str]):
+        spark = warehouse.spark
+        for name, folder in folders.items():
+            check_schema(spark, folder, name)
         self.warehouse = warehouse
-        self.inputs = {name: read_table(warehouse.spark, data_dir, name) for name in INPUTS}
-        self.marker = f"_LOADED_{fingerprint(warehouse.spark, data_dir, INPUTS)}"
+        self.inputs = {name: read_table(spark, folder, name) for name, folder in folders.items()}
+        self.marker = f"_LOADED_{fingerprint(spark, [table_path(folder, name) for name, folder in folders.items()])}"
         self.steps: dict[str, Callable[[], None]] = {
             "Territory": self._territory,
             "AircraftMovement": partial(self._members, "AircraftMovement"),
@@ -92,7 +114,18 @@ class _Load:
             "TrafficPerAirport": partial(self._fact, store_airport_fact, "airport_obs", "Airport"),
         }
 
-    def finish(self, name: str) -> None:
+    def run(self, names: Collection[str]) -> Warehouse:
+        """Finish the given tables, the dimensions before the facts."""
+        for group in (DIMENSIONS, FACTS):
+            with scratch(self.warehouse.spark):
+                run_together(self.warehouse.spark, *[partial(self._finish, name) for name in group if name in names])
+        return self.warehouse
+
+    def member_rows(self) -> DataFrame:
+        """The rows whose movements and services make up those dimensions."""
+        return union_all(self.inputs[cube] for cube in CUBES if cube in self.inputs)
+
+    def _finish(self, name: str) -> None:
         folder = Folder(self.warehouse.spark, self.warehouse.path(name))
         if folder.has(self.marker):
             log.info("Keeping %s, which was finished earlier from the same inputs", name)
@@ -108,14 +141,10 @@ class _Load:
         self._dimension("Territory", territory_dimension(self.inputs["territory_obs"]))
 
     def _members(self, name: str) -> None:
-        labels = member_labels(union_all(self.inputs[cube] for cube in CUBES), name)
-        self._dimension(name, listed_members(checkpoint(labels)))
+        self._dimension(name, listed_members(checkpoint(member_labels(self.member_rows(), name))))
 
     def _airport(self) -> None:
-        labels = role_members(self.inputs["airport_obs"], ROLES, ["code", "en"])
-        names = labels.groupBy("code").agg(F.min("en").alias("name"))
-        airports = names.where(is_airport("code")).toDF("airport_code", "airport_name")
-        countries = names.where(is_country("code")).toDF("country_code", "country_name")
+        airports, countries = named_places(self.inputs["airport_obs"])
         placed = with_entry(airports, self.inputs["gazetteer"], *POSITION).withColumnsRenamed(POSITION)
         numbered = number_rows(lookup(placed, countries, "country_code", "left"), ["airport_code"], "airport_id")
         self._dimension("Airport", numbered.select("airport_id", *airports.columns, *POSITION.values(), "country_name"))
@@ -131,16 +160,20 @@ class _Load:
         )
 
 
+def named_places(cube: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The airports and the countries that the airport cube mentions, each with its smallest English label."""
+    names = role_members(cube, ROLES, ["code", "en"]).groupBy("code").agg(F.min("en").alias("name"))
+    airports = names.where(is_airport("code")).toDF("airport_code", "airport_name")
+    return airports, names.where(is_country("code")).toDF("country_code", "country_name")
+
+
 def load_warehouse(spark: SparkSession, data_dir: str, folder: str, facts: Sequence[str] = tuple(FACTS)) -> Warehouse:
     """Load the four dimensions and the given facts from the raw cubes.
 
     The load can be stopped at any moment and started again: tables that were finished from the same input files
     are kept, and all others are written afresh.
     """
-    load = _Load(Warehouse(spark, folder), data_dir)
-    for names in (DIMENSIONS, facts):
-        run_together(spark, *[partial(load.finish, name) for name in names])
-    return load.warehouse
+    return Load(Warehouse(spark, folder), dict.fromkeys(INPUTS, data_dir)).run([*DIMENSIONS, *facts])
 
 
 def load_star_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aerotally.analytics.star_queries import airport_traffic
+from aerotally.analytics.star_queries import airport_traffic, sum_territory_traffic
+from aerotally.operators import lineage
 from aerotally.sources.tables import SchemaError, read_table
 from aerotally.sources.versioned import VersionedTable
 from aerotally.specs import spec_sql
-from aerotally.warehouse import facts, releases, star
+from aerotally.warehouse import facts, refresh, releases, star
 from aerotally.warehouse.dimensions import build_airport_dimension, complete_airport_dimension
 from tests.support import START, assert_same_table, data_files, obs, revision, rows, run_sql
 
@@ -142,3 +143,70 @@ def test_airport_keys_stay_when_an_older_release_arrives_late(spark, data, out):
     for arrived in (feed[:1], feed, feed):
         keys = releases.extend_airport_keys(spark, data(airport_obs=[obs(1)], airport_revisions=arrived), out)
     assert rows(keys, "airport_id", "airport_code") == [(0, "DE_BBBB"), (1, "ES_AAAA"), (2, "ZZ_NEW"), (3, "AA_LATE")]
+
+
+def test_without_broadcasts_only_summed_rows_are_staged(strained, data, out, monkeypatch):
+    staged, store = [], lineage._stage
+    monkeypatch.setattr(lineage, "_stage", lambda df, owner: staged.extend(df.columns) or store(df, owner))
+    folder = data(airport_obs=[obs(5)], territory_obs=[obs(5)], gazetteer=[airfield(1, "AAAA"), airfield(2, "BBBB")])
+    warehouse = star.load_warehouse(strained(), folder, out)
+    assert "passengers" in staged and "obs_value" not in staged
+    assert rows(airport_traffic(warehouse, ["stopover_country_code"]), "passengers") == [(5,)]
+    assert "month_start" not in staged
+
+
+def test_a_late_record_of_a_stored_release_changes_its_sum(spark, data, out):
+    feed = [revision(1, 1, obs(5)), revision(2, 1, obs(2), fetched_day=40)]
+    for arrived, value, outcome in ((feed[:1], 5, "updated"), (feed, 7, "kept")):
+        merged = releases.upsert_revised_cells(spark, data(airport_obs=[obs(7)], airport_revisions=arrived), out)
+        assert rows(merged, "obs_value", "release_no", "outcome") == [(value, 1, outcome)]
+
+
+def test_the_star_follows_releases_and_hand_entries_across_a_crash(spark, data, out, monkeypatch):
+    def crash(*_):
+        raise InterruptedError("made-up crash")
+
+    session, entered = spark.newSession(), {"entered_at": START} | airfield(9, None)
+    feed = [revision(1, 1, obs(20, "01/2023")), revision(2, 2, obs(30, stopover="AA_NEW", service_code="OTHER"))]
+    overrides = [
+        {"override_id": key, "airport_code": code} | entered for key, code in enumerate(["DE_BBBB", "ES_AAAA"])
+    ]
+    folder = data(airport_obs=[obs(1, "01/2023"), obs(2)], airport_revisions=feed[:1], airport_overrides=overrides[:1])
+    columns = ("base_airport_id", "stopover_airport_id", "position_source", "release_no", "passengers")
+    first = refresh.refresh_star_warehouse(session, folder, out)
+    assert rows(first, *columns) == [(1, 0, "override", 0, 2), (1, 0, "override", 1, 20)]
+    assert rows(session.read.parquet(f"{out}/unplaced_airports"), "airport_code") == [("ES_AAAA",)]
+
+    before = data_files(out)
+    later = data(airport_revisions=[*feed, *feed, revision(3, 2, obs(-1))], airport_overrides=overrides)
+    for name in ("airport_revisions", "airport_overrides"):
+        shutil.copy(f"{later}/{name}.parquet", folder)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh, "check_keys", crash)
+        refresh.refresh_star_warehouse(session, folder, out)
+    second = refresh.refresh_star_warehouse(session, folder, out)
+    assert rows(second, *columns) == [(1, 0, "override", 1, 20), (1, 2, "none", 2, 30)]
+    written = {path.parent.name for path in data_files(out).keys() - before.keys()}
+    assert "traffic_year=2024" in written and not written & {"traffic_year=2023", "Territory", "AirService"}
+    assert rows(session.sql("SELECT airport_code FROM Airport WHERE latitude IS NULL")) == [("AA_NEW",)]
+    rejects = VersionedTable(session, f"{out}/TrafficPerAirport_rejects", refresh.REJECTS, "release_no")
+    assert rows(rejects.read(), "reason") == [("out_of_range",)]
+
+
+def test_territory_sums_count_each_passenger_once(spark, data, out):
+    cube = [
+        obs(amount, month, territory, market, movement_code=movement, service_code=service)
+        for month, amount in (("01/2024", 5), ("02/2024", None), ("2024", 5))
+        for territory in ("ES705", "ES70")
+        for market in ("DE", "FOREIGN", "TOTAL")
+        for movement in ("ARRIVAL", "TOTAL")
+        for service in ("REGULAR", "COMMERCIAL")
+    ]
+    folder = data(territory_obs=cube, area_codes=[{"place_code": "ES705", "parent_code": "ES70"}])
+    sums = sum_territory_traffic(spark, folder, out, [[], ["stopover_code", "territory_code"]])
+    assert rows(sums, "territory_code", "stopover_code", "service_code", "months", "passengers", "mail") == [
+        ("ES705", "FOREIGN", None, 2, 5, None),
+        (None, None, None, 2, 5, None),
+    ]
+    with pytest.raises(ValueError, match="groupings"):
+        sum_territory_traffic(spark, folder, out, [["colour"]])
