@@ -11,16 +11,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from aerotally.functions.members import MAX_VALUE
-from aerotally.operators.joins import best_per_key, lookup
-from aerotally.operators.lineage import stage
-from aerotally.operators.reshape import union_all
+from aerotally.operators.lineage import scratch, stage
 from aerotally.session import output_folder
 from aerotally.sources.bodies import answered_as, body_fault, body_text
 from aerotally.sources.files import write_tables
-from aerotally.sources.tables import CUBES, SCHEMAS, read_table
+from aerotally.sources.tables import read_table
 
 # The publisher's name for each dimension, and its suffix for the code and for each label.
 DIMENSION_HEADERS = {
@@ -63,11 +60,13 @@ def parse_csv_bodies(
     """Turn each binary ``body`` into rows with the ``keep`` columns, ``record_no``, ``reason`` and ``columns``.
 
     Record 0 stands for the body itself: it has a reason if the body is unusable, and no records follow then.
-    Any other record has a reason, and its text in ``record``, if it is unsound.
+    Any other record has a reason, and its text in ``record``, if it is unsound. Among ``keep``, the name ``cube``
+    gives the table that the body's header belongs to.
     """
-    bodies = downloads.select(
-        *keep, body_fault().alias("reason"), F.regexp_extract_all(body_text(), F.lit(RECORD), 0).alias("records")
-    ).withColumn("header", _fields(F.get("records", 0)))
+    records = F.regexp_extract_all(body_text(), F.lit(RECORD), 0)
+    cube = F.when(_place(HEADERS["base_code"]).isNotNull(), "airport_obs").otherwise("territory_obs")
+    bodies = downloads.withColumns({"reason": body_fault(), "records": records})
+    bodies = bodies.withColumn("header", _fields(F.get("records", 0))).withColumn("cube", cube)
     places = [_place(HEADERS[name]).alias(name) for name in dict.fromkeys([*REQUIRED_COLUMNS, *columns])]
     bound = bodies.select(*keep, "reason", "records", F.size("header").alias("width"), F.struct(*places).alias("at"))
 
@@ -101,34 +100,10 @@ def ingest_cube_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = output_folder(spark, out_dir)
     downloads = read_table(spark, data_dir, "api_responses").where(answered_as("text/csv"))
-    parsed = stage(parse_csv_bodies(downloads, ["response_id"]))
-    tables = {"observations": sound_records(parsed), "quarantine": quarantined(parsed)}
-    return write_tables(tables, out)["observations"]
-
-
-def assemble_cubes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the two cube tables, with all their labels, from the newest usable CSV download of each address.
-
-    Writes ``airport_obs.parquet`` and ``territory_obs.parquet`` as the other jobs read them, and a
-    ``quarantine``. A download belongs to the airport cube if its dataset is named ``airport/...``, and likewise
-    for territories. Returns control totals per cube and dataset.
-    """
-    out = output_folder(spark, out_dir)
-    turn = ["fetched_at", "response_id"]
-    downloads = read_table(spark, data_dir, "api_responses").where(answered_as("text/csv"))
-    parsed = stage(parse_csv_bodies(downloads, ["url", "dataset", *turn], list(HEADERS)))
-    newest = best_per_key(usable_bodies(parsed).select("url", *turn), ["url"], turn, last=True)
-    records = lookup(sound_records(parsed), newest.select("response_id"), "response_id", "left_semi")
-    tables = {"quarantine": quarantined(parsed)}
-    for name in CUBES:
-        prefix = name.removesuffix("_obs") + "/"
-        rows = records.where(F.col("dataset").startswith(prefix))
-        renamed = rows.withColumn("dataset", F.substr("dataset", F.lit(len(prefix) + 1)))
-        tables[f"{name}.parquet"] = renamed.select(StructType.fromDDL(SCHEMAS[name]).names)
-    write_tables(tables, out)
-    stored = union_all(read_table(spark, out, name).withColumn("table_name", F.lit(name)) for name in CUBES)
-    totals = F.count("*").alias("row_count"), F.sum("obs_value").alias("value_sum")
-    return stored.groupBy("table_name", "dataset").agg(*totals)
+    with scratch(spark):
+        parsed = stage(parse_csv_bodies(downloads, ["response_id"]))
+        tables = {"observations": sound_records(parsed), "quarantine": quarantined(parsed)}
+        return write_tables(tables, out)["observations"]
 
 
 def _observations(records: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.operators.lineage import stage
+from aerotally.functions.arrays import let
+from aerotally.functions.json import json_type, strict_json
+from aerotally.operators.lineage import scratch, stage
 from aerotally.session import output_folder
 from aerotally.sources.bodies import answered_as, body_fault, body_text
 from aerotally.sources.files import write_tables
@@ -23,27 +25,18 @@ DIMENSIONS = {
     "time_period": "TIME_PERIOD",
 }
 
-DOCUMENT = "struct<dimensions: array<struct<id: string, codes: array<string>>>, observations: array<bigint>>"
+DOCUMENT = "dimensions array<struct<id: string, codes: array<string>>>, observations array<bigint>"
 
 
 def parse_json_bodies(downloads: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per binary ``body`` with its ``dimensions`` and ``observations``, or the ``reason`` to refuse it."""
-    # from_json ignores whatever follows a complete value. Inside an envelope, that is a syntax error.
-    envelope = F.from_json(
-        F.concat(F.lit('{"document":'), body_text(), F.lit(',"closed":true}')),
-        f"document {DOCUMENT}, closed boolean, corrupt string",
-        {"columnNameOfCorruptRecord": "corrupt", "allowSingleQuotes": "false"},
-    )
-    documents = downloads.select(*keep, body_fault().alias("reason"), envelope.alias("envelope")).select(
-        *keep,
-        "reason",
-        (F.col("envelope.corrupt").isNotNull() | F.col("envelope.closed").isNull()).alias("malformed"),
-        "envelope.document.*",
-    )
-    incomplete = F.exists("dimensions", lambda dimension: dimension["codes"].isNull())
+    typed = F.from_json(body_text(), f"{DOCUMENT}, corrupt string", {"columnNameOfCorruptRecord": "corrupt"})
+    has_codes = let(strict_json(body_text()), _has_code_lists).alias("has_codes")
+    documents = downloads.select(*keep, body_fault().alias("reason"), has_codes, F.inline(F.array(typed)))
+    fits = F.col("has_codes") & F.isnull("corrupt") & F.col("observations").isNotNull()
     reason = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(F.col("malformed") | F.isnull("dimensions") | F.isnull("observations") | incomplete, "bad_layout")
+        .when(~fits.eqNullSafe(True), "bad_layout")
         .when(F.sort_array("dimensions.id") != F.lit(sorted(DIMENSIONS.values())), "wrong_dimensions")
         .when(_combinations(F.col("dimensions")) != F.size("observations"), "wrong_length")
     )
@@ -79,10 +72,21 @@ def ingest_cube_json(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     out = output_folder(spark, out_dir)
     downloads = read_table(spark, data_dir, "api_responses").where(answered_as("application/json"))
-    documents = stage(parse_json_bodies(downloads, ["response_id"]))
-    refused = documents.where(F.col("reason").isNotNull()).select("response_id", "reason")
-    tables = {"observations": flatten_documents(documents, ["response_id"]), "quarantine": refused}
-    return write_tables(tables, out)["observations"]
+    with scratch(spark):
+        documents = stage(parse_json_bodies(downloads, ["response_id"]))
+        refused = documents.where(F.col("reason").isNotNull()).select("response_id", "reason")
+        tables = {"observations": flatten_documents(documents, ["response_id"]), "quarantine": refused}
+        return write_tables(tables, out)["observations"]
+
+
+def _has_code_lists(document: Column) -> Column:
+    """Whether every dimension of a variant has a list of strings. ``from_json`` would turn any value into text."""
+
+    def lists_strings(dimension: Column) -> Column:
+        codes = F.try_variant_get(dimension, "$.codes", "array<variant>")
+        return F.forall(codes, lambda code: json_type(code) == "string")
+
+    return F.forall(F.try_variant_get(document, "$.dimensions", "array<variant>"), lists_strings)
 
 
 def _combinations(dimensions: Column) -> Column:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import http.client
 import itertools
+import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,18 +20,25 @@ from pyspark.sql.types import StructType
 
 from aerotally.functions.amounts import or_zero
 from aerotally.operators.joins import lookup
-from aerotally.operators.lineage import checkpoint
+from aerotally.operators.lineage import checkpoint, scratch
 from aerotally.operators.numbering import number_rows
+from aerotally.operators.reshape import ensure_columns
 from aerotally.session import output_folder, send_with_tasks
 from aerotally.sources.bodies import HTTP_OK, answered_as, body_is_utf8, status_ok
 from aerotally.sources.files import write_table
 from aerotally.sources.tables import read_table
 from aerotally.sources.versioned import VersionedTable
 
-ANSWER = "url string, request_no bigint, response_id bigint, http_status int, content_type string, body binary"
+# What a manifest may give beside each ``url``.
+MANIFEST_OPTIONS = {"dataset": "string", "parameters": "map<string, string>", "headers": "map<string, string>"}
+# One url asked with different headers is several addresses. Headers may hold credentials, so only a hash is kept.
+ADDRESS = ["url", "headers_hash"]
+ANSWER = """
+    url string, headers_hash bigint, request_no bigint, response_id bigint, dataset string, fetched_at timestamp_ntz,
+    http_status int, content_type string, body binary"""
 
-# A service takes each ``url`` with the ``requests`` made for it so far, and the most tries to make now. It
-# gives one answer per request, and makes no further request for a url once one has succeeded.
+# A service takes each address with its ``dataset``, its ``headers`` as JSON and the ``requests`` made for it so far,
+# and the most tries to make now. It gives one answer per request.
 Service = Callable[[DataFrame, int], DataFrame]
 
 # The tries per url in each run against a live service, which never runs out of answers.
@@ -63,12 +72,13 @@ def succeeded() -> Column:
     return status_ok() & body_is_utf8()
 
 
-def http_get(url: str, timeout_seconds: float = 120) -> Reply:
+def http_get(url: str, headers: Mapping[str, str] | None = None, timeout_seconds: float = 120) -> Reply:
     """One GET request. A failure is an answer like any other and does not fail the task."""
     if not url.lower().startswith(("http://", "https://")):
         return Reply()
     try:
-        with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
+        request = urllib.request.Request(url, headers=dict(headers or {}))
+        with urllib.request.urlopen(request, timeout=timeout_seconds) as response:
             return Reply(response.status, response.headers.get_content_type(), response.read())
     except urllib.error.HTTPError as refusal:
         return Reply(refusal.code)
@@ -76,8 +86,10 @@ def http_get(url: str, timeout_seconds: float = 120) -> Reply:
         return Reply()
 
 
-def live_service(get: Callable[[str], Reply] = http_get, connections: int = 16, pause_seconds: float = 1) -> Service:
-    """A service that makes its requests from ``connections`` tasks, pausing ever longer between tries."""
+def live_service(
+    get: Callable[[str, Mapping[str, str]], Reply] = http_get, connections: int = 16, pause_seconds: float = 1
+) -> Service:
+    """A service that asks from ``connections`` tasks until a request succeeds, pausing ever longer between tries."""
 
     def serve(pending: DataFrame, tries: int) -> DataFrame:
         schema = to_arrow_schema(StructType.fromDDL(ANSWER))
@@ -87,34 +99,62 @@ def live_service(get: Callable[[str], Reply] = http_get, connections: int = 16,
                 for attempt in range(tries):
                     if attempt:
                         time.sleep(min(pause_seconds * 2 ** (attempt - 1), LONGEST_PAUSE_SECONDS))
-                    reply = get(wanted["url"])
-                    answer = {"url": wanted["url"], "request_no": wanted["requests"] + attempt + 1, **reply._asdict()}
-                    yield pa.RecordBatch.from_pylist([answer], schema)
+                    made = {"request_no": wanted["requests"] + attempt + 1, "fetched_at": datetime.now(timezone.utc)}
+                    reply = get(wanted["url"], json.loads(wanted["headers"]))
+                    yield pa.RecordBatch.from_pylist([wanted | made | reply._asdict()], schema)
                     if reply.succeeded():
                         break
 
-        return pending.repartition(connections, "url").mapInArrow(request_all, ANSWER)
+        answers = pending.repartition(connections, "url").mapInArrow(request_all, ANSWER)
+        return answers.withColumn("response_id", F.xxhash64(*ADDRESS, "request_no"))
 
     return serve
 
 
-def recorded_service(responses: DataFrame) -> Service:
-    """A service that answers a url's successive requests with its recorded responses, in order of fetching."""
+def recorded_service(responses: DataFrame, until_success: bool = True) -> Service:
+    """A service that answers a url's successive requests with its recorded responses, in order of fetching.
+
+    It has no more after the first success, or without ``until_success`` after the last response.
+    """
     order = ["url", "fetched_at", "response_id"]
     place, first, last = F.col("place"), F.col("first"), F.col("last")
-    tape = number_rows(responses.select(*order, succeeded().alias("ok")), order, "place")
-    spans = tape.groupBy("url").agg(F.min(place).alias("first"), F.min(F.when(F.col("ok"), place)).alias("last"))
-    until_success = lookup(tape, spans, "url").where(last.isNull() | (place <= last))
-    script = until_success.select("url", (place - first + 1).alias("request_no"), "response_id")
+    tape = number_rows(responses.select(*order, (F.lit(until_success) & succeeded()).alias("ends")), order, "place")
+    spans = tape.groupBy("url").agg(F.min(place).alias("first"), F.min(F.when(F.col("ends"), place)).alias("last"))
+    playable = lookup(tape, spans, "url").where(last.isNull() | (place <= last))
+    script = playable.select("url", (place - first + 1).alias("request_no"), "response_id")
 
     def serve(pending: DataFrame, tries: int) -> DataFrame:
-        due = lookup(script, pending, "url").where((F.col("request_no") - F.col("requests")).between(1, tries))
-        contents = responses.select("response_id", "http_status", "content_type", "body")
+        asked = lookup(script, pending.select(*ADDRESS, "requests"), "url")
+        due = asked.where((F.col("request_no") - F.col("requests")).between(1, tries))
+        contents = responses.select("response_id", "dataset", "fetched_at", "http_status", "content_type", "body")
         return lookup(contents, due.drop("requests"), "response_id")
 
     return serve
 
 
+def playback_tries() -> Iterator[int]:
+    """The tries per url in each run against a recording."""
+    return (PLAYBACK_GROWTH**run for run in itertools.count())
+
+
+def addresses(manifest: DataFrame) -> DataFrame:
+    """Each distinct request of a manifest, with its parameters put into its url in order of their names."""
+
+    def entries(name: str) -> Column:
+        return F.sort_array(F.map_entries(F.map_filter(name, lambda _, value: value.isNotNull())))
+
+    def encoded(entry: Column) -> Column:
+        return F.concat(F.url_encode(entry["key"]), F.lit("="), F.url_encode(entry["value"]))
+
+    query = F.array_join(F.transform(entries("parameters"), encoded), "&")
+    joint = F.when(F.col("url").contains("?"), "&").otherwise("?")
+    url = F.when(query != "", F.concat("url", joint, query)).otherwise(F.col("url"))
+    headers = F.coalesce(F.to_json(F.map_from_entries(entries("headers"))), F.lit("{}"))
+    listed = ensure_columns(manifest, MANIFEST_OPTIONS).where(F.col("url").isNotNull())
+    requests = listed.groupBy(url.alias("url"), headers.alias("headers")).agg(F.min("dataset").alias("dataset"))
+    return requests.withColumn("headers_hash", F.xxhash64("headers"))
+
+
 class LandingZone:
     """The folder that downloads land in.
 
@@ -126,19 +166,29 @@ class LandingZone:
         self._table = VersionedTable(spark, path, f"{ANSWER}, landed boolean, run int", "run")
 
     def landed(self) -> DataFrame:
-        """The one successful answer of each url that has landed."""
+        """The successful answers, each with its dataset and the time of fetching."""
         return self._table.read().where("landed").drop("landed")
 
     def failures(self) -> DataFrame:
         """Every failed request with its url and status."""
         return self._table.read().where(~F.col("landed")).select("run", "url", "request_no", "http_status")
 
-    def fetch(self, manifest: DataFrame, service: Service, tries: int = 1) -> int:
-        """Request each ``url`` of the manifest that has not landed. Returns the number of requests made."""
-        by_url = self._table.read().groupBy("url")
-        log = by_url.agg(F.count("*").alias("requests"), F.bool_or("landed").alias("landed"))
-        pending = manifest.select("url").distinct().join(log, "url", "left").where(~F.col("landed").eqNullSafe(True))
-        answers = service(pending.select("url", or_zero("requests").alias("requests")), tries)
+    def fetch_all(self, manifest: DataFrame, service: Service, schedule: Iterable[int], again: bool = False) -> None:
+        """Run :meth:`fetch` with each number of tries in turn, until one makes no request."""
+        for tries in schedule:
+            with scratch(manifest.sparkSession):
+                if not self.fetch(manifest, service, tries, again):
+                    return
+
+    def fetch(self, manifest: DataFrame, service: Service, tries: int = 1, again: bool = False) -> int:
+        """Request the manifest's addresses that have not landed, or with ``again`` all of them, for newer answers.
+
+        The manifest has a ``url`` and any of :data:`MANIFEST_OPTIONS`. Returns the number of requests made.
+        """
+        by_address = self._table.read().groupBy(ADDRESS)
+        log = by_address.agg(F.count("*").alias("requests"), F.bool_or("landed").alias("landed"))
+        pending = addresses(manifest).join(log, ADDRESS, "left").where(F.lit(again) | ~F.col("landed").eqNullSafe(True))
+        answers = service(pending.select(*ADDRESS, "dataset", "headers", or_zero("requests").alias("requests")), tries)
         kept = answers.withColumn("landed", succeeded()).withColumn("body", F.when(F.col("landed"), F.col("body")))
         made = Observation()
         self._table.put_partition(len(self._table.partitions()), kept.observe(made, F.count("*").alias("requests")))
@@ -169,11 +219,9 @@ def fetch_latest_datasets(
     out = output_folder(spark, out_dir)
     responses = read_table(spark, data_dir, "api_responses")
     landing = LandingZone(spark, f"{out}/landing")
-    schedule = LIVE_TRIES if service else (PLAYBACK_GROWTH**run for run in itertools.count())
-    service = service or recorded_service(responses)
-    for tries in schedule:
-        if not landing.fetch(responses, service, tries):
-            break
+    with scratch(spark):
+        schedule = LIVE_TRIES if service else playback_tries()
+        landing.fetch_all(responses, service or recorded_service(responses), schedule)
     write_table(landing.failures(), f"{out}/failures")
     return landing.status()
 

@@ -9,7 +9,7 @@ import random
 from datetime import timedelta
 
 from aerotally.sources.cube_json import DIMENSIONS
-from tests.support import CSV_HEADER, START, obs, response, revision
+from tests.support import CSV_HEADER, START, csv_page, obs, response, revision
 
 HUB = "ES_HUBO"
 BASES = [HUB, "ES_AAAA", "ES_BBBB", "ES_CCCC", "DE_AAAA"]
@@ -34,6 +34,9 @@ def tables(seed):
         "territory_obs": _with_repeats(rng, islands),
         "airport_revisions": _with_repeats(rng, _revisions(rng, cube)),
         "api_responses": [_response(rng, number) for number in range(150)],
+        "cube_downloads": [
+            response(1, csv_page(*cube)), response(2, csv_page(*islands, origin="territory"), "islands")
+        ],
         "gazetteer": [_airfield(rng, names, number) for number in rng.sample(range(1000), 120)],
         "airport_overrides": [_override(rng, number) for number in range(12)],
         **_code_lists(rng),

@@ -1,5 +1,7 @@
 """Building input tables from Python rows, and comparing results."""
 
+import csv
+import io
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -8,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from aerotally.plans.observations import CELL_REST
+from aerotally.sources.cube_csv import HEADERS
 from aerotally.sources.tables import SCHEMAS
 from aerotally.specs import with_terms
 
@@ -66,6 +70,14 @@ def response(response_id, body, url="page", minute=0, http_status=200, content_t
     }
 
 
+def csv_page(*records, origin="base"):
+    """A download's body with these rows of the airport cube or, for the origin ``territory``, of the other."""
+    names = [f"{origin}_code", *CELL_REST, "obs_value", "stopover_en"]
+    text = io.StringIO()
+    csv.writer(text).writerows([[HEADERS[name][0] for name in names], *[map(row.get, names) for row in records]])
+    return text.getvalue()
+
+
 def run_sql(data_dir, sql):
     """Run a DuckDB statement over a data folder and return an Arrow table."""
     connection = duckdb.connect()

@@ -39,7 +39,7 @@ def test_a_rerun_requests_only_what_has_not_landed(spark, data, out):
 def test_a_live_service_replaces_the_recording(spark, data, out, tmp_path):
     calls = tmp_path / "calls"
 
-    def get(url):
+    def get(url, headers):
         with calls.open("a") as log:
             log.write(f"{url}\n")
         earlier = calls.read_text().split().count(url) - 1
@@ -56,6 +56,24 @@ def test_a_live_service_replaces_the_recording(spark, data, out, tmp_path):
     assert spark.read.parquet(f"{out}/failures").count() == 16
 
 
+def test_each_request_carries_its_own_parameters_and_headers(spark, out):
+    def get(url, headers):
+        return Reply(200, headers.get("Accept"), url.encode())
+
+    as_json, as_csv = {"Accept": "application/json"}, {"Accept": "text/csv"}
+    listed = [
+        ("u?a=1", "one", {"q": "x y&", "lang": "en"}, as_json), ("u", "two", None, as_csv), ("u", "two", {}, None)
+    ]
+    schema = "url string, dataset string, parameters map<string, string>, headers map<string, string>"
+    manifest, landing = spark.createDataFrame(listed * 2, schema), LandingZone(spark, out)
+    assert [landing.fetch(manifest, live_service(get, connections=1)) for _ in range(2)] == [3, 0]
+    assert rows(landing.landed().dropna(subset=["fetched_at", "response_id"]), "dataset", "body", "content_type") == [
+        ("one", b"u?a=1&lang=en&q=x+y%26", "application/json"),
+        ("two", b"u", "text/csv"),
+        ("two", b"u", None),
+    ]
+
+
 @pytest.mark.parametrize(
     ("failure", "expected"),
     [
@@ -65,14 +83,15 @@ def test_a_live_service_replaces_the_recording(spark, data, out, tmp_path):
     ],
 )
 def test_http_outcomes_become_replies(monkeypatch, failure, expected):
-    def urlopen(url, timeout):
+    def urlopen(request, timeout):
+        assert request.get_header("Accept") == "text/csv"
         if failure:
             raise failure
         headers = message_from_string("Content-Type: text/csv; charset=utf-8")
-        return urllib.response.addinfourl(io.BytesIO(b"a,b"), headers, url, 200)
+        return urllib.response.addinfourl(io.BytesIO(b"a,b"), headers, request.full_url, 200)
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert http_get("https://example.invalid/cube.csv") == expected
+    assert http_get("https://example.invalid/cube.csv", {"Accept": "text/csv"}) == expected
 
 
 def test_a_manifest_cannot_read_local_files(tmp_path):

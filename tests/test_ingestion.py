@@ -9,12 +9,15 @@ from collections import Counter
 
 import pytest
 
+from aerotally.sources.assembly import assemble_cubes
 from aerotally.sources.bodies import read_bodies
-from aerotally.sources.cube_csv import assemble_cubes, ingest_cube_csv, parse_csv_bodies, sound_records
+from aerotally.sources.cube_csv import ingest_cube_csv, parse_csv_bodies, sound_records
 from aerotally.sources.cube_json import DIMENSIONS, ingest_cube_json
+from aerotally.sources.downloads import Reply, live_service
 from aerotally.sources.tables import check_schema, read_table
 from aerotally.streaming.downloads import stream_ingest_responses
-from tests.support import CSV_HEADER, ask, in_order, response, rows
+from aerotally.warehouse.from_downloads import load_warehouse_from_downloads
+from tests.support import CSV_HEADER, ask, csv_page, data_files, in_order, obs, response, rows
 
 RECORD = "ES_AAAA,NA,TOTAL,REGULAR,GOODS,01/2024,"
 FIELDS = ["AEROPUERTO_ESCALA_CODE", "AEROPUERTO_ESCALA#es", "AEROPUERTO_ESCALA#en", *CSV_HEADER.split(",")[2:-1]]
@@ -25,9 +28,9 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def texts(data_dir, content_type):
+def texts(data_dir, content_type, table="api_responses"):
     """The decodable bodies of one type, oldest first."""
-    sql = "SELECT response_id, url, body FROM api_responses WHERE http_status = 200 AND content_type = "
+    sql = f"SELECT response_id, url, body FROM {table} WHERE http_status = 200 AND content_type = "
     for response_id, url, body in ask(data_dir, f"{sql}'{content_type}' ORDER BY fetched_at, response_id"):
         try:
             yield response_id, url, (body or b"").decode("utf-8-sig")
@@ -57,6 +60,17 @@ def newest_downloads(data_dir):
     return {url: (response_id, *content) for url, response_id, content in parsed if content}
 
 
+def newest_pages(data_dir, table):
+    """For each page, whether it is of the airport cube, and its sound records."""
+    pages = {}
+    for _, url, text in texts(data_dir, "text/csv", table):
+        address, _, query = url.partition("?")
+        page = address, *(part for part in query.split("&") if not part.startswith(("lang=", "locale=")))
+        if content := read_with_python(text):
+            pages[page] = "AEROPUERTO_BASE_CODE" in text.partition("\n")[0], content[0]
+    return pages.values()
+
+
 def test_csv_records_are_returned_or_quarantined(spark, data_dir, out):
     usable = {key: content for key, _, text in texts(data_dir, "text/csv") if (content := read_with_python(text))}
     expected = [(key, *record) for key, (sound, _) in usable.items() for record in sound]
@@ -81,10 +95,75 @@ def test_assembled_cubes_are_input_tables(spark, sample_data, out):
         labels = ["stopover_code", "stopover_es", "stopover_en"]
         rest = ["movement_code", "service_code", "measure_code", "time_period", "obs_value"]
         stored.update(rows(read_table(spark, out, name), origin, *labels, *rest))
-    assert stored == Counter(record for _, sound, _ in newest_downloads(sample_data).values() for record in sound)
+    assert stored == Counter(record for _, sound in newest_pages(sample_data, "api_responses") for record in sound)
     assert sum(count for count, in rows(totals, "row_count")) == stored.total()
 
 
+def test_a_page_counts_once_and_every_download_has_an_outcome(either_way, data, out):
+    downloads = [
+        response(1, csv_page(obs(4, stopover_en="Duna")), "u?lang=en&page=1"),
+        response(2, csv_page(obs(5)), "u?page=1&locale=es"),
+        response(3, csv_page(obs(6, stopover="GB")), "u?page=2") | {"dataset": "archive/cargo"},
+        response(4, csv_page(obs(7, stopover="NA")), "u?page=3") | {"dataset": "territory/cargo"},
+        response(5, "A,B", "u?page=3"),
+        response(6, csv_page(obs(8)), "u?page=3", http_status=None),
+        response(7, csv_page(obs(9)), "u?page=3", content_type=None),
+    ]
+    totals = assemble_cubes(either_way, data(api_responses=downloads), out)
+    assert rows(totals) == [("airport_obs", "cargo", 2, 13), ("airport_obs", "passengers", 1, 5)]
+    stored = rows(read_table(either_way, out, "airport_obs"), "obs_value", "base_code", "stopover_en")
+    assert stored == [(5, "ES_AAAA", "Duna"), (6, "ES_AAAA", None), (7, "ES_AAAA", None)]
+    outcomes = sorted(rows(either_way.read.parquet(f"{out}/downloads"), "response_id", "outcome", "reason"))
+    assert [line[1:] for line in outcomes] == [
+        ("superseded", None),
+        *[("loaded", None)] * 3,
+        *[("quarantined", reason) for reason in ("missing_column", "bad_status", "not_csv")],
+    ]
+
+
+def test_the_recorded_downloads_reach_the_warehouse(spark, sample_data, data):
+    cubes = {True: [], False: []}
+    for of_airports, sound in newest_pages(sample_data, "cube_downloads"):
+        for origin, stopover, _, _, movement, service, measure, period, value in sound:
+            members = {"movement_code": movement, "service_code": service, "measure_code": measure}
+            cubes[of_airports].append(obs(value, period, origin, stopover, **members))
+    gazetteer = read_table(spark, sample_data, "gazetteer").toArrow().to_pylist()
+    facts = """
+        SELECT if(table_name = 'airport_obs', 'TrafficPerAirport', 'TrafficPerTerritory'), origin_code, stopover_code,
+               movement_code, service_code, month_start, passengers, goods, mail, operations
+        FROM wide_rows
+        WHERE table_name = 'territory_obs' OR origin_code IN (SELECT airport_code FROM placed_airports)
+                                          AND stopover_code IN (SELECT airport_code FROM placed_airports)"""
+    expected = ask(data(airport_obs=cubes[True], territory_obs=cubes[False], gazetteer=gazetteer), facts)
+    assert rows(load_warehouse_from_downloads(spark.newSession(), sample_data)) == in_order(expected)
+
+
+def test_a_live_service_feeds_the_warehouse_and_a_restart_changes_nothing(spark, data, out, tmp_path):
+    calls, session = tmp_path / "calls", spark.newSession()
+    folder = data(gazetteer=[{"gazetteer_id": 1, "ident": "AAAA"}, {"gazetteer_id": 2, "ident": "BBBB"}])
+    manifest = session.sql("SELECT explode(array('air?lang=en', 'air?lang=es', 'isles', 'gone')) AS url")
+
+    def load(passengers, **options):
+        pages = {"air": csv_page(obs(passengers)), "isles": csv_page(obs(3, base="ES705"), origin="territory")}
+
+        def get(url, headers):
+            if (page := pages.get(url.partition("?")[0])) is None:
+                return Reply(404)
+            with calls.open("a") as log:
+                log.write(f"{url}\n")
+            return Reply(200, "text/csv", page.encode())
+
+        service = live_service(get, connections=1, pause_seconds=0)
+        return rows(load_warehouse_from_downloads(session, folder, out, manifest, service, **options), "passengers")
+
+    assert load(5) == [(3,), (5,)]
+    before = data_files(f"{out}/warehouse")
+    assert load(9) == [(3,), (5,)]
+    assert len(calls.read_text().split()) == 3 and data_files(f"{out}/warehouse") == before
+    assert set(rows(session.read.parquet(f"{out}/failures"), "url", "http_status")) == {("gone", 404)}
+    assert load(9, refetch=True) == [(3,), (9,)]
+
+
 def test_csv_faults_have_reasons(spark, data, out):
     bodies = [None, b"\xf1", "A,B\n1,2", f'{CSV_HEADER}\n{RECORD}1,2\n{RECORD}..\n{RECORD}12.0\n{RECORD}"3']
     folder = data(api_responses=[response(number, body) for number, body in enumerate(bodies)])
@@ -131,3 +210,17 @@ def test_json_documents_are_flattened_or_quarantined(spark, data_dir, out):
     offered = "SELECT response_id FROM api_responses WHERE http_status = 200 AND content_type = 'application/json'"
     refused = [(key,) for key, in ask(data_dir, offered) if documents.get(key) is None]
     assert rows(spark.read.parquet(f"{out}/quarantine"), "response_id") == sorted(refused)
+
+
+def test_json_outside_the_layout_is_refused(spark, data, out):
+    def document(codes):
+        return json.dumps(
+            {"dimensions": [{"id": name, "codes": codes} for name in DIMENSIONS.values()], "observations": [1]}
+        )
+
+    good = document(["2024"])
+    endings = [',"x":1', ',"closed":true} garbage', "] garbage", "} garbage", " 1"]
+    bodies = [f" {good}\n", *map(document, ([2024], [{"x": 1}], [None], "a")), *[good + ending for ending in endings]]
+    downloads = [response(number, body, content_type="application/json") for number, body in enumerate(bodies)]
+    assert rows(ingest_cube_json(spark, data(api_responses=downloads), out), "response_id") == [(0,)]
+    assert rows(spark.read.parquet(f"{out}/quarantine")) == [(number, "bad_layout") for number in range(1, len(bodies))]
