@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date
@@ -13,8 +14,8 @@ from aerotally.session import build_session
 from aerotally.sources.files import Folder, write_table
 from aerotally.sources.tables import SCHEMAS, check_schema
 
-# How to read an option from text, by the type of its default.
-OPTION_TYPES = {int: int, float: float, str: str, date: date.fromisoformat}
+# How to read an option from text, by the type of its default. Lists are given as JSON.
+OPTION_TYPES = {int: int, float: float, str: str, date: date.fromisoformat, tuple: json.loads}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -7,7 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerotally.functions.amounts import or_zero
 from aerotally.operators.joins import lookup
+from aerotally.operators.lineage import checkpoint
+from aerotally.operators.reshape import union_all
 from aerotally.plans.observations import BASE_YEAR, ROUTE, once_each, route_rows
 from aerotally.sources.tables import read_table
 from aerotally.warehouse.releases import first_snapshot, newest_releases
@@ -23,10 +26,12 @@ def _released_route_rows(snapshot: DataFrame, revisions: DataFrame) -> DataFrame
 def route_traffic_as_of(spark: SparkSession, data_dir: str, day: date = date(2025, 12, 1)) -> DataFrame:
     """Give each route's yearly traffic as it stood when ``day`` began, to reproduce a report from that day.
 
-    Each base and year is taken from the highest release that was out by then.
+    A report can hold only what had been downloaded, so a record counts if it was both published and fetched before
+    that day. Each base and year is taken from the highest release among those records, even if it was incomplete.
     """
-    published = F.col("published_at") < F.lit(day).cast("timestamp_ntz")
-    revisions = read_table(spark, data_dir, "airport_revisions").where(published)
+    dawn = F.lit(day).cast("timestamp_ntz")
+    on_hand = (F.col("published_at") < dawn) & (F.col("fetched_at") < dawn)
+    revisions = read_table(spark, data_dir, "airport_revisions").where(on_hand)
     rows = _released_route_rows(first_snapshot(spark, data_dir), revisions)
     yearly = rows.groupBy(*ROUTE, "measure_code", "traffic_year", "release_no").agg(F.sum("obs_value").alias("amount"))
     newest = newest_releases(route_rows(revisions)).withColumnRenamed("release_no", "newest")
@@ -37,17 +42,26 @@ def route_traffic_as_of(spark: SparkSession, data_dir: str, day: date = date(202
 def measure_revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per release how far it moved the routes' monthly figures, which tells how firm a new figure is.
 
-    A figure is compared with its latest earlier release. ``net_change`` shows a bias in first figures, and
-    ``relative_change`` is the sum of the absolute changes over the sum of the earlier figures.
+    A release restates whole years of a base, so it is compared with the last release of that base and year. A figure
+    is restated if both have it, and otherwise added or withdrawn, which counts as a change from or to 0.
+    ``net_change`` shows a bias in first figures, and ``relative_change`` is the sum of the absolute changes over
+    the sum of the earlier figures.
     """
     rows = _released_route_rows(first_snapshot(spark, data_dir), read_table(spark, data_dir, "airport_revisions"))
-    figures = rows.groupBy(*ROUTE_MONTH, "release_no").agg(F.sum("obs_value").alias("amount"))
-    before = F.lag("amount").over(Window.partitionBy(*ROUTE_MONTH).orderBy("release_no"))
-    restated = figures.withColumn("before", before).where(F.col("before").isNotNull())
-    change = F.col("amount") - F.col("before")
-    return restated.groupBy("release_no", "measure_code").agg(
-        F.count("*").alias("figures_restated"),
-        F.count_if(change != 0).alias("figures_changed"),
+    figures = checkpoint(rows.groupBy(*ROUTE_MONTH, "release_no").agg(F.sum("obs_value").alias("after")))
+    edition = [*BASE_YEAR, "release_no"]
+    successor = F.lead("release_no").over(Window.partitionBy(*BASE_YEAR).orderBy("release_no"))
+    successions = figures.select(edition).distinct().withColumn("successor", successor).dropna()
+    replaced = lookup(figures, successions, edition).select(*ROUTE_MONTH, "successor", "after")
+    sides = union_all([figures, replaced.toDF(*ROUTE_MONTH, "release_no", "before")]).where(F.col("release_no") > 0)
+    compared = sides.groupBy(*ROUTE_MONTH, "release_no").agg(*[F.sum(side).alias(side) for side in ("before", "after")])
+    before, after = F.col("before"), F.col("after")
+    change = or_zero(after) - or_zero(before)
+    return compared.groupBy("release_no", "measure_code").agg(
+        F.count(after - before).alias("figures_restated"),
+        F.count_if(after != before).alias("figures_changed"),
+        F.count_if(before.isNull()).alias("figures_added"),
+        F.count_if(after.isNull()).alias("figures_withdrawn"),
         F.sum(change).alias("net_change"),
-        F.try_divide(F.sum(F.abs(change)), F.sum("before")).alias("relative_change"),
+        F.try_divide(F.sum(F.abs(change)), F.sum(before)).alias("relative_change"),
     )

@@ -10,13 +10,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from aerotally.analytics import estimates, network, revisions, routes, series, star_queries, territories
+from aerotally.analytics import estimates, growth, network, revisions, routes, series, star_queries, territories
 from aerotally.models import closures, forecasts, name_matcher, seasons
 from aerotally.quality import audits, code_lists, gazetteer, matching, profiles, repair, totals
-from aerotally.sources import cube_csv, cube_json, downloads, exports
+from aerotally.sources import assembly, cube_csv, cube_json, downloads, exports
 from aerotally.streaming import downloads as download_streams
 from aerotally.streaming import releases as release_streams
-from aerotally.warehouse import cubes, dimensions, facts, releases, star
+from aerotally.warehouse import cubes, dimensions, facts, from_downloads, refresh, releases, star
 
 Job = Callable[..., DataFrame]
 
@@ -26,9 +26,10 @@ JOBS: dict[str, Job] = {
         downloads.fetch_latest_datasets,
         downloads.detect_changed_downloads,
         cube_csv.ingest_cube_csv,
-        cube_csv.assemble_cubes,
+        assembly.assemble_cubes,
         cube_json.ingest_cube_json,
         exports.export_cube_slices,
+        exports.export_requested_extracts,
         exports.select_label_language,
         profiles.profile_cube_columns,
         profiles.list_column_domains,
@@ -66,6 +67,8 @@ JOBS: dict[str, Job] = {
         facts.load_traffic_per_territory,
         facts.load_traffic_per_airport,
         star.load_star_warehouse,
+        from_downloads.load_warehouse_from_downloads,
+        refresh.refresh_star_warehouse,
         cubes.combine_direction_datasets,
         cubes.rebuild_cube_totals,
         cubes.expand_code_hierarchy,
@@ -89,6 +92,8 @@ JOBS: dict[str, Job] = {
         territories.territory_market_shares,
         territories.seasonal_traffic_profile,
         star_queries.report_base_markets,
+        star_queries.sum_territory_traffic,
+        growth.explain_traffic_growth,
         revisions.route_traffic_as_of,
         revisions.measure_revision_sizes,
         network.rank_network_hubs,

@@ -1,14 +1,15 @@
 -- The terms that the statements share.
 WITH all_rows AS (
     SELECT 'airport_obs' AS table_name, dataset, 0 AS release_no, NULL::TIMESTAMP AS published_at,
+           NULL::TIMESTAMP AS fetched_at,
            base_code AS origin_code, stopover_code, movement_code, service_code, measure_code, time_period, obs_value
     FROM airport_obs
     UNION ALL
-    SELECT 'territory_obs', dataset, 0, NULL,
+    SELECT 'territory_obs', dataset, 0, NULL, NULL,
            territory_code, stopover_code, movement_code, service_code, measure_code, time_period, obs_value
     FROM territory_obs
     UNION ALL
-    SELECT 'airport_revisions', NULL, release_no, published_at,
+    SELECT 'airport_revisions', NULL, release_no, published_at, fetched_at,
            base_code, stopover_code, movement_code, service_code, measure_code, time_period, obs_value
     FROM (SELECT DISTINCT ON (revision_id) * FROM airport_revisions)
 ), levels AS (

@@ -2,16 +2,49 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.operators.reshape import drop_columns, drop_suffix, rename_columns, slice_cube
-from aerotally.session import output_folder
-from aerotally.sources.files import folder_name, write_csv
-from aerotally.sources.tables import read_table
+from aerotally.operators.reshape import (
+    drop_columns,
+    drop_suffix,
+    rename_columns,
+    require_columns,
+    slice_cube,
+    union_all,
+)
+from aerotally.session import output_folder, run_together
+from aerotally.sources.files import PLAIN_NAME, folder_name, write_csv
+from aerotally.sources.tables import CUBES, read_table
 
 LANGUAGES = ("es", "en")
 STATUS_COLUMNS = ("status_es", "confidentiality_es")
+EXTRACT_COLUMNS = "dataset origin_es stopover_es movement_es service_es measure_es time_period obs_value".split()
+
+
+class Extract(NamedTuple):
+    """A request for the rows of a cube whose columns equal all the ``conditions``. Null equals nothing."""
+
+    name: str
+    cube: str
+    conditions: Mapping[str, object]
+
+
+STANDING_EXTRACTS = (
+    Extract("month", "territory_obs", {"time_period": "07/2025", "service_es": "Comercial"}),
+    Extract(
+        "market",
+        "territory_obs",
+        {"territory_code": "ES70", "stopover_code": "GB", "movement_es": "Total", "time_period": "07/2025"},
+    ),
+    Extract("base_month", "airport_obs", {"base_code": "ES_ZZHUBO", "time_period": "06/2025"}),
+    Extract("cargo", "territory_obs", {"dataset": "cargo"}),
+)
 
 
 def in_language(cube: DataFrame, language: str) -> DataFrame:
@@ -45,3 +78,32 @@ def export_cube_slices(
     )
     foldered = labelled.withColumn("base", folder_name(F.col("base_code")))
     return write_csv(foldered, f"{output_folder(spark, out_dir)}/slices", ["base"]).drop("base")
+
+
+def export_requested_extracts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, requests: Sequence[Extract] = STANDING_EXTRACTS
+) -> DataFrame:
+    """Export any slices of either cube as labelled CSV, in one folder per request.
+
+    All requests are checked before anything is written, and a rerun replaces only those that it is given.
+    Returns what a reader of the files gets, with each row's ``extract_name``.
+    """
+    out = output_folder(spark, out_dir)
+    extracts = {name: _extract(spark, data_dir, cube, conditions) for name, cube, conditions in requests}
+    if len(extracts) < len(requests) or not all(re.fullmatch(PLAIN_NAME, name) for name in extracts):
+        raise ValueError(f"Extracts need different names of letters, digits, _ and -, not {list(extracts)}")
+
+    def export(name: str) -> DataFrame:
+        return write_csv(extracts[name], f"{out}/{name}").select(F.lit(name).alias("extract_name"), "*")
+
+    nothing = _extract(spark, data_dir, CUBES[0], {}).select(F.lit("").alias("extract_name"), "*").limit(0)
+    return union_all([nothing, *run_together(spark, *[partial(export, name) for name in extracts])])
+
+
+def _extract(spark: SparkSession, data_dir: str, name: str, conditions: Mapping[str, object]) -> DataFrame:
+    if name not in CUBES:
+        raise ValueError(f"The cube must be one of {CUBES}, not {name!r}")
+    cube = read_table(spark, data_dir, name)
+    require_columns(cube, conditions)
+    origins = dict.fromkeys(["base_es", "territory_es"], "origin_es")
+    return rename_columns(slice_cube(cube, conditions), origins).select(EXTRACT_COLUMNS)

@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from aerotally.session import SHARED_FOLDER, fresh_folder, shared_folder
-from aerotally.sources.exports import export_cube_slices, select_label_language
+from aerotally.operators.lineage import scratch, stage
+from aerotally.session import SHARED_FOLDER, fresh_folder, run_together, shared_folder
+from aerotally.sources import versioned
+from aerotally.sources.exports import Extract, export_cube_slices, export_requested_extracts, select_label_language
 from aerotally.sources.files import read_csv, write_csv, write_table
 from aerotally.sources.gazetteer_csv import read_gazetteer_csv
 from aerotally.sources.tables import SchemaError
-from aerotally.sources.versioned import VersionedTable
+from aerotally.sources.versioned import ChangeLog, VersionedTable
 from tests.support import data_files, obs, rows
 
 # Made-up text that CSV writers and readers tend to spoil.
@@ -45,6 +47,45 @@ def test_an_export_has_a_folder_per_base_and_is_replaced_by_a_rerun(spark, data,
     assert (record["base_code"], record["obs_value"]) == ("ES_CCCC", "3")
 
 
+def test_extracts_may_overlap_and_a_rerun_replaces_only_its_own(spark, data, out):
+    folder = data(
+        airport_obs=[obs(1, base_es=' a "b",\nc '), obs(2, "2024", base_es="")],
+        territory_obs=[obs(3, territory_es="Isla")] * 2,
+    )
+    requests = [
+        Extract("all", "airport_obs", {}),
+        Extract("year", "airport_obs", {"time_period": "2024", "obs_value": 2}),
+        Extract("isle", "territory_obs", {"territory_es": "Isla"}),
+        Extract("none", "territory_obs", {"status_es": None}),
+    ]
+    assert rows(export_requested_extracts(spark, folder, out, requests), "extract_name", "origin_es", "obs_value") == [
+        ("all", ' a "b",\nc ', 1),
+        ("isle", "Isla", 3),
+        ("isle", "Isla", 3),
+        ("all", None, 2),
+        ("year", None, 2),
+    ]
+    before = {name: data_files(f"{out}/{name}") for name, *_ in requests}
+    export_requested_extracts(spark, folder, out, requests[1:2])
+    assert [name for name in before if data_files(f"{out}/{name}") != before[name]] == ["year"]
+    assert rows(export_requested_extracts(spark, folder, out, [])) == []
+
+
+@pytest.mark.parametrize(
+    "bad",
+    [
+        ("b", "gazetteer", {}),
+        ("b", "airport_obs", {"colour": 1}),
+        ("../b", "airport_obs", {}),
+        ("a", "airport_obs", {}),
+    ],
+)
+def test_a_bad_request_stops_the_export_before_it_writes(spark, data, out, bad):
+    with pytest.raises((ValueError, KeyError)):
+        export_requested_extracts(spark, data(), out, [Extract("a", "airport_obs", {}), Extract(*bad)])
+    assert not Path(out).exists()
+
+
 def test_labels_can_be_english(spark, data):
     folder = data(territory_obs=[obs(1, stopover_es="Alemania", stopover_en="Germany")])
     assert rows(select_label_language(spark, folder, "en"), "stopover_name") == [("Germany",)]
@@ -74,7 +115,7 @@ def test_an_upsert_rewrites_only_its_partitions(spark, table):
 
 
 def test_a_partition_can_become_empty(spark, table):
-    table.upsert(spark.createDataFrame([(3, 0, 2)], table.schema), ["key"], keep=F.col("value") > 0)
+    table.replace_partitions(table.read().limit(0), emptied=[2])
     assert rows(table.read(), "key") == [(1,), (2,)]
 
 
@@ -88,6 +129,36 @@ def test_an_unfinished_change_is_invisible(spark, table):
     assert rows(table.read([2])) == [(9, 90, 2)]
 
 
+def test_a_reader_needs_only_the_last_manifest(spark, table):
+    reader = VersionedTable(spark, table.path, "key int, value int, part int", "part")
+    assert reader.partitions() == [1, 2]
+    table.put_partition(7, spark.createDataFrame([(9, 90)], "key int, value int"))
+    Path(table.path, "version=0", versioned.MANIFEST).write_text("made-up damage")
+    assert rows(reader.read(), "key") == [(1,), (2,), (3,), (9,)]
+
+
+def test_a_change_log_keeps_the_latest_rows_through_compaction(spark, out, monkeypatch):
+    monkeypatch.setattr(versioned, "BATCHES_PER_COMPACTION", 2)
+    log = ChangeLog(spark, out, "key int, value int", ["key"], lambda latest: latest.where("value > 0"))
+    for batch_no, changes in [(0, "(1, 1), (2, 2)"), (1, "(1, 0), (3, 3)"), (2, "(2, 5)"), (2, "(2, 5)")]:
+        log.append(batch_no, spark.sql(f"SELECT * FROM VALUES {changes} AS changes(key, value)"))
+    assert rows(log.read()) == [(2, 5), (3, 3)]
+    assert log.batches.read().count() == 3
+
+
+def test_a_scratch_block_releases_only_what_it_staged(spark):
+    def exists(frame):
+        return Path(frame.inputFiles()[0].removeprefix("file:")).exists()
+
+    earlier = stage(spark.range(1))
+    with scratch(spark):
+        with scratch(spark) as keep:
+            (in_thread,) = run_together(spark, lambda: stage(earlier))
+            kept = keep(in_thread)
+        assert exists(kept) and not exists(in_thread)
+    assert exists(earlier) and not exists(kept)
+
+
 def cluster_session(conf):
     chosen = []
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
