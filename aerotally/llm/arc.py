@@ -16,8 +16,8 @@ send_with_tasks(__name__)
 
 # The fields of a header line in each version of the format.
 FIELDS = {
-    1: ("url", "ip_address", "archive_date", "content_type", "length"),
-    2: ("url", "ip_address", "archive_date", "content_type", "result_code", "checksum", "location", "offset", "filename", "length"),
+    1: "url ip_address archive_date content_type length".split(),
+    2: "url ip_address archive_date content_type result_code checksum location offset filename length".split(),
 }
 # Old crawlers left spaces in addresses and content types; no other field has any.
 FIELD_PATTERNS = {"url": r"[^\n]+?", "archive_date": "[0-9]{8,17}", "content_type": r"[^\n]*?", "length": "[0-9]{1,18}"}
@@ -61,15 +61,18 @@ def split_arc(stream: BinaryIO) -> Iterator[Record]:
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the ARC files beneath ``path``, with ``url``, ``ip_address``, ``captured_at`` and ``content_type``.
+    """The ARC records beneath ``path``, with ``url``, ``ip_address``, ``captured_at`` and ``content_type``.
 
     Version 2 adds a ``result_code``, a ``checksum`` and a ``location``. A field given as ``-`` is null. Damage gives
     a row with a ``fault``: ``bad_header``, ``bad_date``, ``wrong_length``, ``cut_short`` or ``broken_gzip``.
     """
 
+    def group(version: int, number: int) -> Column:
+        return F.regexp_extract("header", rf"^{HEADER_LINES[version]}\z", number)
+
     def field(name: str) -> Column:
         by_version = [
-            F.when(F.col("version") == version, F.regexp_extract("header", rf"^{HEADER_LINES[version]}\z", names.index(name) + 1))
+            F.when(F.col("version") == version, group(version, names.index(name) + 1))
             for version, names in FIELDS.items()
             if name in names
         ]

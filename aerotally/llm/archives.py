@@ -90,7 +90,9 @@ def read_block(stream: BinaryIO, length: int) -> bytes:
     return b"".join(parts)
 
 
-def write_records(records: DataFrame, path: str, suffix: str, opening: Callable[[bytes], bytes], level: int = 1) -> None:
+def write_records(
+    records: DataFrame, path: str, suffix: str, opening: Callable[[bytes], bytes], level: int = 1
+) -> None:
     """Write a column of whole records to the new folder ``path``, one file per partition, at a gzip ``level``.
 
     ``opening`` is given a file's first record and makes the one that goes before it.

@@ -86,7 +86,8 @@ class SizePartition:
             permutation, block = np.nonzero(self.sieve.take(minima & np.uint32(len(self.sieve) - 1)))
             keys = _keys(permutation, minima[permutation, block])
             start, end = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
-            yield np.column_stack([np.repeat(owners[first + block], end - start), self.items[ranges(start, end - start)]])
+            items = self.items[ranges(start, end - start)]
+            yield np.column_stack([np.repeat(owners[first + block], end - start), items])
 
     def _minima(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         hashes = hashes.astype(np.uint32)
@@ -155,7 +156,8 @@ def _search(texts: DataFrame, items: DataFrame, containment: Containment) -> Dat
         for batch in text_slices(batches):
             if found := list(index.search(batch["text"])):
                 row, item, share = map(pa.array, zip(*found))
-                yield pa.record_batch({"doc_id": batch["doc_id"].take(row), "item_id": item_ids.take(item), "containment": share})
+                ids = {"doc_id": batch["doc_id"].take(row), "item_id": item_ids.take(item)}
+                yield pa.record_batch({**ids, "containment": share})
 
     return texts.mapInArrow(search, "doc_id long, item_id long, containment double")
 

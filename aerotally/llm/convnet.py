@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +100,7 @@ class ConvNet:
     def gradients(self, weights: Weights, texts: Runs, labels: np.ndarray) -> tuple[Weights, np.ndarray]:
         """The gradients of the mean log loss. That of the table has one line for each of the rows returned with it."""
         windows, responses = self._responses(weights, texts, 0, len(texts.values))
-        peaks = np.stack([responses[:, start:end].argmax(axis=1) + start for start, end in zip(texts.bounds, texts.bounds[1:])])
+        peaks = np.stack([responses[:, start:end].argmax(axis=1) + start for start, end in pairwise(texts.bounds)])
         pooled = np.maximum(responses[np.arange(len(responses)), peaks] + weights["bias"], 0)
         error = (_sigmoid(pooled @ weights["output"] + weights["offset"]) - labels) / len(labels)
         blame = error[:, None] * weights["output"] * (pooled > 0)

@@ -24,9 +24,8 @@ def schema_violations(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     level, found = values.select(*keys, F.lit("$").alias("path"), "value", "schema"), []
     while True:
         parsed = level.withColumns({name: F.parse_json(name) for name in ("value", "schema")})
-        opened = parsed.withColumns(
-            {"kind": json_type(F.col("value")), "members": _members(F.col("value")), "elements": _elements(F.col("value"))}
-        )
+        value = F.col("value")
+        opened = parsed.withColumns(dict(kind=json_type(value), members=_members(value), elements=_elements(value)))
         judged = opened.select(*keys, _violations().alias("violations"), _children().alias("children"))
         checked = measure(judged, stage, children=F.sum(F.size("children")))
         found.append(checked.frame.select(*keys, F.explode("violations").alias("violation")))
@@ -56,10 +55,11 @@ def _violations() -> Column:
     broken = {
         "not allowed": F.to_json("schema") == "false",
         "type": ~F.arrays_overlap(types, F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))),
-        "enum": ~F.array_contains(F.transform(_elements(_keyword("enum")), lambda option: F.to_json(option)), F.to_json(value)),
+        "enum": ~F.exists(_elements(_keyword("enum")), lambda option: F.to_json(option) == F.to_json(value)),
         "const": F.to_json(_keyword("const")) != F.to_json(value),
     }
-    for measured, least, most in ((number, "minimum", "maximum"), (length, "minLength", "maxLength"), (items, "minItems", "maxItems")):
+    limits = {("minimum", "maximum"): number, ("minLength", "maxLength"): length, ("minItems", "maxItems"): items}
+    for (least, most), measured in limits.items():
         broken |= {least: measured < _keyword(least, "double"), most: measured > _keyword(most, "double")}
     own = F.array(*[F.when(fails, F.concat("path", F.lit(f": {name}"))) for name, fails in broken.items()])
     absent = F.array_except(_keyword("required", "array<string>"), F.map_keys("members"))
@@ -75,7 +75,8 @@ def _children() -> Column:
 
     def member(entry: Column) -> Column:
         declared = F.try_element_at(_members(_keyword("properties")), entry["key"])
-        return child(F.concat_ws(".", "path", entry["key"]), entry["value"], F.coalesce(declared, _keyword("additionalProperties")))
+        schema = F.coalesce(declared, _keyword("additionalProperties"))
+        return child(F.concat_ws(".", "path", entry["key"]), entry["value"], schema)
 
     def element(value: Column, place: Column) -> Column:
         return child(F.format_string("%s[%d]", "path", place), value, _keyword("items"))

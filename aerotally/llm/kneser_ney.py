@@ -99,11 +99,12 @@ class Shard:
         self.trigrams, seen = add_up(counts["block"].filter(counts["is_trigram"]).to_pylist())
         starts = firsts(self.trigrams >> ID_BITS)
         totals, taken = np.add.reduceat(seen, starts), smoothing.trigram_discounts[np.minimum(seen, 3)]
-        self.contexts, self.backoffs = self.trigrams[starts] >> ID_BITS, np.float32(np.add.reduceat(taken, starts) / totals)
-        self.trigram_chances = np.float32((seen - taken) / np.repeat(totals, np.diff(starts, append=len(seen))))
+        self.contexts = self.trigrams[starts] >> ID_BITS
+        self.backoffs = (np.add.reduceat(taken, starts) / totals).astype(np.float32)
+        self.trigram_chances = ((seen - taken) / totals.repeat(np.diff(starts, append=len(seen)))).astype(np.float32)
         self.bigrams, seen = add_up(counts["block"].filter(pc.invert(counts["is_trigram"])).to_pylist())
         kept = seen - smoothing.bigram_discounts[np.minimum(seen, 3)]
-        self.bigram_chances = np.float32(kept / smoothing.total[self.bigrams >> ID_BITS])
+        self.bigram_chances = (kept / smoothing.total[self.bigrams >> ID_BITS]).astype(np.float32)
 
     def chances(self, trigrams: np.ndarray) -> np.ndarray:
         middle, last = trigrams >> 2 * ID_BITS, trigrams & ID_MASK
@@ -124,7 +125,9 @@ def discounts(rare: Iterable[int]) -> np.ndarray:
     return np.array([0, *FALLBACK_DISCOUNTS])
 
 
-def fit_trigrams(trusted: DataFrame, vocabulary_size: int = LARGEST_VOCABULARY, shard_words: int = 1_000_000) -> TrigramModel:
+def fit_trigrams(
+    trusted: DataFrame, vocabulary_size: int = LARGEST_VOCABULARY, shard_words: int = 1_000_000
+) -> TrigramModel:
     """Count every ``text`` of ``trusted``, with one shard for each ``shard_words`` words.
 
     Words are split at white space and keep their case and punctuation, since those tell prose from junk.
@@ -160,7 +163,9 @@ def fit_trigrams(trusted: DataFrame, vocabulary_size: int = LARGEST_VOCABULARY,
         bigrams = stage(_totals(trigrams.mapInArrow(count_continuations, BLOCKS)))
         smoothing = _smoothing(trigrams, bigrams, len(vocabulary.spread))
         orders = {True: trigrams, False: keep(bigrams.mapInArrow(copy_to_trigrams, BLOCKS))}
-    counts = union_all(blocks.select("shard", "block", F.lit(flag).alias("is_trigram")) for flag, blocks in orders.items())
+    counts = union_all(
+        blocks.select("shard", "block", F.lit(flag).alias("is_trigram")) for flag, blocks in orders.items()
+    )
     return TrigramModel(shared, spark.sparkContext.broadcast(tuple(smoothing)), counts)
 
 
@@ -175,7 +180,8 @@ def perplexities(docs: DataFrame, model: TrigramModel, waves: int = 4, task_word
     texts = docs.select(F.col("doc_id").cast("long"), language(), whole_text())
     for wave in range(waves):
         with scratch(spark) as keep, unless_configured(spark, PROMPT_SHUFFLE_CLEANUP):
-            results.append(keep(_scored(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave), model, task_words)))
+            due = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
+            results.append(keep(_scored(due, model, task_words)))
     return union_all(results)
 
 
@@ -226,7 +232,9 @@ def _scored(texts: DataFrame, model: TrigramModel, task_words: int) -> DataFrame
     return join_shards(listings, answers, "batch", conclude, f"{fields}, perplexity double")
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], to_runs: Callable[[pa.Array], Runs]) -> Iterator[tuple[pa.RecordBatch, Runs]]:
+def _gathered(
+    batches: Iterator[pa.RecordBatch], to_runs: Callable[[pa.Array], Runs]
+) -> Iterator[tuple[pa.RecordBatch, Runs]]:
     """The rows without their texts, and what ``to_runs`` makes of those, about :data:`BATCH_WORDS` words at a time."""
     rows, runs, words = [], [], 0
 
@@ -257,15 +265,18 @@ def _vocabulary(texts: DataFrame, size: int, shard_words: int) -> Vocabulary:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in _gathered(batches, lambda part: spaced_words(part).hashes()):
-            yield pa.record_batch(list(np.unique(words.values.view(np.int64), return_counts=True)), names=["word", "seen"])
+            hashes, seen = np.unique(words.values.view(np.int64), return_counts=True)
+            yield pa.record_batch({"word": hashes, "seen": seen})
 
     with scratch(texts.sparkSession):
-        counts = stage(texts.mapInArrow(count_words, "word long, seen long").groupBy("word").agg(F.sum("seen").alias("seen")))
+        partial = texts.mapInArrow(count_words, "word long, seen long")
+        counts = stage(partial.groupBy("word").agg(F.sum("seen").alias("seen")))
         # A text of n words has fewer than sqrt(2n) different frequencies.
         spectrum = counts.groupBy("seen").count().toArrow().sort_by([("seen", "descending")])
         frequencies, types = (column.to_numpy() for column in spectrum.columns)
         too_rare = int(frequencies[np.cumsum(types) > size].max(initial=0))
-        chosen = counts.where(F.col("seen") > too_rare).toArrow().sort_by([("seen", "descending"), ("word", "ascending")])
+        commonest_first = [("seen", "descending"), ("word", "ascending")]
+        chosen = counts.where(F.col("seen") > too_rare).toArrow().sort_by(commonest_first)
     hashes, seen = (column.to_numpy() for column in chosen.columns)
     words, documents = int(frequencies @ types), texts.count()
     shards = max(1, math.ceil((words + documents) / shard_words))
@@ -273,7 +284,7 @@ def _vocabulary(texts: DataFrame, size: int, shard_words: int) -> Vocabulary:
     spread = np.minimum(2 * as_middle // shard_words + 1, shards)
     order = np.argsort(hashes)
     first_shard = bounds_of(spread)[:-1] % shards
-    columns = (np.int32(column) for column in (order + FIRST_WORD, first_shard, spread))
+    columns = (column.astype(np.int32) for column in (order + FIRST_WORD, first_shard, spread))
     return Vocabulary(hashes[order], *columns, shards, int(types.sum()) - len(hashes))
 
 
@@ -297,16 +308,21 @@ def _smoothing(trigrams: DataFrame, bigrams: DataFrame, size: int) -> Smoothing:
     def count_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in _unpacked(batches):
             weights = (counts, counts == 1, counts == 2, counts > 2)
-            sums = [np.bincount(keys & ID_MASK, None, size), *(np.bincount(keys >> ID_BITS, each, size) for each in weights)]
+            sums = [np.bincount(keys & ID_MASK, minlength=size)]
+            sums += [np.bincount(keys >> ID_BITS, weight, size) for weight in weights]
             words = np.flatnonzero(sums[0] + sums[1])
-            yield pa.record_batch([words, *(np.int64(column[words]) for column in sums)], names=names)
+            yield pa.record_batch([words, *(column[words].astype(np.int64) for column in sums)], names=names)
 
     by_word = bigrams.mapInArrow(count_by_word, ", ".join(f"{name} long" for name in names)).groupBy("word")
     taken = sum(F.sum(name) * float(discount) for name, discount in zip(names[3:], bigram_discounts[1:]))
-    words, *sums = (column.to_numpy() for column in by_word.agg(F.sum("preceded"), F.sum("total"), taken).toArrow().columns)
+    summed = by_word.agg(F.sum("preceded"), F.sum("total"), taken).toArrow()
+    words, *sums = (column.to_numpy() for column in summed.columns)
     preceded, total, taken = (np.bincount(words, column, size) for column in sums)
 
-    kept = preceded - discounts(np.count_nonzero(preceded == count) for count in range(1, 5))[np.int64(np.minimum(preceded, 3))]
+    word_discounts = discounts(np.count_nonzero(preceded == count) for count in range(1, 5))
+    kept = preceded - word_discounts[np.minimum(preceded, 3).astype(int)]
     chance = kept / max(preceded.sum(), 1)
     chance += (1 - chance.sum()) / (size - 1)
-    return Smoothing(chance, total, np.where(total > 0, taken / np.maximum(total, 1), 1), bigram_discounts, trigram_discounts)
+    return Smoothing(
+        chance, total, np.where(total > 0, taken / np.maximum(total, 1), 1), bigram_discounts, trigram_discounts
+    )

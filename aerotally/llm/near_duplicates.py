@@ -48,7 +48,8 @@ class Similarity:
     miss: float = 1e-6
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.miss < 1 and min(self.shingle_words, self.permutations_per_band) > 0):
+        are_positive = self.shingle_words > 0 and self.permutations_per_band > 0
+        if not (are_positive and 0 < self.threshold <= 1 and 0 < self.miss < 1):
             raise ValueError(f"Out of range: {self}")
 
     @property
@@ -84,7 +85,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     text has none and is linked to nothing. Repeated rows get repeated results, rows without an id take no part,
     and other columns are ignored.
     """
-    texts = docs.select("doc_id", whole_text()).where(F.col("doc_id").isNotNull())
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text()).where(F.col("doc_id").isNotNull())
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     with scratch(docs.sparkSession) as keep:
         signed = stage(_signed(texts, similarity))
@@ -108,7 +109,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of rows that repeat both id and text, one stays. Rows without an id all stay.
     """
-    verdicts = near_duplicates(docs, similarity).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    by_id = near_duplicates(docs, similarity).groupBy("doc_id")
+    verdicts = by_id.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = stage(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
     repeated = exceptions.where("kept").select("doc_id")
     if repeated.isEmpty():
@@ -133,7 +135,7 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 "n_shingles": sets.sizes(),
                 "buckets": Runs(buckets.ravel(), np.arange(batch.num_rows + 1) * bands).to_arrow(),
             }
-            yield pa.record_batch({"doc_id": batch["doc_id"].cast(pa.int64()), "text_hash": batch["text_hash"], **columns})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], **columns})
 
     return texts.mapInArrow(sign, "doc_id long, text_hash long, set_id long, n_shingles long, buckets array<long>")
 
@@ -214,7 +216,8 @@ def _pairs_across_groups(apart: DataFrame, similarity: Similarity) -> DataFrame:
 
     schema = "set_id long, group struct<company: long, set_id: long>, shingles array<long>"
     sets = stage(apart.select("set_id", "group", "text").mapInArrow(spell_out, schema))
-    held = sets.select("set_id", "group", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    size = F.size("shingles").cast("long").alias("size")
+    held = sets.select("set_id", "group", size, F.explode("shingles").alias("shingle"))
     crosses = F.min("group.set_id") != F.max("group.set_id")
     common = held.groupBy("shingle").agg(F.when(crosses, F.count("*")).alias("holders")).dropna()
     commoner = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("holders"), "shingle")).cast("long")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count, takewhile
 
 import numpy as np
@@ -105,7 +105,8 @@ class VectorIndex:
     def search_exactly(self, queries: DataFrame) -> DataFrame:
         """Like :meth:`search`, but comparing the queries with every block of vectors."""
         everything = F.array(F.lit(0).cast("long"))
-        return self._nearest(*(side.withColumn("buckets", everything) for side in (self.rows.frame, _queries(queries))), 1)
+        rows, asking = (side.withColumn("buckets", everything) for side in (self.rows.frame, _queries(queries)))
+        return self._nearest(rows, asking, tables=1)
 
     def recall(self, queries: DataFrame) -> float:
         """The share of the queries' true neighbours that :meth:`search` finds; 1 if they have none."""
@@ -118,9 +119,11 @@ class VectorIndex:
 
         def rerank(held: pa.Table, requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.argsort(held["bucket"].to_numpy())
-            buckets, ids, vectors = held["bucket"].to_numpy()[order], held["vec_id"].to_numpy(), _matrix(held["embedding"])
+            buckets = held["bucket"].to_numpy()[order]
+            ids, vectors = held["vec_id"].to_numpy(), _matrix(held["embedding"])
             for batch in requests:
-                for query_id, query, probes in zip(batch["query_id"].to_numpy(), *(runs_of(batch[name]).each() for name in ("embedding", "probes"))):
+                lists = runs_of(batch["embedding"]).each(), runs_of(batch["probes"]).each()
+                for query_id, query, probes in zip(batch["query_id"].to_numpy(), *lists):
                     starts = np.searchsorted(buckets, probes)
                     met = order[ranges(starts, np.searchsorted(buckets, probes, "right") - starts)]
                     met = met[ids[met] != query_id]
@@ -136,7 +139,8 @@ class VectorIndex:
         probes = lookup(queries.select("vec_id", F.explode("buckets").alias("bucket")), crowded, "bucket", "left")
         visits = probes.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).groupBy("vec_id", cell)
         requests = visits.agg(F.collect_list("bucket").alias("probes")).join(queries.drop("buckets"), "vec_id")
-        held, asked = placed.select(cell, "bucket", "vec_id", "embedding"), requests.withColumnRenamed("vec_id", "query_id")
+        held = placed.select(cell, "bucket", "vec_id", "embedding")
+        asked = requests.withColumnRenamed("vec_id", "query_id")
         offers = join_shards(held, asked, "cell", rerank, "query_id long, vec_id long, score double")
 
         merged = offers.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
@@ -172,18 +176,18 @@ def build_index(
         rows = measure(needed.drop("copy"), stage, dimensions=F.max(F.size("embedding")))
         dimensions = rows.metrics["dimensions"] or 1
         sample = stage(bounded_sample(rows.frame, "vec_id", sample_rows))
-        truth = VectorIndex(rows, HashFamily(dimensions, tables, 0, 1.0, probes), k, task_rows).search_exactly(sample)
+        coarsest = HashFamily(dimensions, tables, hashes=0, width=1.0, probes=probes)
+        truth = VectorIndex(rows, coarsest, k, task_rows).search_exactly(sample)
         pairs = rows.frame.join(F.broadcast(truth), "vec_id").dropDuplicates(["query_id", "vec_id"]).toArrow()
-        family = _tuned(sample.toArrow().sort_by("vec_id"), pairs, recall, lambda *shape: HashFamily(dimensions, tables, *shape, probes))
+        family = _tuned(coarsest, sample.toArrow().sort_by("vec_id"), pairs, recall)
         return VectorIndex(measure(_with_buckets(rows.frame, dimensions, family.buckets), keep), family, k, task_rows)
 
 
-def _tuned(sample: pa.Table, pairs: pa.Table, recall: float, family: Callable[[int, float], HashFamily]) -> HashFamily:
+def _tuned(coarsest: HashFamily, sample: pa.Table, pairs: pa.Table, recall: float) -> HashFamily:
     """The family with the most hashes that still brings enough of the sample's true ``pairs`` together."""
     if not pairs.num_rows:
-        return family(0, 1.0)
-    dimensions = family(0, 1.0).dimensions
-    queries, neighbours = _matrix(sample["embedding"], dimensions), _matrix(pairs["embedding"], dimensions)
+        return coarsest
+    queries, neighbours = (_matrix(rows["embedding"], coarsest.dimensions) for rows in (sample, pairs))
     askers = np.searchsorted(sample["vec_id"].to_numpy(), pairs["query_id"].to_numpy())
 
     def is_enough(trial: HashFamily) -> bool:
@@ -192,7 +196,8 @@ def _tuned(sample: pa.Table, pairs: pa.Table, recall: float, family: Callable[[i
 
     reach = float(np.quantile(pairs["score"].to_numpy(), 0.9)) or 1.0
     for doublings in count():
-        trials = (family(hashes, SLOT_WIDTH * reach * 2**doublings) for hashes in range(1, MOST_HASHES + 1))
+        width = SLOT_WIDTH * reach * 2**doublings
+        trials = (replace(coarsest, hashes=hashes, width=width) for hashes in range(1, MOST_HASHES + 1))
         if good := list(takewhile(is_enough, trials)):
             return good[-1]
 

@@ -7,7 +7,7 @@ word first, so sorting brings together the trigrams that back off to the same bi
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -27,7 +27,9 @@ def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
     """Sorted keys and their non-negative values. Like bytes of all numbers are stored together, to compress well."""
     columns = (np.diff(keys >> ID_BITS, prepend=0), keys & ID_MASK, values.astype("<i8"))
     widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
-    planes = b"".join(column.view(np.uint8)[byte::8].tobytes() for column, width in zip(columns, widths) for byte in range(width))
+    planes = b"".join(
+        column.view(np.uint8)[byte::8].tobytes() for column, width in zip(columns, widths) for byte in range(width)
+    )
     return struct.pack(HEADER, len(keys), *widths) + pa.compress(planes, "zstd", asbytes=True)
 
 

@@ -65,9 +65,10 @@ class PieceModel:
         trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (TRAINER, NORMALIZER))
         kinds = tuple(piece.get(PIECE_KIND, NORMAL) for piece in pieces)
         merges = trainer.get(MODEL_TYPE) == BPE and trainer.get(BYTE_FALLBACK) and not trainer.get(SPACE_AS_SUFFIX)
-        rewrites = normalizer.get(CHARACTER_MAP) or normalizer.get(TRIM_SPACES, 1) or not normalizer.get(ESCAPE_SPACES, 1)
+        keeps_spaces = not normalizer.get(TRIM_SPACES, 1) and normalizer.get(ESCAPE_SPACES, 1)
+        rewrites = normalizer.get(CHARACTER_MAP) or not keeps_spaces
         if not merges or rewrites or set(kinds) - {NORMAL, UNKNOWN, CONTROL, BYTE}:
-            raise ValueError("Only BPE models with byte fallback, no normalization and no user-defined pieces are supported")
+            raise ValueError("The model must be BPE with byte fallback, without normalization or user-defined pieces")
 
         def surface(text: bytes, kind: int) -> bytes:
             if kind == BYTE:
@@ -241,7 +242,8 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
                 yield batch.append_column("text", decoder.decode(runs_of(batch["ids"])))
 
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
-    return encoded.select(F.col("doc_id").cast("long"), ids).mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    lists = encoded.select(F.col("doc_id").cast("long"), ids)
+    return lists.mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
 
 def _readable(raw: bytes) -> str:

@@ -94,7 +94,8 @@ def label_samples(docs: DataFrame, max_documents: int = 500, max_phrases: int =
     """
     texts = bounded_sample(docs.select("doc_id", whole_text()), "doc_id", max_documents)
     three_words = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{1,19}(?: [A-Za-z]{1,19}){2}\b"), 0)
-    phrases = bounded_sample(checkpoint(texts.select(F.explode(three_words).alias("phrase")).distinct()), "phrase", max_phrases)
+    all_phrases = checkpoint(texts.select(F.explode(three_words).alias("phrase")).distinct())
+    phrases = bounded_sample(all_phrases, "phrase", max_phrases)
 
     def joined(phrase: Column, separator: str) -> Column:
         return F.replace(phrase, F.lit(" "), F.lit(separator))
@@ -115,7 +116,8 @@ def label_samples(docs: DataFrame, max_documents: int = 500, max_phrases: int =
     digest = F.sha2("phrase", 256)
     encoded = F.rtrim(F.base64(F.unhex(digest)), F.lit("="))
     alphanumeric = F.translate(encoded, "+/", "")
-    key = one_of(digest, encoded, F.translate(encoded, "+/", "-_"), alphanumeric, F.upper(alphanumeric), F.lower(alphanumeric))
+    url_safe = F.translate(encoded, "+/", "-_")
+    key = one_of(digest, encoded, url_safe, alphanumeric, F.upper(alphanumeric), F.lower(alphanumeric))
     return phrases.select(F.stack(F.lit(2), identifier, F.lit(False), key, F.lit(True)).alias("sample", "is_secret"))
 
 
@@ -152,7 +154,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, marker: str = REDACTED) -> DataFrame:
-    """The same rows and columns, with ``marker`` in place of each stretch of overlapping secrets. Null text stays null."""
+    """The same rows and columns, with ``marker`` in place of each run of overlapping secrets. Null text stays null."""
 
     def blanked(spans: Column) -> Column:
         # Four bytes to a character let a stretch be cut out without counting from the start of the text.
@@ -182,7 +184,8 @@ def _spans(text: Column, number: int, rule: Rule, accepts: Callable[[Column], Co
         matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
         strides = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
         spans = F.zip_with(running(strides, operator.add), lengths, span)
-        return F.when(F.array_max(lengths).isNotNull(), F.filter(spans, lambda found: found.isNotNull())).otherwise(F.array())
+        accepted = F.filter(spans, lambda found: found.isNotNull())
+        return F.when(F.array_max(lengths).isNotNull(), accepted).otherwise(F.array())
 
     def span(end: Column, length: Column) -> Column:
         fields = {"start": end - length, "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}

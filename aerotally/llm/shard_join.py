@@ -42,4 +42,5 @@ def join_shards(held: DataFrame, requests: DataFrame, key: str, answer: Answer,
                 yield from answer(rows, (part.select(request_columns) for *_, part in parts))
 
     both = union_all(side.withColumn("_asks", F.lit(asks)) for asks, side in enumerate((held, requests)))
-    return both.repartition(task_count(held.sparkSession), key).sortWithinPartitions(key, "_asks").mapInArrow(join, schema)
+    dealt = both.repartition(task_count(held.sparkSession), key)
+    return dealt.sortWithinPartitions(key, "_asks").mapInArrow(join, schema)

@@ -63,7 +63,8 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int, slack: floa
         raise ValueError(f"There must be at least one shard, not {shards}")
     with scratch(nodes.sparkSession) as keep:
         arcs = stage(both_ways(links.select("src", "dst").where(F.col("src") != F.col("dst"))).distinct())
-        weights = nodes.select("doc_id", F.greatest("size", F.lit(1)).cast("long").alias("size"), F.lit(False).alias("linked"))
+        size = F.greatest("size", F.lit(1)).cast("long").alias("size")
+        weights = nodes.select("doc_id", size, F.lit(False).alias("linked"))
         mentions = weights.union(arcs.select("src", F.lit(None), F.lit(True)))
         merged = mentions.groupBy("doc_id").agg(F.sum("size").alias("size"), F.max("linked").alias("linked")).dropna()
         known = measure(merged, stage, total=F.sum("size"), linked=F.sum(F.when(F.col("linked"), F.col("size"))))
@@ -80,7 +81,8 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int, slack: floa
             if not requests.rows:
                 break
             moves = stage(_without_clashes(requests, arcs))
-            lots = moves.groupBy("lot", "shard", "target").agg(F.sum("size").alias("size"), F.sum("gain").alias("gain")).collect()
+            totals = F.sum("size").alias("size"), F.sum("gain").alias("gain")
+            lots = moves.groupBy("lot", "shard", "target").agg(*totals).collect()
             if granted := grant_lots(lots, loads, capacity):
                 labels = measure(_moved(labels.frame, moves, granted), stage)
             else:
@@ -126,7 +128,8 @@ def _requests(arcs: DataFrame, labels: Measured, shards: int, turn: int, full: C
     draw, per_pair = F.xxhash64("doc_id", F.lit(turn)), max(1, LOTS // shards**2)
     lot = (F.col("shard").cast("long") * shards + F.col("best.target")) * per_pair + F.pmod(draw, F.lit(per_pair))
     gain = (F.col("best.count") - F.col("at_home")).alias("gain")
-    return choices.select("doc_id", "size", "shard", "best.target", gain, draw.alias("draw"), lot.alias("lot")).where("gain > 0")
+    wishes = choices.select("doc_id", "size", "shard", "best.target", gain, draw.alias("draw"), lot.alias("lot"))
+    return wishes.where(F.col("gain") > 0)
 
 
 def _without_clashes(requests: Measured, arcs: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ MESSAGES = {
     "tool_call_id": "string",
 }
 CALL = ["conv_id", "call_id"]
+NEEDED = ["conv_id", "needed_id"]
 EVENT = ["conv_id", "place"]
 
 
@@ -58,7 +59,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         links = stage(owned.join(answers.hint("shuffle_hash"), CALL, "left"))
         named = F.col("call_id").isNotNull()
         linked = union_all([events.where(named).join(links.hint("shuffle_hash"), CALL, "left"), events.where(~named)])
-        unknown = lookup(needs, owners.select("conv_id", F.col("call_id").alias("needed_id")), ["conv_id", "needed_id"], "left_anti")
+        unknown = lookup(needs, owners.select(CALL).toDF(*NEEDED), NEEDED, "left_anti")
         faults = _argument_faults(calls, tools).union(unknown.select(*EVENT, F.lit("unknown_dependency")))
         judged = lookup(linked, faults.groupBy(EVENT).agg(F.collect_set("violation").alias("faults")), EVENT, "left")
 
@@ -74,10 +75,11 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
 
 def _events(messages: DataFrame) -> DataFrame:
-    """Each message and each of its calls, with a ``place`` in the log. A message that only carries calls is left out."""
+    """Each message and each of its calls with its ``place`` in the log. A message with only calls is left out."""
     typed = [F.col(name).cast(kind) for name, kind in MESSAGES.items()]
     rows = ensure_columns(messages, MESSAGES).select(typed).withColumn("text", whole_text())
-    rows = rows.where(F.col("conv_id").isNotNull()).distinct().withColumn("tie", F.xxhash64(F.to_json(F.struct(*MESSAGES))))
+    tie = F.xxhash64(F.to_json(F.struct(*MESSAGES)))
+    rows = rows.where(F.col("conv_id").isNotNull()).distinct().withColumn("tie", tie)
     itself_then_calls = F.array_prepend(F.coalesce("tool_calls", F.array()), None)
     parts = rows.select("*", F.posexplode(itself_then_calls).alias("part", "call"))
     is_call, is_result = F.col("part") > 0, F.col("role").eqNullSafe("tool")
@@ -106,7 +108,7 @@ def _routes(owners: DataFrame, needs: DataFrame) -> DataFrame:
     routes = owners.select(*CALL, "place", "name", F.array("place").alias("route"), F.lit(False).alias("circular"))
     moved = routes
     while True:
-        offered = lookup(needs, moved.select("conv_id", F.col("call_id").alias("needed_id"), "route"), ["conv_id", "needed_id"])
+        offered = lookup(needs, moved.select(*CALL, "route").toDF(*NEEDED, "route"), NEEDED)
         offers = offered.where(F.col("route")[0] >= F.col("place")).groupBy(CALL).agg(F.max("route").alias("offer"))
         is_early = ~F.col("circular") & (F.col("offer") >= F.col("route")).eqNullSafe(True)
         loops = F.array_contains("offer", F.col("place"))
@@ -115,7 +117,8 @@ def _routes(owners: DataFrame, needs: DataFrame) -> DataFrame:
             "circular": F.col("circular") | (is_early & loops),
             "moved": is_early & ~loops,
         }
-        passed = measure(routes.join(offers, CALL, "left").withColumns(changes).drop("offer"), stage, moved=F.count_if("moved"))
+        updated = routes.join(offers, CALL, "left").withColumns(changes).drop("offer")
+        passed = measure(updated, stage, moved=F.count_if("moved"))
         routes, moved = passed.frame.drop("moved"), passed.frame.where("moved")
         if not passed.metrics["moved"]:
             return routes
@@ -126,7 +129,8 @@ def _argument_faults(calls: DataFrame, tools: DataFrame) -> DataFrame:
     schema = F.coalesce(F.max(F.to_json(strict_json(F.col("parameters")))), F.lit("true")).alias("schema")
     given = calls.select(*EVENT, "name", F.col("arguments").alias("value"))
     paired = lookup(given, tools.groupBy("name").agg(schema), "name", "left")
-    unreadable = F.array_compact(F.array(F.when(F.isnull("schema"), "unknown_tool"), F.when(F.isnull("value"), "bad_json")))
+    lacks = F.when(F.isnull("schema"), "unknown_tool"), F.when(F.isnull("value"), "bad_json")
+    unreadable = F.array_compact(F.array(*lacks))
     checked = schema_violations(paired.dropna(subset=["value", "schema"]), EVENT)
     return checked.union(paired.select(*EVENT, F.explode(unreadable)))
 

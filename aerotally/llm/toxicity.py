@@ -42,9 +42,11 @@ def fit_toxicity(
     """
     with scratch(docs.sparkSession):
         known = stage(_one_label_each(labels).join(docs.select("doc_id"), "doc_id", "left_semi"))
-        clean, toxic = (bounded_sample(known.where(F.col("toxic") == label), "doc_id", sample_per_class) for label in (0, 1))
+        classes = (known.where(F.col("toxic") == label) for label in (0, 1))
+        clean, toxic = (bounded_sample(members, "doc_id", sample_per_class) for members in classes)
         texts = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-        sample = stage(texts.groupBy(whole_text()).agg(F.max("toxic").alias("toxic")).withColumn("draw", F.xxhash64("text")))
+        different = texts.groupBy(whole_text()).agg(F.max("toxic").alias("toxic"))
+        sample = stage(different.withColumn("draw", F.xxhash64("text")))
         sample = sample.where(F.octet_length("text") <= sample_bytes // 16)
         sizes = sample.select("draw", F.octet_length("text").alias("size")).toArrow().sort_by("draw")
         excess = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > sample_bytes]
@@ -86,7 +88,7 @@ def calibrate_thresholds(scores: DataFrame, labels: DataFrame, least_examples: i
 
 
 def judge_toxicity(docs: DataFrame, labels: DataFrame, network: ConvNet = ConvNet()) -> DataFrame:
-    """Learn from ``labels`` and return per row of ``docs``: ``doc_id``, ``lang``, ``score``, ``threshold``, ``rejected``.
+    """Learn from ``labels``; per row of ``docs``: ``doc_id``, ``lang``, ``score``, ``threshold`` and ``rejected``.
 
     Null text is scored as empty text and a null language is one language. Repeated rows get repeated results,
     a null id is carried along, and other columns are ignored. A language with too few labels gets the default
@@ -96,7 +98,8 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame, network: ConvNet = ConvNe
     scores = stage(score_toxicity(docs, fit_toxicity(docs, labels.where(~calibrates), network)))
     judged = lookup(scores, calibrate_thresholds(scores, labels.where(calibrates)), "lang", "left")
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return judged.select("doc_id", "lang", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected"))
+    rejected = F.col("score") >= threshold
+    return judged.select("doc_id", "lang", "score", threshold.alias("threshold"), rejected.alias("rejected"))
 
 
 def _one_label_each(labels: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def convert_arc(
         size = F.length("payload").alias("size")
         index = stage(records.select("file", "offset", "fault", "payload_digest", size, original, turn))
         shareable = index.where(F.isnull("fault") & (F.col("size") >= least_revisit_bytes))
-        firsts = shareable.groupBy("payload_digest").agg(F.when(F.count("*") > 1, F.min_by("original", "turn")).alias("original"))
+        first_of_several = F.when(F.count("*") > 1, F.min_by("original", "turn")).alias("original")
+        firsts = shareable.groupBy("payload_digest").agg(first_of_several)
         copies = lookup(shareable.select("payload_digest", "original.record_id"), firsts.dropna(), "payload_digest")
         revisits = copies.where(F.col("record_id") != F.col("original.record_id")).drop("payload_digest")
         sound = join_documents(records.where(F.isnull("fault")), revisits, "record_id", "left")
@@ -152,14 +153,18 @@ def _warc_record() -> Column:
 
     def framed(block: Column) -> Column:
         lines = [F.concat(F.lit(f"{name}: "), value) for name, value in fields(block).items()]
-        return F.concat(F.concat_ws("\r\n", F.lit(VERSION_LINE), *lines, F.lit("\r\n")).cast("binary"), block, F.lit(b"\r\n\r\n"))
+        header = F.concat_ws("\r\n", F.lit(VERSION_LINE), *lines, F.lit("\r\n"))
+        return F.concat(header.cast("binary"), block, F.lit(b"\r\n\r\n"))
 
-    return let(F.when(is_revisit, F.col("http_head")).otherwise(F.concat("http_head", "payload")), framed).alias("record")
+    content = F.when(is_revisit, F.col("http_head")).otherwise(F.concat("http_head", "payload"))
+    return let(content, framed).alias("record")
 
 
 def _warcinfo(first_record: bytes) -> bytes:
     """The record that opens a file. It is named and dated after the file's first capture."""
-    first_id, date = (re.search(rb"%s: (\S+)" % name, first_record)[1].decode() for name in (b"WARC-Record-ID", b"WARC-Date"))
+    first_id, date = (
+        re.search(rb"%s: (\S+)" % name, first_record)[1].decode() for name in (b"WARC-Record-ID", b"WARC-Date")
+    )
     block = "software: aerotally\r\nformat: WARC File Format 1.1\r\ndescription: converted from ARC\r\n"
     fields = {
         "WARC-Type": "warcinfo",
