@@ -37,7 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each secret by a marker, and count the characters anew."""
-    return redact_secrets(docs, fit_randomness(label_samples(docs))).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = redact_secrets(docs, fit_randomness(label_samples(docs)))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
