@@ -28,16 +28,21 @@ def fits_broadcast(table: Measured) -> bool:
 def lookup(facts: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to a table that has one or a few rows per key.
 
-    The table is measured and broadcast if it is small. Otherwise the facts are stored and counted, and both
-    sides are shuffled with each hot key spread over several tasks. ``how`` is inner, left, left_semi or left_anti.
+    The table is measured and broadcast if it is small, and otherwise joined by :func:`salted_join`. ``how`` is
+    inner, left, left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if isinstance(table, DataFrame):
         table = measure(table)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table.frame), keys, how)
+    return salted_join(facts, table.frame, keys, how)
+
+
+def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Store and count the facts, then shuffle both sides with each hot key spread over several tasks."""
     facts = stage(facts)
-    return _grid_join(facts, table.frame.hint("merge"), keys, how, _hot_keys(facts, keys))
+    return _grid_join(facts, table.hint("merge"), keys, how, _hot_keys(facts, keys))
 
 
 def pair_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
