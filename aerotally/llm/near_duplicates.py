@@ -5,9 +5,10 @@ and likewise the same greatest. Keeping both gives two signature values for each
 hashing and slightly lowers the variance. Sets that agree on a whole band of values share a bucket.
 
 A bucket is never expanded into its pairs. Equal sets are merged first. Each member is then compared with the
-bucket's most central member alone, which settles a crowd of near copies in linear work. Members that this leaves
-apart are searched exactly, on their rarest shingles, for links to other groups. Every link is confirmed on the
-full shingle sets. Shingles and sets are told apart by 64-bit hashes.
+bucket's most central member alone, which settles a crowd of near copies in linear work. Of the members that this
+leaves apart, an exact filter on their rarest shingles drops those that can have no further link, such as pages that
+share only boilerplate. The rest are compared in tiles, which pass on one link per set. Every link is confirmed on
+the full shingle sets. Shingles and sets are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -20,18 +21,33 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.llm.corpus import join_documents, whole_text, without
-from aerotally.llm.words import Runs, distinct, mix, permutations, run_sums, shingles, spaced_words, text_slices
+from aerotally.llm.words import (
+    Runs,
+    distinct,
+    mix,
+    permutations,
+    run_sums,
+    runs_of,
+    shingles,
+    spaced_words,
+    text_slices,
+)
 from aerotally.operators.graph import connected_components
-from aerotally.operators.joins import lookup, pair_join
+from aerotally.operators.joins import lookup, salted_join
 from aerotally.operators.lineage import scratch, stage
 from aerotally.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+# The sets and the shingles on one side of a tile, and the shingles that one matrix product takes.
+BLOCK_SETS = 1000
+BLOCK_SHINGLES = 500_000
+PRODUCT_COLUMNS = 2048
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -64,6 +80,9 @@ class Similarity:
     def sets(self, texts: pa.Array) -> Runs:
         return distinct(shingles(spaced_words(pc.ascii_lower(texts)).hashes(), self.shingle_words))
 
+    def links(self, shared: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+        return shared * self.share.denominator >= (sizes + other_sizes - shared) * self.share.numerator
+
 
 def min_max_signatures(sets: Runs, count: int) -> np.ndarray:
     """For each set, its least and its greatest hash under each of ``count`` permutations; zeros if it is empty."""
@@ -92,11 +111,10 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         sets = stage(_distinct_sets(signed))
         members = _bucket_members(sets)
         candidates = stage(_with_texts(sets.join(members.select("set_id").distinct(), "set_id"), texts))
-        to_pivots = members.where(F.col("set_id") != F.col("pivot.set_id")).select("set_id", "pivot").distinct()
-        to_pivots = to_pivots.select(F.col("set_id").alias("src"), F.col("pivot.set_id").alias("dst"), "pivot")
-        spokes = stage(_confirmed(to_pivots, candidates, similarity))
-        apart = candidates.join(_left_apart(members, spokes), "set_id")
-        bridges = _confirmed(_pairs_across_groups(apart, similarity), candidates, similarity)
+        spokes = stage(_links_to_pivots(members, candidates, similarity))
+        apart = _left_apart(members, spokes)
+        hopeful = _hopeful(candidates.join(apart.select("set_id", "group").distinct(), "set_id"), similarity)
+        bridges = _links_in_tiles(apart, stage(hopeful), similarity)
         components = connected_components(spokes.select("src", "dst").union(bridges)).toDF("set_id", "component")
         placed = lookup(signed.drop("buckets"), _first_documents(sets, components), "set_id", "left")
         component_id = F.coalesce("first", "doc_id")
@@ -173,24 +191,22 @@ def _with_texts(sets: DataFrame, texts: DataFrame) -> DataFrame:
     return join_documents(texts, firsts, ["doc_id", "text_hash"]).select("set_id", "text").dropDuplicates(["set_id"])
 
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``pairs`` whose sets ``src`` and ``dst`` are similar enough."""
-    share, columns = similarity.share, pairs.columns
+def _links_to_pivots(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set ``src`` with those pivots of its buckets, ``dst``, that are similar enough."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             left, right = similarity.sets(batch["text"]), similarity.sets(batch["other_text"])
             both = np.array([len(np.intersect1d(*sets, assume_unique=True)) for sets in zip(left.each(), right.each())])
-            either = left.sizes() + right.sizes() - both
-            yield batch.select(columns).filter(both * share.denominator >= either * share.numerator)
+            yield batch.select(["src", "dst", "pivot"]).filter(similarity.links(both, left.sizes(), right.sizes()))
 
-    halves = pairs.join(candidates.select(F.col("set_id").alias("src"), "text"), "src")
-    others = candidates.select(F.col("set_id").alias("dst"), F.col("text").alias("other_text"))
-    return halves.join(others, "dst").mapInArrow(confirm, pairs.schema)
+    pairs = members.select(F.col("set_id").alias("src"), F.col("pivot.set_id").alias("dst"), "pivot")
+    halves = salted_join(pairs.where("src != dst").distinct(), candidates.toDF("dst", "other_text"), ["dst"])
+    return halves.join(candidates.toDF("src", "text"), "src").mapInArrow(confirm, pairs.schema)
 
 
 def _left_apart(members: DataFrame, spokes: DataFrame) -> DataFrame:
-    """The sets that share a bucket with one that they were neither compared with nor linked to, and their ``group``.
+    """The members of each ``bucket`` in which some were neither compared nor linked, with their ``group``.
 
     A group is named after the highest-ranking pivot that its sets are linked to, so it is connected.
     """
@@ -198,15 +214,15 @@ def _left_apart(members: DataFrame, spokes: DataFrame) -> DataFrame:
     others = members.where(F.col("set_id") != F.col("pivot.set_id")).join(best, "set_id", "left")
     others = stage(others.select("bucket", "set_id", F.coalesce("group", "rank").alias("group")))
     mixed = others.groupBy("bucket").agg((F.min("group.set_id") != F.max("group.set_id")).alias("mixed")).where("mixed")
-    return lookup(others, mixed, "bucket", "left_semi").select("set_id", "group").distinct()
+    return lookup(others, mixed, "bucket", "left_semi")
 
 
-def _pairs_across_groups(apart: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair of sets from different groups that prefix and position filters cannot rule out.
+def _hopeful(apart: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets, with their ``shingles``, for which prefix and position filters leave a link to another group possible.
 
     If the rarest shingle that two sets share is followed by few commoner ones, they cannot share many. That
     gives each shingle of a set a ``reach``, the size of the largest partner that it could be the first to
-    reveal (Xiao et al., WWW 2008). The group that leads a shingle's sets is never joined with itself.
+    reveal (Xiao et al., WWW 2008).
     """
     share = similarity.share
 
@@ -225,12 +241,58 @@ def _pairs_across_groups(apart: DataFrame, similarity: Similarity) -> DataFrame:
     prefixes = lookup(held, common, "shingle").withColumn("reach", reach)
     prefixes = stage(prefixes.where(F.col("reach") * share.denominator >= F.col("size") * share.numerator))
 
-    extremes = (F.max("group").alias("leader"), F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
-    hopeful = lookup(prefixes, prefixes.groupBy("shingle").agg(*extremes), "shingle")
-    hopeful = hopeful.where((F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach")))
-    entry = F.struct("set_id", F.col("group.set_id").alias("group"), "size", "reach")
-    outsiders = hopeful.where(F.col("group") != F.col("leader")).select("shingle", entry.alias("a"))
-    met = pair_join(outsiders, hopeful.select("shingle", entry.alias("b")), "shingle")
-    possible = met.where("a.group != b.group AND a.reach >= b.size AND b.reach >= a.size")
-    ends = ("a.set_id", "b.set_id")
-    return possible.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
+    extremes = F.when(crosses, F.min("size")).alias("least_size"), F.max("reach").alias("most_reach")
+    met = lookup(prefixes, prefixes.groupBy("shingle").agg(*extremes).dropna(), "shingle")
+    return sets.join(met.where("reach >= least_size AND size <= most_reach").select("set_id").distinct(), "set_id")
+
+
+def _links_in_tiles(apart: DataFrame, hopeful: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links to connect all similar sets that share a bucket.
+
+    A bucket is cut into blocks, those outside its leading group first. Each of these meets every block in a tile,
+    so the leading group, however large, is never compared with itself.
+    """
+
+    def link(tile: pa.Table) -> pa.Table:
+        ids, is_left = tile["set_id"].to_numpy(), pc.equal(tile["block"], tile["across"]).to_numpy()
+        is_right = pc.equal(tile["block"], tile["down"]).to_numpy()
+        sets, (left, right) = runs_of(tile["shingles"]), map(np.flatnonzero, (is_left, is_right))
+        linked = similarity.links(_overlaps(sets, left, right), sets.sizes()[left, None], sets.sizes()[right])
+        roots = ids.copy()
+        for member, partners in zip(left, linked):
+            roots[np.isin(roots, roots[right[partners]])] = roots[member]
+        return pa.table({"src": ids, "dst": roots}).filter(ids != roots)
+
+    def blocks(takes_part: Column) -> Column:
+        load = F.greatest(F.lit(1 / BLOCK_SETS), F.least(F.col("size") / BLOCK_SHINGLES, F.lit(1)))
+        return F.ceil(F.sum(F.when(takes_part, load).otherwise(0)))
+
+    members = stage(apart.join(hopeful.select("set_id", F.size("shingles").alias("size")), "set_id"))
+    rosters = members.groupBy("bucket").agg(F.max("group").alias("leader"), F.bit_xor("set_id").alias("roster"))
+    different = rosters.groupBy("roster", "leader").agg(F.min("bucket").alias("bucket"))
+    led = lookup(members, different, "bucket").withColumn("outside", F.col("group") != F.col("leader"))
+    outside = F.col("outside")
+    grids = led.groupBy("bucket").agg(blocks(outside).alias("outer"), blocks(~outside).alias("inner"))
+
+    outer, inner = F.col("outer"), F.col("inner")
+    block = F.when(outside, F.pmod("set_id", outer)).otherwise(outer + F.pmod("set_id", inner))
+    other = F.explode(F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1))
+    gridded = lookup(led, grids.where(outer > 0), "bucket")
+    dealt = gridded.select("bucket", "set_id", block.alias("block"), other.alias("other"))
+    tiles = dealt.withColumns({"across": F.least("block", "other"), "down": F.greatest("block", "other")})
+    filled = tiles.join(hopeful.select("set_id", "shingles"), "set_id")
+    return filled.groupBy("bucket", "across", "down").applyInArrow(link, "src long, dst long")
+
+
+def _overlaps(sets: Runs, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each ``left`` set shares with each other ``right`` set."""
+    _, columns, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
+    is_shared = holders > 1
+    rows, columns = sets.owners()[is_shared[columns]], (np.cumsum(is_shared) - 1)[columns[is_shared[columns]]]
+    overlaps = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, is_shared.sum(), PRODUCT_COLUMNS):
+        inside = (columns >= start) & (columns < start + PRODUCT_COLUMNS)
+        holds = np.zeros((len(sets.bounds) - 1, columns[inside].max() - start + 1), np.float32)
+        holds[rows[inside], columns[inside] - start] = 1
+        overlaps += (holds[left] @ holds[right].T).astype(np.int64)
+    return overlaps

@@ -43,11 +43,22 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert rows(found) == brute_force(texts, 3, Fraction(85, 100))
 
 
-def test_groups_are_the_same_without_broadcasts(strained):
+def test_groups_are_the_same_in_small_tiles_and_without_broadcasts(strained, monkeypatch):
+    monkeypatch.setattr("aerotally.llm.near_duplicates.BLOCK_SETS", 8)
+    monkeypatch.setattr("aerotally.llm.near_duplicates.PRODUCT_COLUMNS", 50)
     texts = crowded_corpus(random.Random(2))[:150]
     assert rows(near_duplicates(documents(strained(), texts))) == brute_force(texts, 5, Fraction(4, 5))
 
 
+def test_a_crowd_just_below_the_threshold_keeps_its_few_links(spark):
+    rng = random.Random(3)
+    base = prose(rng, 150)
+    texts = [edited(rng, base, rng.choice([2, 3, 3, 4, 4, 4, 4, 4])) for _ in range(800)]
+    expected = brute_force(texts, 3, Fraction(85, 100))
+    assert 100 < sum(kept for *_, kept in expected) < 700
+    assert rows(near_duplicates(documents(spark, texts), Similarity(3, 0.85))) == expected
+
+
 def test_one_of_each_group_stays_with_all_its_columns(spark):
     words = [f"w{number}" for number in range(24)]
     whole, at_threshold, below = (" ".join(words[start:end]) for start, end in ((0, 24), (0, 20), (5, 24)))
