@@ -58,11 +58,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back by the next."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    with scratch(spark) as keep_result:
-        for _, apply in filters:
-            with scratch(spark) as keep:
-                docs = keep(apply(spark, docs, sf_dir))
-        return keep_result(last(spark, docs, sf_dir))
+    """Apply the stages to ``documents``.
+
+    Each result is written to the shared folder as Parquet, read back by the next stage and released after it.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_corpus(spark, sf_dir, "documents")
+        _, apply = STAGES[count - 1]
+        with scratch(spark) as keep:
+            return keep(apply(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
