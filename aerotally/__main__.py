@@ -6,10 +6,10 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from aerotally.jobs import JOBS
+from aerotally.jobs import JOBS, Job
 from aerotally.session import build_session
 from aerotally.sources.files import Folder, write_table
 from aerotally.sources.tables import SCHEMAS, check_schema
@@ -18,11 +18,11 @@ from aerotally.sources.tables import SCHEMAS, check_schema
 OPTION_TYPES = {int: int, float: float, str: str, date: date.fromisoformat, tuple: json.loads}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of the job's simple parameters."""
-    parser = argparse.ArgumentParser(prog="aerotally", description="Air-traffic statistics on Spark.")
+    parser = argparse.ArgumentParser(prog="aerotally", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
@@ -34,12 +34,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Check the inputs and run one job. A job that keeps no tables of its own has its result written under its name."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("aerotally").setLevel(logging.INFO)
-    job, out_dir = JOBS[options.pop("job")], options.pop("out_dir")
+    job, out_dir = jobs[options.pop("job")], options.pop("out_dir")
     spark = build_session()
     for name in SCHEMAS:
         if Folder(spark, options["data_dir"]).has(f"{name}.parquet"):
