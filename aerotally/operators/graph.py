@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.operators.joins import fits_broadcast, lookup
-from aerotally.operators.lineage import Measured, checkpoint, measure, stage
+from aerotally.operators.lineage import Measured, checkpoint, measure, scratch, stage
 from aerotally.operators.reshape import union_all
 from aerotally.session import ROWS_PER_TASK
 
@@ -69,7 +69,11 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     shrinks geometrically and even a long chain needs only logarithmically many passes (Bögeholz et al.,
     "In-database Connected Component Analysis", ICDE 2020).
     """
+    with scratch(edges.sparkSession):
+        return _components(edges, by)
 
+
+def _components(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     def simplified(links: DataFrame) -> DataFrame:
         return both_ways(links.where(F.col("src") != F.col("dst"))).select(*by, "src", "dst").distinct()
 
@@ -91,7 +95,7 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         arcs = measure(simplified(contracted), store=stage)
 
     if not merges:
-        return arcs.frame.select(*by, F.col("src").alias("node"), F.col("dst").alias("component"))
+        return checkpoint(arcs.frame.select(*by, F.col("src").alias("node"), F.col("dst").alias("component")))
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.select(*by, F.col("node").alias("component"), F.col("component").alias("_later"))
@@ -111,10 +115,11 @@ def breadth_first(arcs: DataFrame, starts: Measured, by: Sequence[str] = ()) ->
     layers, recent, steps = [frontier.frame], frontier.frame, 0
     while frontier.rows:
         steps += 1
-        leaving = lookup(arcs, frontier.select(*by, F.col("node").alias("src")), [*by, "src"], "left_semi")
-        reached = leaving.groupBy(*by, F.col("dst").alias("node")).agg(F.min("src").alias("via"))
         previous = frontier.frame
-        frontier = measure(reached.join(recent, [*by, "node"], "left_anti").withColumn("steps", F.lit(steps)))
+        with scratch(arcs.sparkSession):
+            leaving = lookup(arcs, frontier.select(*by, F.col("node").alias("src")), [*by, "src"], "left_semi")
+            reached = leaving.groupBy(*by, F.col("dst").alias("node")).agg(F.min("src").alias("via"))
+            frontier = measure(reached.join(recent, [*by, "node"], "left_anti").withColumn("steps", F.lit(steps)))
         recent = previous.unionByName(frontier.frame)
         layers.append(frontier.frame)
         if len(layers) > LAYERS_PER_UNION:
@@ -129,14 +134,15 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     parallel paths are allowed.
     """
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    paths = measure(links.withColumn("distance", F.lit(1)), store=stage, longest=F.max("distance"))
-    depth = 1
-    while paths.metrics["longest"] == depth:
-        heads = paths.frame.where(F.col("distance") == depth).select("src", F.col("dst").alias("_middle"))
-        tails = paths.select(F.col("src").alias("_middle"), "dst", "distance")
-        longer = lookup(heads, tails, "_middle").select("src", "dst", (F.col("distance") + depth).alias("distance"))
-        known = paths.frame.unionByName(longer.where(F.col("src") != F.col("dst")))
-        shortest = known.groupBy("src", "dst").agg(F.min("distance").alias("distance"))
-        paths = measure(shortest, store=stage, longest=F.max("distance"))
-        depth *= 2
-    return paths.frame
+    with scratch(edges.sparkSession) as keep:
+        paths = measure(links.withColumn("distance", F.lit(1)), store=stage, longest=F.max("distance"))
+        depth = 1
+        while paths.metrics["longest"] == depth:
+            heads = paths.frame.where(F.col("distance") == depth).select("src", F.col("dst").alias("_middle"))
+            tails = paths.select(F.col("src").alias("_middle"), "dst", "distance")
+            longer = lookup(heads, tails, "_middle").select("src", "dst", (F.col("distance") + depth).alias("distance"))
+            known = paths.frame.unionByName(longer.where(F.col("src") != F.col("dst")))
+            shortest = known.groupBy("src", "dst").agg(F.min("distance").alias("distance"))
+            paths = measure(shortest, store=stage, longest=F.max("distance"))
+            depth *= 2
+        return keep(paths.frame)
