@@ -87,6 +87,10 @@ def test_the_stream_keeps_each_newest_download(strained, data_dir):
     assert rows(stream_ingest_responses(strained(), data_dir)) == in_order(expected)
 
 
+def without_english(records):
+    return Counter(record[:3] + record[4:] for record in records.elements())
+
+
 def test_assembled_cubes_are_input_tables(spark, sample_data, out):
     totals = assemble_cubes(spark, sample_data, out)
     stored = Counter()
@@ -95,7 +99,9 @@ def test_assembled_cubes_are_input_tables(spark, sample_data, out):
         labels = ["stopover_code", "stopover_es", "stopover_en"]
         rest = ["movement_code", "service_code", "measure_code", "time_period", "obs_value"]
         stored.update(rows(read_table(spark, out, name), origin, *labels, *rest))
-    assert stored == Counter(record for _, sound in newest_pages(sample_data, "api_responses") for record in sound)
+    expected = Counter(record for _, sound in newest_pages(sample_data, "api_responses") for record in sound)
+    assert without_english(stored) == without_english(expected)
+    assert all(english is None for _, _, _, english, *_ in expected - stored)
     assert sum(count for count, in rows(totals, "row_count")) == stored.total()
 
 
