@@ -31,6 +31,7 @@ DRIFT_PER_MONTH = 0.03
 NOISE_FREEDOM = 3
 STEP_FREEDOM = 1
 REWEIGHTINGS = 8
+SERIES_AT_ONCE = 128
 
 # The ages, in months before the cut-off, at which the level may step. The recent past matters most.
 STEP_AGES = (2, 4, 6, 9, 12, 15, 18, 24, 30, 36, 48, 60, 84, 120)
@@ -60,8 +61,10 @@ def fit_series(monthly: DataFrame, keys: Sequence[str], value: str, cutoff: int,
 
     @F.pandas_udf(PARAMETERS)
     def fit(ages: pd.Series, amounts: pd.Series) -> pd.DataFrame:
-        fits = [_fit_one(age, np.log1p(amount) - shocks[age], cutoff) for age, amount in zip(ages, amounts)]
-        return pd.DataFrame(fits, columns=["level", "trend_per_year", "season"])
+        by_length = np.argsort(ages.map(len).to_numpy())
+        lots = np.split(by_length, range(SERIES_AT_ONCE, len(ages), SERIES_AT_ONCE))
+        fits = [_fit_together(ages.iloc[lot], amounts.iloc[lot], shocks, cutoff).set_index(lot) for lot in lots]
+        return pd.concat(fits).sort_index()
 
     age = (cutoff - F.col("month_no")).alias("age")
     recent = F.when(age < 12, F.col(value))
@@ -97,17 +100,29 @@ def _season_basis() -> np.ndarray:
     return np.column_stack([*waves, SINGLE_MONTH * np.eye(12)])
 
 
-def _fit_one(ages: np.ndarray, logarithms: np.ndarray, cutoff: int) -> tuple[float, float, np.ndarray]:
-    """The most probable parameters, by iteratively reweighted ridge regression. ``season`` starts in January."""
-    seasons = _season_basis()
-    steps = (ages[:, None] >= STEP_AGES) * DRIFT_PER_MONTH * np.sqrt(np.diff(STEP_AGES, prepend=0))
-    trend = -ages / 12 * TREND_PER_YEAR
-    design = np.column_stack([np.full(len(ages), LEVEL), trend, seasons[(cutoff - ages) % 12], steps])
-    first_step = design.shape[1] - len(STEP_AGES)
-    weights, penalties = np.ones(len(ages)), np.ones(design.shape[1])
+def _fit_together(series_ages: pd.Series, amounts: pd.Series, shocks: np.ndarray, cutoff: int) -> pd.DataFrame:
+    """The most probable parameters, by iteratively reweighted ridge regression. ``season`` starts in January.
+
+    Shorter series are padded with months of no weight, so that one call solves them all.
+    """
+    lengths = series_ages.map(len).to_numpy()
+    present = np.arange(lengths.max()) < lengths[:, None]
+    ages, logarithms = np.zeros(present.shape, int), np.zeros((*present.shape, 1))
+    ages[present] = np.concatenate(series_ages.to_list())
+    logarithms[present, 0] = np.log1p(np.concatenate(amounts.to_list())) - shocks[ages[present]]
+
+    seasons, every_age = _season_basis(), np.arange(ages.max() + 1)
+    steps = (every_age[:, None] >= STEP_AGES) * DRIFT_PER_MONTH * np.sqrt(np.diff(STEP_AGES, prepend=0))
+    trend = -every_age / 12 * TREND_PER_YEAR
+    design = np.column_stack([np.full(len(trend), LEVEL), trend, seasons[(cutoff - every_age) % 12], steps])[ages]
+    terms = design.shape[2]
+    first_step = terms - len(STEP_AGES)
+    weights, penalties = np.ones(logarithms.shape), np.ones((len(ages), terms, 1))
     for _ in range(REWEIGHTINGS):
-        weighted = design.T * (weights / NOISE**2)
-        scaled = np.linalg.solve(weighted @ design + np.diag(penalties), weighted @ logarithms)
+        weighted = (design * (weights * present[:, :, None] / NOISE**2)).transpose(0, 2, 1)
+        scaled = np.linalg.solve(weighted @ design + penalties * np.eye(terms), weighted @ logarithms)
         weights = (NOISE_FREEDOM + 1) / (NOISE_FREEDOM + ((logarithms - design @ scaled) / NOISE) ** 2)
-        penalties[first_step:] = (STEP_FREEDOM + 1) / (STEP_FREEDOM + scaled[first_step:] ** 2)
-    return scaled[0] * LEVEL, scaled[1] * TREND_PER_YEAR, seasons @ scaled[2:first_step]
+        penalties[:, first_step:] = (STEP_FREEDOM + 1) / (STEP_FREEDOM + scaled[:, first_step:] ** 2)
+    level, trend_per_year = scaled[:, 0, 0] * LEVEL, scaled[:, 1, 0] * TREND_PER_YEAR
+    season = list(scaled[:, 2:first_step, 0] @ seasons.T)
+    return pd.DataFrame({"level": level, "trend_per_year": trend_per_year, "season": season})

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.members import MAX_VALUE
-from aerotally.operators.lineage import scratch, stage
 from aerotally.session import output_folder
 from aerotally.sources.bodies import answered_as, body_fault, body_text
-from aerotally.sources.files import write_tables
+from aerotally.sources.files import write_table
 from aerotally.sources.tables import read_table
 
 # The publisher's name for each dimension, and its suffix for the code and for each label.
@@ -96,14 +95,17 @@ def quarantined(parsed: DataFrame) -> DataFrame:
 def ingest_cube_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the CSV downloads of both cubes into one typed table, setting bad files and records aside.
 
-    Writes ``observations`` and ``quarantine``, and returns the former. Repeats stay and nothing is trimmed.
+    Writes ``records`` in one pass, partitioned by ``outcome`` into ``observation`` and ``quarantine``, and returns
+    the observations. Repeats stay and nothing is trimmed.
     """
     out = output_folder(spark, out_dir)
     downloads = read_table(spark, data_dir, "api_responses").where(answered_as("text/csv"))
-    with scratch(spark):
-        parsed = stage(parse_csv_bodies(downloads, ["response_id"]))
-        tables = {"observations": sound_records(parsed), "quarantine": quarantined(parsed)}
-        return write_tables(tables, out)["observations"]
+    parsed = parse_csv_bodies(downloads, ["response_id"])
+    # The row that stands for a usable body gets a partition of its own: a filter would parse every record twice.
+    sound = F.when(F.col("record_no") > 0, "observation").otherwise("body")
+    outcome = F.when(F.isnull("reason"), sound).otherwise("quarantine")
+    stored = write_table(parsed.withColumn("outcome", outcome), f"{out}/records", ["outcome"], rebalance=False)
+    return stored.where(F.col("outcome") == "observation").select("response_id", *OBSERVATION_COLUMNS)
 
 
 def _observations(records: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -75,12 +75,14 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
     """Write ``df`` as a Parquet table in place of an earlier one, and return the stored rows.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Rebalancing gives a small partition one file and spreads a large one over many tasks. It is a shuffle, which
+    is not worth it for just a few partitions.
     """
-    _writer(df.hint("rebalance", *partition_by) if partition_by else df, path, partition_by).parquet(path)
+    spread = df.hint("rebalance", *partition_by) if partition_by and rebalance else df
+    _writer(spread, path, partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(column, df.columns))
 
 

@@ -75,7 +75,8 @@ def test_csv_records_are_returned_or_quarantined(spark, data_dir, out):
     usable = {key: content for key, _, text in texts(data_dir, "text/csv") if (content := read_with_python(text))}
     expected = [(key, *record) for key, (sound, _) in usable.items() for record in sound]
     assert rows(ingest_cube_csv(spark, data_dir, out)) == in_order(expected)
-    unsound = spark.read.parquet(f"{out}/quarantine").where("record_no > 0").groupBy("response_id").count()
+    quarantine = spark.read.parquet(f"{out}/records/outcome=quarantine")
+    unsound = quarantine.where("record_no > 0").groupBy("response_id").count()
     assert dict(rows(unsound)) == {key: count for key, (_, count) in usable.items() if count}
 
 
@@ -174,7 +175,7 @@ def test_csv_faults_have_reasons(spark, data, out):
     bodies = [None, b"\xf1", "A,B\n1,2", f'{CSV_HEADER}\n{RECORD}1,2\n{RECORD}..\n{RECORD}12.0\n{RECORD}"3']
     folder = data(api_responses=[response(number, body) for number, body in enumerate(bodies)])
     assert rows(ingest_cube_csv(spark, folder, out), "stopover_code", "obs_value") == [("NA", 12)]
-    assert rows(spark.read.parquet(f"{out}/quarantine"), "response_id", "record_no", "reason") == [
+    assert rows(spark.read.parquet(f"{out}/records/outcome=quarantine"), "response_id", "record_no", "reason") == [
         (0, 0, "empty_body"),
         (1, 0, "not_utf8"),
         (2, 0, "missing_column"),
