@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerotally.operators.joins import fits_broadcast
 from aerotally.operators.lineage import measure
+from aerotally.operators.reshape import ensure_columns
 from aerotally.sources.tables import table_path
 
 SCHEMAS = {
@@ -23,8 +24,9 @@ NO_LANGUAGE = "und"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in :data:`SCHEMAS` as it is stored, with any further columns."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one of the tables in :data:`SCHEMAS`. Further columns stay, and a declared one that is absent is null."""
+    declared = dict(field.split() for field in SCHEMAS[name].split(","))
+    return ensure_columns(spark.read.parquet(table_path(data_dir, name)), declared)
 
 
 def whole_text() -> Column:
