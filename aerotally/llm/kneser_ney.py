@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.corpus import language, whole_text
-from aerotally.llm.ngram_blocks import BLOCKS, ID_BITS, ID_MASK, add_up, deal, firsts, look_up, pack, unpack
+from aerotally.llm.ngram_blocks import BLOCKS, ID_BITS, ID_MASK, add_up, deal, firsts, last_two, look_up, pack, unpack
 from aerotally.llm.shard_join import join_shards
 from aerotally.llm.words import Runs, bounds_of, mix, ranges, spaced_words, text_slices
 from aerotally.operators.joins import lookup
@@ -69,12 +69,16 @@ class Vocabulary(NamedTuple):
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
         middle, first = trigrams >> 2 * ID_BITS, trigrams >> ID_BITS & ID_MASK
-        return (self.first_shard[middle] + first % self.spread[middle]) % self.shards
+        return (first % self.spread[middle] + self.first_shard[middle]) % self.shards
 
 
 class Smoothing(NamedTuple):
-    """By id, a word's own ``chance`` and its ``total`` and ``backoff`` as a context; by count, the discounts."""
+    """A word's own ``chance`` and its ``total`` and ``backoff`` as a context; by count, the discounts.
 
+    Most words are rare and have the same figures, so these are stored once and each id has its ``line`` in them.
+    """
+
+    line: np.ndarray
     chance: np.ndarray
     total: np.ndarray
     backoff: np.ndarray
@@ -88,6 +92,7 @@ class TrigramModel:
 
     vocabulary: Broadcast
     smoothing: Broadcast
+    shards: int
     counts: DataFrame
 
 
@@ -104,21 +109,22 @@ class Shard:
         self.trigram_chances = ((seen - taken) / totals.repeat(np.diff(starts, append=len(seen)))).astype(np.float32)
         self.bigrams, seen = add_up(counts["block"].filter(pc.invert(counts["is_trigram"])).to_pylist())
         kept = seen - smoothing.bigram_discounts[np.minimum(seen, 3)]
-        self.bigram_chances = (kept / smoothing.total[self.bigrams >> ID_BITS]).astype(np.float32)
+        self.bigram_chances = (kept / smoothing.total[smoothing.line[self.bigrams >> ID_BITS]]).astype(np.float32)
 
     def chances(self, trigrams: np.ndarray) -> np.ndarray:
         middle, last = trigrams >> 2 * ID_BITS, trigrams & ID_MASK
-        chance = self.smoothing.backoff[middle] * self.smoothing.chance[last]
-        chance += look_up(self.bigrams, self.bigram_chances, middle << ID_BITS | last, 0)
+        line = self.smoothing.line
+        chance = self.smoothing.backoff[line[middle]] * self.smoothing.chance[line[last]]
+        chance += look_up(self.bigrams, self.bigram_chances, last_two(trigrams), 0)
         chance *= look_up(self.contexts, self.backoffs, trigrams >> ID_BITS, 1)
         return chance + look_up(self.trigrams, self.trigram_chances, trigrams, 0)
 
 
 def discounts(rare: Iterable[int]) -> np.ndarray:
     """What is taken off a count of 0, 1, 2 and more, from the numbers of n-grams seen one to four times."""
-    once, twice, *_ = rare = list(rare)
+    rare = list(rare)
     if all(rare):
-        scale = once / (once + 2 * twice)
+        scale = rare[0] / (rare[0] + 2 * rare[1])
         estimates = [count - (count + 1) * scale * rare[count] / rare[count - 1] for count in (1, 2, 3)]
         if min(estimates) > 0:
             return np.array([0, *estimates])
@@ -148,13 +154,13 @@ def fit_trigrams(
 
         def count_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for keys, _ in _unpacked(batches):
-                keys, counts = np.unique(keys >> 2 * ID_BITS << ID_BITS | keys & ID_MASK, return_counts=True)
+                keys, counts = np.unique(last_two(keys), return_counts=True)
                 yield deal(keys, counts, mix(keys.view(np.uint64)).view(np.int64) % shards)
 
         def copy_to_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = Vocabulary(*shared.value)
             for keys, counts in _unpacked(batches):
-                first, spread = known.first_shard[keys >> ID_BITS], known.spread[keys >> ID_BITS]
+                first, spread = (table[keys >> ID_BITS].astype(np.int64) for table in (known.first_shard, known.spread))
                 for start, end in pairwise([*firsts(np.cumsum(spread) // BATCH_WORDS), len(keys)]):
                     copies = np.repeat(np.arange(start, end), spread[start:end])
                     yield deal(keys[copies], counts[copies], ranges(first[start:end], spread[start:end]) % shards)
@@ -166,7 +172,7 @@ def fit_trigrams(
     counts = union_all(
         blocks.select("shard", "block", F.lit(flag).alias("is_trigram")) for flag, blocks in orders.items()
     )
-    return TrigramModel(shared, spark.sparkContext.broadcast(tuple(smoothing)), counts)
+    return TrigramModel(shared, spark.sparkContext.broadcast(tuple(smoothing)), shards, counts)
 
 
 def perplexities(docs: DataFrame, model: TrigramModel, waves: int = 4, task_words: int = 8_000_000) -> DataFrame:
@@ -197,7 +203,7 @@ def _scored(texts: DataFrame, model: TrigramModel, task_words: int) -> DataFrame
             blocks = deal(keys, trigrams.owners()[order], known.shard_of(keys))
             listed = rows.append_column("n_words", pa.array(trigrams.sizes() - 1)).to_struct_array()
             documents = pa.ListArray.from_arrays([0] + [len(listed)] * len(blocks), listed)
-            batch = np.full(len(blocks), TaskContext.get().partitionId() << 32 | number)
+            batch = np.full(len(blocks), number << 32 | TaskContext.get().partitionId())
             yield blocks.append_column("batch", pa.array(batch)).append_column("documents", documents)
 
     def answer(counts: pa.Table, requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +212,7 @@ def _scored(texts: DataFrame, model: TrigramModel, task_words: int) -> DataFrame
         for batch in requests:
             sums = []
             for keys, owners in _unpacked([batch]):
-                surprisal = sharing * (keys & ID_MASK == UNKNOWN) - np.log(np.minimum(shard.chances(keys), 1))
+                surprisal = sharing * ((keys & ID_MASK) == UNKNOWN) - np.log(np.minimum(shard.chances(keys), 1))
                 steps = np.bincount(owners, np.rint(surprisal / NATS_PER_STEP))
                 sums.append(pack(np.flatnonzero(steps), steps[steps > 0]))
             yield pa.record_batch({"batch": batch["batch"], "block": pa.array(sums, pa.binary())})
@@ -225,7 +231,7 @@ def _scored(texts: DataFrame, model: TrigramModel, task_words: int) -> DataFrame
     counts = model.counts.union(lanes.frame.select("shard", nothing, F.lit(True)))
     copies = lookup(counts, lanes, "shard").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     dealt = lookup(requests, lanes, "shard").withColumn("lane", F.pmod(F.xxhash64("batch"), "lanes"))
-    place = F.xxhash64("shard", "lane").alias("place")
+    place = (F.col("lane") * model.shards + F.col("shard")).alias("place")
     held, asked = copies.select(place, "is_trigram", "block"), dealt.select(place, "batch", "block")
     answers = join_shards(held, asked, "place", answer, "batch long, block binary")
     listings = requests.where(F.size("documents") > 0).select("batch", "documents")
@@ -284,8 +290,9 @@ def _vocabulary(texts: DataFrame, size: int, shard_words: int) -> Vocabulary:
     spread = np.minimum(2 * as_middle // shard_words + 1, shards)
     order = np.argsort(hashes)
     first_shard = bounds_of(spread)[:-1] % shards
-    columns = (column.astype(np.int32) for column in (order + FIRST_WORD, first_shard, spread))
-    return Vocabulary(hashes[order], *columns, shards, int(types.sum()) - len(hashes))
+    places = (column.astype(np.min_scalar_type(shards)) for column in (first_shard, spread))
+    ids = (order + FIRST_WORD).astype(np.int32)
+    return Vocabulary(hashes[order], ids, *places, shards, int(types.sum()) - len(hashes))
 
 
 def _totals(blocks: DataFrame) -> DataFrame:
@@ -323,6 +330,9 @@ def _smoothing(trigrams: DataFrame, bigrams: DataFrame, size: int) -> Smoothing:
     kept = preceded - word_discounts[np.minimum(preceded, 3).astype(int)]
     chance = kept / max(preceded.sum(), 1)
     chance += (1 - chance.sum()) / (size - 1)
-    return Smoothing(
-        chance, total, np.where(total > 0, taken / np.maximum(total, 1), 1), bigram_discounts, trigram_discounts
-    )
+    backoff = np.where(total > 0, taken / np.maximum(total, 1), 1)
+    figures = pa.py_buffer(np.column_stack([chance, total, backoff]))
+    encoded = pa.Array.from_buffers(pa.binary(figures.size // size), size, [None, figures]).dictionary_encode()
+    lines = np.frombuffer(b"".join(encoded.dictionary.to_pylist())).reshape(-1, 3)
+    line_of_word = encoded.indices.to_numpy().astype(np.min_scalar_type(len(lines)))
+    return Smoothing(line_of_word, *lines.T, bigram_discounts, trigram_discounts)

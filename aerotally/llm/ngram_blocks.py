@@ -23,9 +23,19 @@ BLOCKS = "shard long, entries long, block binary"
 HEADER = "<q3B"
 
 
+def last_two(trigrams: np.ndarray) -> np.ndarray:
+    """The key of the bigram that each trigram ends in."""
+    return (trigrams >> 2 * ID_BITS) << ID_BITS | (trigrams & ID_MASK)
+
+
 def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Sorted keys and their non-negative values. Like bytes of all numbers are stored together, to compress well."""
-    columns = (np.diff(keys >> ID_BITS, prepend=0), keys & ID_MASK, values.astype("<i8"))
+    """Sorted keys and their non-negative values.
+
+    Contexts are stored as steps from the one before, and so are the words within a context. Like bytes of all
+    numbers lie together, to compress well.
+    """
+    steps, words = np.diff(keys >> ID_BITS, prepend=0), keys & ID_MASK
+    columns = (steps, np.where(steps, words, np.diff(words, prepend=0)), values.astype("<i8"))
     widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
     planes = b"".join(
         column.view(np.uint8)[byte::8].tobytes() for column, width in zip(columns, widths) for byte in range(width)
@@ -41,8 +51,10 @@ def unpack(block: bytes) -> tuple[np.ndarray, np.ndarray]:
         columns.append(np.zeros(size, "<i8"))
         for byte in range(width):
             columns[-1].view(np.uint8)[byte::8] = next(planes)
-    steps, words, values = columns
-    return np.cumsum(steps) << ID_BITS | words, values
+    steps, word_steps, values = columns
+    reached = np.cumsum(word_steps)
+    before_context = np.maximum.accumulate(np.where(steps, reached - word_steps, 0))
+    return np.cumsum(steps) << ID_BITS | (reached - before_context), values
 
 
 def deal(keys: np.ndarray, values: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
