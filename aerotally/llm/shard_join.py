@@ -23,6 +23,7 @@ def join_shards(held: DataFrame, requests: DataFrame, key: str, answer: Answer,
     """Call ``answer`` for each value of the integer ``key`` that both sides have.
 
     Unlike a cogroup, only the key's ``held`` rows have to fit in memory; its requests stream past in batches.
+    Consecutive keys go to consecutive tasks, which spreads a few large shards more evenly than hashing would.
     """
     held_columns, request_columns = held.columns, requests.columns
 
@@ -42,5 +43,6 @@ def join_shards(held: DataFrame, requests: DataFrame, key: str, answer: Answer,
                 yield from answer(rows, (part.select(request_columns) for *_, part in parts))
 
     both = union_all(side.withColumn("_asks", F.lit(asks)) for asks, side in enumerate((held, requests)))
-    dealt = both.repartition(task_count(held.sparkSession), key)
+    tasks = task_count(held.sparkSession)
+    dealt = both.repartitionById(tasks, F.pmod(key, F.lit(tasks)).cast("int"))
     return dealt.sortWithinPartitions(key, "_asks").mapInArrow(join, schema)
