@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.kneser_ney import fit_trigrams, perplexities
 from aerotally.operators.joins import lookup
-from aerotally.operators.lineage import scratch
+from aerotally.operators.lineage import scratch, stage
+from aerotally.operators.numbering import running_total
 
 LEVELS_PER_NAT = 1000
+LEVELS_PER_STRETCH = 128
 
 
 def quantile_thresholds(scores: DataFrame, quantile: float) -> DataFrame:
     """For each ``lang``, the ``threshold`` that this share of its documents with words do not exceed.
 
-    All perplexities are counted on a fixed scale whose levels are a thousandth apart, so a language is reduced to
-    a few thousand rows before any task sees it whole. The threshold is the first level that reaches the share.
+    All perplexities are counted on a fixed scale whose levels are a thousandth apart, and the counts are added up
+    in stretches, so no task sees a whole language. The threshold is the first level that reaches the share.
     """
     if not 0 < quantile <= 1:
         raise ValueError(f"The quantile must be above 0 and at most 1, not {quantile}")
     level = (F.floor(F.log("perplexity") * LEVELS_PER_NAT) + 1).alias("level")
-    histogram = scores.where(F.col("n_words") > 0).groupBy("lang", level).count()
-    language = Window.partitionBy("lang")
-    share = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)
-    reached = histogram.withColumn("share", share).where(F.col("share") >= quantile)
+    histogram = stage(scores.where(F.col("n_words") > 0).groupBy("lang", level).count())
+    stretch = F.floor(F.col("level") / LEVELS_PER_STRETCH)
+    counted = running_total(histogram, ["lang"], stretch, F.col("level"), "count", "so_far")
+    totals = histogram.groupBy("lang").agg(F.sum("count").alias("total"))
+    reached = lookup(counted, totals, "lang").where(F.col("so_far") / F.col("total") >= quantile)
     return reached.groupBy("lang").agg(F.exp(F.min("level") / LEVELS_PER_NAT).alias("threshold"))
 
 
