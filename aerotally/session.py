@@ -76,7 +76,7 @@ def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Abstr
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run in the driver's own process."""
+    """Whether the session runs in one process, without separate executors."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 

@@ -17,7 +17,10 @@ def spec_sql(job: Callable[..., object]) -> str | None:
 
 def own_sql(job: Callable[..., object]) -> str | None:
     """The statement for a job without the shared terms."""
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    statement = files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
 
 
