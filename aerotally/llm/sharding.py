@@ -4,7 +4,7 @@ This is balanced label propagation (Ugander and Backstrom, WSDM 2013). Linked do
 pass, every one asks for the shard that holds most of its neighbours, and as many requests are granted as the shards'
 capacity allows. Documents without links cut nothing wherever they go, so they come last and level the shards.
 
-The driver sees totals only: one per shard, and one per lot of requests between two shards.
+Only totals are collected: one per shard, and one per lot of requests between two shards.
 """
 
 from __future__ import annotations
