@@ -1,16 +1,19 @@
 import math
+import operator
 import re
 from datetime import date
-from itertools import product
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from aerotally.functions.amounts import DEFAULT_TOLERANCE, EXACT
+from aerotally.functions.arrays import running
 from aerotally.functions.geo import great_circle_km, in_range
+from aerotally.functions.json import json_type, strict_json
 from aerotally.functions.periods import is_period, period_bounds, period_grain
 from aerotally.functions.places import airport_ident, place_level
-from aerotally.functions.text import fold_accents, word_set
+from aerotally.functions.text import fold_accents, trigram_set, word_set
 
 
 def evaluate(spark, schema, inputs, *columns):
@@ -79,3 +82,21 @@ def test_words_ignore_case_order_and_fillers_but_not_accents(spark):
 def test_folding_accents(spark):
     names = ["Łódź Ñø", "Ca\N{COMBINING ACUTE ACCENT}diz", "飛行場"]
     assert evaluate(spark, "name string", names, fold_accents(F.col("name"))) == ["lodz no", "cadiz", "飛行場"]
+
+
+def test_trigrams_ignore_spaces_and_mark_both_ends(spark):
+    found = evaluate(spark, "name string", ["Du Na Airport", "Airport", None], trigram_set(word_set(F.col("name"))))
+    assert found == [["  d", " du", "dun", "na ", "una"], None, None]
+
+
+def test_running_totals_and_maxima_of_any_length(spark):
+    lists = [[number * 7 % 11 for number in range(size)] for size in range(35)]
+    scans = running(F.col("numbers"), operator.add), running(F.col("numbers"), F.greatest)
+    expected = [(list(accumulate(numbers)), list(accumulate(numbers, max))) for numbers in lists]
+    assert evaluate(spark, "numbers array<int>", lists, *scans) == expected
+
+
+def test_json_is_exactly_one_value(spark):
+    kinds = {" {} ": "object", "[1]": "array", '"1"': "string", "-1e3": "number", "true": "boolean", "null": "null"}
+    kinds |= dict.fromkeys(["", "1,2", "1]", "1}", '{},"a":1', "{'a':1}", "NaN", '{"a":1,"a":2}', None])
+    assert evaluate(spark, "text string", list(kinds), json_type(strict_json(F.col("text")))) == list(kinds.values())
