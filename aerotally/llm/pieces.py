@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import os
 import struct
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.corpus import whole_text
-from aerotally.llm.words import SLICE_BYTES, Runs, runs_of, slices, text_bytes, text_slices
+from aerotally.llm.words import SLICE_BYTES, Runs, Words, runs_of, slices, text_bytes, text_slices
 from aerotally.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -39,10 +39,9 @@ CHARACTER_MAP, DUMMY_PREFIX, TRIM_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 BPE = 2
 
-# What a worker remembers: verdicts on pairs of pieces, and the ids of short stretches of text.
+# What a worker remembers: verdicts on pairs of pieces, and stretches of text with their ids.
 REMEMBERED_PAIRS = 1 << 18
-REMEMBERED_STRETCHES = 600_000
-SHORT_STRETCH = 32
+REMEMBERED_BYTES = 20 << 20
 
 
 @dataclass(frozen=True)
@@ -82,20 +81,31 @@ class PieceModel:
         return cls(surfaces, scores, kinds, bool(normalizer.get(DUMMY_PREFIX, 1)))
 
 
-class StretchCache(dict):
-    """Encodes a stretch when it is first looked up. Once full, it forgets the half that it met last."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self.encode = encode
-
-    def __missing__(self, stretch: bytes) -> bytes:
-        ids = self.encode(stretch)
-        if len(self) >= REMEMBERED_STRETCHES:
-            for _ in range(len(self) // 2):
-                self.popitem()
-        if len(stretch) <= SHORT_STRETCH:
-            self[stretch] = ids
-        return ids
+class StretchCache:
+    """Stretches with their packed ids, in flat arrays because Python objects would take several times the room."""
+
+    def __init__(self) -> None:
+        self.stretches = self.ids = pa.array([b""])
+        self.hashes, self.rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def look_up(self, stretches: pa.Array, encode: Callable[[bytes], bytes]) -> pa.Array:
+        """The ids of different stretches. Once full, the cache forgets the half that it met last."""
+        data, bounds = text_bytes(stretches)
+        hashes = Words(data, bounds[:-1], np.diff(bounds), bounds).hashes().values
+        rows = self.rows[np.searchsorted(self.hashes[:-1], hashes)]
+        new = np.flatnonzero(pc.not_equal(self.stretches.take(rows), stretches))
+        new = new[np.argsort(hashes[new])]
+        rows[new], unseen = len(self.ids) + np.arange(len(new)), stretches.take(new)
+        places = np.searchsorted(self.hashes, hashes[new])
+        self.hashes, self.rows = np.insert(self.hashes, places, hashes[new]), np.insert(self.rows, places, rows[new])
+        self.stretches = pa.concat_arrays([self.stretches, unseen])
+        self.ids = pa.concat_arrays([self.ids, pa.array(map(encode, unseen.to_pylist()), pa.binary())])
+        found = self.ids.take(rows)
+        while len(self.ids) > 1 and self.stretches.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+            half = len(self.ids) // 2
+            self.hashes, self.rows = self.hashes[self.rows < half], self.rows[self.rows < half]
+            self.stretches, self.ids = self.stretches[:half], self.ids[:half]
+        return found
 
 
 class Encoder:
@@ -115,8 +125,9 @@ class Encoder:
         self.is_seam[:, 0x80:0xC0] = False
         for pair in {pair for piece in self.ids for pair in pairwise(piece.encode())}:
             self.is_seam[pair] = False
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._merges_into)
-        self._stretches = StretchCache(self._packed_ids)
+        self._verdicts: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._pairs_judged = 0
+        self._cache = StretchCache()
 
     def encode(self, texts: pa.Array) -> Runs:
         """The ids of each text. The batch is cut at all seams, and each different stretch is encoded once."""
@@ -128,10 +139,9 @@ class Encoder:
         is_cut[1:-1] = self.is_seam.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        packed = [self._stretches[stretch] for stretch in stretches.dictionary.to_numpy(zero_copy_only=False)]
-        ids, ends = text_bytes(pa.array(packed, pa.large_binary()).take(stretches.indices))
+        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+        stretches = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids, ends = text_bytes(self._cache.look_up(stretches.dictionary, self._packed_ids).take(stretches.indices))
         return Runs(ids.view("<i4"), ends[np.searchsorted(cuts, bounds)] // 4)
 
     def split(self, text: str) -> list[str]:
@@ -159,6 +169,15 @@ class Encoder:
             piece = shorter[piece]
         return pieces[1:]
 
+    def _compatible(self, left: str, right: str) -> bool:
+        verdict = self._verdicts[left].get(right)
+        if verdict is None:
+            self._pairs_judged += 1
+            if self._pairs_judged % REMEMBERED_PAIRS == 0:
+                self._verdicts.clear()
+            verdict = self._verdicts[left][right] = self._merges_into(left, right)
+        return verdict
+
     def _longest_prefix(self, text: str) -> str:
         return text if len(text) == 1 or text in self.ids else self._longest_prefix(text[:-1])
 
@@ -220,7 +239,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, decode: bool = False) -
         if not shelf.value:
             shelf.value.extend([Encoder(model), Decoder(model)])
         encoder, decoder = shelf.value
-        for batch in text_slices(batches, 4 * SLICE_BYTES):
+        for batch in text_slices(batches):
             ids = encoder.encode(batch["text"])
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.to_arrow()})
             yield encoded.append_column("text", decoder.decode(ids)) if decode else encoded

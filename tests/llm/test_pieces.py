@@ -44,12 +44,14 @@ def test_any_text_is_encoded_as_by_the_library(library, encoder, texts):
 
 
 def test_runs_of_vocabulary_pieces_need_backtracking_and_come_out_right(library, encoder, monkeypatch):
-    monkeypatch.setattr(pieces, "REMEMBERED_STRETCHES", 100)
+    monkeypatch.setattr(pieces, "REMEMBERED_BYTES", 50_000)
+    monkeypatch.setattr(pieces, "REMEMBERED_PAIRS", 1000)
     rng, known = random.Random(1), list(encoder.ids)
     texts = [
         "".join(rng.choices(known, k=6)) for _ in range(3000)
     ] + [mark * size for mark in " -a" for size in range(70)]
-    assert encoder.encode(pa.array(texts)).to_arrow().to_pylist() == library.encode(texts)
+    for _ in range(2):
+        assert encoder.encode(pa.array(texts)).to_arrow().to_pylist() == library.encode(texts)
 
 
 @settings(deadline=None, database=None, max_examples=300)
