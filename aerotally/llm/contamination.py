@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.llm.corpus import whole_text
+from aerotally.llm.corpus import map_texts, whole_text
 from aerotally.llm.words import Runs, bounds_of, distinct, permutations, plain_words, ranges, shingles, text_slices
 from aerotally.operators.lineage import measure
 from aerotally.operators.reshape import union_all
@@ -159,7 +159,7 @@ def _search(texts: DataFrame, items: DataFrame, containment: Containment) -> Dat
                 ids = {"doc_id": batch["doc_id"].take(row), "item_id": item_ids.take(item)}
                 yield pa.record_batch({**ids, "containment": share})
 
-    return texts.mapInArrow(search, "doc_id long, item_id long, containment double")
+    return map_texts(texts, search, "doc_id long, item_id long, containment double")
 
 
 def _keys(permutation: np.ndarray, minimum: np.ndarray) -> np.ndarray:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerotally.operators.joins import fits_broadcast
 from aerotally.operators.lineage import measure
@@ -22,6 +26,8 @@ SCHEMAS = {
 # The ISO 639 code for an undetermined language.
 NO_LANGUAGE = "und"
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the tables in :data:`SCHEMAS`. Further columns stay, and a declared one that is absent is null."""
@@ -44,6 +50,20 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
+def map_texts(
+    texts: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
+) -> DataFrame:
+    """``mapInArrow`` for rows with whole texts.
+
+    Spark's usual batch of 10,000 such rows fills tens of megabytes on both sides, which the allocators then hold on
+    to. Unless the session has chosen a size, it is therefore set to batches of 2 MiB from here on.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(ARROW_BATCH_BYTES, None) is None:
+        settings.set(ARROW_BATCH_BYTES, 2 << 20)
+    return texts.mapInArrow(work, schema)
+
+
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """At most ``rows`` rows, those whose ``key`` has the least hashes, however the table is partitioned.
 

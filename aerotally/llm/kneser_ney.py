@@ -24,7 +24,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.llm.corpus import language, whole_text
+from aerotally.llm.corpus import language, map_texts, whole_text
 from aerotally.llm.ngram_blocks import BLOCKS, ID_BITS, ID_MASK, add_up, deal, firsts, last_two, look_up, pack, unpack
 from aerotally.llm.shard_join import join_shards
 from aerotally.llm.words import Runs, bounds_of, mix, ranges, spaced_words, text_slices
@@ -165,7 +165,7 @@ def fit_trigrams(
                     copies = np.repeat(np.arange(start, end), spread[start:end])
                     yield deal(keys[copies], counts[copies], ranges(first[start:end], spread[start:end]) % shards)
 
-        trigrams = keep(_totals(texts.mapInArrow(count_trigrams, BLOCKS)))
+        trigrams = keep(_totals(map_texts(texts, count_trigrams, BLOCKS)))
         bigrams = stage(_totals(trigrams.mapInArrow(count_continuations, BLOCKS)))
         smoothing = _smoothing(trigrams, bigrams, len(vocabulary.spread))
         orders = {True: trigrams, False: keep(bigrams.mapInArrow(copy_to_trigrams, BLOCKS))}
@@ -224,7 +224,7 @@ def _scored(texts: DataFrame, model: TrigramModel, task_words: int) -> DataFrame
         yield rows.append_column("perplexity", pa.array(np.exp(nats / (rows["n_words"].to_numpy() + 1))))
 
     fields = "doc_id long, lang string, n_words long"
-    requests = stage(texts.mapInArrow(ask, f"{BLOCKS}, batch long, documents array<struct<{fields}>>"))
+    requests = stage(map_texts(texts, ask, f"{BLOCKS}, batch long, documents array<struct<{fields}>>"))
     lanes = measure(requests.groupBy("shard").agg(F.ceil(F.sum("entries") / task_words).alias("lanes")))
     # A shard without counts has to answer as well, so each gets an empty block.
     nothing = F.lit(pack(np.zeros(0, np.int64), np.zeros(0))).alias("block")
@@ -275,7 +275,7 @@ def _vocabulary(texts: DataFrame, size: int, shard_words: int) -> Vocabulary:
             yield pa.record_batch({"word": hashes, "seen": seen})
 
     with scratch(texts.sparkSession):
-        partial = texts.mapInArrow(count_words, "word long, seen long")
+        partial = map_texts(texts, count_words, "word long, seen long")
         counts = stage(partial.groupBy("word").agg(F.sum("seen").alias("seen")))
         # A text of n words has fewer than sqrt(2n) different frequencies.
         spectrum = counts.groupBy("seen").count().toArrow().sort_by([("seen", "descending")])

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotally.llm.corpus import join_documents, whole_text, without
+from aerotally.llm.corpus import join_documents, map_texts, whole_text, without
 from aerotally.llm.words import (
     Runs,
     distinct,
@@ -155,7 +155,7 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
             }
             yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], **columns})
 
-    return texts.mapInArrow(sign, "doc_id long, text_hash long, set_id long, n_shingles long, buckets array<long>")
+    return map_texts(texts, sign, "doc_id long, text_hash long, set_id long, n_shingles long, buckets array<long>")
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:
@@ -202,7 +202,7 @@ def _links_to_pivots(members: DataFrame, candidates: DataFrame, similarity: Simi
 
     pairs = members.select(F.col("set_id").alias("src"), F.col("pivot.set_id").alias("dst"), "pivot")
     halves = salted_join(pairs.where("src != dst").distinct(), candidates.toDF("dst", "other_text"), ["dst"])
-    return halves.join(candidates.toDF("src", "text"), "src").mapInArrow(confirm, pairs.schema)
+    return map_texts(halves.join(candidates.toDF("src", "text"), "src"), confirm, pairs.schema)
 
 
 def _left_apart(members: DataFrame, spokes: DataFrame) -> DataFrame:

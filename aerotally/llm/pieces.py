@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.llm.corpus import whole_text
+from aerotally.llm.corpus import map_texts, whole_text
 from aerotally.llm.words import SLICE_BYTES, Runs, Words, runs_of, slices, text_bytes, text_slices
 from aerotally.session import send_with_tasks
 
@@ -245,7 +245,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, decode: bool = False) -
             yield encoded.append_column("text", decoder.decode(ids)) if decode else encoded
 
     schema = "doc_id long, ids array<int>" + (", text string" if decode else "")
-    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(encode, schema)
+    return map_texts(docs.select(F.col("doc_id").cast("long"), whole_text()), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.convnet import ConvNet, Weights
-from aerotally.llm.corpus import bounded_sample, language, whole_text
+from aerotally.llm.corpus import bounded_sample, language, map_texts, whole_text
 from aerotally.llm.words import text_slices
 from aerotally.operators.joins import lookup
 from aerotally.operators.lineage import scratch, stage
@@ -66,7 +66,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield batch.drop_columns("text").append_column("score", pa.array(scores))
 
     texts = docs.select(F.col("doc_id").cast("long"), language(), whole_text())
-    return texts.mapInArrow(score, "doc_id long, lang string, score double")
+    return map_texts(texts, score, "doc_id long, lang string, score double")
 
 
 def calibrate_thresholds(scores: DataFrame, labels: DataFrame, least_examples: int = 10) -> DataFrame:
