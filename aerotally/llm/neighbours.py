@@ -33,6 +33,7 @@ MOST_HASHES = 32
 # The width of a slot, in distances from a vector to its last wanted neighbour.
 SLOT_WIDTH = 3.0
 HASHED_AT_ONCE = 256
+ROWS_IN_CACHE = 512
 
 
 @dataclass(frozen=True)
@@ -78,6 +79,39 @@ class HashFamily:
         return buckets, places - slots, steps
 
 
+class Cell:
+    """The vectors of the buckets that one task holds."""
+
+    def __init__(self, rows: pa.Table):
+        rows = rows.sort_by("bucket")
+        self.buckets, self.ids = rows["bucket"].to_numpy(), rows["vec_id"].to_numpy()
+        self.vectors = _matrix(rows["embedding"])
+        self.squares = np.einsum("ij,ij->i", self.vectors, self.vectors)
+
+    def nearest(self, query_id: int, query: np.ndarray, probes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` nearest other ids in the probed buckets, with their exact distances.
+
+        Dot products give each squared distance up to a known rounding error. Only the vectors that can then
+        still be among the nearest are measured component by component.
+        """
+        starts = np.searchsorted(self.buckets, probes)
+        met = ranges(starts, np.searchsorted(self.buckets, probes, "right") - starts)
+        met, width = met[self.ids[met] != query_id], self.vectors.shape[1]
+        query, beyond = np.split(np.pad(query, (0, max(width - len(query), 0))), [width])
+        chunks = np.split(met, range(ROWS_IN_CACHE, len(met), ROWS_IN_CACHE))
+        scale = self.squares[met] + query @ query + beyond @ beyond
+        rough = scale - 2 * np.concatenate([self.vectors.take(chunk, axis=0) @ query for chunk in chunks])
+        error = scale * 4 * (width + 2) * np.finfo(np.float64).eps
+        for wanted in (k * 4**widenings for widenings in count(1)):
+            bound = np.partition(rough + error, wanted)[wanted] if wanted < len(met) else np.inf
+            close = met[~(rough - error > bound)]
+            ids, squares = self.ids[close], np.square(self.vectors[close] - query).sum(axis=1) + beyond @ beyond
+            ranking = np.lexsort((ids, np.sqrt(squares)))
+            best = ranking[np.sort(np.unique(ids[ranking], return_index=True)[1])[:k]]
+            if len(close) == len(met) or (len(best) == k and squares[best[-1]] <= bound):
+                return ids[best], np.sqrt(squares[best])
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """The stored ``vec_id``, ``embedding`` and ``buckets`` of the vectors, for searches of ``k`` neighbours."""
@@ -118,16 +152,11 @@ class VectorIndex:
         k = self.k
 
         def rerank(held: pa.Table, requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            order = np.argsort(held["bucket"].to_numpy())
-            buckets = held["bucket"].to_numpy()[order]
-            ids, vectors = held["vec_id"].to_numpy(), _matrix(held["embedding"])
+            part = Cell(held)
             for batch in requests:
                 lists = runs_of(batch["embedding"]).each(), runs_of(batch["probes"]).each()
                 for query_id, query, probes in zip(batch["query_id"].to_numpy(), *lists):
-                    starts = np.searchsorted(buckets, probes)
-                    met = order[ranges(starts, np.searchsorted(buckets, probes, "right") - starts)]
-                    met = met[ids[met] != query_id]
-                    found, scores = _closest(ids[met], _distances(vectors[met], query), k)
+                    found, scores = part.nearest(query_id, query.astype(np.float64), probes, k)
                     yield pa.record_batch({"query_id": np.full(len(found), query_id), "vec_id": found, "score": scores})
 
         cells = max(task_count(rows.sparkSession), math.ceil(self.rows.rows * tables / self.task_rows))
@@ -223,17 +252,3 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, least_width: int = 1) -> np.nda
     matrix = np.zeros((len(vectors), runs.sizes().max(initial=least_width)))
     matrix[np.arange(matrix.shape[1]) < runs.sizes()[:, None]] = runs.values
     return matrix
-
-
-def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Euclidean distances to a query of any length. ``vectors`` is overwritten."""
-    shared, beyond = np.split(query.astype(np.float64), [vectors.shape[1]])
-    vectors[:, : len(shared)] -= shared
-    return np.sqrt(np.square(vectors, out=vectors).sum(axis=1) + beyond @ beyond)
-
-
-def _closest(ids: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` nearest different ids with their distances."""
-    ranking = np.lexsort((ids, distances))
-    best = ranking[np.sort(np.unique(ids[ranking], return_index=True)[1])[:k]]
-    return ids[best], distances[best]
