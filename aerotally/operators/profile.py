@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.functions.amounts import or_zero, sum_where
@@ -39,15 +39,14 @@ def profile_columns(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def constant_columns(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The columns with at most one non-null value in a group, with that value and their number of nulls."""
-
-    def summary(name: str) -> Column:
-        values = column(name)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.max(values).cast("string").alias("constant_value"),
-            (F.count("*") - F.count(values)).alias("null_count"),
-            F.min(values).eqNullSafe(F.max(values)).alias("_constant"),
+    counts = value_counts(df, [name for name in df.columns if name not in by], by)
+    return (
+        counts.groupBy(*by, "column_name")
+        .agg(
+            F.count("member_value").alias("_values"),
+            F.max("member_value").alias("constant_value"),
+            or_zero(sum_where(F.col("member_value").isNull(), "row_count")).alias("null_count"),
         )
-
-    summaries = F.array(*[summary(name) for name in df.columns if name not in by]).alias("_columns")
-    return df.groupBy(*by).agg(summaries).select(*by, F.inline("_columns")).where("_constant").drop("_constant")
+        .where(F.col("_values") <= 1)
+        .drop("_values")
+    )
