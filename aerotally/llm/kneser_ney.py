@@ -5,8 +5,9 @@ As in Brants et al. ("Large Language Models in Machine Translation", 2007), a tr
 backs off to, so one join scores it. The shard follows from the middle word. A frequent middle word is spread over
 several shards by the first word, and its bigrams are copied to each.
 
-Only tables with one line per word are broadcast. The vocabulary bounds them: it takes the commonest words, up to
-about two million, and any others are counted together as the unknown word and share its chance evenly.
+Every word is modelled, however many there are. The commonest, up to about two million, are listed: they have short
+ids and their own figures are broadcast. Any other goes by its hash, and its figures are joined to the shards whose
+bigrams hold it. The length of the list changes the traffic but not the scores.
 """
 
 from __future__ import annotations
@@ -25,7 +26,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.corpus import language, map_texts, whole_text
-from aerotally.llm.ngram_blocks import BLOCKS, ID_BITS, ID_MASK, add_up, deal, firsts, last_two, look_up, pack, unpack
+from aerotally.llm.ngram_blocks import (
+    BLOCKS,
+    FIRST,
+    LAST,
+    MIDDLE,
+    RADIX,
+    SIGN_BIT,
+    add_up,
+    deal,
+    first_two,
+    firsts,
+    keys_of,
+    last_two,
+    look_up,
+    pack,
+    summed,
+    unpack,
+)
 from aerotally.llm.shard_join import join_shards
 from aerotally.llm.words import Runs, bounds_of, mix, ranges, spaced_words, text_slices
 from aerotally.operators.joins import lookup
@@ -36,7 +54,8 @@ from aerotally.session import send_with_tasks, task_count, unless_configured
 send_with_tasks(__name__)
 
 UNKNOWN, START, END, FIRST_WORD = range(4)
-LARGEST_VOCABULARY = ID_MASK + 1 - FIRST_WORD
+LONGEST_LIST = RADIX - FIRST_WORD
+FIGURES = ("chance", "total", "backoff")
 # Used where too little text leaves the estimated discounts undefined or out of range.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # A task sorts and deals out this many words at a time.
@@ -47,35 +66,43 @@ PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 
 class Vocabulary(NamedTuple):
-    """The sorted ``hashes`` of the words with their ``ids``, and by id the shards that a middle word is spread over."""
+    """The sorted ``hashes`` of the listed words with their ``ids``, and by id the shards of a middle word."""
 
     hashes: np.ndarray
     ids: np.ndarray
     first_shard: np.ndarray
     spread: np.ndarray
     shards: int
-    words_left_out: int
+    rare_words: int
 
     def trigrams(self, texts: pa.Array) -> Runs:
-        """The key of each word and of the end of each text, with two start marks before the first."""
+        """The trigram of each word and of the end of each text, with two start marks before the first."""
         words = spaced_words(texts).hashes()
-        sizes = words.sizes()
+        sizes, hashes = words.sizes(), words.values.view(np.int64)
+        word_ids = look_up(self.hashes, self.ids, hashes, hashes | SIGN_BIT if self.rare_words else UNKNOWN)
         bounds = bounds_of(sizes + 3)
-        ids = np.full(bounds[-1], START)
-        ids[ranges(bounds[:-1] + 2, sizes)] = look_up(self.hashes, self.ids, words.values.view(np.int64), UNKNOWN)
+        ids = np.full(bounds[-1], START, word_ids.dtype)
+        ids[ranges(bounds[:-1] + 2, sizes)] = word_ids
         ids[bounds[1:] - 1] = END
-        keys = (ids[1:-1] << ID_BITS | ids[:-2]) << ID_BITS | ids[2:]
-        return Runs(keys[ids[2:] != START], bounds_of(sizes + 1))
+        trigrams = np.column_stack([ids[1:-1], ids[:-2], ids[2:]])
+        return Runs(trigrams.compress(ids[2:] != START, axis=0), bounds_of(sizes + 1))
+
+    def homes(self, middle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first shard of each middle word, and the number of shards that it is spread over."""
+        listed, is_rare = np.maximum(middle, UNKNOWN), middle < 0
+        first_shard = self.first_shard[listed].astype(np.int32)
+        first_shard[is_rare] = middle[is_rare] % self.shards
+        return first_shard, self.spread[listed].astype(np.int32)
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
-        middle, first = trigrams >> 2 * ID_BITS, trigrams >> ID_BITS & ID_MASK
-        return (first % self.spread[middle] + self.first_shard[middle]) % self.shards
+        first_shard, spread = self.homes(trigrams[:, MIDDLE])
+        return (trigrams[:, FIRST] % spread + first_shard) % self.shards
 
 
 class Smoothing(NamedTuple):
-    """A word's own ``chance`` and its ``total`` and ``backoff`` as a context; by count, the discounts.
+    """A listed word's own ``chance`` and its ``total`` and ``backoff`` as a context; by count, the discounts.
 
-    Most words are rare and have the same figures, so these are stored once and each id has its ``line`` in them.
+    Most words have the same figures as many others, so these are stored once and each id has its ``line`` in them.
     """
 
     line: np.ndarray
@@ -88,7 +115,7 @@ class Smoothing(NamedTuple):
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``counts`` holds the blocks of each shard; ``is_trigram`` tells them from those of continuation counts."""
+    """A row of ``counts`` gives a ``shard`` a ``block`` of n-grams of one ``length``, or the figures of a ``word``."""
 
     vocabulary: Broadcast
     smoothing: Broadcast
@@ -100,24 +127,48 @@ class Shard:
     """The part of a model that scores the trigrams of one shard."""
 
     def __init__(self, counts: pa.Table, smoothing: Smoothing):
-        self.smoothing = smoothing
-        self.trigrams, seen = add_up(counts["block"].filter(counts["is_trigram"]).to_pylist())
-        starts = firsts(self.trigrams >> ID_BITS)
-        totals, taken = np.add.reduceat(seen, starts), smoothing.trigram_discounts[np.minimum(seen, 3)]
-        self.contexts = self.trigrams[starts] >> ID_BITS
-        self.backoffs = (np.add.reduceat(taken, starts) / totals).astype(np.float32)
-        self.trigram_chances = ((seen - taken) / totals.repeat(np.diff(starts, append=len(seen)))).astype(np.float32)
-        self.bigrams, seen = add_up(counts["block"].filter(pc.invert(counts["is_trigram"])).to_pylist())
+        def counted(length: int) -> tuple[np.ndarray, np.ndarray]:
+            return add_up(counts["block"].filter(pc.equal(counts["length"], length)).to_pylist(), length)
+
+        rare = pa.RecordBatch.from_struct_array(counts["word"].combine_chunks().drop_null()).sort_by("id")
+        self.listed_lines, self.rare_words = smoothing.line, rare["id"].to_numpy()
+        self.rare_lines = len(smoothing.chance) + np.arange(len(rare))
+        self.chance, total, self.backoff = (np.append(getattr(smoothing, name), rare[name]) for name in FIGURES)
+        self._index_trigrams(*counted(3), smoothing.trigram_discounts)
+        bigrams, seen = counted(2)
         kept = seen - smoothing.bigram_discounts[np.minimum(seen, 3)]
-        self.bigram_chances = (kept / smoothing.total[smoothing.line[self.bigrams >> ID_BITS]]).astype(np.float32)
-
-    def chances(self, trigrams: np.ndarray) -> np.ndarray:
-        middle, last = trigrams >> 2 * ID_BITS, trigrams & ID_MASK
-        line = self.smoothing.line
-        chance = self.smoothing.backoff[line[middle]] * self.smoothing.chance[line[last]]
-        chance += look_up(self.bigrams, self.bigram_chances, last_two(trigrams), 0)
-        chance *= look_up(self.contexts, self.backoffs, trigrams >> ID_BITS, 1)
-        return chance + look_up(self.trigrams, self.trigram_chances, trigrams, 0)
+        self.bigrams = keys_of(bigrams)
+        self.bigram_chances = (kept / total[self._lines(bigrams[:, MIDDLE])]).astype(np.float32)
+
+    def surprisals(self, trigrams: np.ndarray) -> np.ndarray:
+        """Terms that add up to the surprisal of a text.
+
+        A shard may not know a rare last word's own chance, but then it has not seen the bigram either, and that
+        chance is a mere factor. So it is always left out, and charged to the next trigram, whose middle word it is.
+        """
+        middle, last = self._lines(trigrams[:, MIDDLE]), self._lines(trigrams[:, LAST])
+        chance = self.backoff[middle] * self.chance[last]
+        chance += look_up(self.bigrams, self.bigram_chances, keys_of(last_two(trigrams)), 0)
+        chance *= look_up(self.contexts, self.context_backoffs, keys_of(first_two(trigrams)), 1)
+        chance += look_up(self.trigrams, self.trigram_chances, keys_of(trigrams), 0)
+        deferred, due = trigrams[:, LAST] < 0, trigrams[:, MIDDLE] < 0
+        chance[deferred] /= self.chance[last[deferred]]
+        chance[due] *= self.chance[middle[due]]
+        return -np.log(chance)
+
+    def _index_trigrams(self, trigrams: np.ndarray, seen: np.ndarray, discount: np.ndarray) -> None:
+        self.trigrams, contexts = keys_of(trigrams), np.sort(keys_of(first_two(trigrams)))
+        self.contexts = contexts[firsts(contexts)]
+        context, taken = np.searchsorted(self.contexts, keys_of(first_two(trigrams))), discount[np.minimum(seen, 3)]
+        totals = np.bincount(context, seen)
+        self.context_backoffs = (np.bincount(context, taken) / totals).astype(np.float32)
+        self.trigram_chances = ((seen - taken) / totals[context]).astype(np.float32)
+
+    def _lines(self, words: np.ndarray) -> np.ndarray:
+        """Where the figures of each word are. One that the shard does not know has those of the unknown word."""
+        lines, is_rare = self.listed_lines[np.maximum(words, UNKNOWN)].astype(np.int64), words < 0
+        lines[is_rare] = look_up(self.rare_words, self.rare_lines, words[is_rare], lines[is_rare])
+        return lines
 
 
 def discounts(rare: Iterable[int]) -> np.ndarray:
@@ -131,47 +182,50 @@ def discounts(rare: Iterable[int]) -> np.ndarray:
     return np.array([0, *FALLBACK_DISCOUNTS])
 
 
-def fit_trigrams(
-    trusted: DataFrame, vocabulary_size: int = LARGEST_VOCABULARY, shard_words: int = 1_000_000
-) -> TrigramModel:
+def fit_trigrams(trusted: DataFrame, listed_words: int = LONGEST_LIST, shard_words: int = 1_000_000) -> TrigramModel:
     """Count every ``text`` of ``trusted``, with one shard for each ``shard_words`` words.
 
-    Words are split at white space and keep their case and punctuation, since those tell prose from junk.
+    Words are split at white space and keep their case and punctuation, since those tell prose from junk. At most
+    ``listed_words`` of them are broadcast.
     """
-    if not 0 < vocabulary_size <= LARGEST_VOCABULARY:
-        raise ValueError(f"The vocabulary can have 1 to {LARGEST_VOCABULARY} words, not {vocabulary_size}")
+    if not 0 <= listed_words <= LONGEST_LIST:
+        raise ValueError(f"Up to {LONGEST_LIST} words can be listed, not {listed_words}")
     spark = trusted.sparkSession
     with scratch(spark) as keep, unless_configured(spark, PROMPT_SHUFFLE_CLEANUP):
         texts = trusted.select(whole_text())
-        vocabulary = _vocabulary(texts, vocabulary_size, shard_words)
+        vocabulary = _vocabulary(texts, listed_words, shard_words)
         shared, shards = spark.sparkContext.broadcast(tuple(vocabulary)), vocabulary.shards
 
         def count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = Vocabulary(*shared.value)
-            for _, trigrams in _gathered(batches, known.trigrams):
-                keys, counts = np.unique(trigrams.values, return_counts=True)
-                yield deal(keys, counts, known.shard_of(keys))
+            for _, runs in _gathered(batches, known.trigrams):
+                grams, counts = summed(runs.values)
+                yield deal(grams, counts, known.shard_of(grams))
 
         def count_continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, _ in _unpacked(batches):
-                keys, counts = np.unique(last_two(keys), return_counts=True)
-                yield deal(keys, counts, mix(keys.view(np.uint64)).view(np.int64) % shards)
+            for longer, _ in _unpacked(batches):
+                grams, counts = summed(last_two(longer))
+                yield deal(grams, counts, mix(keys_of(grams).view(np.uint64)).view(np.int64) % shards)
 
         def copy_to_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = Vocabulary(*shared.value)
-            for keys, counts in _unpacked(batches):
-                first, spread = (table[keys >> ID_BITS].astype(np.int64) for table in (known.first_shard, known.spread))
-                for start, end in pairwise([*firsts(np.cumsum(spread) // BATCH_WORDS), len(keys)]):
+            for grams, counts in _unpacked(batches):
+                first, spread = known.homes(grams[:, MIDDLE])
+                for start, end in pairwise([*firsts(np.cumsum(spread) // BATCH_WORDS), len(grams)]):
                     copies = np.repeat(np.arange(start, end), spread[start:end])
-                    yield deal(keys[copies], counts[copies], ranges(first[start:end], spread[start:end]) % shards)
-
-        trigrams = keep(_totals(map_texts(texts, count_trigrams, BLOCKS)))
-        bigrams = stage(_totals(trigrams.mapInArrow(count_continuations, BLOCKS)))
-        smoothing = _smoothing(trigrams, bigrams, len(vocabulary.spread))
-        orders = {True: trigrams, False: keep(bigrams.mapInArrow(copy_to_trigrams, BLOCKS))}
-    counts = union_all(
-        blocks.select("shard", "block", F.lit(flag).alias("is_trigram")) for flag, blocks in orders.items()
-    )
+                    yield deal(grams[copies], counts[copies], ranges(first[start:end], spread[start:end]) % shards)
+
+        trigrams = keep(_totals(map_texts(texts, count_trigrams, BLOCKS), 3))
+        bigrams = stage(_totals(trigrams.mapInArrow(count_continuations, BLOCKS), 2))
+        bigram_discounts, trigram_discounts = _discounts_of(bigrams), _discounts_of(trigrams)
+        words, floor = _word_figures(bigrams, bigram_discounts, len(vocabulary.ids) + vocabulary.rare_words)
+        smoothing = Smoothing(*_listed(words, floor, len(vocabulary.spread)), bigram_discounts, trigram_discounts)
+        copied = keep(bigrams.mapInArrow(copy_to_trigrams, BLOCKS))
+        parts = [
+            blocks.select("shard", "block", F.lit(length).alias("length"))
+            for length, blocks in ((3, trigrams), (2, copied))
+        ]
+        counts = union_all([*parts, keep(_rare_words_by_shard(copied, words))])
     return TrigramModel(shared, spark.sparkContext.broadcast(tuple(smoothing)), shards, counts)
 
 
@@ -198,9 +252,9 @@ def _scored(texts: DataFrame, model: TrigramModel, task_words: int) -> DataFrame
         """A batch's blocks, in which each trigram has its document's number. The first lists the documents."""
         known = Vocabulary(*vocabulary.value)
         for number, (rows, trigrams) in enumerate(_gathered(batches, known.trigrams)):
-            order = np.argsort(trigrams.values)
-            keys = trigrams.values[order]
-            blocks = deal(keys, trigrams.owners()[order], known.shard_of(keys))
+            order = np.argsort(keys_of(trigrams.values))
+            grams = trigrams.values.take(order, axis=0)
+            blocks = deal(grams, trigrams.owners()[order], known.shard_of(grams))
             listed = rows.append_column("n_words", pa.array(trigrams.sizes() - 1)).to_struct_array()
             documents = pa.ListArray.from_arrays([0] + [len(listed)] * len(blocks), listed)
             batch = np.full(len(blocks), number << 32 | TaskContext.get().partitionId())
@@ -208,31 +262,28 @@ def _scored(texts: DataFrame, model: TrigramModel, task_words: int) -> DataFrame
 
     def answer(counts: pa.Table, requests: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = Shard(counts, Smoothing(*smoothing.value))
-        sharing = math.log(max(Vocabulary(*vocabulary.value).words_left_out, 1))
         for batch in requests:
             sums = []
-            for keys, owners in _unpacked([batch]):
-                surprisal = sharing * ((keys & ID_MASK) == UNKNOWN) - np.log(np.minimum(shard.chances(keys), 1))
-                steps = np.bincount(owners, np.rint(surprisal / NATS_PER_STEP))
-                sums.append(pack(np.flatnonzero(steps), steps[steps > 0]))
+            for grams, owners in _unpacked([batch]):
+                steps = np.bincount(owners, np.rint(shard.surprisals(grams) / NATS_PER_STEP))
+                sums.append(pack(np.argwhere(steps), steps[steps != 0]))
             yield pa.record_batch({"batch": batch["batch"], "block": pa.array(sums, pa.binary())})
 
     def conclude(listing: pa.Table, answers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.RecordBatch.from_struct_array(listing["documents"][0].values)
-        owners, steps = add_up(block for batch in answers for block in batch["block"].to_pylist())
-        nats = np.bincount(owners, steps, len(rows)) * NATS_PER_STEP
+        owners, steps = add_up(_blocks(answers), 1)
+        nats = np.bincount(owners.ravel(), steps, len(rows)) * NATS_PER_STEP
         yield rows.append_column("perplexity", pa.array(np.exp(nats / (rows["n_words"].to_numpy() + 1))))
 
     fields = "doc_id long, lang string, n_words long"
     requests = stage(map_texts(texts, ask, f"{BLOCKS}, batch long, documents array<struct<{fields}>>"))
     lanes = measure(requests.groupBy("shard").agg(F.ceil(F.sum("entries") / task_words).alias("lanes")))
-    # A shard without counts has to answer as well, so each gets an empty block.
-    nothing = F.lit(pack(np.zeros(0, np.int64), np.zeros(0))).alias("block")
-    counts = model.counts.union(lanes.frame.select("shard", nothing, F.lit(True)))
+    # A shard without counts has to answer as well, so each gets an empty row.
+    counts = union_all([model.counts, lanes.frame.select("shard")])
     copies = lookup(counts, lanes, "shard").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     dealt = lookup(requests, lanes, "shard").withColumn("lane", F.pmod(F.xxhash64("batch"), "lanes"))
     place = (F.col("lane") * model.shards + F.col("shard")).alias("place")
-    held, asked = copies.select(place, "is_trigram", "block"), dealt.select(place, "batch", "block")
+    held, asked = copies.select(place, "length", "block", "word"), dealt.select(place, "batch", "block")
     answers = join_shards(held, asked, "place", answer, "batch long, block binary")
     listings = requests.where(F.size("documents") > 0).select("batch", "documents")
     return join_shards(listings, answers, "batch", conclude, f"{fields}, perplexity double")
@@ -262,12 +313,16 @@ def _gathered(
         yield take()
 
 
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
+    return (block.as_py() for batch in batches for block in batch["block"])
+
+
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (unpack(block.as_py()) for batch in batches for block in batch["block"])
+    return map(unpack, _blocks(batches))
 
 
 def _vocabulary(texts: DataFrame, size: int, shard_words: int) -> Vocabulary:
-    """The commonest words, numbered by frequency. Words that are equally common are taken all or none."""
+    """List the commonest words, numbered by frequency. Words that are equally common are taken all or none."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words in _gathered(batches, lambda part: spaced_words(part).hashes()):
@@ -286,7 +341,8 @@ def _vocabulary(texts: DataFrame, size: int, shard_words: int) -> Vocabulary:
     hashes, seen = (column.to_numpy() for column in chosen.columns)
     words, documents = int(frequencies @ types), texts.count()
     shards = max(1, math.ceil((words + documents) / shard_words))
-    as_middle = np.concatenate([[words - seen.sum(), documents, 0], seen])
+    # The unknown word's entry serves every word outside the list, so it allows for the commonest of those.
+    as_middle = np.concatenate([[too_rare, documents, 0], seen])
     spread = np.minimum(2 * as_middle // shard_words + 1, shards)
     order = np.argsort(hashes)
     first_shard = bounds_of(spread)[:-1] % shards
@@ -295,44 +351,67 @@ def _vocabulary(texts: DataFrame, size: int, shard_words: int) -> Vocabulary:
     return Vocabulary(hashes[order], ids, *places, shards, int(types.sum()) - len(hashes))
 
 
-def _totals(blocks: DataFrame) -> DataFrame:
+def _totals(blocks: DataFrame, length: int) -> DataFrame:
     """One block per shard with the sums of its counts, and the numbers of ``rare`` n-grams seen one to four times."""
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = add_up(block for batch in batches for block in batch["block"].to_pylist())
+        grams, counts = add_up(_blocks(batches), length)
         rare = np.bincount(np.minimum(counts, 5), minlength=5)[1:5]
-        yield pa.record_batch({"shard": [key[0].as_py()], "block": [pack(keys, counts)], "rare": [rare]})
+        yield pa.record_batch({"shard": [key[0].as_py()], "block": [pack(grams, counts)], "rare": [rare]})
 
     shards = blocks.repartition(task_count(blocks.sparkSession), "shard").groupBy("shard")
     return shards.applyInArrow(add, "shard long, block binary, rare array<long>")
 
 
-def _smoothing(trigrams: DataFrame, bigrams: DataFrame, size: int) -> Smoothing:
-    rare = [F.coalesce(F.sum(F.col("rare")[place]), F.lit(0)) for place in range(4)]
-    bigram_discounts, trigram_discounts = (discounts(blocks.agg(*rare).first()) for blocks in (bigrams, trigrams))
-    names = ["word", "preceded", "total", "once", "twice", "more"]
+def _discounts_of(totals: DataFrame) -> np.ndarray:
+    return discounts(totals.agg(*[F.sum(F.col("rare")[place]) for place in range(4)]).first())
+
+
+def _word_figures(bigrams: DataFrame, bigram_discounts: np.ndarray, types: int) -> tuple[DataFrame, float]:
+    """The ``id`` and :data:`FIGURES` of every word, and the chance of a word that is not among the ``types`` seen."""
+    names = ["id", "preceded", "total", "once", "twice", "more"]
 
     def count_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in _unpacked(batches):
-            weights = (counts, counts == 1, counts == 2, counts > 2)
-            sums = [np.bincount(keys & ID_MASK, minlength=size)]
-            sums += [np.bincount(keys >> ID_BITS, weight, size) for weight in weights]
-            words = np.flatnonzero(sums[0] + sums[1])
-            yield pa.record_batch([words, *(column[words].astype(np.int64) for column in sums)], names=names)
-
-    by_word = bigrams.mapInArrow(count_by_word, ", ".join(f"{name} long" for name in names)).groupBy("word")
-    taken = sum(F.sum(name) * float(discount) for name, discount in zip(names[3:], bigram_discounts[1:]))
-    summed = by_word.agg(F.sum("preceded"), F.sum("total"), taken).toArrow()
-    words, *sums = (column.to_numpy() for column in summed.columns)
-    preceded, total, taken = (np.bincount(words, column, size) for column in sums)
-
-    word_discounts = discounts(np.count_nonzero(preceded == count) for count in range(1, 5))
-    kept = preceded - word_discounts[np.minimum(preceded, 3).astype(int)]
-    chance = kept / max(preceded.sum(), 1)
-    chance += (1 - chance.sum()) / (size - 1)
-    backoff = np.where(total > 0, taken / np.maximum(total, 1), 1)
-    figures = pa.py_buffer(np.column_stack([chance, total, backoff]))
-    encoded = pa.Array.from_buffers(pa.binary(figures.size // size), size, [None, figures]).dictionary_encode()
-    lines = np.frombuffer(b"".join(encoded.dictionary.to_pylist())).reshape(-1, 3)
-    line_of_word = encoded.indices.to_numpy().astype(np.min_scalar_type(len(lines)))
-    return Smoothing(line_of_word, *lines.T, bigram_discounts, trigram_discounts)
+        for grams, counts in _unpacked(batches):
+            ids = np.unique(grams)
+            before, after = np.searchsorted(ids, grams.T)
+            sums = [np.bincount(after, minlength=len(ids))]
+            sums += [np.bincount(before, weight, len(ids)) for weight in (counts, counts == 1, counts == 2, counts > 2)]
+            yield pa.record_batch([column.astype(np.int64) for column in (ids, *sums)], names=names)
+
+    partial = bigrams.mapInArrow(count_by_word, ", ".join(f"{name} long" for name in names))
+    words = stage(partial.groupBy("id").agg(*[F.sum(name).alias(name) for name in names[1:]]))
+    preceded, total = F.col("preceded"), F.col("total")
+    spectrum = [F.count_if(preceded == count) for count in range(1, 5)]
+    pairs, oftener, *rare = words.agg(F.sum(preceded), F.count_if(preceded > 2), *spectrum).first()
+    word_discounts = discounts(rare)
+    floor = float(word_discounts[1:] @ [*rare[:2], oftener] / pairs if pairs else 1) / (types + 2)
+    kept = preceded - F.get(F.lit(word_discounts.tolist()), F.least(preceded, F.lit(3)).cast("int"))
+    taken = sum(F.col(name) * float(discount) for name, discount in zip(names[3:], bigram_discounts[1:]))
+    backoff = F.when(total > 0, taken / total).otherwise(1.0)
+    return words.select("id", kept / (pairs or 1) + floor, total.cast("double"), backoff).toDF("id", *FIGURES), floor
+
+
+def _listed(words: DataFrame, floor: float, size: int) -> tuple[np.ndarray, ...]:
+    """The line of each of the ``size`` listed ids, and the :data:`FIGURES` on each line."""
+    ids, *columns = (column.to_numpy() for column in words.where(F.col("id") >= 0).toArrow().columns)
+    figures = np.tile([floor, 0, 1], (size, 1))
+    figures[ids] = np.column_stack(columns)
+    whole_lines = pa.Array.from_buffers(pa.binary(figures[0].nbytes), size, [None, pa.py_buffer(figures)])
+    encoded = whole_lines.dictionary_encode()
+    lines = np.frombuffer(b"".join(encoded.dictionary.to_pylist())).reshape(-1, len(FIGURES))
+    return encoded.indices.to_numpy().astype(np.min_scalar_type(len(lines))), *lines.T
+
+
+def _rare_words_by_shard(bigrams: DataFrame, words: DataFrame) -> DataFrame:
+    """For each ``shard``, the figures of every unlisted ``word`` in its bigrams."""
+
+    def mention(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, (grams, _) in zip(batch["shard"].to_pylist(), _unpacked([batch])):
+                ids = np.unique(grams[grams < 0]).astype(np.int64)
+                yield pa.record_batch({"shard": np.full(len(ids), shard), "id": ids})
+
+    mentioned = bigrams.mapInArrow(mention, "shard long, id long").distinct()
+    rare = words.where(F.col("id") < 0).hint("merge")
+    return mentioned.join(rare, "id").select("shard", F.struct("id", *FIGURES).alias("word"))

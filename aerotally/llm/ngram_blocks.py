@@ -1,7 +1,7 @@
-"""N-grams as integers, and sorted runs of them packed into compressed blocks, a few bytes to each.
+"""N-grams as rows of word ids, and sorted runs of them packed into compressed blocks, a few bytes to each.
 
-An n-gram's key holds its last word in the low bits and its context above them. A trigram's context has the middle
-word first, so sorting brings together the trigrams that back off to the same bigrams.
+A common word's id is a number below :data:`RADIX`, and a rare word's id is its hash with the sign bit set. A trigram's
+row has the middle word first, so sorting brings together the trigrams that back off to the same bigrams.
 """
 
 from __future__ import annotations
@@ -17,62 +17,89 @@ from aerotally.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-ID_BITS = 21
-ID_MASK = (1 << ID_BITS) - 1
+# Three digits of this base fit 63 bits, and since it is odd, multiplying by it loses no bit of a hash.
+RADIX = (1 << 21) - 3
+SIGN_BIT = np.iinfo(np.int64).min
+MIDDLE, FIRST, LAST = range(3)
 BLOCKS = "shard long, entries long, block binary"
-HEADER = "<q3B"
+HEADER = "<qB"
+HEADER_BYTES = struct.calcsize(HEADER)
+
+
+def keys_of(grams: np.ndarray) -> np.ndarray:
+    """One number for each n-gram. Those of common words sort as their rows do, and any other is a hash."""
+    keys = np.zeros(len(grams), np.int64)
+    for words in grams.T:
+        keys *= RADIX
+        keys += words
+    return keys
+
+
+def first_two(trigrams: np.ndarray) -> np.ndarray:
+    """The context of each trigram's last word."""
+    return trigrams[:, :LAST]
 
 
 def last_two(trigrams: np.ndarray) -> np.ndarray:
-    """The key of the bigram that each trigram ends in."""
-    return (trigrams >> 2 * ID_BITS) << ID_BITS | (trigrams & ID_MASK)
+    """The bigram that each trigram ends in."""
+    return trigrams[:, ::LAST]
 
 
-def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Sorted keys and their non-negative values.
+def pack(grams: np.ndarray, values: np.ndarray) -> bytes:
+    """N-grams and a whole number for each. Sorted ones take the least room.
 
-    Contexts are stored as steps from the one before, and so are the words within a context. Like bytes of all
+    While an n-gram agrees with the one before, its words are stored as steps from that one's. Like bytes of all
     numbers lie together, to compress well.
     """
-    steps, words = np.diff(keys >> ID_BITS, prepend=0), keys & ID_MASK
-    columns = (steps, np.where(steps, words, np.diff(words, prepend=0)), values.astype("<i8"))
-    widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
-    planes = b"".join(
-        column.view(np.uint8)[byte::8].tobytes() for column, width in zip(columns, widths) for byte in range(width)
-    )
-    return struct.pack(HEADER, len(keys), *widths) + pa.compress(planes, "zstd", asbytes=True)
+    columns, agrees = [], np.ones(len(grams), bool)
+    for words in grams.T:
+        steps = np.diff(words, prepend=0)
+        columns.append(_planes(np.where(agrees, steps, words)))
+        agrees &= steps == 0
+    columns.append(_planes(values))
+    body = pa.compress(b"".join(planes.tobytes() for planes in columns), "zstd", asbytes=True)
+    return struct.pack(HEADER, len(grams), len(columns)) + bytes(map(len, columns)) + body
 
 
 def unpack(block: bytes) -> tuple[np.ndarray, np.ndarray]:
-    size, *widths = struct.unpack_from(HEADER, block)
-    raw = pa.decompress(block[struct.calcsize(HEADER) :], size * sum(widths), "zstd", asbytes=True)
-    planes, columns = iter(np.frombuffer(raw, np.uint8).reshape(sum(widths), size)), []
-    for width in widths:
-        columns.append(np.zeros(size, "<i8"))
-        for byte in range(width):
-            columns[-1].view(np.uint8)[byte::8] = next(planes)
-    steps, word_steps, values = columns
-    reached = np.cumsum(word_steps)
-    before_context = np.maximum.accumulate(np.where(steps, reached - word_steps, 0))
-    return np.cumsum(steps) << ID_BITS | (reached - before_context), values
-
-
-def deal(keys: np.ndarray, values: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys as one row of :data:`BLOCKS` for each of their shards."""
+    """The n-grams and values of a block. Without rare words, the ids are 32-bit numbers."""
+    size, count = struct.unpack_from(HEADER, block)
+    widths, body = block[HEADER_BYTES : HEADER_BYTES + count], block[HEADER_BYTES + count :]
+    planes = np.frombuffer(pa.decompress(body, size * sum(widths), "zstd", asbytes=True), np.uint8)
+    *columns, values = np.split(planes.reshape(sum(widths), size), np.cumsum(list(widths[:-1])))
+    grams, agrees = np.empty((size, count - 1), np.int32 if max(widths[:-1]) < 4 else np.int64), np.ones(size, bool)
+    for words, stored in zip(grams.T, map(_numbers, columns)):
+        reached, restart = np.cumsum(stored), np.maximum.accumulate(np.where(agrees, 0, np.arange(size)))
+        words[:] = reached - (reached - stored)[restart]
+        agrees &= stored == 0
+    return grams, _numbers(values)
+
+
+def deal(grams: np.ndarray, values: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
+    """Sorted n-grams as one row of :data:`BLOCKS` for each of their shards."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     parts = [order[start:end] for start, end in pairwise([*firsts(shards[order]), len(order)])]
     return pa.record_batch(
         {
             "shard": pa.array([shards[part[0]] for part in parts], pa.int64()),
             "entries": pa.array([len(part) for part in parts], pa.int64()),
-            "block": pa.array([pack(keys[part], values[part]) for part in parts], pa.binary()),
+            "block": pa.array([pack(grams.take(part, axis=0), values[part]) for part in parts], pa.binary()),
         }
     )
 
 
-def add_up(blocks: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of some blocks, sorted, with the sums of their values. Memory follows the result's size."""
-    parts, waiting = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+def summed(grams: np.ndarray, values: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams in the order of their keys, each with the sum of its values or else its count."""
+    keys = keys_of(grams)
+    order = np.argsort(keys)
+    starts = firsts(keys[order])
+    sums = np.diff(starts, append=len(keys)) if values is None else np.add.reduceat(values[order], starts)
+    return grams.take(order[starts], axis=0), sums
+
+
+def add_up(blocks: Iterable[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of one ``length`` in some blocks, :func:`summed`. Memory follows the result's size."""
+    parts, waiting = [(np.zeros((0, length), np.int32), np.zeros(0, np.int64))], 0
     for block in blocks:
         parts.append(unpack(block))
         waiting += len(parts[-1][0])
@@ -82,22 +109,35 @@ def add_up(blocks: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def firsts(ordered: np.ndarray) -> np.ndarray:
-    """Where each run of equal non-negative numbers starts."""
-    return np.flatnonzero(np.diff(ordered, prepend=-1))
+    """Where each run of equal numbers starts."""
+    is_new = np.ones(len(ordered), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    return np.flatnonzero(is_new)
 
 
-def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float | np.ndarray) -> np.ndarray:
     """The value of each ``wanted`` key in a sorted table."""
     if not len(keys):
-        return np.full(len(wanted), missing, values.dtype)
+        return np.zeros(len(wanted), values.dtype) + missing
     places = np.searchsorted(keys[:-1], wanted)
     return np.where(keys[places] == wanted, values[places], missing)
 
 
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, values = map(np.concatenate, zip(*parts))
+    grams, values = map(np.concatenate, zip(*parts))
     parts.clear()
-    order = np.argsort(keys, kind="stable")
-    keys, values = keys[order], values[order]
-    starts = firsts(keys)
-    return keys[starts], np.add.reduceat(values, starts)
+    return summed(grams, values)
+
+
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """One line for each byte that any of the numbers uses, lowest first."""
+    unsigned = numbers.astype("<i8").view("<u8")
+    width = (int(unsigned.max(initial=0)).bit_length() + 7) // 8
+    return unsigned.view(np.uint8).reshape(-1, 8).T[:width].copy()
+
+
+def _numbers(planes: np.ndarray) -> np.ndarray:
+    numbers = np.zeros(planes.shape[1], "<i8")
+    for byte, plane in enumerate(planes):
+        numbers.view(np.uint8)[byte::8] = plane
+    return numbers

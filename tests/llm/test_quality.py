@@ -14,10 +14,8 @@ from tests.support import rows
 class TextbookModel:
     """Interpolated modified Kneser-Ney, straight from its definition."""
 
-    def __init__(self, texts, least_count=1):
-        seen = Counter(word for text in texts for word in (text or "").split())
-        self.words = {word for word in seen if seen[word] >= least_count}
-        self.left_out = max(len(seen) - len(self.words), 1)
+    def __init__(self, texts):
+        self.words = {word for text in texts for word in (text or "").split()}
         self.following, self.discounts = defaultdict(dict), {}
         counts = Counter(trigram for text in texts for trigram in self.trigrams(text))
         for context_length in (2, 1, 0):
@@ -39,9 +37,7 @@ class TextbookModel:
 
     def perplexity(self, text):
         grams = Counter(self.trigrams(text))
-        chances = {
-            gram: self.chance(gram[:2], gram[2]) / (self.left_out if gram[2] == "<unk>" else 1) for gram in grams
-        }
+        chances = {gram: self.chance(gram[:2], gram[2]) for gram in grams}
         return math.exp(-sum(times * math.log(chances[gram]) for gram, times in grams.items()) / grams.total())
 
 
@@ -54,16 +50,15 @@ def test_discounts_follow_the_published_estimates():
     assert tuple(discounts([9, 0, 0, 0])[1:]) == FALLBACK_DISCOUNTS
 
 
-@pytest.mark.parametrize("least_count", [1, 3])
-def test_sharded_perplexities_equal_the_textbook_ones(spark, least_count):
+@pytest.mark.parametrize("listed_words", [0, 30, 1000])
+def test_sharded_perplexities_equal_the_textbook_ones_however_many_words_are_listed(spark, listed_words):
     rng = random.Random(1)
     trusted = [None, "", *(sentence(rng, rng.randint(1, 60)) for _ in range(200))]
     texts = [None, "", "unseen words only", trusted[5], "ka lo " * 300_000, *(sentence(rng, 30) for _ in range(20))]
-    textbook = TextbookModel(trusted, least_count)
-    assert sum(
-        textbook.chance(tuple(WORDS[:2]), word) for word in [*textbook.words, "<unk>", "</s>"]
-    ) == pytest.approx(1)
-    model = fit_trigrams(documents(spark, trusted), len(textbook.words), shard_words=700)
+    textbook = TextbookModel(trusted)
+    outcomes = [*textbook.words, "<unk>", "</s>"]
+    assert sum(textbook.chance(tuple(WORDS[:2]), word) for word in outcomes) == pytest.approx(1)
+    model = fit_trigrams(documents(spark, trusted), listed_words, shard_words=700)
     assert model.counts.select("shard").distinct().count() > 5
     scored = rows(perplexities(documents(spark, texts), model, waves=2, task_words=100_000), "doc_id", "perplexity")
     np.testing.assert_allclose([score for _, score in scored], [textbook.perplexity(text) for text in texts], rtol=1e-5)

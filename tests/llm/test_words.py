@@ -6,12 +6,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aerotally.llm.corpus import bounded_sample
-from aerotally.llm.ngram_blocks import add_up, pack, unpack
+from aerotally.llm.ngram_blocks import RADIX, SIGN_BIT, add_up, pack, unpack
 from aerotally.llm.words import distinct, plain_words, shingles, spaced_words, text_slices
 from tests.llm.support import shingle_set
 from tests.support import rows
 
 TEXTS = st.lists(st.text("ab \n\t\0é梦\x1c", max_size=40), min_size=1, max_size=6)
+WORD_IDS = st.integers(0, RADIX - 1) | st.sampled_from([3, SIGN_BIT + 0x3F58476D1CE4E5B9, -0x1E3779B97F4A7C15])
 
 
 @settings(deadline=None, database=None)
@@ -43,12 +44,16 @@ def test_slices_keep_every_row_and_never_cut_a_text():
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(0, 2**63 - 1), st.integers(0, 2**40)))
-def test_blocks_round_trip_and_add_up(counts):
-    keys = np.array(sorted(counts), np.int64)
-    block = pack(keys, np.array([counts[key] for key in keys.tolist()], np.int64))
-    assert dict(zip(*(part.tolist() for part in unpack(block)))) == counts
-    assert dict(zip(*(part.tolist() for part in add_up([block] * 3)))) == {key: 3 * counts[key] for key in counts}
+@given(st.lists(st.tuples(WORD_IDS, WORD_IDS, WORD_IDS, st.integers(-(2**40), 2**40))))
+def test_blocks_keep_and_add_up_any_trigrams(entries):
+    lines = np.array(entries, np.int64).reshape(-1, 4)
+    block = pack(lines[:, :3], lines[:, 3])
+    assert np.column_stack(unpack(block)).tolist() == lines.tolist()
+    expected = Counter()
+    for *gram, value in entries:
+        expected[tuple(gram)] += 2 * value
+    grams, sums = add_up([block, block], 3)
+    assert sorted(zip(map(tuple, grams.tolist()), sums.tolist())) == sorted(expected.items())
 
 
 def test_a_sample_is_bounded_and_independent_of_partitions(spark):
