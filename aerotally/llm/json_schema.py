@@ -1,12 +1,20 @@
 """Checking JSON values against JSON Schemas that are themselves data, with DataFrame operations only.
 
-The keywords understood are type, enum, const, minimum, maximum, minLength, maxLength, minItems, maxItems, required,
-properties, additionalProperties and items, at any depth, and the schemas true and false. Others are ignored.
+These keywords are understood at any depth, as are the schemas true and false. Others are ignored.
+
+- Any value: type, enum, const, allOf, anyOf, oneOf, not, and $ref to a place in the same schema.
+- Numbers: minimum, maximum, exclusiveMinimum, exclusiveMaximum, multipleOf.
+- Strings: minLength, maxLength, pattern.
+- Arrays: minItems, maxItems, uniqueItems, prefixItems, items.
+- Objects: minProperties, maxProperties, required, properties, additionalProperties.
+
+Checks fan out from the top, one level of nesting in each pass. A check beneath anyOf, oneOf or not knows its
+``choice`` and its ``option`` there. The choices are then settled from the deepest up, by counting failed options.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,71 +23,194 @@ from aerotally.functions.json import json_type
 from aerotally.operators.lineage import measure, stage
 from aerotally.operators.reshape import union_all
 
+# How many of a keyword's schemas have to accept a value: at least, and at most.
+CHOICES = {"anyOf": (1, None), "oneOf": (1, 1), "not": (0, 0)}
+
 
 def schema_violations(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For the JSON texts ``value`` and ``schema`` of each row, its ``keys`` and every ``violation``.
+    """For the JSON texts ``value`` and ``schema`` of each row, the ``keys`` that identify it and every ``violation``.
 
-    A violation reads ``<path>: <keyword>``. Each pass checks one level of nesting, as deep as the schemas go.
+    A violation reads ``<path>: <keyword>``, and a failed choice is one violation. A pattern that is no regular
+    expression accepts nothing, and nor does a reference that leads nowhere or in a circle.
     """
-    level, found = values.select(*keys, F.lit("$").alias("path"), "value", "schema"), []
+    level = values.select(
+        F.struct(*keys).alias("key"),
+        F.when(F.col("schema").contains("$ref"), F.col("schema")).alias("root"),
+        F.lit("").alias("trail"),
+        F.lit("$").alias("path"),
+        "value",
+        "schema",
+        F.lit(None).cast("string").alias("choice"),
+        F.lit(0).alias("option"),
+        _no_references().alias("followed"),
+    )
+    check, found, choices = _checker(), [], []
     while True:
-        parsed = level.withColumns({name: F.parse_json(name) for name in ("value", "schema")})
-        value = F.col("value")
-        opened = parsed.withColumns(dict(kind=json_type(value), members=_members(value), elements=_elements(value)))
-        judged = opened.select(*keys, _violations().alias("violations"), _children().alias("children"))
-        checked = measure(judged, stage, children=F.sum(F.size("children")))
-        found.append(checked.frame.select(*keys, F.explode("violations").alias("violation")))
+        checked = measure(check(level), stage, children=F.sum(F.size("children")), choices=F.sum(F.size("choices")))
+        found.append(checked.frame.select("key", "choice", "option", F.explode("violations").alias("violation")))
+        if checked.metrics["choices"]:
+            choices.append(checked.frame.select("key", "choice", "option", F.inline("choices")))
         if not checked.metrics["children"]:
-            return union_all(found)
-        level = checked.frame.select(*keys, F.inline("children"))
+            break
+        children = checked.frame.select("key", "root", "trail", F.posexplode("children").alias("number", "child"))
+        level = children.select("key", "root", F.concat_ws(".", "trail", "number").alias("trail"), "child.*")
+    faults = union_all(found)
+    for deepest in reversed(choices):
+        faults = faults.union(stage(_failed_choices(deepest, faults)))
+    return faults.where(F.isnull("choice")).select("key.*", "violation")
 
 
-def _keyword(name: str, kind: str = "variant") -> Column:
-    return F.try_variant_get("schema", f"$.{name}", kind)
-
+def _checker() -> Callable[[DataFrame], DataFrame]:
+    """Gives each check its own ``violations``, the ``choices`` that it opens and the ``children`` that follow it.
 
-def _members(value: Column) -> Column:
-    return value.try_cast("map<string, variant>")
+    The expressions are large, so they are built once for all passes.
+    """
+    value, parsed = F.col("value"), {name: F.parse_json(name) for name in ("value", "schema")}
+    parts = {"kind": json_type(value), "members": _members(value), "elements": _elements(value), "target": _target()}
+    outcomes = [_violations().alias("violations"), _choices().alias("choices"), _children().alias("children")]
+    carried = ["key", "root", "trail", "choice", "option"]
+    return lambda level: level.withColumns(parsed).withColumns(parts).select(*carried, *outcomes)
 
 
-def _elements(value: Column) -> Column:
-    return value.try_cast("array<variant>")
+def _failed_choices(choices: DataFrame, faults: DataFrame) -> DataFrame:
+    failed = faults.dropna(subset="choice").groupBy("key", "choice").agg(F.count_distinct("option"))
+    passed = F.col("options") - F.coalesce("failed", F.lit(0))
+    counted = choices.join(failed.toDF("key", "name", "failed"), ["key", "name"], "left")
+    return counted.where((passed < F.col("least")) | (passed > F.col("most"))).select(faults.columns)
 
 
 def _violations() -> Column:
     value, kind = F.col("value"), F.col("kind")
     number = F.when(kind == "number", value.try_cast("double"))
-    length = F.when(kind == "string", F.length(value.try_cast("string")))
-    items = F.array_size("elements")
+    text, items = F.when(kind == "string", value.try_cast("string")), F.array_size("elements")
     types = F.coalesce(_keyword("type", "array<string>"), F.split(_keyword("type", "string"), ","))
+    remainders = [F.try_mod(value.try_cast(as_), _keyword("multipleOf", as_)) for as_ in ("decimal(38, 18)", "double")]
+    different = F.array_size(F.array_distinct(F.transform("elements", lambda element: F.to_json(element))))
     broken = {
         "not allowed": F.to_json("schema") == "false",
+        "$ref": _keyword("$ref").isNotNull() & F.isnull("target"),
         "type": ~F.arrays_overlap(types, F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))),
         "enum": ~F.exists(_elements(_keyword("enum")), lambda option: F.to_json(option) == F.to_json(value)),
         "const": F.to_json(_keyword("const")) != F.to_json(value),
+        "exclusiveMinimum": _limit("exclusiveMinimum") >= number,
+        "exclusiveMaximum": _limit("exclusiveMaximum") <= number,
+        "multipleOf": (kind == "number") & (F.coalesce(*remainders) != 0),
+        "pattern": _mismatches(text, _keyword("pattern", "string")),
+        "uniqueItems": F.when(_keyword("uniqueItems", "boolean"), different < items),
+    }
+    limits = {
+        ("minimum", "maximum"): number,
+        ("minLength", "maxLength"): F.length(text),
+        ("minItems", "maxItems"): items,
+        ("minProperties", "maxProperties"): F.array_size(F.map_keys("members")),
     }
-    limits = {("minimum", "maximum"): number, ("minLength", "maxLength"): length, ("minItems", "maxItems"): items}
     for (least, most), measured in limits.items():
-        broken |= {least: measured < _keyword(least, "double"), most: measured > _keyword(most, "double")}
-    own = F.array(*[F.when(fails, F.concat("path", F.lit(f": {name}"))) for name, fails in broken.items()])
+        broken |= {least: measured < _limit(least), most: measured > _limit(most)}
+    own = F.array(*[F.when(fails, _violation(name)) for name, fails in broken.items()])
     absent = F.array_except(_keyword("required", "array<string>"), F.map_keys("members"))
     missing = F.transform(absent, lambda name: F.concat("path", F.lit("."), name, F.lit(": required")))
-    return F.array_compact(F.concat(own, F.coalesce(missing, F.array())))
+    return F.array_compact(_chained(own, missing))
+
+
+def _choices() -> Column:
+    def opened(keyword: str, least: int, most: int | None) -> Column:
+        return F.struct(
+            _choice_name(keyword).alias("name"),
+            F.array_size(_options(keyword)).alias("options"),
+            F.lit(least).alias("least"),
+            F.lit(most).cast("int").alias("most"),
+            _violation(keyword).alias("violation"),
+        )
+
+    possible = F.array(*[opened(keyword, *wanted) for keyword, wanted in CHOICES.items()])
+    return F.filter(possible, lambda choice: choice["options"] > 0)
 
 
 def _children() -> Column:
-    """The members and elements that the schema says something about, each with its path and its own schema."""
+    """The checks of the value's members and elements, and those of the value itself against further schemas."""
 
-    def child(path: Column, value: Column, schema: Column) -> Column:
-        return F.struct(path.alias("path"), F.to_json(value).alias("value"), F.to_json(schema).alias("schema"))
+    def child(schema: Column, **changed: Column) -> Column:
+        same = {name: F.col(name) for name in ("path", "choice", "option", "followed")}
+        fields = same | {"value": F.to_json("value"), "schema": F.to_json(schema)} | changed
+        return F.when(schema.isNotNull(), F.struct(*[field.alias(name) for name, field in fields.items()]))
 
     def member(entry: Column) -> Column:
         declared = F.try_element_at(_members(_keyword("properties")), entry["key"])
-        schema = F.coalesce(declared, _keyword("additionalProperties"))
-        return child(F.concat_ws(".", "path", entry["key"]), entry["value"], schema)
+        schema, path = F.coalesce(declared, _keyword("additionalProperties")), F.concat_ws(".", "path", entry["key"])
+        return child(schema, path=path, value=F.to_json(entry["value"]), followed=_no_references())
 
     def element(value: Column, place: Column) -> Column:
-        return child(F.format_string("%s[%d]", "path", place), value, _keyword("items"))
+        schema = F.coalesce(F.get(_elements(_keyword("prefixItems")), place), _keyword("items"))
+        path = F.format_string("%s[%d]", "path", place)
+        return child(schema, path=path, value=F.to_json(value), followed=_no_references())
+
+    def options(keyword: str) -> Column:
+        name = _choice_name(keyword)
+        return F.transform(_options(keyword), lambda schema, number: child(schema, choice=name, option=number))
+
+    checks = _chained(
+        F.transform(F.map_entries("members"), member),
+        F.transform("elements", element),
+        F.array(child(F.col("target"), followed=F.array_append("followed", _keyword("$ref", "string")))),
+        F.transform(_options("allOf"), lambda schema: child(schema)),
+        *map(options, CHOICES),
+    )
+    return F.array_compact(checks)
+
+
+def _target() -> Column:
+    """The schema that ``$ref`` points to (RFC 6901), unless it has already been followed for this value."""
+
+    def descend(node: Column, token: Column) -> Column:
+        name = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        return F.coalesce(F.try_element_at(_members(node), name), F.get(_elements(node), name.try_cast("int")))
+
+    reference = _keyword("$ref", "string")
+    tokens = F.split(F.try_url_decode(F.replace(reference, F.lit("+"), F.lit("%2B"))), "/")
+    steps = F.filter(tokens, lambda token, place: place > 0)
+    is_new = (F.get(tokens, 0) == "#") & ~F.array_contains("followed", reference)
+    return F.when(is_new, F.aggregate(steps, F.parse_json("root"), descend))
+
+
+def _mismatches(text: Column, pattern: Column) -> Column:
+    """Matching with a malformed pattern would fail the job, so the pattern is compiled on trial first."""
+    compiled = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+    skipped = F.when(F.isnull(pattern) | F.isnull(text), False)
+    return skipped.when(F.isnull(compiled), True).otherwise(~F.regexp_like(text, pattern))
+
+
+def _keyword(name: str, kind: str = "variant") -> Column:
+    return F.try_variant_get("schema", f"$['{name}']", kind)
+
+
+def _limit(keyword: str) -> Column:
+    """Null unless the keyword holds a number. Older drafts give some limits as booleans."""
+    return F.to_json(_keyword(keyword)).try_cast("double")
+
+
+def _options(keyword: str) -> Column:
+    return F.array_compact(F.array(_keyword(keyword))) if keyword == "not" else _elements(_keyword(keyword))
+
+
+def _choice_name(keyword: str) -> Column:
+    return F.concat("trail", F.lit(keyword))
+
+
+def _violation(keyword: str) -> Column:
+    return F.concat("path", F.lit(f": {keyword}"))
+
+
+def _members(value: Column) -> Column:
+    return value.try_cast("map<string, variant>")
+
+
+def _elements(value: Column) -> Column:
+    return value.try_cast("array<variant>")
+
+
+def _no_references() -> Column:
+    return F.array().cast("array<string>")
+
 
-    inner = F.coalesce(F.transform(F.map_entries("members"), member), F.transform("elements", element), F.array())
-    return F.filter(inner, lambda part: part["schema"].isNotNull())
+def _chained(*arrays: Column) -> Column:
+    return F.concat(*[F.coalesce(array, F.array()) for array in arrays])

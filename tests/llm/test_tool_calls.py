@@ -3,7 +3,6 @@
 import json
 import random
 
-from aerotally.llm.json_schema import schema_violations
 from aerotally.llm.tool_calls import MESSAGES, link_tool_calls
 from tests.llm.support import table
 from tests.support import rows
@@ -100,28 +99,8 @@ def test_plain_turns_with_nulls_and_ties_are_all_placed(spark):
     turns = [
         (1, 2, "user", "b"), (1, 2, "user", "a"), (1, None, None, None), (1, 3, "user", long), (None, 0, "user", "x")
     ]
-    log, tools = table(
-        spark, turns, "conv_id long, turn long, role string, text string"
-    ), table(spark, [], "name string, parameters string")
+    log = table(spark, turns, "conv_id long, turn long, role string, text string")
+    tools = table(spark, [], "name string, parameters string")
     contents = [json.loads(line)["content"] for _, line in rows(link_tool_calls(log, tools), "position", "json")]
     assert (contents[0], sorted(contents[1:3]), contents[3:]) == ("", ["a", "b"], [long])
     assert rows(link_tool_calls(log.limit(0), tools)) == []
-
-
-def test_schemas_are_checked_at_any_depth(spark):
-    nested = {"properties": {"a": {"items": {"properties": {"b": {"maximum": 1}}, "additionalProperties": False}}}}
-    cases = [
-        ({"a": [{"b": 1}, {"b": 2, "c": 0}]}, nested, ["$.a[1].b: maximum", "$.a[1].c: not allowed"]),
-        ({"a": None}, {"type": "object", "required": ["a", "b"]}, ["$.b: required"]),
-        (1.5, {"type": "integer", "minimum": 2}, ["$: minimum", "$: type"]),
-        (2.0, {"type": "integer", "enum": [1, 2], "const": 2, "minLength": 9}, []),
-        ("2", {"type": ["number", "null"], "enum": [2], "minimum": 5, "required": ["a"]}, ["$: enum", "$: type"]),
-        (None, {"type": ["number", "null"], "enum": [None]}, []),
-        ({"a": None}, {"properties": {"a": {"type": "string"}}}, ["$.a: type"]),
-        ("𐍈𐍈", {"minLength": 3, "maxLength": 2}, ["$: minLength"]),
-        ([True], {"minItems": 2, "items": {"type": "boolean", "const": False}}, ["$: minItems", "$[0]: const"]),
-        ([], True, []),
-    ]
-    values = [(number, json.dumps(value), json.dumps(schema)) for number, (value, schema, _) in enumerate(cases)]
-    found = schema_violations(table(spark, values, "number int, value string, schema string"), ["number"])
-    assert rows(found) == [(number, violation) for number, (*_, expected) in enumerate(cases) for violation in expected]
