@@ -18,9 +18,8 @@ DECOY = b"\n\nhttp://decoy.invalid/ 0.0.0.0 19990101000000 text/html 5\nWARC/1.1
 
 def record(version, url, block, date="19990203040506", kind="text/html", length=None):
     further = "200 - - 0 old.arc " if version == 2 else ""
-    return f"{url} 192.0.2.7 {date} {kind} {further}{len(block) if length is None else length}\n".encode(
-        
-    ) + block + b"\n"
+    header = f"{url} 192.0.2.7 {date} {kind} {further}{len(block) if length is None else length}\n"
+    return header.encode() + block + b"\n"
 
 
 def archive(version, *records):

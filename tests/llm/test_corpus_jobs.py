@@ -54,9 +54,8 @@ def test_near_duplicate_groups_equal_the_statement(spark, sample_data):
 def test_nearest_vectors_reach_the_recall(spark, sample_data, column):
     vectors = np.array(list(column("embeddings", "embedding").values()))
     truth = {line[0:3:2] for line in brute_force(vectors, range(0, len(vectors), 100), 10)}
-    assert len(
-        truth & set(rows(jobs.find_nearest_vectors(spark, sample_data), "query_id", "vec_id"))
-    ) >= 0.9 * len(truth)
+    found = set(rows(jobs.find_nearest_vectors(spark, sample_data), "query_id", "vec_id"))
+    assert len(truth & found) >= 0.9 * len(truth)
 
 
 def test_toxicity_is_predicted_on_held_out_documents(spark, sample_data, column):

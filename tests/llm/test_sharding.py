@@ -63,7 +63,6 @@ def test_no_documents_give_no_shards(spark):
 def test_full_shards_can_swap_but_not_grow():
     lot = Row("lot", "shard", "target", "size", "gain")
     loads = [10, 10, 10]
-    assert sorted(
-        grant_lots([lot(0, 0, 1, 4, 9), lot(1, 1, 0, 4, 9), lot(2, 2, 0, 1, 1)], loads, capacity=10)
-    ) == [0, 1]
+    lots = [lot(0, 0, 1, 4, 9), lot(1, 1, 0, 4, 9), lot(2, 2, 0, 1, 1)]
+    assert sorted(grant_lots(lots, loads, capacity=10)) == [0, 1]
     assert loads == [10, 10, 10]
