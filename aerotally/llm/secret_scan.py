@@ -121,11 +121,12 @@ def label_samples(docs: DataFrame, max_documents: int = 500, max_phrases: int =
     return phrases.select(F.stack(F.lit(2), identifier, F.lit(False), key, F.lit(True)).alias("sample", "is_secret"))
 
 
-def secret_spans(text: Column, model: RandomnessModel) -> Column:
+def secret_spans(text: Column, model: RandomnessModel, whole_matches: bool = False) -> Column:
     """The ``start``, ``end`` and ``kind`` of each secret in a text, by start and then in the order of the rules.
 
     Places count code points from 0 and the end is exclusive. Spans of different kinds may overlap, but the
-    model does not repeat a span that a rule found.
+    model does not repeat a span that a rule found. A span is the secret alone, or with ``whole_matches`` all that
+    its rule matched, so that an assignment starts at its keyword.
     """
 
     def extents(spans: Column) -> Column:
@@ -136,7 +137,10 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
             earlier = F.array(*[F.get(spans, place - back) for back in range(1, len(SHAPES) + 1)])
             return (span["kind"] != LONG_TOKEN.kind) | ~F.arrays_overlap(extents(earlier), extents(F.array(span)))
 
-        return F.transform(F.filter(spans, is_new), lambda span: span.dropFields("rule"))
+        new = F.filter(spans, is_new)
+        if whole_matches:
+            new = F.sort_array(F.transform(new, lambda span: span.withField("start", span["match_start"])))
+        return F.transform(new, lambda span: span.dropFields("rule", "match_start"))
 
     def spans_of(whole: Column) -> Column:
         shaped = [_spans(whole, number, rule, lambda secret: F.lit(True)) for number, rule in enumerate(SHAPES)]
@@ -145,12 +149,12 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
     return let(let(text, spans_of), unrepeated)
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomnessModel, whole_matches: bool = False) -> DataFrame:
     """Each row's ``doc_id`` and :func:`secret_spans` as ``spans``.
 
     Null and empty texts have none. Rows are judged one by one whatever their ids, and other columns are ignored.
     """
-    return docs.select("doc_id", F.explode(F.array(secret_spans(whole_text(), model))).alias("spans"))
+    return docs.select("doc_id", F.explode(F.array(secret_spans(whole_text(), model, whole_matches))).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, marker: str = REDACTED) -> DataFrame:
@@ -181,14 +185,19 @@ def _spans(text: Column, number: int, rule: Rule, accepts: Callable[[Column], Co
     """The spans of one rule. A match ends where the matches and gaps up to it add up to."""
 
     def located(lengths: Column) -> Column:
+        def placed(matched: Column) -> Column:
+            strides = F.zip_with(F.split(text, rule.pattern), matched, lambda gap, match: F.length(gap) + match)
+            both = F.zip_with(matched, lengths, lambda match, secret: F.array(match, secret))
+            return F.zip_with(running(strides, operator.add), both, lambda end, pair: span(end, pair[0], pair[1]))
+
         matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
-        strides = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(running(strides, operator.add), lengths, span)
+        spans = let(F.transform(matches, lambda match: F.length(match)), placed)
         accepted = F.filter(spans, lambda found: found.isNotNull())
         return F.when(F.array_max(lengths).isNotNull(), accepted).otherwise(F.array())
 
-    def span(end: Column, length: Column) -> Column:
+    def span(end: Column, match_length: Column, length: Column) -> Column:
         fields = {"start": end - length, "rule": F.lit(number), "end": end, "kind": F.lit(rule.kind)}
+        fields["match_start"] = end - match_length
         return F.when(length.isNotNull(), F.struct(*[value.alias(name) for name, value in fields.items()]))
 
     def length_if_secret(secret: Column) -> Column:

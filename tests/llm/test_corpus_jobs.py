@@ -99,7 +99,8 @@ def test_secret_digests_equal_those_of_python(spark, sample_data, column):
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         return doc_id, counts["assign"], counts["access"], counts["hex"], sha256(listed), listed
 
-    expected = [summary(doc_id, shaped_spans(text)) for doc_id, text in column("documents", "text").items()]
+    texts = column("documents", "text")
+    expected = [summary(doc_id, shaped_spans(text, whole_matches=True)) for doc_id, text in texts.items()]
     assert rows(jobs.scan_secrets(spark, sample_data)) == expected
 
 

@@ -26,9 +26,9 @@ def model(spark):
     return fit_randomness(label_samples(documents(spark, [None, *(prose(rng, 200) for _ in range(60))])))
 
 
-def shaped_spans(text):
+def shaped_spans(text, whole_matches=False):
     spans = [
-        (*match.span(group), kind)
+        (*match.span(0 if whole_matches else group), kind)
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -81,6 +81,15 @@ def test_a_span_of_a_rule_is_not_repeated_by_the_model(spark, model):
     assert spans_by_row(docs, model) == [[(9, 41, "assign"), (9, 41, "hex")]] * 2
 
 
+def test_a_whole_match_starts_at_its_keyword(spark, model):
+    docs = documents(spark, ['𐍈 Token = "3c094d17c405b9dbbd8819f68cbd3632"', "secret=short api_key:abcdef", None])
+    assert [list(map(tuple, row.spans)) for row in find_secrets(docs, model, True).orderBy("doc_id").collect()] == [
+        [(2, 43, "assign"), (11, 43, "hex")],
+        [(13, 27, "assign")],
+        [],
+    ]
+
+
 def test_the_chains_learn_from_given_labels(spark):
     samples = [("abababab", True), ("cdcdcdcd", False), (None, True), ("", False), ("ab", None)] * 50
     learnt = fit_randomness(table(spark, samples, "sample string, is_secret boolean"))
