@@ -2,6 +2,10 @@
 
 With each set's words ordered from rare to common, two similar sets must share one of their first few words.
 Sets therefore meet on rare words only, and a word that a third of all names carry joins next to nothing.
+
+Over a small alphabet, such as trigrams, no word is rare and most meetings are chance. Each set therefore carries a
+bitmap of its words (Sandes et al., "Bitmap Filter", 2020), which rules those out within the join, before any pair
+is shuffled or stored.
 """
 
 from __future__ import annotations
@@ -12,9 +16,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerotally.functions.arrays import let
 from aerotally.operators.joins import lookup, pair_join
 from aerotally.operators.lineage import checkpoint, measure
 
+BITMAP_LONGS = 4
+
 
 def similar_within(sets: DataFrame, threshold: float, block: Sequence[str] = ()) -> DataFrame:
     """Every pair of distinct ``words`` arrays of one block with at least this similarity, once.
@@ -54,34 +61,64 @@ def _similar_sets(tagged: DataFrame, threshold: float, block: Sequence[str], par
     share = Fraction(threshold).limit_denominator(10_000)
     distinct = tagged.where(F.size("words") > 0).distinct()
     sets = measure(distinct.withColumn("_set", F.monotonically_increasing_id()))
-    ranked = checkpoint(_rarest_first(sets.frame, block))
-
-    def prefixes(side: Column, role: str, overlap: Fraction) -> DataFrame:
-        columns = [side, "_set", F.size("words").cast("bigint"), _prefix(overlap)]
-        return ranked.select(*block, *columns).toDF(*block, "_is_left", f"{role}_set", f"{role}_size", "_word")
-
-    shorter, longer = prefixes(F.col("_is_left"), "_short", 2 * share / (1 + share)), prefixes(partner, "_long", share)
-    short_size, long_size = F.col("_short_size"), F.col("_long_size")
-    close_in_size = (short_size <= long_size) & (short_size * share.denominator >= long_size * share.numerator)
-    pairs = pair_join(shorter, longer, [*block, "_is_left", "_word"]).drop("_word")
-    candidates = pairs.where(close_in_size & (F.col("_short_set") != F.col("_long_set"))).distinct()
+    candidates = _candidates(checkpoint(_rarest_first(sets.frame, block)), share, block, partner)
     for role in ("_short", "_long"):
         words = sets.select(F.col("_set").alias(f"{role}_set"), F.col("words").alias(role))
         candidates = lookup(candidates, words, f"{role}_set")
 
     shared = F.size(F.array_intersect("_short", "_long")).cast("bigint")
-    either = short_size + long_size - shared
+    either = F.col("_short_size") + F.col("_long_size") - shared
     similar = candidates.where(shared * share.denominator >= either * share.numerator)
     return similar.select(*block, "_is_left", "_short", "_long", (shared / either).alias("similarity"))
 
 
+def _candidates(ranked: DataFrame, share: Fraction, block: Sequence[str], partner: Column) -> DataFrame:
+    """The pairs of sets that share a leading word and whose sizes and bitmaps allow this similarity.
+
+    A bit in which two bitmaps differ stands for a word that only one set has, so no similar pair is lost.
+    """
+
+    def bitmap(role: str) -> list[str]:
+        return [f"{role}_bits_{part}" for part in range(BITMAP_LONGS)]
+
+    def prefixes(side: Column, role: str, overlap: Fraction) -> DataFrame:
+        bits = [F.col("_bitmap")[part] for part in range(BITMAP_LONGS)]
+        leading = ranked.select(*block, side, "_set", F.size("words").cast("bigint"), *bits, _prefix(overlap))
+        return leading.toDF(*block, "_is_left", f"{role}_set", f"{role}_size", *bitmap(role), "_word")
+
+    shorter, longer = prefixes(F.col("_is_left"), "_short", 2 * share / (1 + share)), prefixes(partner, "_long", share)
+    short_size, long_size = F.col("_short_size"), F.col("_long_size")
+    close_in_size = (short_size <= long_size) & (short_size * share.denominator >= long_size * share.numerator)
+    unshared = sum(F.bit_count(F.col(a).bitwiseXOR(F.col(b))) for a, b in zip(bitmap("_short"), bitmap("_long")))
+    together = short_size + long_size
+    may_be_similar = (together - unshared) * share.denominator >= (together + unshared) * share.numerator
+    pairs = pair_join(shorter, longer, [*block, "_is_left", "_word"])
+    hopeful = pairs.where(close_in_size & may_be_similar & (F.col("_short_set") != F.col("_long_set")))
+    return hopeful.drop("_word", *bitmap("_short"), *bitmap("_long")).distinct()
+
+
 def _rarest_first(sets: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Reorder each set's words by the number of sets of its block that hold them."""
+    """Reorder each set's words by the number of sets of its block that hold them, and add its ``_bitmap``."""
     members = sets.select(*block, "_is_left", "_set", F.explode("words").alias("_word"))
     repeated = members.groupBy(*block, "_word").agg(F.count("*").alias("_sets")).where(F.col("_sets") > 1)
     counted = lookup(members, repeated, [*block, "_word"], "left").fillna({"_sets": 1})
     ordered = F.sort_array(F.collect_list(F.struct("_sets", "_word")))["_word"]
-    return counted.groupBy(*block, "_is_left", "_set").agg(ordered.alias("words"))
+    ranked = counted.groupBy(*block, "_is_left", "_set").agg(ordered.alias("words"))
+    return ranked.withColumn("_bitmap", _bitmap(F.col("words")))
+
+
+def _bitmap(words: Column) -> Column:
+    """An array of longs in which each word sets the bit that its hash picks."""
+
+    def part(places: Column, number: int) -> Column:
+        def with_bit(bits: Column, place: Column) -> Column:
+            return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64))
+
+        own = F.filter(places, lambda place: F.shiftright(place, 6) == number)
+        return F.aggregate(own, F.lit(0).cast("bigint"), with_bit)
+
+    hashed = F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(64 * BITMAP_LONGS)))
+    return let(hashed, lambda places: F.array(*[part(places, number) for number in range(BITMAP_LONGS)]))
 
 
 def _prefix(overlap: Fraction) -> Column:

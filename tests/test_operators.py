@@ -5,7 +5,7 @@ from itertools import accumulate, combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from aerotally.operators import reshape
+from aerotally.operators import reshape, similarity
 from aerotally.operators.integrity import IntegrityError, check_keys
 from aerotally.operators.joins import lookup, pair_join
 from aerotally.operators.numbering import number_rows, running_total
@@ -108,3 +108,21 @@ def test_key_checks_name_the_offenders(spark):
         check_keys("repeated", frame, ["id"])
     with pytest.raises(IntegrityError, match='dangling key .*"value":5'):
         check_keys("orphaned", frame, ["id", "parent"], {"parent": spark.range(2)})
+
+
+def test_sets_that_meet_by_chance_do_not_leave_the_join(spark, monkeypatch):
+    rng = random.Random(4)
+    first, second = ([sorted(map(str, rng.sample(range(300), 20))) for _ in range(300)] for _ in range(2))
+    first.append(sorted(map(str, range(3000))))
+    second += [first[0][4:], first[-1][1800:]]
+    left, right = (spark.createDataFrame(zip(sets), "words array<string>") for sets in (first, second))
+    compared = []
+
+    def counting(facts, table, on, how="inner"):
+        if on == "_short_set":
+            compared.append(facts.count())
+        return lookup(facts, table, on, how)
+
+    monkeypatch.setattr(similarity, "lookup", counting)
+    assert rows(similar_between(left, right, 0.4), "similarity") == [(0.4,), (0.8,)]
+    assert 2 <= sum(compared) < 20
