@@ -49,6 +49,11 @@ def period_month(column: str = "time_period") -> Column:
     return _bytes_of(column, 1, 2).try_cast("int")
 
 
+def leading_month(column: str = "time_period") -> Column:
+    """The calendar month that any label starts with as ``MM/``, else 0."""
+    return F.when(_bytes_of(column, 1, 3).isin(*MONTH_PREFIXES), period_month(column)).otherwise(0)
+
+
 def month_number(column: str = "time_period") -> Column:
     """A monthly label as a count of months since year 0, so that calendar distance is a subtraction."""
     return period_year(column) * 12 + period_month(column) - 1

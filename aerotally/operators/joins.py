@@ -25,23 +25,27 @@ def fits_broadcast(table: Measured) -> bool:
     return table.size_bytes <= BROADCAST_BYTES.get(table.frame.sparkSession)
 
 
-def lookup(facts: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "inner", stored: bool = False
+) -> DataFrame:
     """Join ``facts`` to a table that has one or a few rows per key.
 
     The table is measured and broadcast if it is small, and otherwise joined by :func:`salted_join`. ``how`` is
-    inner, left, left_semi or left_anti.
+    inner, left, left_semi or left_anti. ``stored`` says that the facts are cheap to read twice and need no copy.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if isinstance(table, DataFrame):
         table = measure(table)
     if fits_broadcast(table):
         return facts.join(F.broadcast(table.frame), keys, how)
-    return salted_join(facts, table.frame, keys, how)
+    return salted_join(facts, table.frame, keys, how, stored)
 
 
-def salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", stored: bool = False
+) -> DataFrame:
     """Store and count the facts, then shuffle both sides with each hot key spread over several tasks."""
-    facts = stage(facts)
+    facts = facts if stored else stage(facts)
     return _grid_join(facts, table.hint("merge"), keys, how, _hot_keys(facts, keys))
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.places import REMAINDER_SUFFIX, is_airport, place_level
+from aerotally.operators.folding import fold_years, unfold_cells
 from aerotally.operators.joins import best_per_key, pair_join
 from aerotally.operators.lineage import checkpoint
 from aerotally.operators.reconcile import reconcile_hierarchy
 from aerotally.plans.code_lists import code_ancestors, code_links
-from aerotally.plans.observations import headline_rows, with_value
+from aerotally.plans.observations import headline_rows, with_value, without
 from aerotally.sources.tables import read_table
 
 RESIDUAL_SUFFIX = f"_UNLISTED{REMAINDER_SUFFIX}"
@@ -28,10 +29,10 @@ def propose_airport_parents(spark: SparkSession, data_dir: str, min_figures: int
 
 def propose_parents(cube: DataFrame, links: DataFrame, min_figures: int = 3) -> DataFrame:
     """Each such ``airport_code`` with its ``area_code``, and how many of its ``figures`` that has ``explained``."""
-    moment = ["base_code", "measure_code", "month_no"]
-    cell = [*moment, "stopover_code"]
+    moment = ["base_code", "measure_code", "time_period"]
+    cell = (*moment, "stopover_code")
     rows = with_value(headline_rows(cube))
-    cells = checkpoint(rows.groupBy(cell).agg(F.sum("obs_value").alias("obs_value")))
+    cells = unfold_cells(checkpoint(fold_years(rows, without(cell, "time_period")))).select(*cell, "obs_value")
     checks = reconcile_hierarchy(cells, cell, "stopover_code", links).where(F.col("difference") > 0)
     excesses = checkpoint(checks.select(*cell, "difference").toDF(*moment, "area_code", "amount"))
     flown = cells.where(is_airport("stopover_code") & (F.col("obs_value") > 0))

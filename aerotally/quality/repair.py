@@ -26,21 +26,23 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.amounts import or_zero
 from aerotally.functions.members import MOVEMENTS, SERVICES, TOTAL_MOVEMENT, member_id
-from aerotally.functions.periods import MONTH_PREFIXES, names_month, period_month, year_label
+from aerotally.functions.periods import MONTH_PREFIXES
 from aerotally.functions.places import place_level
+from aerotally.operators.folding import MONTHS, fold_years, has_rows, in_month, monthly_sums, unfold
 from aerotally.operators.joins import lookup
 from aerotally.operators.lineage import Measured, checkpoint, measure, scratch, stage
 from aerotally.plans.code_lists import code_ancestors, code_links
 from aerotally.plans.observations import valid_rows
 from aerotally.quality import blocks
 from aerotally.quality.code_lists import completed_links
-from aerotally.session import output_folder, run_together
+from aerotally.session import output_folder, run_together, sized_for
 from aerotally.sources.files import write_table
 from aerotally.sources.tables import read_table
 
 # No sum reaches from one sheet into another.
 SHEET = ["base_code", "measure_code", "year"]
 BLOCK_KEY = [*SHEET, "place"]
+SLOTS_PER_MONTH = len(MOVEMENTS) * len(SERVICES)
 
 
 def repair_cube(cube: DataFrame, links: DataFrame) -> DataFrame:
@@ -49,14 +51,22 @@ def repair_cube(cube: DataFrame, links: DataFrame) -> DataFrame:
     That is ``kept``, ``filled`` (missing before), ``corrected`` (by vote) or ``rebalanced`` (by rebuilding).
     ``links`` should come from :func:`completed_links`; an area without a bucket is cut down to its places' sum.
     """
-    published, places = run_together(cube.sparkSession, lambda: stage(_published(cube)), lambda: _places(links))
+    published, listed = run_together(cube.sparkSession, lambda: stage(_published(cube)), lambda: _places(links))
+    places = _in_use(listed, published)
     sheets = measure(
         published.groupBy(SHEET).agg(F.array(F.max("has_year"), F.max("has_direction"), F.lit(True)).alias("expected"))
     )
     voted = stage(_vote(lookup(published, sheets, SHEET), places))
-    rebuilt = lookup(_pack(_rebuild(voted, places), "rebuilt"), sheets, SHEET)
-    totalled = rebuilt.select(*BLOCK_KEY, _on_blocks(blocks.with_totals, "rebuilt").alias("rebuilt"))
-    return _report(lookup(voted.join(totalled, BLOCK_KEY, "full"), places, "place", "left"))
+
+    # A block that takes no figures from others is rebuilt where it lies, without a shuffle.
+    areas = measure(places.frame.where("is_area").select("place", "parent", "is_area"))
+    placed = lookup(voted, areas.select("place", "is_area"), "place", "left", stored=True)
+    alone = placed.where(~_takes_figures()).drop("is_area").withColumnRenamed("finest", "rebuilt")
+    taking = placed.where(_takes_figures()).select(*BLOCK_KEY, _unzipped("published"), "corrected")
+    summed = taking.join(_pack(_rebuild(voted, places), "rebuilt"), BLOCK_KEY, "full")
+    rebuilt = lookup(summed.withColumn("published", _zipped("published")).unionByName(alone), sheets, SHEET)
+    totalled = rebuilt.withColumn("rebuilt", _on_blocks(blocks.with_totals, "rebuilt"))
+    return _report(lookup(totalled, areas, "place", "left"))
 
 
 def repair_cube_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,7 +77,7 @@ def repair_cube_totals(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = output_folder(spark, out_dir)
     cube = read_table(spark, data_dir, "airport_obs")
-    with scratch(spark):
+    with scratch(spark), sized_for(cube):
         links = write_table(completed_links(cube, code_links(spark, data_dir)), f"{out}/links")
         return write_table(repair_cube(cube, links), f"{out}/repaired")
 
@@ -77,18 +87,37 @@ def _on_blocks(function: Callable[..., object], *columns: Column | str) -> Colum
 
 
 def _summed(figures: DataFrame) -> DataFrame:
-    return figures.groupBy(*BLOCK_KEY, "slot").agg(F.sum("amount").alias("amount"))
+    """The sum of each slot that has a value. The months of a movement and service are shuffled as one row."""
+    month, _, _ = _members(F.col("slot"))
+    dated = figures.withColumns({"_month": month, "series": F.col("slot") % SLOTS_PER_MONTH})
+    sums = unfold(dated.groupBy(*BLOCK_KEY, "series").agg(*monthly_sums("amount")), "amount")
+    slot = F.col("_month") * SLOTS_PER_MONTH + F.col("series")
+    return sums.where(F.col("amount").isNotNull()).select(*BLOCK_KEY, slot.alias("slot"), "amount")
 
 
-def _pack(figures: DataFrame, name: str, *aggregates: Column) -> DataFrame:
+def _pack(figures: DataFrame, name: str) -> DataFrame:
     """Gather figures that are already summed per slot into blocks."""
-    return figures.groupBy(BLOCK_KEY).agg(F.collect_list(F.struct("slot", "amount")).alias(name), *aggregates)
+    return figures.groupBy(BLOCK_KEY).agg(F.collect_list(F.struct("slot", "amount")).alias(name))
+
+
+def _unzipped(block: str) -> Column:
+    """A block as a list of slots and one of amounts, which take less than half the room in a shuffle."""
+    return F.struct(F.col(block)["slot"].alias("slot"), F.col(block)["amount"].alias("amount")).alias(block)
+
 
+def _zipped(block: str) -> Column:
+    return F.arrays_zip(F.col(block)["slot"], F.col(block)["amount"]).cast(blocks.BLOCK)
 
-def _credit(rows: DataFrame, block: str, place: str, sign: int = 1) -> DataFrame:
-    """A block's figures, as amounts that count toward the place in the column ``place``."""
-    figures = rows.where(F.col(place).isNotNull()).select(*SHEET, F.col(place).alias("place"), F.inline(block))
-    return figures.withColumn("amount", sign * F.col("amount"))
+
+def _balance(rows: DataFrame, block: str, areas: Column) -> DataFrame:
+    """A block's figures, counted for its own place if that is an area, and against each of ``areas``.
+
+    Both come from one scan, so an area and its places mostly cancel out before the shuffle.
+    """
+    accounts = F.concat(F.array(F.when(F.col("is_area"), F.col("place"))), F.coalesce(areas, F.array()))
+    entries = rows.select(*SHEET, block, F.posexplode(accounts).alias("turn", "place")).where("place IS NOT NULL")
+    amount = F.when(F.col("turn") == 0, F.col("amount")).otherwise(-F.col("amount")).alias("amount")
+    return entries.select(*BLOCK_KEY, "turn", F.inline(block)).select(*BLOCK_KEY, "slot", amount)
 
 
 def _members(slot: Column) -> tuple[Column, Column, Column]:
@@ -98,70 +127,92 @@ def _members(slot: Column) -> tuple[Column, Column, Column]:
 
 
 def _published(cube: DataFrame) -> DataFrame:
-    _, movements, services = blocks.SHAPE
-    month = F.when(names_month(), period_month()).otherwise(0)
+    """The cube's blocks, in ranges of their key, so that a task can add up most of an area's places by itself."""
     movement, service = member_id(F.col("movement_code"), MOVEMENTS), member_id(F.col("service_code"), SERVICES)
-    figures = valid_rows(cube).withColumns(
-        {
-            "year": year_label(),
-            "place": F.col("stopover_code"),
-            "slot": (month * movements + movement) * services + service,
-            "amount": F.col("obs_value"),
-        }
+    position = {"place": F.col("stopover_code"), "series": movement.cast("int") * len(SERVICES) + service}
+    years = fold_years(valid_rows(cube).withColumns(position), ["base_code", "measure_code", *position])
+    ranged = years.withColumnRenamed("_year", "year").repartitionByRange(*BLOCK_KEY)
+
+    def figure(month: int) -> Column:
+        slot = F.col("series") + month * SLOTS_PER_MONTH
+        return F.when(has_rows(month), F.struct(slot.alias("slot"), in_month("obs_value", month).alias("amount")))
+
+    listed = ranged.withColumn("figures", F.array(*map(figure, MONTHS)))
+    return listed.groupBy(BLOCK_KEY).agg(
+        F.array_compact(F.flatten(F.collect_list("figures"))).alias("published"),
+        F.bool_or(has_rows(0)).alias("has_year"),
+        F.bool_or(_members(F.col("series"))[1] != MOVEMENTS.index(TOTAL_MOVEMENT)).alias("has_direction"),
     )
-    month, movement, _ = _members(F.col("slot"))
-    has_direction = F.bool_or(movement != MOVEMENTS.index(TOTAL_MOVEMENT)).alias("has_direction")
-    return _pack(_summed(figures), "published", F.bool_or(month == 0).alias("has_year"), has_direction)
 
 
-def _places(links: DataFrame) -> Measured:
+def _places(links: DataFrame) -> DataFrame:
     """Per place: its ``parent``, all ``areas`` above it, whether it ``is_area``, and its "rest of" ``bucket``."""
     parents = checkpoint(links.groupBy(F.col("place_code").alias("place")).agg(F.min("parent_code").alias("parent")))
     chains = code_ancestors(parents).groupBy(F.col("place_code").alias("place"))
     above = chains.agg(F.collect_list("ancestor_code").alias("areas"))
     bucket = F.min(F.when(place_level("place") == "remainder", F.col("place"))).alias("bucket")
     areas = parents.groupBy("parent").agg(bucket, F.lit(True).alias("is_area")).withColumnRenamed("parent", "place")
-    return measure(parents.join(above, "place", "left").join(areas, "place", "full"))
+    return checkpoint(parents.join(above, "place", "left").join(areas, "place", "full"))
+
+
+def _takes_figures() -> Column:
+    """True for an area or a bucket, the only places that get figures from others."""
+    return F.col("is_area").isNotNull() | (place_level("place") == "remainder")
+
+
+def _in_use(places: DataFrame, published: DataFrame) -> Measured:
+    """The places that have figures or can get some. The others would only keep the list from being broadcast."""
+    mentioned = published.select("place", F.lit(True).alias("mentioned")).distinct()
+    marked = places.join(mentioned, "place", "left")
+    return measure(marked.where(F.col("mentioned") | _takes_figures()).drop("mentioned"))
 
 
 def _vote(published: DataFrame, places: Measured) -> DataFrame:
-    """Each block as ``published``, as ``corrected`` by its sums, and reduced to its ``finest`` figures."""
-    placed = lookup(published, places, "place", "left")
-    terms = _credit(placed.where("is_area"), "published", "place").union(_credit(placed, "published", "parent", -1))
+    """Each block as ``published``, as ``corrected`` if its sums changed it, and reduced to its ``finest`` figures."""
+    placed = lookup(published, places.select("place", "parent", "is_area"), "place", "left", stored=True)
+    terms = _balance(placed, "published", F.array("parent"))
     gaps = measure(_pack(_summed(terms).where(F.col("amount") != 0), "gap"))
-    sums = {"own_gap": ("place", F.col("is_area")), "area_gap": ("parent", F.col("parent").isNotNull())}
-    for name, (area, exists) in sums.items():
-        found = lookup(placed, gaps.select(*SHEET, F.col("place").alias(area), "gap"), [*SHEET, area], "left")
-        placed = found.withColumn(name, F.when(exists, F.coalesce("gap", F.array().cast(blocks.BLOCK)))).drop("gap")
-    voted = placed.withColumn("corrected", _on_blocks(blocks.corrected, "published", *sums))
-    return voted.select(*BLOCK_KEY, "published", "corrected", _on_blocks(blocks.finest, "corrected").alias("finest"))
+
+    def with_gap(rows: DataFrame, name: str, area: str) -> DataFrame:
+        of_area = gaps.select(*SHEET, F.col("place").alias(area), "gap")
+        gap = F.when(F.col(area).isNotNull(), F.coalesce("gap", F.array().cast(blocks.BLOCK)))
+        return lookup(rows, of_area, [*SHEET, area], "left", stored=True).withColumn(name, gap).drop("gap")
+
+    light = placed.withColumn("published", _unzipped("published"))
+    leaves = light.where(F.isnull("is_area")).withColumn("own_gap", F.lit(None).cast(blocks.BLOCK))
+    joined = with_gap(with_gap(light.where("is_area"), "own_gap", "place").unionByName(leaves), "area_gap", "parent")
+    balloted = joined.withColumn("published", _zipped("published"))
+    voted = balloted.withColumn("corrected", _on_blocks(blocks.corrected, "published", "own_gap", "area_gap"))
+    changed = F.col("corrected") != F.sort_array(F.filter("published", lambda figure: figure["amount"] != 0))
+    finest = _on_blocks(blocks.finest, "corrected").alias("finest")
+    return voted.select(*BLOCK_KEY, "published", F.when(changed, F.col("corrected")).alias("corrected"), finest)
 
 
 def _rebuild(voted: DataFrame, places: Measured) -> DataFrame:
-    """The finest figures of every place, with each area as the sum of the places beneath it.
+    """The finest figures of every area and bucket, with each area as the sum of the places beneath it.
 
     What an area publishes beyond those goes into its bucket. The deepest areas go first, and what they take is
     deducted from those above, or the same traffic would be put into several buckets.
     """
 
-    def in_areas(figures: DataFrame, sign: int = 1) -> DataFrame:
-        placed = lookup(figures, places.select("place", "areas"), "place")
-        area, amount = F.explode("areas").alias("place"), (sign * F.col("amount")).alias("amount")
-        return placed.select(*SHEET, area, "slot", amount)
+    def in_areas(placed: DataFrame, *figures: Column | str) -> DataFrame:
+        return placed.withColumn("place", F.explode("areas")).select(*BLOCK_KEY, *figures)
 
-    placed = lookup(voted.select(*BLOCK_KEY, "finest"), places, "place", "left")
-    leaves = _credit(placed.where(F.isnull("is_area")), "finest", "place")
+    placed = lookup(voted.select(*BLOCK_KEY, "finest"), places, "place", "left", stored=True)
+    leaves = placed.where(F.isnull("is_area")).select(*BLOCK_KEY, F.inline("finest"))
+    credited = in_areas(placed.where(F.isnull("is_area")), F.inline("finest"))
     depth = or_zero(F.array_size("areas")).alias("depth")
     buckets = places.select("place", "bucket", depth).where(F.col("bucket").isNotNull())
-    terms = _credit(placed.where("is_area"), "finest", "place").union(in_areas(leaves, -1))
+    terms = _balance(placed, "finest", F.when(F.isnull("is_area"), F.col("areas")))
     while True:
         excess = measure(lookup(_summed(terms).where("amount > 0"), buckets, "place"), stage, deepest=F.max("depth"))
         if not excess.rows:
-            return _summed(leaves.union(in_areas(leaves)))
+            return _summed(leaves.where(place_level("place") == "remainder").union(credited))
         is_due = F.col("depth") == excess.metrics["deepest"]
         surplus = excess.frame.where(is_due).withColumn("place", F.col("bucket")).select(leaves.columns)
-        leaves = leaves.union(surplus)
-        terms = excess.frame.where(~is_due).select(leaves.columns).union(in_areas(surplus, -1))
+        raised = in_areas(lookup(surplus, places.select("place", "areas"), "place", stored=True), "slot", "amount")
+        leaves, credited = leaves.union(surplus), credited.union(raised)
+        terms = excess.frame.where(~is_due).select(leaves.columns).union(raised.withColumn("amount", -F.col("amount")))
 
 
 def _report(compared: DataFrame) -> DataFrame:
@@ -176,7 +227,7 @@ def _report(compared: DataFrame) -> DataFrame:
     repair = (
         F.when(published.isNull(), "filled")
         .when(value == published, "kept")
-        .when(value == or_zero(corrected), "corrected")
+        .when(F.col("corrected").isNotNull() & (value == or_zero(corrected)), "corrected")
         .otherwise("rebalanced")
     )
     month, movement, service = _members(slot)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 import uuid
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -46,6 +47,10 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.aerotally.broadcastBytes", 64 * 1024 * 1024)
 # The number of rows that one join key may give a task before the key is split.
 ROWS_PER_TASK = Setting("spark.aerotally.rowsPerTask", 1_000_000)
+# The number of a cube's rows that one task should sum or sort.
+CUBE_ROWS_PER_TASK = Setting("spark.aerotally.cubeRowsPerTask", 1_000_000)
+# About what a cube's row takes in a shuffle at best, when it shares its codes with the rest of its year.
+SHUFFLE_BYTES_PER_CUBE_ROW = 8
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -75,6 +80,23 @@ def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Abstr
     return configured(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
 
 
+def sized_for(*cubes: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, cut scans and shuffles by the rows of these stored cubes, unless the session says how.
+
+    Spark sizes tasks by compressed bytes. A cube's row takes some fifty times as much in a hash table or a sort as
+    in its file, so tasks of the usual size outgrow their memory and spill. Counting reads only the files' footers.
+    """
+    spark = cubes[0].sparkSession
+    rows_per_task = CUBE_ROWS_PER_TASK.get(spark)
+    tasks = math.ceil(sum(cube.count() for cube in cubes) / rows_per_task)
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(max(tasks, task_count(spark))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(rows_per_task * SHUFFLE_BYTES_PER_CUBE_ROW),
+    }
+    return unless_configured(spark, settings if tasks > spark.sparkContext.defaultParallelism else {})
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process, without separate executors."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -122,6 +122,23 @@ def data_files(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def shuffled_rows(df):
+    """Run a DataFrame and return the number of rows that each of its shuffles carried."""
+
+    def carried(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return carried(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return carried(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
+        children = node.children()
+        return own + [count for place in range(children.size()) for count in carried(children.apply(place))]
+
+    df.collect()
+    return carried(df._jdf.queryExecution().executedPlan())
+
+
 def _columns(table):
     return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
 

@@ -10,8 +10,9 @@ from aerotally.functions.amounts import EXACT
 from aerotally.operators.reconcile import reconcile_hierarchy, violations
 from aerotally.plans.observations import AIRPORT_CELL
 from aerotally.quality import totals
-from aerotally.quality.repair import repair_cube_totals
-from tests.support import obs, rows
+from aerotally.quality.repair import _published, repair_cube_totals
+from aerotally.sources.tables import read_table
+from tests.support import obs, rows, shuffled_rows
 
 PARENTS = {"DE_AAAA": "DE", "DE_BBBB": "DE", "DE_O": "DE", "GB_CCCC": "GB", "DE": "FOREIGN", "GB": "FOREIGN"}
 LISTS = [{"place_code": code, "parent_code": parent} for code, parent in (PARENTS | {"FOREIGN": "TOTAL"}).items()]
@@ -85,3 +86,11 @@ def test_all_totals_of_the_repaired_sample_hold(spark, sample_data, out):
     assert kept > 0.99
     erased = repaired.where("repair = 'rebalanced' AND published > 0 AND obs_value = 0")
     assert erased.count() < 0.0001 * repaired.count()
+
+
+def test_blocks_are_gathered_without_shuffling_single_cells(spark, data):
+    truth = consistent_cube(random.Random(6))
+    folder = data(airport_obs=[obs(value, **dict(zip(POSITION, cell))) for cell, value in truth.items()])
+    gathered = _published(read_table(spark, folder, "airport_obs"))
+    assert max(shuffled_rows(gathered)) == len(truth) // 13
+    assert sorted(figure.amount for row in gathered.collect() for figure in row.published) == sorted(truth.values())
