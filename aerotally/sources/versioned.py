@@ -54,10 +54,13 @@ class VersionedTable:
         stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return stored.select(self.schema.names)
 
-    def replace_partitions(self, df: DataFrame, emptied: Iterable[int] = ()) -> None:
-        """Make ``df`` the whole content of the partitions that it has rows for, and of those in ``emptied``."""
+    def replace_partitions(self, df: DataFrame, emptied: Iterable[int] = (), rebalance: bool = True) -> None:
+        """Make ``df`` the whole content of the partitions that it has rows for, and of those in ``emptied``.
+
+        Rows that already lie together by partition need not ``rebalance``, which is a shuffle.
+        """
         with self._new_version(emptied) as path:
-            write_table(df.select(self.schema.names), path, [self.partition_by])
+            write_table(df.select(self.schema.names), path, [self.partition_by], rebalance)
 
     def put_partition(self, partition: int, df: DataFrame) -> None:
         """Make ``df`` the whole content of one partition, without a shuffle."""

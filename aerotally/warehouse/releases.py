@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aerotally.functions.amounts import sum_where
 from aerotally.functions.periods import month_start, period_year
 from aerotally.functions.places import is_airport
+from aerotally.operators.folding import fold_years, unfold_cells
 from aerotally.operators.joins import lookup
 from aerotally.operators.lineage import measure, scratch, stage
 from aerotally.operators.numbering import number_rows
@@ -28,8 +29,9 @@ from aerotally.plans.observations import (
     monthly_rows,
     once_each,
     valid_rows,
+    without,
 )
-from aerotally.session import output_folder
+from aerotally.session import output_folder, sized_for
 from aerotally.sources.files import write_table
 from aerotally.sources.tables import read_table
 from aerotally.sources.versioned import VersionedTable
@@ -114,26 +116,39 @@ def released_cells(revisions: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_cells(snapshot: DataFrame) -> DataFrame:
-    cells = valid_rows(snapshot).groupBy(*AIRPORT_CELL).agg(F.sum("obs_value").alias("obs_value"))
-    return cells.withColumn("release_no", F.lit(0))
+def _snapshot_cells(snapshot: DataFrame, by_year: bool = False) -> DataFrame:
+    """The cells of release 0. With ``by_year``, a task holds few years."""
+    series = fold_years(valid_rows(snapshot), without(AIRPORT_CELL, "time_period"))
+    return unfold_cells(series.hint("rebalance", "_year") if by_year else series).withColumn("release_no", F.lit(0))
 
 
 def merge_cells(table: VersionedTable, revisions: DataFrame) -> None:
     """Merge revised cells into the stored ones: the highest release of a cell wins, and none is deleted.
 
-    A release must come with all that has arrived of it, since its new sum replaces the one stored for it.
+    A release must come with all that has arrived of it, since its new sum replaces the one stored for it. Only the
+    revised bases and years are shuffled; the other cells of those years are copied from file to file.
     """
-    years = [row[0] for row in valid_rows(revisions).select(period_year()).distinct().collect()]
-    if not years:
-        return
+    with scratch(table.spark):
+        units = valid_rows(revisions).select("base_code", period_year().alias("traffic_year")).distinct()
+        touched = measure(units, years=F.collect_set("traffic_year"))
+        if touched.rows:
+            cells = table.read(touched.metrics["years"])
+            held, others = (lookup(cells, touched, BASE_YEAR, how, stored=True) for how in ("left_semi", "left_anti"))
+            table.replace_partitions(union_all([others, _merged_cells(held, revisions)]), rebalance=False)
+
+
+def _merged_cells(held: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The winner of each cell, in ranges of years. A cell has one row per release here, so no route is a hot key."""
     revised = released_cells(revisions).drop("published_at").withColumn("traffic_year", period_year())
-    is_incoming = F.isnull("outcome")
+    # One number, because ordering by a struct would make Spark sort all rows. An incoming row wins a tie.
+    release = F.coalesce(F.col("release_no").cast("bigint"), F.lit(-(2**32)))
+    precedence = 2 * release + F.isnull("outcome").cast("int")
     merged = (
-        union_all([table.read(years), revised])
+        union_all([held, revised])
+        .repartitionByRange("traffic_year", *ROUTE)
         .groupBy(*AIRPORT_CELL, "traffic_year")
         .agg(
-            F.max_by("obs_value", F.struct("release_no", is_incoming)).alias("obs_value"),
+            F.max_by("obs_value", precedence).alias("obs_value"),
             F.max("release_no").alias("release_no"),
             F.max("first_value").alias("first_value"),
             F.count_if(F.col("outcome") != "inserted").alias("in_snapshot"),
@@ -144,7 +159,7 @@ def merge_cells(table: VersionedTable, revisions: DataFrame) -> None:
         .when(F.col("obs_value").eqNullSafe(F.col("first_value")), "kept")
         .otherwise("updated")
     )
-    table.replace_partitions(merged.withColumn("outcome", outcome))
+    return merged.withColumn("outcome", outcome).drop("in_snapshot")
 
 
 def upsert_revised_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -156,11 +171,14 @@ def upsert_revised_cells(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_folder(spark, out_dir)
     table = VersionedTable(spark, f"{out}/cells", CELLS, "traffic_year")
     if not table.exists():
+        snapshot = first_snapshot(spark, data_dir)
         bookkeeping = {"outcome": F.lit("kept"), "first_value": F.col("obs_value"), "traffic_year": period_year()}
-        table.replace_partitions(_snapshot_cells(first_snapshot(spark, data_dir)).withColumns(bookkeeping))
+        with sized_for(snapshot):
+            table.replace_partitions(_snapshot_cells(snapshot, by_year=True).withColumns(bookkeeping), rebalance=False)
     revisions = read_table(spark, data_dir, "airport_revisions")
-    write_table(invalid_rows(revisions).distinct(), f"{out}/quarantine")
-    merge_cells(table, revisions)
+    with sized_for(table.read(), revisions):
+        write_table(invalid_rows(revisions).distinct(), f"{out}/quarantine")
+        merge_cells(table, revisions)
     return table.read().drop("first_value", "traffic_year")
 
 

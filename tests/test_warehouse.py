@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from aerotally.analytics.star_queries import airport_traffic, sum_territory_traffic
 from aerotally.operators import lineage
+from aerotally.sources import files
 from aerotally.sources.tables import SchemaError, read_table
 from aerotally.sources.versioned import VersionedTable
 from aerotally.specs import spec_sql
 from aerotally.warehouse import facts, refresh, releases, star
 from aerotally.warehouse.dimensions import build_airport_dimension, complete_airport_dimension
-from tests.support import START, assert_same_table, data_files, obs, revision, rows, run_sql
+from tests.support import START, assert_same_table, data_files, obs, revision, rows, run_sql, shuffled_rows
 
 
 def airfield(gazetteer_id, ident, country="DE", name=None):
@@ -210,3 +211,32 @@ def test_territory_sums_count_each_passenger_once(spark, data, out):
     ]
     with pytest.raises(ValueError, match="groupings"):
         sum_territory_traffic(spark, folder, out, [["colour"]])
+
+
+@pytest.fixture
+def shuffles_into(monkeypatch):
+    """Gives a list that fills with the rows of each shuffle on the way into the named table."""
+
+    def watch(table):
+        carried, writer = [], files._writer
+
+        def watching(df, path, *arguments):
+            if f"/{table}/" in path:
+                carried.extend(shuffled_rows(df))
+            return writer(df, path, *arguments)
+
+        monkeypatch.setattr(files, "_writer", watching)
+        return carried
+
+    return watch
+
+
+def whole_years(bases):
+    return [obs(month, f"{month:02}/2024", f"ES_BASE{number}") for number in range(bases) for month in range(1, 13)]
+
+
+def test_a_merge_shuffles_single_cells_only_of_revised_bases(spark, data, shuffles_into):
+    folder = data(airport_obs=whole_years(20), airport_revisions=[revision(1, 1, obs(None, base="ES_BASE0"))])
+    carried, job = shuffles_into("cells"), releases.upsert_revised_cells
+    assert_same_table(job(spark, folder).toArrow(), run_sql(folder, spec_sql(job)))
+    assert max(carried) == 20
