@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from itertools import pairwise
 from typing import ClassVar
@@ -25,6 +26,10 @@ STATE_STORE = {
 }
 STATE_PARTITIONS = "spark.aerotally.statePartitions"
 LEAST_STATE_PARTITIONS_ON_A_CLUSTER = 1024
+# A feed of known size gets one partition up to this many records, and twice as many for four times the records.
+RECORDS_FOR_ONE_STATE_PARTITION = 10_000
+# Leaves room for a feed that starts small.
+LEAST_STATE_PARTITIONS_FOR_A_KNOWN_FEED = 32
 # The column that identifies a record of each source. Records that share it are copies.
 RECORD_IDS = {"api_responses": "response_id", "airport_revisions": "revision_id"}
 
@@ -54,11 +59,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the stored tables say now."""
 
-    def start(self, inbox: str, every: str | None = None, max_bytes: int | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, every: str | None = None, max_bytes: int | None = None, expected_records: int | None = None
+    ) -> StreamingQuery:
         """Follow the Parquet files beneath ``inbox``, going on from the saved progress if there is any.
 
         With ``every``, such as ``"5 minutes"``, the query keeps running; without, it ends when it has caught
-        up. ``max_bytes`` bounds the input of one batch.
+        up. ``max_bytes`` bounds the input of one batch, and ``expected_records`` sizes the state at the first start.
         """
         reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("recursiveFileLookup", True)
         if max_bytes:
@@ -71,7 +78,7 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         # A query copies the session's settings when it starts.
-        partitions = {"spark.sql.shuffle.partitions": str(state_partitions(self.spark))}
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions(self.spark, expected_records))}
         with unless_configured(self.spark, STATE_STORE), configured(self.spark, partitions):
             return writer.start()
 
@@ -83,6 +90,7 @@ class StreamJob(ABC):
         on a table that has grown: it delivers exactly the records that the inbox lacks.
         """
         inbox, record_id = f"{self.folder}/inbox", RECORD_IDS[self.source]
+        recorded = records.count()
         with scratch(self.spark):
             if Folder(self.spark, inbox).names():
                 delivered = self.spark.read.schema(records.schema).parquet(inbox).select(record_id).distinct()
@@ -92,7 +100,7 @@ class StreamJob(ABC):
             later = [F.col("fetched_at") > F.lit(cut).cast("timestamp_ntz") for cut in cuts[:-1]]
             for begun, ended in pairwise([F.lit(True), *later, F.lit(False)]):
                 records.where(begun & ~ended).write.mode("append").parquet(inbox)
-                self.start(inbox).awaitTermination()
+                self.start(inbox, expected_records=recorded).awaitTermination()
         return self.result()
 
     def _store_and_release(self, batch: DataFrame, batch_no: int) -> None:
@@ -100,13 +108,17 @@ class StreamJob(ABC):
             self.store(batch, batch_no)
 
 
-def state_partitions(spark: SparkSession) -> int:
+def state_partitions(spark: SparkSession, records: int | None = None) -> int:
     """The partitions of a stream's state, which are fixed for good at its first start.
 
-    On a cluster the default does not rest on the executors present, since few may have started yet.
+    On a cluster the default does not rest on the executors present, since few may have started yet. Every stateful
+    task reports a metric for every partition, so what a batch sends to the driver grows with the square of their
+    number. Where the ``records`` are known, the partitions therefore grow with their square root.
     """
     if is_local(spark):
         default = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    else:
+    elif records is None:
         default = max(task_count(spark), LEAST_STATE_PARTITIONS_ON_A_CLUSTER)
+    else:
+        default = max(math.isqrt(records // RECORDS_FOR_ONE_STATE_PARTITION), LEAST_STATE_PARTITIONS_FOR_A_KNOWN_FEED)
     return int(spark.conf.get(STATE_PARTITIONS, str(default)))

@@ -174,3 +174,32 @@ def test_state_partitions_do_not_follow_the_executors_that_happen_to_be_up():
     assert runner.state_partitions(cluster) == runner.LEAST_STATE_PARTITIONS_ON_A_CLUSTER
     cluster.conf[runner.STATE_PARTITIONS] = "64"
     assert runner.state_partitions(cluster) == 64
+
+
+def test_the_square_of_the_state_partitions_grows_no_faster_than_the_feed():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    cluster = SimpleNamespace(conf={"spark.sql.shuffle.partitions": "200"}, sparkContext=context)
+    assert [runner.state_partitions(cluster, records) for records in (0, 10**8, 10**10)] == [32, 100, 1000]
+    cluster.conf[runner.STATE_PARTITIONS] = "64"
+    assert runner.state_partitions(cluster, 10**10) == 64
+
+
+@pytest.fixture
+def partitions_on_a_cluster(spark, data, monkeypatch):
+    """Gives the state partitions that a replay of one record would start with on a cluster."""
+
+    def interrupted(writer):
+        raise InterruptedError(int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def chosen_by(replay):
+        with pytest.raises(InterruptedError) as stop:
+            replay(spark, data(airport_revisions=[revision(1, 1, obs(5))]))
+        return stop.value.args[0]
+
+    monkeypatch.setattr(runner, "is_local", lambda session: False)
+    monkeypatch.setattr("pyspark.sql.streaming.DataStreamWriter.start", interrupted)
+    return chosen_by
+
+
+def test_the_queue_sizes_its_state_by_the_feed(partitions_on_a_cluster):
+    assert partitions_on_a_cluster(releases.stream_unknown_airports) == 32
