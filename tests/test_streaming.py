@@ -203,3 +203,7 @@ def partitions_on_a_cluster(spark, data, monkeypatch):
 
 def test_the_queue_sizes_its_state_by_the_feed(partitions_on_a_cluster):
     assert partitions_on_a_cluster(releases.stream_unknown_airports) == 32
+
+
+def test_the_totals_size_their_state_by_the_feed(partitions_on_a_cluster):
+    assert partitions_on_a_cluster(releases.stream_current_traffic) == 32
