@@ -207,3 +207,7 @@ def test_the_queue_sizes_its_state_by_the_feed(partitions_on_a_cluster):
 
 def test_the_totals_size_their_state_by_the_feed(partitions_on_a_cluster):
     assert partitions_on_a_cluster(releases.stream_current_traffic) == 32
+
+
+def test_the_service_check_sizes_its_state_by_the_feed(partitions_on_a_cluster):
+    assert partitions_on_a_cluster(releases.stream_service_violations) == 32
