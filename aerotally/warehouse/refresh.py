@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.members import MOVEMENTS, SERVICES
 from aerotally.functions.periods import names_month
-from aerotally.functions.places import is_airport, place_level
+from aerotally.functions.places import REMAINDER_SUFFIX, is_airport
 from aerotally.operators.integrity import check_keys
-from aerotally.operators.joins import lookup
+from aerotally.operators.joins import fits_broadcast, lookup
 from aerotally.operators.lineage import measure, scratch
 from aerotally.operators.numbering import number_rows
 from aerotally.operators.reshape import union_all
 from aerotally.plans.observations import AIRPORT_CELL, MEASURE_COLUMNS, ROUTE, fault, once_each
-from aerotally.session import output_folder, run_together
+from aerotally.session import output_folder, run_together, sized_for
 from aerotally.sources.files import write_table
 from aerotally.sources.tables import CUBES, read_table
 from aerotally.sources.versioned import VersionedTable
@@ -59,7 +59,7 @@ class CurrentWarehouse(Warehouse):
             airports, countries = named_places(snapshot)
             write_table(countries, self.path("countries"))
             self._update_airports(airports.withColumn("first_release", F.lit(0)))
-            self.traffic.replace_partitions(self._keyed(snapshot_traffic(snapshot)))
+            self.traffic.replace_partitions(self._keyed(snapshot_traffic(snapshot)), rebalance=False)
             self._conclude(snapshot, self.traffic.partitions())
 
     def apply_releases(self, revisions: DataFrame) -> None:
@@ -94,12 +94,14 @@ class CurrentWarehouse(Warehouse):
         self.airports.upsert(lookup(changed, countries, "country_code", "left"), ["airport_id"])
 
     def _keyed(self, traffic: DataFrame) -> DataFrame:
-        places = self.airports.read().select("airport_code", "airport_id").toDF("code", "id")
-        return with_keys(PER_AIRPORT, traffic, measure(places)).select(self.traffic.schema.names)
+        """The rows of the fact. If their years lay together, they still do."""
+        places = measure(self.airports.read().select("airport_code", "airport_id").toDF("code", "id"))
+        keyed = with_keys(PER_AIRPORT, traffic, places).select(self.traffic.schema.names)
+        return keyed if fits_broadcast(places) else keyed.hint("rebalance", "traffic_year")
 
     def _conclude(self, records: DataFrame, years: list[int]) -> None:
         """Store the rejects, check the keys of what was written, and note the releases as applied."""
-        is_remainder = F.array_contains(F.array(*map(place_level, ROUTE)), "remainder")
+        is_remainder = F.col("base_code").endswith(REMAINDER_SUFFIX) | F.col("stopover_code").endswith(REMAINDER_SUFFIX)
         reason = F.coalesce(fault(records), F.when(names_month() & is_remainder, "remainder"))
         targets = {key: self.table(CODES[key][0]) for key in PER_AIRPORT.key if key in CODES}
         run_together(
@@ -127,12 +129,15 @@ def refresh_star_warehouse(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     lists = [read_table(spark, data_dir, name) for name in ("gazetteer", "airport_overrides")]
     warehouse = CurrentWarehouse(spark, output_folder(spark, out_dir), *lists)
-    run_together(
-        spark,
-        lambda: _FirstLoad(warehouse, dict.fromkeys(CUBES, data_dir)).run(TABLES.keys() - warehouse.changing.keys()),
-        lambda: warehouse.load_snapshot(first_snapshot(spark, data_dir)),
-    )
-    warehouse.apply_releases(read_table(spark, data_dir, "airport_revisions"))
+    snapshot, revisions = first_snapshot(spark, data_dir), read_table(spark, data_dir, "airport_revisions")
+    lasting = TABLES.keys() - warehouse.changing.keys()
+    with sized_for(snapshot, revisions):
+        run_together(
+            spark,
+            lambda: _FirstLoad(warehouse, dict.fromkeys(CUBES, data_dir)).run(lasting),
+            lambda: warehouse.load_snapshot(snapshot),
+        )
+        warehouse.apply_releases(revisions)
     write_table(warehouse.unplaced_airports(), warehouse.path("unplaced_airports"))
     warehouse.register_views()
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aerotally.functions.amounts import sum_where
 from aerotally.functions.periods import month_start, period_year
 from aerotally.functions.places import is_airport
-from aerotally.operators.folding import fold_years, unfold_cells
+from aerotally.operators.folding import fold_years, has_rows, unfold, unfold_cells
 from aerotally.operators.joins import lookup
 from aerotally.operators.lineage import measure, scratch, stage
 from aerotally.operators.numbering import number_rows
@@ -71,7 +71,7 @@ def released_traffic(revisions: DataFrame) -> DataFrame:
 def replace_years(table: VersionedTable, traffic: DataFrame, unit: Sequence[str] = BASE_YEAR) -> list[int]:
     """Put ``traffic`` in place of the stored rows of the same base and year, unless those are of a newer release.
 
-    Only the years concerned are read and rewritten; they are returned.
+    Only the years concerned are read and rewritten; they are returned. The rows that stay are not shuffled.
     """
     offered = measure(traffic, stage, years=F.collect_set("traffic_year"))
     held = newest_releases(table.read(offered.metrics["years"]), unit).withColumnRenamed("release_no", "held")
@@ -79,8 +79,9 @@ def replace_years(table: VersionedTable, traffic: DataFrame, unit: Sequence[str]
     accepted = compared.where("held IS NULL OR release_no >= held").select(*unit)
     restated = measure(accepted, years=F.collect_set("traffic_year"))
     if restated.rows:
-        kept = lookup(table.read(restated.metrics["years"]), restated, unit, "left_anti")
-        table.replace_partitions(union_all([kept, lookup(offered.frame, restated, unit, "left_semi")]))
+        kept = lookup(table.read(restated.metrics["years"]), restated, unit, "left_anti", stored=True)
+        taken = lookup(offered.frame, restated, unit, "left_semi", stored=True).hint("rebalance", "traffic_year")
+        table.replace_partitions(union_all([kept, taken]), rebalance=False)
     return restated.metrics["years"]
 
 
@@ -91,8 +92,14 @@ def restate_years(table: VersionedTable, revisions: DataFrame) -> None:
 
 
 def snapshot_traffic(snapshot: DataFrame) -> DataFrame:
-    """The monthly traffic between airports in the first snapshot."""
-    return _traffic(between_airports(monthly_rows(snapshot)))
+    """The monthly traffic between airports in the first snapshot, in ranges of years and routes.
+
+    The rows are shuffled only while they are folded. A route's year then lies in one task, which joins its measures.
+    """
+    series = fold_years(between_airports(monthly_rows(snapshot)), [*without(AIRPORT_CELL, "time_period"), "release_no"])
+    ranged = series.withColumn("traffic_year", period_year("_year")).repartitionByRange("traffic_year", *ROUTE)
+    months = unfold(ranged, "obs_value").where(has_rows(F.col("_month")))
+    return _traffic(months.withColumn("month_no", F.col("traffic_year") * 12 + F.col("_month") - 1))
 
 
 def refresh_warehouse_releases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,8 +110,12 @@ def refresh_warehouse_releases(spark: SparkSession, data_dir: str, out_dir: str
     """
     table = VersionedTable(spark, f"{output_folder(spark, out_dir)}/airport_traffic", TRAFFIC, "traffic_year")
     if not table.exists():
-        table.replace_partitions(snapshot_traffic(first_snapshot(spark, data_dir)))
-    restate_years(table, read_table(spark, data_dir, "airport_revisions"))
+        snapshot = first_snapshot(spark, data_dir)
+        with sized_for(snapshot):
+            table.replace_partitions(snapshot_traffic(snapshot), rebalance=False)
+    revisions = read_table(spark, data_dir, "airport_revisions")
+    with sized_for(table.read(), revisions):
+        restate_years(table, revisions)
     return table.read().drop("traffic_year")
 
 

@@ -240,3 +240,12 @@ def test_a_merge_shuffles_single_cells_only_of_revised_bases(spark, data, shuffl
     carried, job = shuffles_into("cells"), releases.upsert_revised_cells
     assert_same_table(job(spark, folder).toArrow(), run_sql(folder, spec_sql(job)))
     assert max(carried) == 20
+
+
+def test_the_star_shuffles_single_months_only_of_restated_bases(spark, data, shuffles_into):
+    feed = [revision(1, 1, obs(99, base="ES_BASE0"))]
+    folder = data(airport_obs=whole_years(20), territory_obs=[obs(5)], airport_revisions=feed)
+    carried = shuffles_into("TrafficPerAirport")
+    found = rows(refresh.refresh_star_warehouse(spark, folder), "passengers")
+    assert found == sorted([(month,) for month in range(1, 13)] * 19) + [(99,)]
+    assert max(carried) == 20
