@@ -9,8 +9,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.functions.amounts import DEFAULT_TOLERANCE, Tolerance, or_zero, sum_where
-from aerotally.operators.joins import lookup
+from aerotally.functions.amounts import DEFAULT_TOLERANCE, Tolerance, or_zero
+from aerotally.operators.folding import fold_years, has_rows, in_month, per_month, period_label, unfold
+from aerotally.operators.joins import fits_broadcast, lookup
+from aerotally.operators.lineage import Measured, measure
 from aerotally.operators.reshape import pivot_sums
 
 
@@ -49,21 +51,35 @@ def reconcile_hierarchy(
     """Compare each cell whose member of ``dimension`` is a parent with the cells directly beneath it.
 
     ``links`` has distinct (child, parent) rows. Each cell is sent to its own check and to those of its parents,
-    so that a parent with very many children is summed in parallel and the cube is not joined with itself.
+    so that a parent with very many children is summed in parallel and the cube is not joined with itself. Cells
+    with a ``time_period`` travel a year at a time.
     """
     child, parent = map(F.col, links.columns)
     beneath = links.select(child.alias(dimension), parent.alias("_check"), F.lit(False).alias("_is_total"))
     roles = beneath.union(links.select(parent).distinct().select(parent, parent, F.lit(True)))
-    cells = rows.groupBy(*cell).agg(F.sum("obs_value").alias("obs_value"))
+    by_year = "time_period" in cell and dimension != "time_period"
+    period = "time_period" if by_year else "_period"
+    series = [name for name in cell if name != period]
+    years = fold_years(rows if by_year else rows.withColumn(period, F.lit("")), series, period)
     is_total = F.col("_is_total")
-    checks = (
-        lookup(cells, roles, dimension)
+    sums = (
+        lookup(years, _of_members(roles, rows, dimension), dimension)
         .withColumn(dimension, F.col("_check"))
-        .groupBy(*cell)
+        .groupBy(*series, "_year")
         .agg(
-            sum_where(is_total).alias("published"),
-            or_zero(sum_where(~is_total)).alias("children_sum"),
-            F.count_if(~is_total).alias("children"),
+            *per_month("published", lambda month: F.sum(F.when(is_total, in_month("obs_value", month)))),
+            *per_month("children_sum", lambda month: or_zero(F.sum(F.when(~is_total, in_month("obs_value", month))))),
+            *per_month("children", lambda month: F.count_if(~is_total & has_rows(month))),
         )
     )
+    figures = ["published", "children_sum", "children"]
+    checks = unfold(sums, *figures).withColumn(period, period_label()).select(*cell, *figures)
     return with_verdict(checks.where(F.col("published").isNotNull()), "published", F.col("children_sum"), tolerance)
+
+
+def _of_members(roles: DataFrame, rows: DataFrame, dimension: str) -> Measured:
+    """The roles, cut down to the members that ``rows`` has if all of them are too many to broadcast."""
+    listed = measure(roles)
+    if fits_broadcast(listed):
+        return listed
+    return measure(listed.frame.join(rows.select(dimension).distinct(), dimension, "left_semi"))

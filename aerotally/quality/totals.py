@@ -13,7 +13,7 @@ from aerotally.functions.members import TOTAL_MOVEMENT, TOTAL_SERVICE
 from aerotally.functions.periods import month_bit, month_start, names_month, period_year
 from aerotally.functions.places import WHOLE_WORLD, airport_ident, is_airport, place_level
 from aerotally.operators.joins import lookup
-from aerotally.operators.lineage import measure
+from aerotally.operators.lineage import measure, stage
 from aerotally.operators.reconcile import reconcile_hierarchy, reconcile_members, violations, with_verdict
 from aerotally.operators.reshape import literal_row, pivot_sums
 from aerotally.plans.code_lists import code_links
@@ -29,7 +29,7 @@ from aerotally.plans.observations import (
     with_value,
     without,
 )
-from aerotally.session import output_folder
+from aerotally.session import output_folder, sized_for
 from aerotally.sources.files import write_table, write_tables
 from aerotally.sources.tables import read_table
 
@@ -118,8 +118,10 @@ def reconcile_annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_geography_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find area totals of the airport cube that miss the sum of the places directly beneath them."""
-    rows = with_value(valid_rows(read_table(spark, data_dir, "airport_obs")))
-    return violations(reconcile_hierarchy(rows, AIRPORT_CELL, "stopover_code", code_links(spark, data_dir)))
+    cube, links = read_table(spark, data_dir, "airport_obs"), code_links(spark, data_dir)
+    with sized_for(cube):
+        report = reconcile_hierarchy(with_value(valid_rows(cube)), AIRPORT_CELL, "stopover_code", links)
+        return stage(violations(report))
 
 
 def reconcile_island_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,13 @@
 import pyarrow.parquet as pq
 import pytest
 
+from aerotally.operators.reconcile import reconcile_hierarchy
 from aerotally.quality.audits import quarantine_invalid_observations
 from aerotally.quality.gazetteer import approx_similar_airport_names, find_colocated_airports
 from aerotally.quality.totals import reconcile_airport_services
 from aerotally.sources.tables import CUBES, read_table
 from aerotally.warehouse.dimensions import build_movement_service_dimensions
-from tests.support import data_files, obs, rows, tuples
+from tests.support import data_files, obs, rows, shuffled_rows, tuples
 
 
 @pytest.mark.parametrize(("other", "verdict"), [(2, (1, 0, True)), (3, (1, 1, False))])
@@ -52,3 +53,15 @@ def test_very_long_names_are_compared_whole(spark, data):
     spans = [range(5000), range(500, 5000), [*range(2500), *range(6000, 8500)]]
     gazetteer = [{"gazetteer_id": n, "airport_name": " ".join(map(str, span))} for n, span in enumerate(spans)]
     assert rows(approx_similar_airport_names(spark, data(gazetteer=gazetteer))) == [(0, 1, 0.9)]
+
+
+def test_area_totals_are_checked_a_year_at_a_time(spark, data):
+    periods = [*(f"{month:02}/2024" for month in range(1, 13)), "2024", "13/2024", None]
+    figures = [("DE", 9), ("DE_A", 2), ("DE_A", 3), ("DE_B", None)]
+    folder = data(airport_obs=[obs(value, period, stopover=place) for place, value in figures for period in periods])
+    cube = read_table(spark, folder, "airport_obs").withColumnRenamed("stopover_code", "place")
+    links = spark.createDataFrame([("DE_A", "DE"), ("DE_B", "DE")], "child string, parent string")
+    report = reconcile_hierarchy(cube, ["place", "time_period"], "place", links)
+    assert max(shuffled_rows(report)) == 9
+    assert set(rows(report)) == {("DE", period, 9, 5, 2, 4, False) for period in periods}
+    assert rows(reconcile_hierarchy(cube, ["place"], "place", links)) == [("DE", 135, 75, 2, 60, False)]
