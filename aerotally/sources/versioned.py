@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,8 +64,13 @@ class VersionedTable:
 
     def put_partition(self, partition: int, df: DataFrame) -> None:
         """Make ``df`` the whole content of one partition, without a shuffle."""
-        with self._new_version() as path:
-            df.drop(self.partition_by).write.parquet(f"{path}/{self.partition_by}={partition}")
+        self.put_partitions({partition: df})
+
+    def put_partitions(self, contents: Mapping[int, DataFrame], emptied: Iterable[int] = ()) -> None:
+        """Give several partitions new contents and empty others in one change, without a shuffle or a sort."""
+        with self._new_version(emptied) as path:
+            for partition, df in contents.items():
+                df.drop(self.partition_by).write.parquet(f"{path}/{self.partition_by}={partition}")
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> list[int]:
         """Put ``changes`` in place of the stored rows with the same key, and return the partitions touched.

@@ -65,13 +65,18 @@ class NewestObservations(StreamJob):
         return lookup(self.records.read(), self.newest.read().select("response_id"), "response_id", "left_semi")
 
     def clear_replaced(self) -> None:
-        """Rewrite without their replaced records those batches that hold any."""
-        standing = measure(self.newest.read().select("response_id"))
+        """Rewrite without their replaced records those batches that hold any, each from file to file."""
+        standing = measure(self.newest.read().select("response_id", F.lit(True).alias("stands")))
         filed = self.records.read().select("response_id", "batch_no").distinct()
-        stale = lookup(filed, standing, "response_id", "left_anti").select("batch_no").distinct()
-        if batches := [row.batch_no for row in stale.collect()]:
-            kept = lookup(self.records.read(batches), standing, "response_id", "left_semi")
-            self.records.replace_partitions(kept, emptied=batches)
+        batches = lookup(filed, standing, "response_id", "left").groupBy("batch_no")
+        counts = batches.agg(F.count("stands").alias("kept"), F.count("*").alias("filed"))
+        if stale := counts.where("kept < filed").collect():
+            kept = {
+                batch_no: lookup(self.records.read([batch_no]), standing, "response_id", "left_semi", stored=True)
+                for batch_no, responses, _ in stale
+                if responses
+            }
+            self.records.put_partitions(kept, emptied=[row.batch_no for row in stale])
 
     def result(self) -> DataFrame:
         stored = self.records.read().groupBy("response_id")

@@ -211,3 +211,14 @@ def test_the_totals_size_their_state_by_the_feed(partitions_on_a_cluster):
 
 def test_the_service_check_sizes_its_state_by_the_feed(partitions_on_a_cluster):
     assert partitions_on_a_cluster(releases.stream_service_violations) == 32
+
+
+def test_replaced_records_are_cleared_from_file_to_file(spark, deliver, out, monkeypatch):
+    job = downloads.NewestObservations(spark, out)
+    deliver(job, response(1, page(1, 2)), response(2, page(7), "other"))
+    deliver(job, response(3, page(4), minute=1))
+    deliver(job, response(4, page(5), minute=2))
+    monkeypatch.setattr(job.records, "replace_partitions", lambda *_, **__: pytest.fail("The records were sorted"))
+    job.clear_replaced()
+    assert rows(job.records.read(), "batch_no", "url", "obs_value") == [(0, "other", 7), (2, "page", 5)]
+    assert job.records.partitions() == [0, 2]
