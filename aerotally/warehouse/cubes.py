@@ -14,7 +14,7 @@ from aerotally.operators.joins import lookup
 from aerotally.operators.reshape import pivot_sums
 from aerotally.plans.code_lists import code_ancestors, code_links
 from aerotally.plans.observations import ROUTE, TERRITORY_CELL, headline_rows, monthly_rows, valid_rows, with_value
-from aerotally.session import output_folder
+from aerotally.session import output_folder, sized_for
 from aerotally.sources.files import write_table
 from aerotally.sources.tables import read_table
 
@@ -31,9 +31,10 @@ def combine_direction_datasets(spark: SparkSession, data_dir: str, out_dir: str
         for measure in MEASURES
         for movement, suffix in MOVEMENT_SUFFIXES.items()
     }
-    rows = valid_rows(read_table(spark, data_dir, "airport_obs"))
-    wide = pivot_sums(rows, [*ROUTE, "service_code", "time_period"], columns)
-    return write_table(wide, f"{output_folder(spark, out_dir)}/combined")
+    cube = read_table(spark, data_dir, "airport_obs")
+    wide = pivot_sums(valid_rows(cube), [*ROUTE, "service_code", "time_period"], columns)
+    with sized_for(cube):
+        return write_table(wide, f"{output_folder(spark, out_dir)}/combined")
 
 
 def rebuild_cube_totals(spark: SparkSession, data_dir: str) -> DataFrame:

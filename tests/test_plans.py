@@ -5,6 +5,7 @@ import re
 import pytest
 
 from aerotally.jobs import JOBS
+from aerotally.session import CUBE_ROWS_PER_TASK
 
 
 @pytest.fixture
@@ -48,3 +49,22 @@ def test_airports_are_broadcast_only_while_they_are_small(plan_of, strained):
     by_code = r"BroadcastHashJoin.*\nLeft keys \[1\]: \[base_code"
     assert re.search(by_code, plan_of("route_passengers_by_year"))
     assert not re.search(by_code, plan_of("route_passengers_by_year", strained()))
+
+
+def test_a_cube_is_combined_in_tasks_of_bounded_rows(spark, tmp_path):
+    members = ["'TOTAL' AS movement_code", "'REGULAR' AS service_code", "'MAIL' AS measure_code"]
+    places = ["concat('ES_', id) AS base_code", "'DE' AS stopover_code"]
+    cube = spark.range(4000, numPartitions=40).selectExpr(*places, *members, "'2024' AS time_period", "1L AS obs_value")
+    cube.write.parquet(f"{tmp_path}/airport_obs.parquet")
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set(CUBE_ROWS_PER_TASK.key, 100)
+    settings, tracker = session.conf.getAll, context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "combining")
+    try:
+        combined = JOBS["combine_direction_datasets"](session, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = tracker.getJobInfo(max(tracker.getJobIdsForGroup("combining"))).stageIds
+    assert tracker.getStageInfo(min(stages)).numTasks == 40
+    assert combined.groupBy().sum("mail_total").first()[0] == 4000
+    assert session.conf.getAll == settings
