@@ -24,6 +24,7 @@ from aerotally.plans.observations import (
     BASE_YEAR,
     ROUTE,
     between_airports,
+    fault,
     invalid_rows,
     measure_sums,
     monthly_rows,
@@ -133,14 +134,30 @@ def _snapshot_cells(snapshot: DataFrame, by_year: bool = False) -> DataFrame:
     return unfold_cells(series.hint("rebalance", "_year") if by_year else series).withColumn("release_no", F.lit(0))
 
 
-def merge_cells(table: VersionedTable, revisions: DataFrame) -> None:
+def screen_revisions(revisions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bases and years that valid records revise, and the invalid records, each once and from a single pass."""
+    invalid = F.col("invalid")
+    screened = revisions.withColumn("invalid", fault(revisions).isNotNull()).select(
+        F.when(~invalid, F.col("base_code")).alias("revised_base"),
+        F.when(~invalid, period_year()).alias("revised_year"),
+        *[F.when(invalid, F.col(name)).alias(name) for name in revisions.columns],
+        invalid,
+    )
+    found = stage(screened.distinct())
+    units = found.where(~invalid).select("revised_base", "revised_year").toDF(*BASE_YEAR)
+    return units, invalid_rows(found.where(invalid).select(revisions.columns))
+
+
+def merge_cells(table: VersionedTable, revisions: DataFrame, units: DataFrame | None = None) -> None:
     """Merge revised cells into the stored ones: the highest release of a cell wins, and none is deleted.
 
     A release must come with all that has arrived of it, since its new sum replaces the one stored for it. Only the
-    revised bases and years are shuffled; the other cells of those years are copied from file to file.
+    revised bases and years are shuffled; the other cells of those years are copied from file to file. A caller that
+    has those bases and years from :func:`screen_revisions` passes them as ``units``.
     """
     with scratch(table.spark):
-        units = valid_rows(revisions).select("base_code", period_year().alias("traffic_year")).distinct()
+        if units is None:
+            units = valid_rows(revisions).select("base_code", period_year().alias("traffic_year")).distinct()
         touched = measure(units, years=F.collect_set("traffic_year"))
         if touched.rows:
             cells = table.read(touched.metrics["years"])
@@ -149,15 +166,18 @@ def merge_cells(table: VersionedTable, revisions: DataFrame) -> None:
 
 
 def _merged_cells(held: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The winner of each cell, in ranges of years. A cell has one row per release here, so no route is a hot key."""
-    revised = released_cells(revisions).drop("published_at").withColumn("traffic_year", period_year())
+    """The winner of each cell. A cell has one row per release here, so no route is a hot key.
+
+    Routes are dealt by hash. To find the bounds of ranges, Spark would compute both inputs a second time.
+    """
+    revised = released_cells(revisions).drop("published_at")
     # One number, because ordering by a struct would make Spark sort all rows. An incoming row wins a tie.
     release = F.coalesce(F.col("release_no").cast("bigint"), F.lit(-(2**32)))
     precedence = 2 * release + F.isnull("outcome").cast("int")
     merged = (
-        union_all([held, revised])
-        .repartitionByRange("traffic_year", *ROUTE)
-        .groupBy(*AIRPORT_CELL, "traffic_year")
+        union_all([held.drop("traffic_year"), revised])
+        .repartition(*ROUTE)
+        .groupBy(*AIRPORT_CELL)
         .agg(
             F.max_by("obs_value", precedence).alias("obs_value"),
             F.max("release_no").alias("release_no"),
@@ -170,7 +190,7 @@ def _merged_cells(held: DataFrame, revisions: DataFrame) -> DataFrame:
         .when(F.col("obs_value").eqNullSafe(F.col("first_value")), "kept")
         .otherwise("updated")
     )
-    return merged.withColumn("outcome", outcome).drop("in_snapshot")
+    return merged.withColumns({"outcome": outcome, "traffic_year": period_year()}).drop("in_snapshot")
 
 
 def upsert_revised_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -181,15 +201,16 @@ def upsert_revised_cells(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = output_folder(spark, out_dir)
     table = VersionedTable(spark, f"{out}/cells", CELLS, "traffic_year")
-    if not table.exists():
-        snapshot = first_snapshot(spark, data_dir)
-        bookkeeping = {"outcome": F.lit("kept"), "first_value": F.col("obs_value"), "traffic_year": period_year()}
-        with sized_for(snapshot):
-            table.replace_partitions(_snapshot_cells(snapshot, by_year=True).withColumns(bookkeeping), rebalance=False)
+    first_load = not table.exists()
+    cube = first_snapshot(spark, data_dir) if first_load else table.read()
     revisions = read_table(spark, data_dir, "airport_revisions")
-    with sized_for(table.read(), revisions):
-        write_table(invalid_rows(revisions).distinct(), f"{out}/quarantine")
-        merge_cells(table, revisions)
+    with scratch(spark), sized_for(cube, revisions):
+        if first_load:
+            bookkeeping = {"outcome": F.lit("kept"), "first_value": F.col("obs_value"), "traffic_year": period_year()}
+            table.replace_partitions(_snapshot_cells(cube, by_year=True).withColumns(bookkeeping), rebalance=False)
+        units, invalid = screen_revisions(revisions)
+        write_table(invalid, f"{out}/quarantine")
+        merge_cells(table, revisions, units)
     return table.read().drop("first_value", "traffic_year")
 
 

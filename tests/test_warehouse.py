@@ -242,6 +242,58 @@ def test_a_merge_shuffles_single_cells_only_of_revised_bases(spark, data, shuffl
     assert max(carried) == 20
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """Gives a counter of the rows taken from the frames that a reader returns, over all passes."""
+
+    def watch(owner, reader):
+        seen, read = spark.sparkContext.accumulator(0), getattr(owner, reader)
+
+        def counted(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        def reading(*arguments):
+            frame = read(*arguments)
+            return frame.mapInArrow(counted, frame.schema)
+
+        monkeypatch.setattr(owner, reader, reading)
+        return seen
+
+    return watch
+
+
+def test_a_merge_reads_stored_cells_once_to_revise_and_once_to_copy(spark, data, rows_read):
+    feed = [revision(1, 1, obs(9, base="ES_BASE0"))]
+    stored = rows_read(VersionedTable, "read")
+    releases.upsert_revised_cells(spark, data(airport_obs=[*whole_years(2), obs(1, "2023")], airport_revisions=feed))
+    assert stored.value == 2 * 24
+
+
+def test_the_feed_is_counted_screened_and_merged_in_one_pass_each(spark, data, rows_read):
+    feed = [revision(number, 1, row) for number, row in enumerate(whole_years(2))]
+    source = rows_read(releases, "read_table")
+    releases.upsert_revised_cells(spark, data(airport_revisions=feed))
+    assert source.value == 3 * len(feed)
+
+
+def test_a_merge_quarantines_odd_records_whole_and_leaves_their_years_alone(either_way, data, out):
+    # Made-up faults. The sound records share an id without being copies, so both count.
+    faults = [obs(1, "2023", base=None), obs(-1, "2023"), obs(1, None), obs(1, "2023", movement_code=None)]
+    odd = [*[revision(number, 1, row) for number, row in enumerate(faults)], {}]
+    sound = [revision(9, 1, obs(2)), revision(9, 1, obs(3))]
+    folder = data(airport_obs=[obs(1), obs(7, "2023")], airport_revisions=[*odd, *sound] * 2)
+    merged = releases.upsert_revised_cells(either_way, folder, out)
+    assert rows(merged, "obs_value", "outcome") == [(5, "updated"), (7, "kept")]
+    quarantine = either_way.read.parquet(f"{out}/quarantine")
+    expected = read_table(either_way, data(airport_revisions=odd), "airport_revisions")
+    assert_same_table(quarantine.drop("reason").toArrow(), expected.toArrow())
+    reasons = {0: "null_place", 1: "out_of_range", 2: "bad_period", 3: "bad_movement", None: "null_place"}
+    assert dict(rows(quarantine, "revision_id", "reason")) == reasons
+    assert [path.name for path in Path(out).glob("cells/version=1/traffic_year=*")] == ["traffic_year=2024"]
+
+
 def test_the_star_shuffles_single_months_only_of_restated_bases(spark, data, shuffles_into):
     feed = [revision(1, 1, obs(99, base="ES_BASE0"))]
     folder = data(airport_obs=whole_years(20), territory_obs=[obs(5)], airport_revisions=feed)
