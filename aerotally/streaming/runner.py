@@ -23,6 +23,8 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": ROCKS_DB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # RocksDB would reserve 4 MiB for each partition of each operator, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 STATE_PARTITIONS = "spark.aerotally.statePartitions"
 LEAST_STATE_PARTITIONS_ON_A_CLUSTER = 1024

@@ -61,6 +61,15 @@ def test_copies_are_thinned_out_before_they_reach_the_state(spark, data, out):
     assert rows(job.result(), "difference") == [(5,)]
 
 
+def test_the_state_of_one_record_reserves_no_disk_ahead(spark, deliver, out):
+    context = spark.sparkContext
+    local = Path(context._jvm.org.apache.spark.util.Utils.getLocalDir(context._jsc.sc().conf()))
+    earlier = set(local.glob("StateStoreId*"))
+    deliver(releases.ServiceViolations(spark, out), revision(1, 1, obs(5)))
+    files = [path for store in set(local.glob("StateStoreId*")) - earlier for path in store.rglob("*")]
+    assert max(path.stat().st_blocks * 512 for path in files) < 1024 * 1024
+
+
 def test_the_highest_release_stands_whenever_it_arrives(spark, data, deliver, out):
     job = releases.CurrentTraffic(spark, out)
     job.seed(releases.first_snapshot(spark, data(airport_obs=[obs(1, "12/2023"), obs(2), obs(3, "02/2024")])))
