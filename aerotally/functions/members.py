@@ -25,3 +25,8 @@ MAX_VALUE = 2**32 - 1
 def member_id(code: Column, members: Sequence[str]) -> Column:
     """The fixed surrogate key of a listed member, null for any other code."""
     return F.coalesce(*[F.when(code == member, place) for place, member in enumerate(members)]).cast("smallint")
+
+
+def member_code(key: Column, members: Sequence[str]) -> Column:
+    """The listed member with the given :func:`member_id`."""
+    return F.get(F.lit(list(members)), key)

@@ -54,6 +54,16 @@ def leading_month(column: str = "time_period") -> Column:
     return F.when(_bytes_of(column, 1, 3).isin(*MONTH_PREFIXES), period_month(column)).otherwise(0)
 
 
+def period_number(column: str = "time_period") -> Column:
+    """A well-formed period as the number ``yyyyMM``, with month 0 for a whole year."""
+    return period_year(column) * 100 + leading_month(column)
+
+
+def period_of(number: Column) -> Column:
+    """The label of the period with the given :func:`period_number`."""
+    return F.concat(F.get(F.lit(["", *MONTH_PREFIXES]), number % 100), F.floor(number / 100).cast("string"))
+
+
 def month_number(column: str = "time_period") -> Column:
     """A monthly label as a count of months since year 0, so that calendar distance is a subtraction."""
     return period_year(column) * 12 + period_month(column) - 1

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerotally.functions.geo import in_range
-from aerotally.functions.periods import month_start
+from aerotally.functions.members import MEASURES, MOVEMENTS, SERVICES, member_code, member_id
+from aerotally.functions.periods import month_start, period_number, period_of
 from aerotally.functions.places import airport_ident, is_airport
 from aerotally.operators.distinct import distinct_rows
 from aerotally.plans.observations import AIRPORT_CELL, BASE_YEAR, once_each, route_rows, valid_rows, without
@@ -26,6 +27,7 @@ CHECKS = """
 MENTIONS = """
     airport_code string, first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz, first_release int,
     records bigint"""
+MEMBERS = {"movement_code": MOVEMENTS, "service_code": SERVICES, "measure_code": MEASURES}
 
 
 class CurrentTraffic(StreamJob):
@@ -75,7 +77,13 @@ class ServiceViolations(StreamJob):
         self.violations = ChangeLog(spark, f"{folder}/open_violations", CHECKS, key, _failing)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return service_report(once_each(valid_rows(stream), *self.cell, "obs_value"), self.cell).drop(*SERVICE_COLUMNS)
+        # Members and periods cross both shuffles and lie in the state as numbers, which take less room than labels.
+        ids = {name: member_id(F.col(name), members) for name, members in MEMBERS.items()}
+        numbered = valid_rows(stream).withColumns({**ids, "time_period": period_number()})
+        records = _with_codes(once_each(numbered, *self.cell, "obs_value"), "service_code")
+        checks = service_report(records, self.cell).drop(*SERVICE_COLUMNS)
+        dated = checks.withColumn("time_period", period_of(F.col("time_period")))
+        return _with_codes(dated, "movement_code", "measure_code")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.violations.append(batch_no, batch)
@@ -118,6 +126,11 @@ class UnknownAirports(StreamJob):
         return unlisted.join(self.overridden, "airport_code", "left_anti")
 
 
+def _with_codes(rows: DataFrame, *names: str) -> DataFrame:
+    """Turn the member ids in these columns back into codes."""
+    return rows.withColumns({name: member_code(F.col(name), MEMBERS[name]) for name in names})
+
+
 def _failing(checks: DataFrame) -> DataFrame:
     return checks.where(~F.col("is_valid"))
 

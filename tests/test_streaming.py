@@ -1,13 +1,14 @@
 """What the streams hold between batches and after crashes. All bodies and failures are made up."""
 
 import shutil
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from aerotally.functions.members import MEASURES, MOVEMENTS, SERVICES
 from aerotally.session import shared_folder
 from aerotally.sources.tables import read_table
 from aerotally.specs import spec_sql
@@ -70,6 +71,29 @@ def test_the_state_of_one_record_reserves_no_disk_ahead(spark, deliver, out):
     assert max(path.stat().st_blocks * 512 for path in files) < 1024 * 1024
 
 
+def test_only_places_are_text_in_the_keys_of_the_service_check(spark, deliver, out):
+    deliver(releases.ServiceViolations(spark, out), revision(1, 1, obs(5)))
+    for operator in range(2):
+        state = spark.read.format("statestore").option("operatorId", operator).load(f"{out}/progress")
+        texts = {name for name, kind in state.select("key.*").dtypes if kind == "string"}
+        assert texts == {"base_code", "stopover_code"}
+
+
+def test_the_service_check_keeps_every_label_and_skips_odd_records(spark, deliver, out):
+    groups = list(product(MOVEMENTS, MEASURES, ["1900", "01/1900", "10/2024", "12/2099", "2099"]))
+    cells = [
+        obs(5, period, movement_code=movement, measure_code=measure, service_code=service)
+        for (movement, measure, period), service in product(groups, SERVICES)
+    ]
+    # Made-up faults. All records share an id, so only those that are equal in every column are copies.
+    odd = [obs(None, "1900"), obs(1, None), obs(1, "00/1900"), obs(1, base=None), obs(1, service_code="MILITARY")]
+    feed = [revision(1, 1, row) | {"release_no": None} for row in [*cells, *odd]]
+    job = releases.ServiceViolations(spark, out)
+    assert rows(deliver(job)) == []
+    expected = [(None, "ES_AAAA", "DE_BBBB", *group, 5, 15, -10) for group in sorted(groups)]
+    assert rows(deliver(job, *feed, *feed, {})) == expected
+
+
 def test_the_highest_release_stands_whenever_it_arrives(spark, data, deliver, out):
     job = releases.CurrentTraffic(spark, out)
     job.seed(releases.first_snapshot(spark, data(airport_obs=[obs(1, "12/2023"), obs(2), obs(3, "02/2024")])))
