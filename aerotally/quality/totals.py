reconcile_movement_totals: drop unchecked totals before summing

Symptom: Tasks outgrew their memory on large cubes and spilled to disk.
Evidence: Every total was summed, 11.7 million partial groups from 15.5 million rows, and only then were those without a direction thrown away.
Fix: Find each origin's first and last year with a direction in a narrow scan, and sum only the rows within those years.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 800 -> 658 s, shuffle 3.94 -> 1.24 GB, spill 1.45 -> 0.00 GB, read 0.57 -> 0.74 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 940 -> 403 MB; at 6 GB of input CPU 4979 -> 2616 s, shuffle 23.63 -> 7.34 GB, spill 8.68 -> 0.00 GB, read 3.40 -> 4.42 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 885 -> 672 MB; with hot keys, at 1 GB of input CPU 1198 -> 631 s, shuffle 3.56 -> 1.20 GB, spill 1.29 -> 0.00 GB, read 0.59 -> 0.79 GB, longest task 54 -> 19 s, peak JVM execution memory of a task 940 -> 403 MB.

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.amounts import DEFAULT_TOLERANCE, Tolerance, or_zero, sum_where
-from aerotally.functions.members import TOTAL_MOVEMENT, TOTAL_SERVICE
-from aerotally.functions.periods import month_bit, month_start, names_month, period_year
+from aerotally.functions.members import DIRECTIONS, TOTAL_MOVEMENT, TOTAL_SERVICE
+from aerotally.functions.periods import is_period, month_bit, month_start, names_month, period_year
 from aerotally.functions.places import WHOLE_WORLD, airport_ident, is_airport, place_level
-from aerotally.operators.joins import lookup
+from aerotally.operators.joins import fits_broadcast, lookup
 from aerotally.operators.lineage import measure, stage
 from aerotally.operators.reconcile import reconcile_hierarchy, reconcile_members, violations, with_verdict
 from aerotally.operators.reshape import literal_row, pivot_sums
@@ -89,6 +89,21 @@ def summarize_service_violations(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def _while_directions_are_published(cubes: DataFrame) -> DataFrame:
+    """Each origin's rows from its first to its last year with a row for a direction.
+
+    The other totals are never checked, yet each would take a place in a task's hash table. The spans have one row
+    per origin. Should they be too many to broadcast, all rows are kept, since a shuffled join costs more than it saves.
+    """
+    origin, year = ["table_name", "origin_code"], period_year()
+    directed = cubes.where(F.col("movement_code").isin(*DIRECTIONS) & is_period())
+    spans = measure(directed.groupBy(*origin).agg(F.min(year).alias("first_year"), F.max(year).alias("last_year")))
+    if not fits_broadcast(spans):
+        return cubes
+    within = year.between(F.col("first_year"), F.col("last_year"))
+    return lookup(cubes, spans, origin).where(within).select(cubes.columns)
+
+
 def reconcile_movement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find figures in both cubes where arrivals plus departures miss the published total.
 
@@ -96,7 +111,8 @@ def reconcile_movement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     movement = F.col("movement_code")
     sums = {"arrivals": "ARRIVAL", "departures": "DEPARTURE", "published": TOTAL_MOVEMENT}
-    groups = valid_rows(both_cubes(spark, data_dir)).groupBy(*without(ANY_CELL, "movement_code"))
+    cubes = _while_directions_are_published(both_cubes(spark, data_dir))
+    groups = valid_rows(cubes).groupBy(*without(ANY_CELL, "movement_code"))
     checks = groups.agg(
         *[or_zero(sum_where(movement == member)).alias(name) for name, member in sums.items()],
         F.bool_or(movement != TOTAL_MOVEMENT).alias("has_direction"),

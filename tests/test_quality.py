@@ -6,7 +6,7 @@ import pytest
 from aerotally.operators.reconcile import reconcile_hierarchy
 from aerotally.quality.audits import quarantine_invalid_observations
 from aerotally.quality.gazetteer import approx_similar_airport_names, find_colocated_airports
-from aerotally.quality.totals import reconcile_airport_services
+from aerotally.quality.totals import reconcile_airport_services, reconcile_movement_totals
 from aerotally.sources.tables import CUBES, read_table
 from aerotally.warehouse.dimensions import build_movement_service_dimensions
 from tests.support import data_files, obs, rows, shuffled_rows, tuples
@@ -55,6 +55,32 @@ def test_very_long_names_are_compared_whole(spark, data):
     assert rows(approx_similar_airport_names(spark, data(gazetteer=gazetteer))) == [(0, 1, 0.9)]
 
 
+def test_totals_of_places_and_years_without_directions_are_not_summed(spark, data):
+    totals = [obs(5, f"01/{year}", f"ES_BASE{number}") for number in range(10) for year in range(2015, 2025)]
+    arrivals = [obs(2, period, "ES_BASE0", movement_code="ARRIVAL") for period in ("01/2020", "13/2015")]
+    found = reconcile_movement_totals(spark, data(airport_obs=[*totals, *arrivals], territory_obs=totals))
+    assert shuffled_rows(found) == [1]
+    assert rows(found, "table_name", "time_period", "difference") == [("airport_obs", "01/2020", 3)]
+
+
+def test_the_movement_check_counts_null_and_repeated_rows_and_skips_invalid_ones(either_way, data):
+    def arrival(*arguments, **changes):
+        return obs(*arguments, movement_code="ARRIVAL", **changes)
+
+    totals = [obs(5, period) for period in ("2019", "01/2020", "01/2021", "01/2022", "12/2022")]
+    directions = [arrival(None, "2019"), *[obs(2, "12/2022", movement_code="DEPARTURE")] * 2]
+    # Made-up faults, none of which counts as a direction.
+    odd = [arrival(-1, "01/2021"), arrival(1, None), arrival(1, base=None), obs(1, "01/2020", movement_code=None), {}]
+    folder = data(airport_obs=[*totals, *directions, *odd], territory_obs=[arrival(3)])
+    columns = ("table_name", "time_period", "arrivals", "departures", "published")
+    assert rows(reconcile_movement_totals(either_way, folder), *columns) == [
+        ("airport_obs", "12/2022", 0, 4, 5),
+        ("airport_obs", "2019", 0, 0, 5),
+        ("territory_obs", "01/2024", 3, 0, 0),
+    ]
+    assert reconcile_movement_totals(either_way, data(airport_obs=totals)).isEmpty()
+
+
 def test_area_totals_are_checked_a_year_at_a_time(spark, data):
     periods = [*(f"{month:02}/2024" for month in range(1, 13)), "2024", "13/2024", None]
     figures = [("DE", 9), ("DE_A", 2), ("DE_A", 3), ("DE_B", None)]
