@@ -34,13 +34,16 @@ def reconcile_members(
     total: str,
     parts: Mapping[str, str],
     tolerance: Tolerance = DEFAULT_TOLERANCE,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Per grain, compare the ``total`` member of a dimension with the members in ``parts``, by column name.
 
     A missing figure counts as 0 and null is a value of the grain. It takes one aggregation and works on streams.
+    Any ``extra`` aggregates are taken in the same pass.
     """
     members = {"published": total, **parts}
-    wide = pivot_sums(rows, grain, {name: F.col(dimension) == member for name, member in members.items()})
+    conditions = {name: F.col(dimension) == member for name, member in members.items()}
+    wide = pivot_sums(rows, grain, conditions, extra=extra)
     summed = wide.withColumns({"published": or_zero("published"), "parts_sum": reduce(add, map(or_zero, parts))})
     return with_verdict(summed, "published", F.col("parts_sum"), tolerance)
 

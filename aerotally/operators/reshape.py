@@ -69,11 +69,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def pivot_sums(
-    df: DataFrame, keys: Sequence[Column | str], columns: Mapping[str, Column], value: str = "obs_value"
+    df: DataFrame,
+    keys: Sequence[Column | str],
+    columns: Mapping[str, Column],
+    value: str = "obs_value",
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """One row per key with one sum per named condition, null where no row has a value.
+    """One row per key with one sum per named condition, null where no row has a value, and any ``extra`` aggregates.
 
     This takes one shuffle where ``pivot`` takes two, keeps null keys, and gives the same columns whichever
     members occur in the data.
     """
-    return df.groupBy(*keys).agg(*[sum_where(condition, value).alias(name) for name, condition in columns.items()])
+    sums = [sum_where(condition, value).alias(name) for name, condition in columns.items()]
+    return df.groupBy(*keys).agg(*sums, *extra)

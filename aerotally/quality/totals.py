@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.amounts import DEFAULT_TOLERANCE, Tolerance, or_zero, sum_where
@@ -38,10 +38,12 @@ log = logging.getLogger(__name__)
 SERVICE_COLUMNS = {"regular": "REGULAR", "non_regular": "NON_REGULAR", "other_services": "OTHER"}
 
 
-def service_report(rows: DataFrame, cell: tuple[str, ...], tolerance: Tolerance = DEFAULT_TOLERANCE) -> DataFrame:
+def service_report(
+    rows: DataFrame, cell: tuple[str, ...], tolerance: Tolerance = DEFAULT_TOLERANCE, extra: Sequence[Column] = ()
+) -> DataFrame:
     """Compare the commercial total with the three services, for each combination of the cell's other columns."""
     grain = without(cell, "service_code")
-    report = reconcile_members(rows, grain, "service_code", TOTAL_SERVICE, SERVICE_COLUMNS, tolerance)
+    report = reconcile_members(rows, grain, "service_code", TOTAL_SERVICE, SERVICE_COLUMNS, tolerance, extra)
     return report.withColumnRenamed("published", "commercial_actual")
 
 

@@ -81,8 +81,7 @@ class ServiceViolations(StreamJob):
         ids = {name: member_id(F.col(name), members) for name, members in MEMBERS.items()}
         numbered = valid_rows(stream).withColumns({**ids, "time_period": period_number()})
         records = _with_codes(once_each(numbered, *self.cell, "obs_value"), "service_code")
-        checks = service_report(records, self.cell).drop(*SERVICE_COLUMNS)
-        dated = checks.withColumn("time_period", period_of(F.col("time_period")))
+        dated = _raised_or_cleared(records, self.cell).withColumn("time_period", period_of(F.col("time_period")))
         return _with_codes(dated, "movement_code", "measure_code")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -126,6 +125,18 @@ class UnknownAirports(StreamJob):
         return unlisted.join(self.overridden, "airport_code", "left_anti")
 
 
+def _raised_or_cleared(records: DataFrame, cell: tuple[str, ...]) -> DataFrame:
+    """The service checks of a stream that fail, or that may have failed in an earlier batch.
+
+    Most groups hold in the batch that first brings them. They have no alert to clear, so they stay out of the log,
+    which every read shuffles. On a stream, the current timestamp is that of the batch, also when it is run again.
+    """
+    batch_time = F.current_timestamp()
+    first_seen = F.min("batch_time").alias("first_seen")
+    checks = service_report(records.withColumn("batch_time", batch_time), cell, extra=[first_seen])
+    return checks.where(~F.col("is_valid") | (F.col("first_seen") != batch_time)).drop("first_seen", *SERVICE_COLUMNS)
+
+
 def _with_codes(rows: DataFrame, *names: str) -> DataFrame:
     """Turn the member ids in these columns back into codes."""
     return rows.withColumns({name: member_code(F.col(name), MEMBERS[name]) for name in names})

@@ -52,6 +52,19 @@ def test_an_alert_clears_when_the_missing_figure_arrives(spark, deliver, out):
     assert rows(deliver(job, total, revision(2, 1, obs(5, service_code="OTHER"), fetched_day=-300))) == []
 
 
+def test_only_alerts_and_their_clearing_are_logged_even_across_a_crash(spark, deliver, out, monkeypatch):
+    job = releases.ServiceViolations(spark, out)
+    sound = [obs(5, base=f"ES_BASE{base}", service_code=code) for base in range(20) for code in ("COMMERCIAL", "OTHER")]
+    feed = [revision(number, 1, row) for number, row in enumerate([obs(5), *sound, obs(5, service_code="OTHER")])]
+    assert rows(deliver(job, *feed[:21]), "difference") == [(5,)]
+    crash_after(monkeypatch, job, "store", 1)
+    with pytest.raises(StreamingQueryException):
+        deliver(job, *feed[21:])
+    assert rows(deliver(job, revision(99, 1, obs(1, base="ES_BASE0"))), "base_code", "difference") == [("ES_BASE0", 1)]
+    logged = rows(job.violations.batches.read(), "batch_no", "base_code", "is_valid")
+    assert logged == [(0, "ES_AAAA", False), (1, "ES_AAAA", True), (2, "ES_BASE0", False)]
+
+
 def test_copies_are_thinned_out_before_they_reach_the_state(spark, data, out):
     folder = data(airport_revisions=[revision(1, 1, obs(5))] * 30_000)
     job = releases.ServiceViolations(spark, out)
