@@ -1,5 +1,6 @@
 """What the streams hold between batches and after crashes. All bodies and failures are made up."""
 
+import re
 import shutil
 from itertools import count, product
 from pathlib import Path
@@ -52,7 +53,7 @@ def test_an_alert_clears_when_the_missing_figure_arrives(spark, deliver, out):
     assert rows(deliver(job, total, revision(2, 1, obs(5, service_code="OTHER"), fetched_day=-300))) == []
 
 
-def test_only_alerts_and_their_clearing_are_logged_even_across_a_crash(spark, deliver, out, monkeypatch):
+def test_each_changed_check_is_logged_once_even_across_a_crash(spark, deliver, out, monkeypatch):
     job = releases.ServiceViolations(spark, out)
     sound = [obs(5, base=f"ES_BASE{base}", service_code=code) for base in range(20) for code in ("COMMERCIAL", "OTHER")]
     feed = [revision(number, 1, row) for number, row in enumerate([obs(5), *sound, obs(5, service_code="OTHER")])]
@@ -62,7 +63,22 @@ def test_only_alerts_and_their_clearing_are_logged_even_across_a_crash(spark, de
         deliver(job, *feed[21:])
     assert rows(deliver(job, revision(99, 1, obs(1, base="ES_BASE0"))), "base_code", "difference") == [("ES_BASE0", 1)]
     logged = rows(job.violations.batches.read(), "batch_no", "base_code", "is_valid")
-    assert logged == [(0, "ES_AAAA", False), (1, "ES_AAAA", True), (2, "ES_BASE0", False)]
+    alerts = [(0, "ES_AAAA", False), (1, "ES_AAAA", True), (2, "ES_BASE0", False)]
+    assert sorted(logged) == sorted([*alerts, *[(base // 10, f"ES_BASE{base}", True) for base in range(20)]])
+
+
+def test_an_alert_clears_after_a_restart_with_an_earlier_clock(spark, deliver, out, monkeypatch):
+    job = releases.ServiceViolations(spark, out)
+    crash_after(monkeypatch, job, "store", 1)
+    with pytest.raises(StreamingQueryException):
+        deliver(job, revision(1, 1, obs(5)))
+    # Made up for the test: the saved progress says that the first batch ran in the year 2100.
+    saved = Path(out) / "progress" / "offsets" / "0"
+    progress, edits = re.subn(r'"batchTimestampMs":\d+', '"batchTimestampMs":4102444800000', saved.read_text())
+    assert edits == 1
+    saved.write_text(progress)
+    saved.with_name(".0.crc").unlink(missing_ok=True)
+    assert rows(deliver(job, revision(2, 1, obs(5, service_code="OTHER")))) == []
 
 
 def test_copies_are_thinned_out_before_they_reach_the_state(spark, data, out):
